@@ -1,47 +1,51 @@
-"""Typed reads of JSON values that are held as ``VARIANT``.
+"""SQL for typed reads of JSON values that are held as ``VARIANT``.
 
 A variant tells an absent key (SQL null) from a key whose value is JSON null, and a number from
 the same digits in quotes. Both differences decide whether a poll or message is sound.
+
+Each function takes and returns a SQL expression. A payload needs dozens of them, and one string
+reaches the JVM much faster than as many column objects.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _EMPTY_DOCUMENT_PATTERN = r"\A[ \t\r\n]*+(?:null|\{[ \t\r\n]*+\})[ \t\r\n]*+\z"
 
 
-def as_text(value: Column) -> Column:
+def _if_of_type(value: str, sql_type: str) -> str:
+    return f"if(schema_of_variant({value}) = '{sql_type}', CAST({value} AS {sql_type}), NULL)"
+
+
+def as_text(value: str) -> str:
     """A string unchanged, null for JSON null, and any other value as its JSON text."""
-    return value.cast("string")
+    return f"CAST({value} AS STRING)"
+
+
+def as_texts(value: str) -> str:
+    """An array's elements as text, in order and with nulls; null for any other value."""
+    return f"try_cast({value} AS ARRAY<STRING>)"
 
 
-def as_string(value: Column) -> Column:
+def as_string(value: str) -> str:
     """The value if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return _if_of_type(value, "STRING")
 
 
-def as_integer(value: Column) -> Column:
+def as_integer(value: str) -> str:
     """The value if it is a 64-bit JSON integer; null if quoted, fractional or too large."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
+    return _if_of_type(value, "BIGINT")
 
 
-def as_boolean(value: Column) -> Column:
+def as_boolean(value: str) -> str:
     """The value if it is JSON true or false, else null."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.cast("boolean"))
-
-
-def as_texts(value: Column) -> Column:
-    """An array's elements as text, in order and with nulls; null for any other value."""
-    return value.try_cast("array<string>")
+    return _if_of_type(value, "BOOLEAN")
 
 
-def is_empty_document(text: Column) -> Column:
+def is_empty_document(text: str) -> str:
     """Whether ``text`` is missing, JSON null or an object without keys."""
-    return text.isNull() | text.rlike(_EMPTY_DOCUMENT_PATTERN)
+    return f"({text} IS NULL OR {text} RLIKE r'{_EMPTY_DOCUMENT_PATTERN}')"
 
 
-def utf8_text(raw: Column) -> Column:
+def utf8_text(raw: str) -> str:
     """The text that ``raw`` encodes; null if the bytes are not UTF-8."""
-    return F.try_validate_utf8(raw.cast("string"))
+    return f"try_validate_utf8(CAST({raw} AS STRING))"

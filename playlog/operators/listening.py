@@ -10,13 +10,18 @@ from playlog.functions.documents import as_boolean, as_integer, as_string
 from playlog.operators.parsing import with_document
 from playlog.operators.polls import TRACK
 from playlog.operators.sequences import neighbours
+from playlog.schemas import POLL_COLUMNS
 
 PLAY = ("listener_id", "song_id", "timestamp")
 PAUSE_MS = 30 * MINUTE_MS
 
 _PROGRESS_SCHEMA = """struct<
-    currently_playing_type: string, timestamp: variant, progress_ms: variant, shuffle_state: variant,
-    device: struct<type: string>, context: struct<type: string>,
+    currently_playing_type: string,
+    timestamp: variant,
+    progress_ms: variant,
+    shuffle_state: variant,
+    device: struct<type: string>,
+    context: struct<type: string>,
     item: struct<id: variant, duration_ms: variant>>"""
 
 
@@ -44,21 +49,19 @@ def transitions(plays: DataFrame, reach: int = 1) -> DataFrame:
 
 def track_progress(polls: DataFrame) -> DataFrame:
     """How far into which track each raw poll was, for the polls that say so in whole numbers."""
-    answer = F.col("document")
-    facts = {
-        "song_id": as_string(answer["item"]["id"]),
-        "timestamp": as_integer(answer["timestamp"]),
-        "progress_ms": as_integer(answer["progress_ms"]),
-        "duration_ms": as_integer(answer["item"]["duration_ms"]),
-        "shuffled": as_boolean(answer["shuffle_state"]),
-        "device_type": answer["device"]["type"],
-        "context_type": answer["context"]["type"],
-    }
     return (
-        with_document(polls, F.col("payload"), _PROGRESS_SCHEMA)
-        .where(answer["currently_playing_type"] == TRACK)
-        .withColumns(facts)
-        .drop("payload", "document")
+        with_document(polls, "payload", _PROGRESS_SCHEMA)
+        .where(f"document.currently_playing_type = '{TRACK}'")
+        .selectExpr(
+            *POLL_COLUMNS,
+            f"{as_string('document.item.id')} AS song_id",
+            f"{as_integer('document.timestamp')} AS timestamp",
+            f"{as_integer('document.progress_ms')} AS progress_ms",
+            f"{as_integer('document.item.duration_ms')} AS duration_ms",
+            f"{as_boolean('document.shuffle_state')} AS shuffled",
+            "document.device.type AS device_type",
+            "document.context.type AS context_type",
+        )
         .dropna(subset=["song_id", "timestamp", "progress_ms"])
         .where("duration_ms > 0")
     )

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,19 +20,19 @@ _MESSAGE_SCHEMA = "struct<" + ", ".join(f"{name}: variant" for name in EVENT_COL
 
 def event_json() -> Column:
     """A row's event as a JSON object in which null fields are present."""
-    return F.to_json(F.struct(*EVENT_COLUMNS), {"ignoreNullFields": "false"})
+    event = F.expr(f"struct({', '.join(EVENT_COLUMNS)})")
+    return F.to_json(event, {"ignoreNullFields": "false"})
 
 
 def header(column: str) -> Column:
     """A message header that carries a column's value as text, under the column's name."""
-    value = F.col(column).cast("string").cast("binary")
-    return F.struct(F.lit(column).alias("key"), value.alias("value"))
+    return F.expr(f"struct('{column}' AS key, binary(string({column})) AS value)")
 
 
 def header_number(name: str) -> Column:
     """The integer in a message's header of this name, or null."""
-    named = F.filter("msg_headers", lambda entry: entry["key"] == name)
-    return F.get(named, 0)["value"].cast("string").try_cast("bigint")
+    named = f"get(filter(msg_headers, header -> header.key = '{name}'), 0)"
+    return F.expr(f"try_cast(string({named}.value) AS BIGINT)")
 
 
 def encode_events(events: DataFrame) -> DataFrame:
@@ -62,18 +59,18 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     absent, or the timestamp or an artist list has the wrong type, that field alone is null and
     the message is ``incomplete``.
     """
-    document = F.col("document")
     event, faults = [], []
-    for field in EVENT.fields:
-        given = document[field.name]
+    for field in EVENT:
+        given = f"document.{field.name}"
         value = _READERS[field.dataType](given)
-        event.append(value.alias(field.name))
-        faults.append(given.isNull())
+        event.append(f"{value} AS {field.name}")
+        faults.append(f"{given} IS NULL")
         if field.dataType != TEXT:
-            faults.append(value.isNull() & ~F.is_variant_null(given))
-    status = F.when(document.isNull(), CORRUPT).when(reduce(or_, faults), INCOMPLETE).otherwise(OK)
-    parsed = with_document(messages, utf8_text(F.col("msg_value")), _MESSAGE_SCHEMA)
-    return parsed.select(*messages.columns, *event, status.alias("status"))
+            faults.append(f"({value} IS NULL AND NOT is_variant_null({given}))")
+    status = f"""CASE WHEN document IS NULL THEN '{CORRUPT}'
+        WHEN {" OR ".join(faults)} THEN '{INCOMPLETE}' ELSE '{OK}' END"""
+    parsed = with_document(messages, utf8_text("msg_value"), _MESSAGE_SCHEMA)
+    return parsed.selectExpr(*messages.columns, *event, f"{status} AS status")
 
 
 def is_corrupt() -> Column:

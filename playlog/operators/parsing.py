@@ -2,33 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
-def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that later filters read it instead of computing it again.
+def computed_once(expression: str) -> str:
+    """SQL for a costly column that later filters and lambdas must read, not compute again.
 
     Catalyst copies an expression into every predicate that it pushes below a projection, but it
     pushes none below the generator that produces the column.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return f"explode(array({expression}))"
 
 
-def with_document(rows: DataFrame, text: Column, schema: str, name: str = "document") -> DataFrame:
-    """Add ``text`` parsed to ``schema``; null unless it is exactly one JSON value of that kind.
+def with_document(rows: DataFrame, text: str, schema: str) -> DataFrame:
+    """Add ``document``: the SQL expression ``text`` parsed to the struct type ``schema``.
 
-    Keys are case-sensitive, and a nested value of the wrong kind is null without harming its
-    neighbours. Of repeated keys the last wins, which Spark only offers as a session setting.
+    It is null unless the text is exactly one JSON object. Keys are case-sensitive, and a nested
+    value of the wrong kind is null without harming its neighbours. Of repeated keys the last wins,
+    which Spark only offers as a session setting.
 
     Spark's parser stops after the first value and overlooks what follows. The text is therefore
     parsed as the first element of an array whose second element is its hash: that array comes
     out as written only if the text holds one value and nothing else.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    intact = F.try_variant_get(name, "$[1]", "bigint") == seal
-    alone = F.try_variant_get(name, "$[2]", "variant").isNull()
-    document = F.when(intact & alone, F.try_variant_get(name, "$[0]", schema))
-    return with_computed_once(rows.withColumn(name, F.try_parse_json(sealed)), name, document)
+    sealed = f"try_parse_json(concat('[', {text}, ',', string(xxhash64({text})), ']')) AS sealed"
+    document = f"""CASE WHEN try_variant_get(sealed, '$[1]', 'bigint') = xxhash64({text})
+        AND try_variant_get(sealed, '$[2]') IS NULL
+        THEN try_variant_get(sealed, '$[0]', '{schema}') END"""
+    return rows.selectExpr("*", sealed).selectExpr(
+        *rows.columns, f"{computed_once(document)} AS document"
+    )

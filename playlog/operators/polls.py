@@ -1,13 +1,10 @@
 """From the music service's raw answers to flat track events.
 
-Every step is stateless, so it serves tables and streams alike.
+Parsing and filtering are stateless, so they serve tables and streams alike.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +19,6 @@ IDLE = "idle"
 UNREADABLE = "unreadable"
 NOT_TRACK = "not_track"
 VALID = "valid"
-BROKEN_OUTCOMES = (UNREADABLE, "bad_device", "bad_context", "bad_item", "bad_timestamp")
 
 
 def payload_schema(link_key: str = DEFAULT_LINK_KEY) -> str:
@@ -39,14 +35,17 @@ def payload_schema(link_key: str = DEFAULT_LINK_KEY) -> str:
             album: struct<name: variant, images: array<struct<url: variant>>>>>"""
 
 
-def artist_values(artists: Column, key: str) -> Column:
-    """One text per artist, keeping order, repeats and nulls."""
-    return artists[key].cast("array<string>")
-
-
-def first_image_url(images: Column) -> Column:
-    """The URL of the first image; absent if there is no image."""
-    return F.get(images, 0)["url"]
+def _text_paths(link_key: str) -> dict[str, str]:
+    """Where each text field of an event lies in the parsed answer."""
+    return {
+        "device_name": "document.device.name",
+        "device_type": "document.device.type",
+        "url": f"document.context.external_urls.`{link_key}`",
+        "album_name": "document.item.album.name",
+        "album_picture": "get(document.item.album.images, 0).url",
+        "song_name": "document.item.name",
+        "song_id": "document.item.id",
+    }
 
 
 def parse_polls(polls: DataFrame, link_key: str = DEFAULT_LINK_KEY) -> DataFrame:
@@ -56,73 +55,62 @@ def parse_polls(polls: DataFrame, link_key: str = DEFAULT_LINK_KEY) -> DataFrame
     ``not_track`` for episodes, adverts and the like. A track is the first that applies of
     ``bad_device``, ``bad_context``, ``bad_item``, ``bad_timestamp`` and ``valid``. A part is bad
     if a path into it cannot be followed; a null at the end of a path is no fault. The event
-    fields are complete only for valid polls.
+    fields are complete only for valid polls. Artist lists keep order, repeats and nulls.
     """
-    answer = F.col("document")
-    device, item = answer["device"], answer["item"]
-    artists, album = item["artists"], item["album"]
-    texts = {
-        "device_name": device["name"],
-        "device_type": device["type"],
-        "url": answer["context"]["external_urls"][link_key],
-        "album_name": album["name"],
-        "album_picture": first_image_url(album["images"]),
-        "song_name": item["name"],
-        "song_id": item["id"],
-    }
+    paths, artists = _text_paths(link_key), "document.item.artists"
     event = {
-        **{name: as_text(value) for name, value in texts.items()},
-        "artists_name": artist_values(artists, "name"),
-        "artists_id": artist_values(artists, "id"),
-        "timestamp": as_integer(answer["timestamp"]),
-        "playing_type": answer["currently_playing_type"],
+        **{name: as_text(path) for name, path in paths.items()},
+        "artists_name": f"CAST({artists}.name AS ARRAY<STRING>)",
+        "artists_id": f"CAST({artists}.id AS ARRAY<STRING>)",
+        "timestamp": as_integer("document.timestamp"),
+        "playing_type": "document.currently_playing_type",
     }
 
-    def lacks(*names: str) -> Column:
-        return reduce(or_, (texts[name].isNull() for name in names))
-
-    bad_artists = artists.isNull() | F.exists(
-        artists, lambda artist: artist["id"].isNull() | artist["name"].isNull()
-    )
-    bad_item = lacks("album_name", "album_picture", "song_name", "song_id") | bad_artists
-    track_outcome = (
-        F.when(lacks("device_name", "device_type"), "bad_device")
-        .when(lacks("url"), "bad_context")
-        .when(bad_item, "bad_item")
-        .when(event["timestamp"].isNull(), "bad_timestamp")
-        .otherwise(VALID)
-    )
-    outcome = (
-        F.when(event["playing_type"] == TRACK, track_outcome)
-        .when(is_empty_document(F.col("payload")), IDLE)
-        .when(answer.isNull(), UNREADABLE)
-        .otherwise(NOT_TRACK)
-    )
-    return with_document(polls, F.col("payload"), payload_schema(link_key)).select(
+    def lacks(*names: str) -> str:
+        return " OR ".join(f"{paths[name]} IS NULL" for name in names)
+
+    outcome = f"""CASE
+        WHEN {event["playing_type"]} = '{TRACK}' THEN CASE
+            WHEN {lacks("device_name", "device_type")} THEN 'bad_device'
+            WHEN {lacks("url")} THEN 'bad_context'
+            WHEN {lacks("album_name", "album_picture", "song_name", "song_id")}
+                OR {artists} IS NULL
+                OR exists({artists}, artist -> artist.id IS NULL OR artist.name IS NULL)
+                THEN 'bad_item'
+            WHEN {event["timestamp"]} IS NULL THEN 'bad_timestamp'
+            ELSE '{VALID}' END
+        WHEN {is_empty_document("payload")} THEN '{IDLE}'
+        WHEN document IS NULL THEN '{UNREADABLE}'
+        ELSE '{NOT_TRACK}' END"""
+    return with_document(polls, "payload", payload_schema(link_key)).selectExpr(
         *polls.columns,
-        outcome.alias("outcome"),
-        *(event[name].alias(name) for name in EVENT_COLUMNS),
+        f"{outcome} AS outcome",
+        *(f"{event[name]} AS {name}" for name in EVENT_COLUMNS),
     )
 
 
+def _outcome_is_none_of(*outcomes: str) -> Column:
+    return F.expr(f"outcome NOT IN {outcomes}")
+
+
 def is_answered() -> Column:
     """Whether a parsed poll holds a JSON object with something in it."""
-    return ~F.col("outcome").isin(IDLE, UNREADABLE)
+    return _outcome_is_none_of(IDLE, UNREADABLE)
 
 
 def is_track() -> Column:
     """Whether a parsed poll is about a track, well formed or not."""
-    return ~F.col("outcome").isin(IDLE, UNREADABLE, NOT_TRACK)
+    return _outcome_is_none_of(IDLE, UNREADABLE, NOT_TRACK)
 
 
 def is_valid() -> Column:
     """Whether a parsed poll makes an event."""
-    return F.col("outcome") == VALID
+    return F.expr(f"outcome = '{VALID}'")
 
 
 def is_broken() -> Column:
     """Whether a parsed poll points to a fault in the service or the poller."""
-    return F.col("outcome").isin(*BROKEN_OUTCOMES)
+    return _outcome_is_none_of(IDLE, NOT_TRACK, VALID)
 
 
 def without_sound_payloads(parsed: DataFrame) -> DataFrame:
@@ -132,13 +120,13 @@ def without_sound_payloads(parsed: DataFrame) -> DataFrame:
 
 def valid_events(parsed: DataFrame) -> DataFrame:
     """The valid polls as flat events. Polls that landed twice are still there twice."""
-    return parsed.where(is_valid()).select(*POLL_COLUMNS, *EVENT_COLUMNS)
+    return parsed.where(is_valid()).selectExpr(*POLL_COLUMNS, *EVENT_COLUMNS)
 
 
 def broken_polls(parsed: DataFrame) -> DataFrame:
     """Each unreadable or malformed poll once, with its raw payload and the ``reason``."""
     return (
         parsed.where(is_broken())
-        .select(*POLL_COLUMNS, "payload", F.col("outcome").alias("reason"))
+        .selectExpr(*POLL_COLUMNS, "payload", "outcome AS reason")
         .distinct()
     )

@@ -110,19 +110,15 @@ def local_calendar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_width_violations(events: DataFrame) -> DataFrame:
     """One row per poll and over-wide value, saying whether a load would trim or reject it."""
     widths = plays.limited_columns(events)
-    checks = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(width).alias("max_length"),
-            F.length(name).alias("actual_length"),
-            F.when(plays.overflows(name, width), "reject").otherwise("trim").alias("action"),
-        )
+    checks = ", ".join(
+        f"""struct('{name}' AS column_name, {width} AS max_length, length({name}) AS actual_length,
+            if({plays.overflows(name, width)}, 'reject', 'trim') AS action)"""
         for name, width in widths.items()
-    ]
+    )
     any_too_long = " OR ".join(f"length({name}) > {width}" for name, width in widths.items())
     return (
         events.where(any_too_long)
-        .select("poll_id", F.inline(F.array(*checks)))
+        .selectExpr("poll_id", f"inline(array({checks}))")
         .where("actual_length > max_length")
         .distinct()
     )

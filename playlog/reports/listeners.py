@@ -24,8 +24,8 @@ def count_minutes(polls: DataFrame) -> DataFrame:
     activities = {f"{name}_minutes": playing & (kind == name) for name in ("track", "episode", "ad")}
     activities["paused_minutes"] = ~playing
     return (
-        with_document(polls, F.col("payload"), schema)
-        .withColumn("playing", as_boolean(F.col("document.is_playing")))
+        with_document(polls, "payload", schema)
+        .withColumn("playing", F.expr(as_boolean("document.is_playing")))
         .groupBy("listener_id", floor_to("polled_at_ms", MINUTE_MS).alias("minute_ms"))
         .agg(*(F.bool_or(seen).alias(name) for name, seen in activities.items()))
         .groupBy("listener_id", utc_date("minute_ms").alias("poll_date"))

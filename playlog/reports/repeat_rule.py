@@ -7,14 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playlog.functions.clock import MINUTE_MS, SECOND_MS
+from playlog.functions.clock import MINUTE_MS, SECOND_MS, whole_units
 from playlog.operators.listening import PLAY
 from playlog.operators.repeats import (
     EXPIRY_MS,
     PLAY_KEY,
     governing_admissions,
     judge_blocks,
-    time_blocks,
     with_key,
 )
 from playlog.schemas import POLL_COLUMNS
@@ -57,21 +56,16 @@ def suppress_repeats_per_listener(spark: SparkSession, data_dir: str) -> DataFra
     return count_suppressed(read_events(spark, data_dir))
 
 
-def compare_expiries(events: DataFrame, seconds: Sequence[int] = EXPIRY_CHOICES_SECONDS) -> DataFrame:
+def compare_expiries(
+    events: DataFrame, seconds: Sequence[int] = EXPIRY_CHOICES_SECONDS
+) -> DataFrame:
     """Per expiry, the messages that would be published and the plays published more than once."""
     polls = _timed_polls(events, PLAY_KEY)
-    choices = F.explode(F.lit(list(seconds))).alias("expiry_seconds")
-    blocks = (
-        time_blocks(polls, max(seconds) * SECOND_MS)
-        .select("*", choices)
-        .withColumn("key", F.struct("key", "expiry_seconds"))
-    )
-    expiry_ms = F.col("key.expiry_seconds").cast("bigint") * SECOND_MS
     totals = (
-        judge_blocks(blocks, expiry_ms)
-        .groupBy("key")
+        judge_blocks(polls, [choice * SECOND_MS for choice in seconds])
+        .groupBy("key", "expiry")
         .agg(F.sum(F.size("admitted")).alias("admitted"))
-        .groupBy(F.col("key.expiry_seconds").alias("expiry_seconds"))
+        .groupBy(whole_units("expiry", SECOND_MS).alias("expiry_seconds"))
         .agg(
             F.count("*").alias("play_keys"),
             F.sum("admitted").alias("admitted"),
@@ -81,7 +75,7 @@ def compare_expiries(events: DataFrame, seconds: Sequence[int] = EXPIRY_CHOICES_
     poll_count = polls.agg(F.count_distinct("poll_id")).scalar().alias("polls")
     return (
         events.sparkSession.range(1)
-        .select(choices)
+        .select(F.explode(F.lit(list(seconds))).alias("expiry_seconds"))
         .join(totals, "expiry_seconds", "left")
         .fillna(0)
         .select("expiry_seconds", poll_count, "play_keys", "admitted", "readmitted_keys")

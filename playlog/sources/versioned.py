@@ -66,6 +66,7 @@ class VersionedTable:
 
     def has(self, load: str) -> bool:
         """Whether a write of this name was committed."""
+        check_load_name(load)
         return any(commit.load == load for commit in reversed(self._commits))
 
     def read(self) -> DataFrame:
@@ -78,10 +79,14 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, load: str | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, _WHOLE, load or uuid.uuid4().hex)
+        load = load or uuid.uuid4().hex
+        if not self.has(load):
+            self._write(rows, _WHOLE, load)
 
     def add(self, rows: DataFrame, load: str) -> None:
         """Append ``rows``, or upsert them if the table merges."""
+        if self.has(load):
+            return
         self._write(self._merge(rows) if self._merge else rows, _ADDED, load)
         if self._merge and len(self._live()) > self._compact_after:
             self.replace(self.read())
@@ -99,8 +104,6 @@ class VersionedTable:
         return f"{self.path}/data/{commit.folder}"
 
     def _write(self, rows: DataFrame, kind: str, load: str) -> None:
-        if self.has(check_load_name(load)):
-            return
         commit = _Commit(f"{len(self._commits):012d}", kind, uuid.uuid4().hex, load)
         rows.select(*self.schema.names).write.parquet(self._folder(commit))
         files.create_marker(self.spark, f"{self.path}/commits/{'.'.join(commit)}")

@@ -19,7 +19,7 @@ from playlog.schemas import POLL
 from playlog.settings import IngestSettings
 from playlog.sources.quarantine import poll_quarantine
 from playlog.sources.replay import by_poll_time, replay
-from playlog.sources.tables import read_polls, spread
+from playlog.sources.tables import read_polls
 from playlog.sources.topics import open_topic
 from playlog.sources.versioned import VersionedTable
 from playlog.streaming.runner import start_batches
@@ -70,7 +70,7 @@ def ingest_polls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed polls through the ingest in poll order; return what it published."""
     settings = trial_settings(spark, data_dir)
     replay(
-        spread(read_polls(spark, data_dir)),
+        read_polls(spark, data_dir),
         by_poll_time(),
         lambda polls: start_ingest(spark, settings, drain=True, polls=polls),
     )

@@ -20,8 +20,9 @@ from playlog.operators.messages import decode_messages, is_corrupt, names_a_play
 from playlog.operators.parsing import with_document
 from playlog.operators.polls import IDLE, TRACK
 from playlog.operators.ranking import first_rows, top_rows
+from playlog.schemas import POLL_COLUMNS
 from playlog.sources.replay import by_poll_time, by_send_time, replay
-from playlog.sources.tables import read_events, read_messages, read_polls, spread
+from playlog.sources.tables import read_events, read_messages, read_polls
 from playlog.sources.versioned import VersionedTable
 from playlog.streaming.runner import start_batches
 from playlog.workspace import new_folder
@@ -112,7 +113,7 @@ DAILY_SUMMARY = LiveTable(
 
 def stream_daily_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per song and UTC day, with late events added to the days they belong to."""
-    return DAILY_SUMMARY.backfill(spread(read_messages(spark, data_dir)), by_send_time())
+    return DAILY_SUMMARY.backfill(read_messages(spark, data_dir), by_send_time())
 
 
 def _window_count_changes(messages: DataFrame) -> DataFrame:
@@ -141,7 +142,7 @@ SLIDING_CHART = LiveTable(
 
 def stream_sliding_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most played songs of every hour-long window, moving by fifteen minutes."""
-    return SLIDING_CHART.backfill(spread(read_messages(spark, data_dir)), by_send_time())
+    return SLIDING_CHART.backfill(read_messages(spark, data_dir), by_send_time())
 
 
 _HEALTH_COUNTERS = ("messages", "value_bytes", "corrupt", "untimed", "late")
@@ -183,26 +184,25 @@ TOPIC_HEALTH = LiveTable(
 
 def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and counts of corrupt, untimed and late messages per partition and hour."""
-    return TOPIC_HEALTH.backfill(spread(read_messages(spark, data_dir)), by_send_time())
+    return TOPIC_HEALTH.backfill(read_messages(spark, data_dir), by_send_time())
 
 
 def _player_changes(polls: DataFrame) -> DataFrame:
     schema = "struct<currently_playing_type: string, item: struct<id: variant>>"
-    is_track = F.col("document.currently_playing_type") == TRACK
-    state = (
-        F.when(is_track, TRACK)
-        .when(is_empty_document(F.col("payload")), IDLE)
-        .when(F.col("document").isNotNull(), "other")
-    )
-    song_id = F.when(is_track, as_string(F.col("document.item.id")))
-    has_song = F.col("last_song_id").isNotNull()
+    is_track = f"document.currently_playing_type = '{TRACK}'"
+    state = f"""CASE WHEN {is_track} THEN '{TRACK}'
+        WHEN {is_empty_document("payload")} THEN '{IDLE}'
+        WHEN document IS NOT NULL THEN 'other' END"""
+    song_id = f"if({is_track}, {as_string('document.item.id')}, NULL)"
     return (
-        with_document(polls, F.col("payload"), schema)
-        .withColumns({"state": state, "last_song_id": song_id})
+        with_document(polls, "payload", schema)
+        .selectExpr(*POLL_COLUMNS, f"{state} AS state", f"{song_id} AS last_song_id")
         .where("state IS NOT NULL")
-        .withColumn("last_song_polled_at_ms", F.when(has_song, F.col("polled_at_ms")))
-        .withColumn("last_song_poll_id", F.when(has_song, F.col("poll_id")))
-        .drop("payload", "document")
+        .selectExpr(
+            "*",
+            "if(last_song_id IS NULL, NULL, polled_at_ms) AS last_song_polled_at_ms",
+            "if(last_song_id IS NULL, NULL, poll_id) AS last_song_poll_id",
+        )
     )
 
 
@@ -227,7 +227,7 @@ NOW_PLAYING = LiveTable(
 
 def stream_now_playing(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each listener's player last showed, and their last song. Broken polls are ignored."""
-    return NOW_PLAYING.backfill(spread(read_polls(spark, data_dir)), by_poll_time())
+    return NOW_PLAYING.backfill(read_polls(spark, data_dir), by_poll_time())
 
 
 def _listen_changes(events: DataFrame) -> DataFrame:
