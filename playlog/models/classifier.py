@@ -23,7 +23,7 @@ def with_probability(
     if positives in (0, examples):
         return rows.withColumn("probability", F.lit((positives + 1) / (examples + 2)))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    learner = LogisticRegression(labelCol="outcome", probabilityCol="chances", regParam=penalty, tol=1e-4)
-    model = learner.fit(assembler.transform(training.withColumn("outcome", F.col(label).cast("double"))))
+    labelled = assembler.transform(training).withColumn("label", F.col(label).cast("double"))
+    model = LogisticRegression(probabilityCol="chances", regParam=penalty, tol=1e-4).fit(labelled)
     scored = model.transform(assembler.transform(rows))
     return scored.select(*rows.columns, vector_to_array("chances")[1].alias("probability"))

@@ -1,4 +1,4 @@
-"""Types of listeners, and the accounts that resemble no person."""
+"""Types of listeners, by the local hours at which they listen."""
 
 from __future__ import annotations
 
@@ -7,41 +7,26 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.functions.clock import HOUR_MS, floor_to, utc_date
+from playlog.functions.vectors import difference, length, per_axis
 from playlog.operators.listening import distinct_plays
 from playlog.operators.zones import with_zone
 from playlog.sources.tables import read_events, read_listeners
 from playlog.workspace import stage
 
-HOURS = range(24)
-MIN_PLAYS = 20
+HOURS = 24
 KMEANS_SEEDS = (1, 2, 3)
 
-# A signal this many robust deviations above the median listener's marks an account as unusual.
-UNUSUAL_SCORE = 6.0
-
-# The least deviation that each signal is measured in, for when nearly all listeners are alike.
-_SIGNAL_FLOORS = {
-    "longest_day_hours": 1.5,
-    "hours_per_day": 1.0,
-    "plays_per_song": 1.0,
-    "top_song_share": 0.08,
-    "peak_devices": 0.5,
-}
-# Scales a median absolute deviation to the standard deviation of a normal distribution.
-_MAD_TO_SIGMA = 1.4826
-
 
 def _hour_profiles(events: DataFrame, listeners: DataFrame, min_plays: int) -> DataFrame:
     """The share of each listener's plays in each of the 24 local hours."""
     local_hour = """hour(convert_timezone('UTC', zone,
         timestampadd(MILLISECOND, timestamp, TIMESTAMP_NTZ '1970-01-01 00:00:00')))"""
-    counts = F.expr(f"array({', '.join(f'count_if(hour = {hour})' for hour in HOURS)}) AS counts")
+    counts = per_axis("count_if(hour = {axis})", HOURS)
     return (
         with_zone(distinct_plays(events), listeners, spread_by="timestamp")
         .withColumn("hour", F.expr(local_hour))
         .groupBy("listener_id")
-        .agg(F.count("*").alias("plays"), counts)
+        .agg(F.count("*").alias("plays"), counts.alias("counts"))
         .where(F.col("plays") >= min_plays)
         .selectExpr(
             "listener_id",
@@ -52,98 +37,36 @@ def _hour_profiles(events: DataFrame, listeners: DataFrame, min_plays: int) -> D
     )
 
 
-def cluster_habits(
-    events: DataFrame, listeners: DataFrame, clusters: int = 4, min_plays: int = MIN_PLAYS
-) -> DataFrame:
-    """Group listeners by the local hours at which they play, with k-means run to convergence.
-
-    The best of a few starts is kept. ``distance`` is from a profile to its cluster's mean.
-    """
-    profiles = stage(_hour_profiles(events, listeners, min_plays), "hour-profiles")
+def _with_cluster(profiles: DataFrame, clusters: int) -> DataFrame:
+    """The best of a few k-means runs. There are fewer clusters if there are fewer profiles."""
     clusters = profiles.select("profile").distinct().limit(clusters).count()
     if clusters < 2:
-        return profiles.selectExpr("listener_id", "plays", "peak_hour", "0 AS cluster", "0D AS distance")
+        return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    starts = (
+    models = (
         KMeans(k=clusters, predictionCol="cluster", seed=seed, maxIter=200, tol=1e-6).fit(points)
         for seed in KMEANS_SEEDS
     )
-    assigned = min(starts, key=lambda model: model.summary.trainingCost).transform(points)
-    mean = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in HOURS)}) AS mean")
-    distance = "sqrt(aggregate(zip_with(profile, mean, (x, m) -> x - m), 0D, (sum, d) -> sum + d * d))"
-    # One row per cluster, so the broadcast is bounded by ``clusters``.
-    means = F.broadcast(assigned.groupBy("cluster").agg(mean))
-    return assigned.join(means, "cluster").selectExpr(
-        "listener_id", "plays", "peak_hour", "cluster", f"{distance} AS distance"
-    )
-
-
-def cluster_listening_habits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four types of listeners, by the local hours at which they listen."""
-    return cluster_habits(read_events(spark, data_dir), read_listeners(spark, data_dir))
-
-
-def _signals(events: DataFrame) -> DataFrame:
-    """Per listener, the measures on which loops, farms and shared accounts stand out."""
-    presence = (
-        events.groupBy("listener_id", floor_to("polled_at_ms", HOUR_MS).alias("hour_ms"))
-        .agg(F.count_distinct("device_name").alias("devices"))
-        .groupBy("listener_id", utc_date("hour_ms"))
-        .agg(F.count("*").alias("hours"), F.max("devices").alias("devices"))
-        .groupBy("listener_id")
-        .agg(
-            F.max("hours").alias("longest_day_hours"),
-            F.avg("hours").alias("hours_per_day"),
-            F.max("devices").alias("peak_devices"),
-        )
-    )
-    # MIN_PLAYS is added to the divisor so that a handful of plays cannot look like a loop.
-    variety = (
-        distinct_plays(events)
-        .groupBy("listener_id", "song_id")
-        .count()
-        .groupBy("listener_id")
-        .agg(
-            F.sum("count").alias("plays"),
-            F.avg("count").alias("plays_per_song"),
-            (F.max("count") / (F.sum("count") + MIN_PLAYS)).alias("top_song_share"),
-        )
-    )
-    return presence.join(variety, "listener_id", "left").fillna(0)
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
 
-def score_unusual(events: DataFrame) -> DataFrame:
-    """Score each listener by the signal on which they lie furthest above the median listener.
+def cluster_habits(
+    events: DataFrame, listeners: DataFrame, clusters: int = 4, min_plays: int = 20
+) -> DataFrame:
+    """Group the listeners with ``min_plays`` by their profile over the local hours of the day.
 
-    Distances are in median absolute deviations, which the outliers themselves cannot inflate.
-    ``reason`` names that signal for the accounts flagged as ``unusual``.
+    ``distance`` is from a listener's profile to the mean profile of their cluster.
     """
-    signals = stage(_signals(events), "listener-signals")
-
-    def medians(values: dict[str, str]) -> dict[str, float]:
-        row = signals.selectExpr(*(f"percentile_approx({sql}, 0.5)" for sql in values.values())).first()
-        return {name: float(value or 0) for name, value in zip(values, row)}
-
-    centres = medians({name: name for name in _SIGNAL_FLOORS})
-    spreads = medians({name: f"abs({name} - {centre}D)" for name, centre in centres.items()})
-    excesses = [
-        F.struct(
-            ((F.col(name) - centres[name]) / max(floor, _MAD_TO_SIGMA * spreads[name])).alias("score"),
-            F.lit(name).alias("reason"),
-        )
-        for name, floor in _SIGNAL_FLOORS.items()
-    ]
-    unusual = F.col("worst.score") >= UNUSUAL_SCORE
-    return signals.withColumn("worst", F.greatest(*excesses)).select(
-        "listener_id",
-        F.greatest("worst.score", F.lit(0.0)).alias("score"),
-        unusual.alias("unusual"),
-        F.when(unusual, F.col("worst.reason")).alias("reason"),
-        "plays",
-        *_SIGNAL_FLOORS,
+    profiles = stage(_hour_profiles(events, listeners, min_plays), "hour-profiles")
+    assigned = _with_cluster(profiles, clusters)
+    means = assigned.groupBy("cluster").agg(per_axis("avg(profile[{axis}])", HOURS).alias("mean"))
+    distance = length(difference(F.col("profile"), F.col("mean")))
+    # One row of 24 numbers per cluster, whatever the size of the data.
+    return assigned.join(F.broadcast(means), "cluster").select(
+        "listener_id", "plays", "peak_hour", "cluster", distance.alias("distance")
     )
 
 
-def unusual_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unlike a person's each account's listening is, such as round-the-clock loops."""
-    return score_unusual(read_events(spark, data_dir))
+def cluster_listening_habits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four types of listeners, by the local hours at which they listen."""
+    return cluster_habits(read_events(spark, data_dir), read_listeners(spark, data_dir))

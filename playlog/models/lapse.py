@@ -15,6 +15,7 @@ from playlog.workspace import stage
 CUTOFF = date(2024, 3, 25)
 RECENT_DAYS = 28
 HORIZON_DAYS = 14
+PENALTY = 0.02
 
 # Earlier cutoffs to learn from, in days before the real one. Their outcomes are all known by then.
 TRAINING_SHIFTS = (HORIZON_DAYS, HORIZON_DAYS + 4, HORIZON_DAYS + 7)
@@ -34,6 +35,7 @@ def score_lapses(events: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     ``lapsed`` is what really happened afterwards. It has no effect on the probability.
     """
     days_before = F.datediff(F.lit(cutoff), utc_date("polled_at_ms"))
+    features = (F.expr(sql).alias(name) for name, sql in _FEATURES.items())
     snapshots = (
         events.select("listener_id", days_before.alias("days_before"))
         .where(F.col("days_before").between(1 - HORIZON_DAYS, RECENT_DAYS + max(TRAINING_SHIFTS)))
@@ -42,11 +44,12 @@ def score_lapses(events: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
         .withColumn("ago", F.expr("days_before - shift"))
         .where(F.col("ago").between(1 - HORIZON_DAYS, RECENT_DAYS))
         .groupBy("listener_id", "shift")
-        .agg(F.expr("min(ago) > 0 AS lapsed"), *(F.expr(sql).alias(name) for name, sql in _FEATURES.items()))
+        .agg(F.expr("min(ago) > 0 AS lapsed"), *features)
         .where("silence IS NOT NULL")
     )
     snapshots = stage(snapshots, "listener-snapshots")
-    scored = with_probability(snapshots.where("shift = 0"), snapshots.where("shift > 0"), _FEATURES, "lapsed", 0.02)
+    current, earlier = snapshots.where("shift = 0"), snapshots.where("shift > 0")
+    scored = with_probability(current, earlier, list(_FEATURES), "lapsed", PENALTY)
     return scored.select("listener_id", "lapsed", "probability")
 
 

@@ -15,6 +15,7 @@ from playlog.sources.tables import read_polls, spread
 from playlog.workspace import stage
 
 CUTOFF = date(2024, 4, 18)
+PENALTY = 0.001
 
 # A history counts as much as the overall skip rate once it has this many plays.
 PRIOR_PLAYS = 8
@@ -33,8 +34,8 @@ def _judged_plays(polls: DataFrame, cutoff_ms: int) -> DataFrame:
     early = F.col("polled_at_ms") < cutoff_ms
 
     def skipped(seen: Column) -> Column:
-        progress, duration = (F.max(F.when(seen, F.col(name))) for name in ("progress_ms", "duration_ms"))
-        return is_skipped(progress, duration)
+        progress, duration = F.when(seen, F.col("progress_ms")), F.when(seen, F.col("duration_ms"))
+        return is_skipped(F.max(progress), F.max(duration))
 
     first = F.struct("polled_at_ms", "poll_id", "shuffled", "device_type", "context_type")
     return (
@@ -45,10 +46,18 @@ def _judged_plays(polls: DataFrame, cutoff_ms: int) -> DataFrame:
             F.coalesce(skipped(early), skipped(F.lit(True))).alias("skipped"),
             F.min(first).alias("first"),
         )
-        .selectExpr(*PLAY, "is_history", "skipped", *(f"{key} AS {name}" for name, key in _HISTORIES.items()))
+        .withColumns({name: F.expr(key) for name, key in _HISTORIES.items()})
+        .drop("first")
     )
 
 
+def _log_odds(base_rate: float) -> Column:
+    """The smoothed odds of a skip in a history, not counting the play itself."""
+    skips = F.expr("coalesce(skips, 0) - int(is_history AND skipped)")
+    finishes = F.expr("coalesce(finishes, 0) - int(is_history AND NOT skipped)")
+    return F.log((skips + PRIOR_PLAYS * base_rate) / (finishes + PRIOR_PLAYS * (1 - base_rate)))
+
+
 def score_skips(polls: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     """The skip ``probability`` of each play first seen from ``cutoff`` on, beside what happened.
 
@@ -58,20 +67,19 @@ def score_skips(polls: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     plays = stage(_judged_plays(polls, midnight_ms(cutoff)), "judged-plays")
     history = plays.where("is_history")
     base_rate = history.selectExpr("(count_if(skipped) + 1) / (count(*) + 2)").first()[0]
-    for name in _HISTORIES:
+    features = [f"{name}_odds" for name in _HISTORIES]
+    for name, feature in zip(_HISTORIES, features, strict=True):
         counts = history.groupBy(name).agg(
             F.expr("count_if(skipped) AS skips"), F.expr("count_if(NOT skipped) AS finishes")
         )
-        skips = f"coalesce(skips, 0) - int(is_history AND skipped) + {PRIOR_PLAYS * base_rate}D"
-        finishes = f"coalesce(finishes, 0) - int(is_history AND NOT skipped) + {PRIOR_PLAYS * (1 - base_rate)}D"
         plays = (
             lookup(plays, counts, name, spread_by="timestamp")
-            .withColumn(f"{name}_odds", F.expr(f"ln(({skips}) / ({finishes}))"))
+            .withColumn(feature, _log_odds(base_rate))
             .drop(name, "skips", "finishes")
         )
     plays = stage(plays, "skip-features")
-    features = [f"{name}_odds" for name in _HISTORIES]
-    scored = with_probability(plays.where("NOT is_history"), plays.where("is_history"), features, "skipped", 0.001)
+    later, earlier = plays.where("NOT is_history"), plays.where("is_history")
+    scored = with_probability(later, earlier, features, "skipped", PENALTY)
     return scored.select(*PLAY, "skipped", "probability")
 
 

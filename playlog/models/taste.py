@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.functions.clock import midnight_ms
+from playlog.functions.vectors import difference, per_axis, unit
 from playlog.operators.graphs import both_ways
 from playlog.operators.joins import splittable
 from playlog.operators.listening import distinct_plays, transitions
@@ -27,6 +28,8 @@ DIMENSIONS = 32
 SMOOTHING_STEPS = 4
 OWN_WEIGHT = 0.3
 
+_LISTENER_SONG = ["listener_id", "song_id"]
+
 
 def _plays_before(events: DataFrame, cutoff: date) -> DataFrame:
     return stage(distinct_plays(events.where(F.col("timestamp") < midnight_ms(cutoff))), "plays")
@@ -58,13 +61,13 @@ def _popular_fill(known: DataFrame, taken: DataFrame, size: int) -> DataFrame:
         known.groupBy("listener_id")
         .count()
         .join(taken.where(F.col("rank") == size), "listener_id", "left_anti")
-        .select("listener_id", F.explode(F.sequence(F.lit(0), F.col("count") + size - 1)).alias("number"))
+        .selectExpr("listener_id", f"explode(sequence(0, count + {size} - 1)) AS number")
     )
     popular = number_rows(known.groupBy("song_id").count(), [F.desc("count"), "song_id"])
     return (
         short.join(popular, "number")
-        .selectExpr("listener_id", "song_id", "-1 / count AS score")
-        .join(known.unionByName(taken.select("listener_id", "song_id")), ["listener_id", "song_id"], "left_anti")
+        .selectExpr(*_LISTENER_SONG, "-1 / count AS score")
+        .join(known.unionByName(taken.select(*_LISTENER_SONG)), _LISTENER_SONG, "left_anti")
     )
 
 
@@ -75,25 +78,27 @@ def recommend(events: DataFrame, cutoff: date = CUTOFF, size: int = 10) -> DataF
     votes are topped up with the most popular songs they do not know.
     """
     plays = _plays_before(events, cutoff)
-    known = stage(plays.select("listener_id", "song_id").distinct(), "known-songs")
+    known = stage(plays.select(*_LISTENER_SONG).distinct(), "known-songs")
     together = _played_together(plays)
     evidence = together.groupBy("node").agg(F.sum("weight").alias("evidence"))
+    # Whole millionths add up the same in any order, so reruns rank alike.
+    vote = f"weight * 1000000 div (evidence + {SMOOTHING})"
     related = (
         top_rows(together, ["node"], [F.desc("weight"), "neighbour"], RELATED_SONGS)
         .join(evidence, "node")
-        # Whole millionths add up the same in any order, so reruns rank alike.
-        .selectExpr("node AS song_id", "neighbour", f"weight * 1000000 div (evidence + {SMOOTHING}) AS vote")
+        .selectExpr("node AS song_id", "neighbour", f"{vote} AS vote")
     )
     voted = (
         known.join(splittable(related), "song_id")
         .groupBy("listener_id", F.col("neighbour").alias("song_id"))
         .agg((F.sum("vote") / 1e6).alias("score"))
-        .join(known, ["listener_id", "song_id"], "left_anti")
+        .join(known, _LISTENER_SONG, "left_anti")
     )
     best_first = [F.desc("score"), "song_id"]
     taken = stage(top_rows(voted, ["listener_id"], best_first, size), "voted-songs")
     offered = taken.drop("rank").unionByName(_popular_fill(known, taken, size))
-    return top_rows(offered, ["listener_id"], best_first, size).select("listener_id", "rank", "song_id", "score")
+    ranked = top_rows(offered, ["listener_id"], best_first, size)
+    return ranked.select("listener_id", "rank", "song_id", "score")
 
 
 def recommend_songs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,10 +106,19 @@ def recommend_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend(read_events(spark, data_dir))
 
 
-def _unit(vector: str) -> Column:
-    """The vector scaled to length 1; null if it is too short to have a direction."""
-    length = f"sqrt(aggregate({vector}, 0D, (total, x) -> total + x * x))"
-    return F.expr(f"transform(array({length}), n -> if(n > 1e-9, transform({vector}, x -> x / n), NULL))[0]")
+def _pulls(plays: DataFrame, songs: DataFrame) -> DataFrame:
+    """How strongly each of ``songs`` is drawn to each neighbour among them, and to itself."""
+    together = (
+        _played_together(plays)
+        .join(songs, "node", "left_semi")
+        .join(songs.selectExpr("node AS neighbour"), "neighbour", "left_semi")
+    )
+    totals = together.groupBy("node").agg(F.sum("weight").alias("total"))
+    return (
+        together.join(splittable(totals), "node")
+        .selectExpr("node", "neighbour", "weight / total AS pull")
+        .unionByName(songs.selectExpr("node", "node AS neighbour", f"{OWN_WEIGHT}D AS pull"))
+    )
 
 
 def embed_songs(events: DataFrame, cutoff: date = CUTOFF, min_plays: int = 5) -> DataFrame:
@@ -115,31 +129,32 @@ def embed_songs(events: DataFrame, cutoff: date = CUTOFF, min_plays: int = 5) ->
     one machine. Last, the direction that all songs share is taken out.
     """
     plays = _plays_before(events, cutoff)
-    songs = plays.groupBy(F.col("song_id").alias("node")).agg(F.count("*").alias("plays"))
-    signs = F.expr(f"transform(sequence(1, {DIMENSIONS}), axis -> if(xxhash64(node, axis) < 0, -1D, 1D))")
-    songs = songs.where(F.col("plays") >= min_plays).withColumn("seed", signs)
-    songs = stage(songs.withColumn("seed", _unit("seed")), "embedded-songs")
-
-    together = _played_together(plays).join(songs, "node", "left_semi")
-    together = together.join(songs.selectExpr("node AS neighbour"), "neighbour", "left_semi")
-    totals = together.groupBy("node").agg(F.sum("weight").alias("total"))
-    pulls = together.join(splittable(totals), "node").selectExpr("node", "neighbour", "weight / total AS pull")
-    own = songs.selectExpr("node", "node AS neighbour", f"{OWN_WEIGHT}D AS pull")
-    pulls = stage(pulls.unionByName(own), "pulls")
+    signs = per_axis("if(xxhash64(node, {axis}) < 0, -1D, 1D)", DIMENSIONS)
+    songs = (
+        plays.groupBy(F.col("song_id").alias("node"))
+        .agg(F.count("*").alias("plays"))
+        .where(F.col("plays") >= min_plays)
+        .withColumn("seed", unit(signs))
+    )
+    songs = stage(songs, "embedded-songs")
+    pulls = stage(_pulls(plays, songs), "pulls")
 
-    axes = range(DIMENSIONS)
-    blend = F.expr(f"array({', '.join(f'sum(pull * vector[{axis}])' for axis in axes)}) AS vector")
     vectors = songs.selectExpr("node", "seed AS vector")
     for _ in range(SMOOTHING_STEPS):
-        blended = pulls.join(vectors.selectExpr("node AS neighbour", "vector"), "neighbour").groupBy("node").agg(blend)
-        vectors = stage(blended.withColumn("vector", _unit("vector")), "vectors")
+        blended = (
+            pulls.join(vectors.withColumnRenamed("node", "neighbour"), "neighbour")
+            .groupBy("node")
+            .agg(per_axis("sum(pull * vector[{axis}])", DIMENSIONS).alias("vector"))
+        )
+        vectors = stage(blended.withColumn("vector", unit(F.col("vector"))), "vectors")
 
-    mean = vectors.selectExpr(f"array({', '.join(f'avg(vector[{axis}])' for axis in axes)})").scalar()
+    mean = vectors.agg(per_axis("avg(vector[{axis}])", DIMENSIONS)).scalar()
+    centred = unit(difference(F.col("vector"), F.col("mean")))
     return (
         vectors.withColumn("mean", mean)
-        .withColumn("centred", F.expr("zip_with(vector, mean, (x, m) -> x - m)"))
         .join(songs, "node")
-        .select(F.col("node").alias("song_id"), "plays", F.coalesce(_unit("centred"), "seed").alias("vector"))
+        .select("node", "plays", F.coalesce(centred, "seed"))
+        .toDF("song_id", "plays", "vector")
     )
 
 

@@ -24,6 +24,20 @@ def _median_before(week: int, weeks: int) -> str:
     return f"({ordered}[{(weeks - 1) // 2}] + {ordered}[{weeks // 2}]) / 2"
 
 
+def _weekly_counts(plays: DataFrame, first_day: date, weeks: int) -> DataFrame:
+    """Per hour of the week (``id``), its plays in the week to forecast and n weeks earlier."""
+    hours = F.datediff(stored_date(), F.lit(first_day)).cast("bigint") * 24 + F.col("hour")
+    placed = (
+        plays.where("hour BETWEEN 0 AND 23")
+        .select(hours.alias("hours"))
+        .where(F.col("hours").between(-weeks * _WEEK_HOURS, _WEEK_HOURS - 1))
+        .selectExpr(f"pmod(hours, {_WEEK_HOURS}) AS id", f"-floor(hours / {_WEEK_HOURS}) AS ago")
+    )
+    every_hour = plays.sparkSession.range(_WEEK_HOURS).selectExpr("id", "NULL AS ago")
+    counts = F.array(*(F.count_if(F.col("ago") == week) for week in range(weeks + 1)))
+    return placed.unionByName(every_hour).groupBy("id").agg(counts.alias("counts"))
+
+
 def forecast_week(plays: DataFrame, first_day: date = FIRST_DAY) -> DataFrame:
     """A ``forecast`` for the 168 hours from ``first_day``, beside the ``actual`` count.
 
@@ -32,25 +46,15 @@ def forecast_week(plays: DataFrame, first_day: date = FIRST_DAY) -> DataFrame:
     forecast the last weeks before ``first_day``.
     """
     weeks_read = BACKTEST_WEEKS + max(HISTORY_CHOICES_WEEKS)
-    hours = F.datediff(stored_date(), F.lit(first_day)).cast("bigint") * 24 + F.col("hour")
-    counted = (
-        plays.where("hour BETWEEN 0 AND 23")
-        .select(hours.alias("hours"))
-        .where(F.col("hours").between(-weeks_read * _WEEK_HOURS, _WEEK_HOURS - 1))
-        .selectExpr(f"pmod(hours, {_WEEK_HOURS}) AS id", f"-floor(hours / {_WEEK_HOURS}) AS weeks_ago")
-    )
-    # counts[0] is the week to forecast and counts[n] the same hour n weeks earlier.
-    per_week = ", ".join(f"count_if(weeks_ago = {week})" for week in range(weeks_read + 1))
-    every_hour = plays.sparkSession.range(_WEEK_HOURS).selectExpr("id", "NULL AS weeks_ago")
-    history = counted.unionByName(every_hour).groupBy("id").agg(F.expr(f"array({per_week}) AS counts"))
-    history = stage(history, "hourly-history")
+    history = stage(_weekly_counts(plays, first_day, weeks_read), "hourly-history")
 
     def backtest_error(weeks: int) -> str:
-        misses = (f"abs(counts[{week}] - {_median_before(week, weeks)})" for week in range(1, BACKTEST_WEEKS + 1))
+        tried = range(1, BACKTEST_WEEKS + 1)
+        misses = (f"abs(counts[{week}] - {_median_before(week, weeks)})" for week in tried)
         return f"sum({' + '.join(misses)})"
 
     errors = history.selectExpr(*map(backtest_error, HISTORY_CHOICES_WEEKS)).first()
-    _, best_weeks = min(zip(errors, HISTORY_CHOICES_WEEKS))
+    _, best_weeks = min(zip(errors, HISTORY_CHOICES_WEEKS, strict=True))
     return history.select(
         F.date_add(F.lit(first_day), F.expr("CAST(id div 24 AS INT)")).alias("play_date"),
         F.expr("CAST(id % 24 AS INT) AS hour"),

@@ -22,8 +22,25 @@ def both_ways(links: DataFrame, *kept: str) -> DataFrame:
     return links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", *kept)
 
 
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return splittable(links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest")))
+def _lowest_below(links: DataFrame, end: str) -> DataFrame:
+    """The ``lowest`` node that each node links down to, keyed as ``end`` for a join."""
+    return splittable(links.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest")))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Let each link skip ahead to the lowest node that its low end links to."""
+    return links.join(_lowest_below(links, "low"), "low", "left").selectExpr(
+        "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node, and all the nodes that it links down to, to the lowest of those."""
+    return (
+        links.join(_lowest_below(links, "high"), "high")
+        .groupBy(F.expr("if(low = lowest, high, low) AS high"), F.expr("lowest AS low"))
+        .agg(F.expr("bool_or(moved OR low != lowest) AS moved"))
+    )
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -35,18 +52,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     links = stage(links.distinct(), "links")
     while True:
-        # Large star: link each node to the lowest neighbour of the node it points to.
-        shortened = links.join(_lowest_neighbours(links), F.col("low") == F.col("node"), "left")
-        shortened = stage(
-            shortened.selectExpr("high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"),
-            "links",
-        )
-        # Small star: link a node, and all the nodes it points to, to the lowest of those.
-        merged = shortened.join(_lowest_neighbours(shortened), F.col("high") == F.col("node"))
-        merged = merged.selectExpr(
-            "if(low = lowest, high, low) AS high", "lowest AS low", "moved OR low != lowest AS moved"
-        )
-        links = stage(merged.groupBy("high", "low").agg(F.max("moved").alias("moved")), "links")
+        links = stage(_small_star(stage(_large_star(links), "links")), "links")
         if links.where("moved").isEmpty():
             return links.selectExpr("high AS node", "low AS root")
 
@@ -54,18 +60,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 def shortest_paths(links: DataFrame, origin: DataFrame) -> DataFrame:
     """The ``hops`` from the ``origin`` node to every reachable ``node``, and its least ``via``."""
     ends = stage(both_ways(links).selectExpr("node AS via", "neighbour AS node"), "links")
-    start = origin.select("node", F.lit(0).alias("hops"), F.when(F.lit(False), F.col("node")).alias("via"))
+    start = origin.selectExpr("node", "0 AS hops", "nullif(node, node) AS via")
     levels = [stage(start, "level")]
     for hops in count(1):
+        # Links go both ways, so a node seen before is on one of the last two levels.
+        seen = levels[-1].unionByName(levels[-2]) if hops > 1 else levels[-1]
         reached = (
             ends.join(levels[-1].selectExpr("node AS via"), "via", "left_semi")
             .groupBy("node")
-            .agg(F.min("via").alias("via"))
+            .agg(F.lit(hops).alias("hops"), F.min("via").alias("via"))
         )
-        # Links go both ways, so a node seen before is on one of the last two levels.
-        seen = levels[-1].unionByName(levels[-2]) if hops > 1 else levels[-1]
-        level = reached.join(seen, "node", "left_anti").select("node", F.lit(hops).alias("hops"), "via")
-        level = stage(level, "level")
+        level = stage(reached.join(seen, "node", "left_anti"), "level")
         if level.isEmpty():
             break
         levels.append(level)
@@ -92,26 +97,50 @@ def random_walk_shares(
     steps = stage(steps.unionByName(stays), "walk-steps")
     has_hub = not steps.where(F.col("fan") > ROWS_PER_TASK).isEmpty()
 
-    visits = nodes.selectExpr("node AS target", "1D AS visits")
+    def step(visits: DataFrame) -> DataFrame:
+        walkers = visits.selectExpr("node AS source", "visits")
+        arrived = "1 + sum(chance * visits)"
+        return (
+            steps.join(splittable(walkers) if has_hub else walkers, "source")
+            .groupBy(F.col("target").alias("node"))
+            .agg(
+                F.expr(f"{arrived} AS visits"),
+                F.expr(f"{arrived} - max(if(chance = 0, visits, NULL)) AS change"),
+            )
+        )
+
+    visits = nodes.selectExpr("node", "1D AS visits")
     while True:
         for _ in range(_STEPS_PER_PASS):
-            walkers = visits.selectExpr("target AS source", "visits")
-            visits = (
-                steps.join(splittable(walkers) if has_hub else walkers, "source")
-                .groupBy("target")
-                .agg(
-                    F.expr("1 + sum(chance * visits) AS visits"),
-                    F.expr("max(if(chance = 0, visits, NULL)) AS before"),
-                )
-            )
-        visits = stage(visits.selectExpr("target", "visits", "visits - before AS change"), "visits")
-        low, high, mean, total = visits.selectExpr(
-            "min(change)", "max(change)", "avg(change)", "sum(visits)"
-        ).first()
+            visits = step(visits)
+        visits = stage(visits, "visits")
+        figures = visits.selectExpr("min(change)", "max(change)", "avg(change)", "sum(visits)")
+        low, high, mean, total = figures.first()
         if total is None or high - low <= tolerance * (1 - high):
-            return visits.select(F.col("target").alias("node"), (F.col("visits") / total).alias("share"))
+            return visits.select("node", (F.col("visits") / total).alias("share"))
         # Rescaling until the changes would cancel out removes the slowest part of the error.
-        visits = visits.select("target", (1 + (F.col("visits") - 1) / (1 - mean)).alias("visits"))
+        visits = visits.select("node", (1 + (F.col("visits") - 1) / (1 - mean)).alias("visits"))
+
+
+def _sweep(ends: DataFrame, nodes: DataFrame, link_ends: int, allowed: str) -> DataFrame:
+    """Move every node to the ``allowed`` offer of a label that raises modularity most."""
+    offers = (
+        ends.join(nodes.selectExpr("node AS neighbour", "label AS offer"), "neighbour")
+        .selectExpr("node", "offer", "1 AS ties")
+        .unionByName(nodes.selectExpr("node", "label AS offer", "0 AS ties"))
+        .groupBy("node", "offer")
+        .agg(F.sum("ties").alias("ties"))
+    )
+    volumes = nodes.groupBy(F.col("label").alias("offer")).agg(F.sum("degree").alias("volume"))
+    gain = f"ties - degree / {link_ends} * (volume - if(offer = label, degree, 0))"
+    return (
+        offers.join(nodes, "node")
+        .where(allowed)
+        .join(splittable(volumes), "offer")
+        .groupBy("node", "degree", "label")
+        .agg(F.expr(f"max_by(offer, struct({gain}, offer = label, offer)) AS best"))
+        .selectExpr("node", "degree", "best AS label", "best != label AS moved")
+    )
 
 
 def communities(links: DataFrame, most_sweeps: int = 20, settled_share: float = 0.05) -> DataFrame:
@@ -125,26 +154,11 @@ def communities(links: DataFrame, most_sweeps: int = 20, settled_share: float =
     ends = stage(both_ways(links), "links")
     nodes = ends.groupBy("node").agg(F.count("*").alias("degree"))
     nodes = stage(nodes.withColumn("label", F.col("node")), "labels")
-    node_count, link_ends = nodes.selectExpr("count(*)", "coalesce(sum(degree), 0)").first()
+    node_count, link_ends = nodes.selectExpr("count(*)", "sum(degree)").first()
     quiet_sweeps = 0
-    for sweep in range(most_sweeps if node_count else 0):
-        offered = ends.join(nodes.selectExpr("node AS neighbour", "label AS offer"), "neighbour")
-        offers = (
-            offered.selectExpr("node", "offer", "1 AS ties")
-            .unionByName(nodes.selectExpr("node", "label AS offer", "0 AS ties"))
-            .groupBy("node", "offer")
-            .agg(F.sum("ties").alias("ties"))
-        )
-        volumes = nodes.groupBy(F.col("label").alias("offer")).agg(F.sum("degree").alias("volume"))
-        gain = f"ties - degree / {link_ends} * (volume - if(offer = label, degree, 0))"
-        chosen = (
-            offers.join(nodes, "node")
-            .where("offer <= label" if sweep % 2 == 0 else "offer >= label")
-            .join(splittable(volumes), "offer")
-            .groupBy("node", "degree", "label")
-            .agg(F.expr(f"max_by(offer, struct({gain}, offer = label, offer)) AS best"))
-        )
-        nodes = stage(chosen.selectExpr("node", "degree", "best AS label", "best != label AS moved"), "labels")
+    for number in range(most_sweeps if node_count else 0):
+        allowed = "offer <= label" if number % 2 == 0 else "offer >= label"
+        nodes = stage(_sweep(ends, nodes, link_ends, allowed), "labels")
         is_quiet = nodes.where("moved").count() <= settled_share * node_count
         quiet_sweeps = quiet_sweeps + 1 if is_quiet else 0
         if quiet_sweeps == 2:
@@ -153,7 +167,7 @@ def communities(links: DataFrame, most_sweeps: int = 20, settled_share: float =
 
 
 def name_groups(members: DataFrame, *totals: str) -> DataFrame:
-    """Give each ``node`` its label's least node as ``group_id``, the ``group_size`` and any totals.
+    """Give each ``node`` the least node of its ``label`` as ``group_id``, and the ``group_size``.
 
     Each column in ``totals`` is summed over the group into ``group_<column>``.
     """

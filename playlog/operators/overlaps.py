@@ -26,23 +26,23 @@ _SIZE_MASK = 2**_SIZE_BITS - 1
 
 def _overlap_counter(tasks: int, members_per_shard: int, min_shared: int, limit: int):
     """The work of one task: a few rows of the product of the membership matrix with itself."""
-    size_bits, size_mask = _SIZE_BITS, _SIZE_MASK
 
     def count_overlaps(key: tuple, members: pa.Table) -> pa.Table:
         lists = members["sets"].combine_chunks()
         lengths = lists.value_lengths().to_numpy().astype(np.int64)
         owner = np.repeat(np.arange(len(lengths)), lengths)
         codes, local = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-        sizes = codes & size_mask
+        sizes = codes & _SIZE_MASK
         shards = sizes // members_per_shard + 1
         shard = members["spin"].to_numpy()[owner] % shards[local]
-        mine = np.flatnonzero(((codes >> size_bits)[local] + shard) % tasks == key[0].as_py())
+        mine = np.flatnonzero(((codes >> _SIZE_BITS)[local] + shard) % tasks == key[0].as_py())
 
         # Beside each of this task's sets, lay out all the sets of the same member.
         widths = lengths[owner[mine]]
         starts = (np.cumsum(lengths) - lengths)[owner[mine]] - (np.cumsum(widths) - widths)
         others = local[np.repeat(starts, widths) + np.arange(widths.sum())]
-        cells, shared = np.unique(np.repeat(local[mine], widths) * len(codes) + others, return_counts=True)
+        cells = np.repeat(local[mine], widths) * len(codes) + others
+        cells, shared = np.unique(cells, return_counts=True)
         first, second = np.divmod(cells, len(codes))
 
         # Counts of a sharded set are partial, so all are passed on. Others are final.
@@ -56,6 +56,29 @@ def _overlap_counter(tasks: int, members_per_shard: int, min_shared: int, limit:
     return count_overlaps
 
 
+def _set_codes(memberships: DataFrame, min_size: int) -> DataFrame:
+    """One long per set that holds its place in id order, for breaking ties, and its size."""
+    sizes = memberships.groupBy("set_id").count().where(F.col("count") >= min_size)
+    return number_rows(sizes, ["set_id"]).selectExpr(
+        "set_id", f"shiftleft(number, {_SIZE_BITS}) + count AS code"
+    )
+
+
+def _deliveries(lists: DataFrame, tasks: int, members_per_shard: int) -> DataFrame:
+    """Each member's list once for every ``task`` that counts one of its sets."""
+    shard = f"spin % ((code & {_SIZE_MASK}) div {members_per_shard} + 1)"
+    task_of_each = f"transform(sets, code -> (shiftright(code, {_SIZE_BITS}) + {shard}) % {tasks})"
+    # A long list goes to many tasks, so several lanes share the sending.
+    lanes = f"(size(sets) div {SETS_PER_LANE} + 1)"
+    return (
+        lists.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS lane")
+        .repartition(tasks, "spin", "lane")
+        .selectExpr("*", f"explode(array_distinct({task_of_each})) AS task")
+        .where(f"task % {lanes} = lane")
+        .repartition(tasks, "task")
+    )
+
+
 def most_similar_sets(
     memberships: DataFrame,
     limit: int,
@@ -71,43 +94,37 @@ def most_similar_sets(
     sharded over several. A member's list takes eight bytes per set.
     """
     memberships = stage(memberships, "memberships")
-    sizes = memberships.groupBy("set_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
-    # One long per set: its place in id order, for breaking ties, and its size.
-    codes = number_rows(sizes, ["set_id"]).selectExpr("set_id", f"shiftleft(number, {_SIZE_BITS}) + size AS code")
-    lists = memberships.join(codes, "set_id").groupBy("member").agg(F.collect_list("code").alias("sets"))
-    lists = stage(lists.where("size(sets) > 1").selectExpr("pmod(hash(member), 2147483647) AS spin", "sets"), "set-lists")
-
+    codes = _set_codes(memberships, min_shared)
+    lists = (
+        memberships.join(codes, "set_id")
+        .groupBy("member")
+        .agg(F.collect_list("code").alias("sets"))
+        .where("size(sets) > 1")
+        .selectExpr("hash(member) & 2147483647 AS spin", "sets")
+    )
+    lists = stage(lists, "set-lists")
     work = lists.selectExpr("sum(pow(size(sets), 2))").first()[0] or 0
     cores = lists.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil(work / counts_per_task))
-    shard = f"spin % ((code & {_SIZE_MASK}) div {members_per_shard} + 1)"
-    task_of_each = f"transform(sets, code -> (shiftright(code, {_SIZE_BITS}) + {shard}) % {tasks})"
-    # A long list goes to many tasks, so several lanes share the sending.
-    lanes = f"size(sets) div {SETS_PER_LANE} + 1"
-    deliveries = (
-        lists.withColumn("lane", F.expr(f"explode(sequence(0, {lanes} - 1))"))
-        .repartition(max(cores, tasks // 10), "spin", "lane")
-        .withColumn("task", F.expr(f"explode(array_distinct({task_of_each}))"))
-        .where(f"task % ({lanes}) = lane")
-        .repartition(tasks, "task")
-    )
-    counter = _overlap_counter(tasks, members_per_shard, min_shared, limit)
-    counts = deliveries.groupBy("task").applyInArrow(counter, "a bigint, b bigint, shared bigint")
 
-    overlaps = counts.groupBy("a", "b").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= min_shared)
+    counter = _overlap_counter(tasks, members_per_shard, min_shared, limit)
+    overlaps = (
+        _deliveries(lists, tasks, members_per_shard)
+        .groupBy("task")
+        .applyInArrow(counter, "a bigint, b bigint, shared bigint")
+        .groupBy("a", "b")
+        .agg(F.sum("shared").alias("shared"))
+        .where(F.col("shared") >= min_shared)
+    )
+    size_a, size_b = f"(a & {_SIZE_MASK})", f"(b & {_SIZE_MASK})"
     # A quotient of two exact integers, so that equal similarities compare as equal.
-    closeness = F.expr(f"shared * shared / (b & {_SIZE_MASK})")
+    closeness = F.expr(f"shared * shared / {size_b}")
+    similarity = f"shared / sqrt({size_a} * {size_b}) AS similarity"
     return (
         top_rows(overlaps, ["a"], [closeness.desc(), "b"], limit)
         .join(codes.selectExpr("code AS a", "set_id"), "a")
         .join(codes.selectExpr("code AS b", "set_id AS other_id"), "b")
-        .selectExpr(
-            "set_id",
-            "rank",
-            "other_id",
-            "shared",
-            f"shared / sqrt((a & {_SIZE_MASK}) * (b & {_SIZE_MASK})) AS similarity",
-        )
+        .selectExpr("set_id", "rank", "other_id", "shared", similarity)
     )
 
 
@@ -143,8 +160,11 @@ def similar_set_pairs(
     """
     memberships = stage(memberships, "memberships")
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in (1, 2)))
-    sets = memberships.groupBy("set_id").agg(F.count("*").alias("size"), fingerprint.alias("content"))
-    sets = sets.where(F.col("size") >= min_size)
+    sets = (
+        memberships.groupBy("set_id")
+        .agg(F.count("*").alias("size"), fingerprint.alias("content"))
+        .where(F.col("size") >= min_size)
+    )
     originals = sets.groupBy("size", "content").agg(F.min("set_id").alias("original"))
     sets = stage(sets.join(splittable(originals), ["size", "content"]).drop("content"), "sets")
     distinct_sets = sets.where("set_id = original").select("set_id", "size")

@@ -156,7 +156,8 @@ decoded AS MATERIALIZED (
 
 # ``loadable``: every message as a play, with the id that its position gives it.
 LOADABLE = f"""{DECODED}, {timed_from("decoded")}, {FITTED},
-loadable AS (SELECT (msg_partition + 1)::BIGINT * 281474976710656 + msg_offset AS id, * FROM fitted)"""
+loadable AS (
+    SELECT ((msg_partition + 1)::BIGINT << 48) + msg_offset AS id, * FROM fitted)"""
 
 # ``polls``: each event once. ``timed_polls``: those of them that have a timestamp.
 POLLS = """

@@ -50,7 +50,8 @@ class SongCatalog:
 
     def read(self) -> DataFrame:
         """One row per song."""
-        return self._table.read().select("song_id", *METADATA, "plays", "first_played", "last_played")
+        songs = self._table.read()
+        return songs.select("song_id", *METADATA, "plays", "first_played", "last_played")
 
 
 def song_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from playlog.workspace import new_folder
 
 REPAIRED = "repaired"
 MONTH = ("year", "month")
+Month = tuple[int | None, int | None]
 
 _COUNTED_PLAY = StructType([*STORED_PLAY, StructField("copies", LONG)])
 
@@ -80,7 +81,7 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORED_PLAY).parquet(path).select(*STORED_PLAY.names)
 
 
-def _in_months(plays: DataFrame, months: Sequence[tuple[int | None, int | None]] | None) -> DataFrame:
+def _in_months(plays: DataFrame, months: Sequence[Month] | None) -> DataFrame:
     if months is None:
         return plays
     chosen = F.lit(False)
@@ -89,9 +90,7 @@ def _in_months(plays: DataFrame, months: Sequence[tuple[int | None, int | None]]
     return plays.where(chosen)
 
 
-def export_months(
-    plays: DataFrame, path: str, months: Sequence[tuple[int | None, int | None]] | None = None
-) -> None:
+def export_months(plays: DataFrame, path: str, months: Sequence[Month] | None = None) -> None:
     """Write one folder per stored year and month, and check the row counts by reading back.
 
     Only the folders of the months written are replaced. ``months`` narrows the export to some

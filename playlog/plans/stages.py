@@ -70,7 +70,7 @@ def encode_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(spark, new_folder(spark, "encoded"))
     topic.publish(messages.encode_events(read_events(spark, data_dir).distinct()), _LOAD)
     published = topic.read().select(
-        messages.source_poll_id().alias("poll_id"), F.col("msg_value").cast("string").alias("message")
+        messages.source_poll_id().alias("poll_id"), F.expr("string(msg_value) AS message")
     )
     event = F.from_json("message", "song_id string, timestamp bigint")
     key = play_key(event["song_id"], event["timestamp"])
@@ -82,7 +82,7 @@ def decode_and_quarantine(raw: DataFrame, quarantine: VersionedTable, load: str)
     decoded = messages.decode_messages(raw.select(*POSITION_COLUMNS, "msg_value"))
     corrupt_bytes = F.when(messages.is_corrupt(), F.col("msg_value"))
     decoded = stage(decoded.withColumn("msg_value", corrupt_bytes), "decoded")
-    quarantine.add(messages.set_aside(decoded, F.when(messages.is_corrupt(), F.col("status"))), load)
+    quarantine.add(messages.set_aside(decoded.where(messages.is_corrupt()), F.col("status")), load)
     return decoded.select(*POSITION_COLUMNS, *EVENT_COLUMNS, "status")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +13,14 @@ from playlog.operators.overlaps import most_similar_sets, similar_set_pairs
 from playlog.sources.tables import read_events
 from playlog.workspace import stage
 
+_MEMBERS = ("artist_a", "artist_b", "artist_c")
+
 
 def rank_similar_artists(events: DataFrame, size: int = 10, min_shared: int = 2) -> DataFrame:
     """For each artist, the others whose audiences have the highest cosine similarity to theirs."""
-    audiences = events.select(F.explode(credited_artists()).alias("set_id"), F.col("listener_id").alias("member"))
-    return most_similar_sets(audiences.distinct(), size, min_shared).selectExpr(
-        "set_id AS artist_id", "rank", "other_id AS similar_artist_id", "shared AS shared_listeners", "similarity"
+    audiences = events.select(F.explode(credited_artists()), "listener_id").toDF("set_id", "member")
+    return most_similar_sets(audiences.distinct(), size, min_shared).toDF(
+        "artist_id", "rank", "similar_artist_id", "shared_listeners", "similarity"
     )
 
 
@@ -25,14 +29,16 @@ def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_similar_artists(read_events(spark, data_dir))
 
 
-def pair_similar_listeners(events: DataFrame, threshold: float = 0.3, min_songs: int = 10) -> DataFrame:
+def pair_similar_listeners(
+    events: DataFrame, threshold: float = 0.3, min_songs: int = 10
+) -> DataFrame:
     """Listeners whose song sets have a Jaccard similarity of at least ``threshold``.
 
     Reported figures are exact, but a pair near the threshold may be missed.
     """
-    libraries = events.where("song_id IS NOT NULL").selectExpr("listener_id AS set_id", "song_id AS member")
-    return similar_set_pairs(libraries.distinct(), threshold, min_songs).selectExpr(
-        "a AS listener_a", "b AS listener_b", "shared AS shared_songs", "similarity"
+    libraries = events.selectExpr("listener_id AS set_id", "song_id AS member").dropna().distinct()
+    return similar_set_pairs(libraries, threshold, min_songs).toDF(
+        "listener_a", "listener_b", "shared_songs", "similarity"
     )
 
 
@@ -42,7 +48,7 @@ def approx_similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _extend(sets: DataFrame, name: str) -> DataFrame:
-    """Add each of the ``later`` artists in turn as ``name``, leaving those after it in ``later``."""
+    """Add each of the ``later`` artists in turn as ``name``; those after it stay in ``later``."""
     return (
         sets.select("*", F.posexplode("later").alias("place", name))
         .withColumn("later", F.expr("slice(later, place + 2, size(later))"))
@@ -50,6 +56,18 @@ def _extend(sets: DataFrame, name: str) -> DataFrame:
     )
 
 
+def _with_lift(sets: DataFrame, singles: DataFrame, total: int) -> DataFrame:
+    """Add each set's ``support``, and its ``lift`` over what its members' supports would give."""
+    support = F.col("baskets") / total
+    for member in _MEMBERS:
+        own = singles.select(F.col("artist").alias(member), support.alias(f"{member}_support"))
+        sets = sets.join(own, member, "left")
+    by_chance = F.expr(" * ".join(f"coalesce({member}_support, 1)" for member in _MEMBERS))
+    return sets.select(
+        *_MEMBERS, "baskets", support.alias("support"), (support / by_chance).alias("lift")
+    )
+
+
 def find_artist_sets(events: DataFrame, one_in: int = 200, min_baskets: int = 2) -> DataFrame:
     """Pairs and triples of lead artists found in at least one in ``one_in`` listener-days.
 
@@ -57,37 +75,32 @@ def find_artist_sets(events: DataFrame, one_in: int = 200, min_baskets: int = 2)
     most ``one_in`` times the mean basket size of artists can be frequent, which bounds the work for
     a basket however large it is. Equal baskets are counted together.
     """
-    basket = ["listener_id", "date"]
-    items = events.select("listener_id", utc_date("polled_at_ms").alias("date"), lead_artist().alias("artist"))
-    items = stage(items.where("artist IS NOT NULL").distinct(), "basket-items")
-    total = items.select(*basket).distinct().count()
-    frequent = F.col("baskets") >= max(min_baskets, -(-total // one_in))
+    basket = F.struct("listener_id", utc_date("polled_at_ms").alias("date")).alias("basket")
+    items = events.select(basket, lead_artist().alias("artist")).dropna().distinct()
+    items = stage(items, "basket-items")
+    total = items.select("basket").distinct().count()
+    is_frequent = (F.col("baskets") >= min_baskets) & (F.col("baskets") * one_in >= total)
 
-    def count_frequent(sets: DataFrame, *artists: str) -> DataFrame:
-        return sets.groupBy(*artists).agg(F.sum("baskets").alias("baskets")).where(frequent)
+    def frequent(sets: DataFrame, members: Sequence[str]) -> DataFrame:
+        counted = sets.groupBy(*members).agg(F.sum("baskets").alias("baskets"))
+        return stage(counted.where(is_frequent), "frequent-sets")
 
-    singles = stage(count_frequent(items.withColumn("baskets", F.lit(1)), "artist"), "frequent-artists")
+    singles = frequent(items.withColumn("baskets", F.lit(1)), ["artist"])
     baskets = (
         items.join(singles, "artist", "left_semi")
-        .groupBy(*basket)
+        .groupBy("basket")
         .agg(F.sort_array(F.collect_list("artist")).alias("later"))
         .where("size(later) > 1")
         .groupBy("later")
         .agg(F.count("*").alias("baskets"))
     )
-    paired = _extend(_extend(stage(baskets, "baskets"), "artist_a").hint("rebalance"), "artist_b")
-    pair = ["artist_a", "artist_b"]
-    pairs = stage(count_frequent(paired, *pair), "frequent-pairs")
-    thirds = _extend(paired.join(pairs, pair, "left_semi"), "artist_c").join(
-        pairs.selectExpr("artist_a AS artist_b", "artist_b AS artist_c"), ["artist_b", "artist_c"], "left_semi"
-    )
-    found = pairs.unionByName(count_frequent(thirds, *pair, "artist_c"), allowMissingColumns=True)
-
-    found = found.withColumns({"support": F.col("baskets") / total}).withColumn("lift", F.col("support"))
-    for member in (*pair, "artist_c"):
-        own = singles.select(F.col("artist").alias(member), (F.col("baskets") / total).alias("own"))
-        found = found.join(own, member, "left").withColumn("lift", F.expr("lift / coalesce(own, 1)")).drop("own")
-    return found.select(*pair, "artist_c", "baskets", "support", "lift")
+    first, second, third = _MEMBERS
+    paired = _extend(_extend(stage(baskets, "baskets"), first).hint("rebalance"), second)
+    pairs = frequent(paired, [first, second])
+    extended = _extend(paired.join(pairs, [first, second], "left_semi"), third)
+    tails = pairs.toDF(second, third, "tail_baskets")
+    triples = frequent(extended.join(tails, [second, third], "left_semi"), _MEMBERS)
+    return _with_lift(pairs.unionByName(triples, allowMissingColumns=True), singles, total)
 
 
 def artist_sets(spark: SparkSession, data_dir: str) -> DataFrame:

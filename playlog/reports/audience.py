@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlog.functions.clock import DAY_MS, MINUTE_MS, floor_to, utc_date, week_start
 from playlog.sources.tables import read_events
 
 
+def _weeks_until(week: str) -> Column:
+    return F.expr(f"CAST(datediff({week}, cohort_week) div 7 AS INT)")
+
+
 def track_cohorts(events: DataFrame) -> DataFrame:
     """For each week's new listeners, how many are active in every week up to the table's last."""
     week = week_start(utc_date("polled_at_ms"))
@@ -16,18 +20,21 @@ def track_cohorts(events: DataFrame) -> DataFrame:
         events.select("listener_id", week.alias("week"))
         .distinct()
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy("listener_id")))
-        .groupBy("cohort_week", F.expr("CAST(datediff(week, cohort_week) div 7 AS INT) AS weeks_later"))
-        .agg(F.count("*").alias("active"))
+        .groupBy("cohort_week", _weeks_until("week").alias("weeks_later"))
+        .count()
     )
     # One entry per calendar week, so a century of polls makes a map of some 5,000.
-    by_week = F.map_from_entries(F.collect_list(F.struct("weeks_later", "active")))
+    by_week = F.map_from_entries(F.collect_list(F.struct("weeks_later", "count")))
     return (
         activity.groupBy("cohort_week")
         .agg(by_week.alias("by_week"))
         .withColumn("last_week", events.agg(F.max(week)).scalar())
-        .withColumn("weeks_later", F.expr("explode(sequence(0, CAST(datediff(last_week, cohort_week) div 7 AS INT)))"))
+        .withColumn("weeks_later", F.explode(F.sequence(F.lit(0), _weeks_until("last_week"))))
         .selectExpr(
-            "cohort_week", "weeks_later", "by_week[0] AS cohort_size", "coalesce(by_week[weeks_later], 0) AS active"
+            "cohort_week",
+            "weeks_later",
+            "by_week[0] AS cohort_size",
+            "coalesce(by_week[weeks_later], 0) AS active",
         )
         .withColumn("retention", F.expr("active / cohort_size"))
     )
@@ -39,7 +46,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_peaks(events: DataFrame) -> DataFrame:
-    """Per UTC day, the most listeners present in one clock minute, and the mean over all minutes."""
+    """Per UTC day, the most listeners present in one clock minute, and the mean per minute."""
     minutes = events.groupBy(floor_to("polled_at_ms", MINUTE_MS).alias("minute_ms")).agg(
         F.count_distinct("listener_id").alias("present")
     )

@@ -66,7 +66,7 @@ def rank_monthly_artists(plays: DataFrame, size: int = 20) -> DataFrame:
     artists = (
         plays.dropna(subset=["year", "month"])
         .withColumn("artists", credited_artists())
-        .select("year", "month", "song_id", F.size("artists").alias("credits"), F.explode("artists").alias("artist_id"))
+        .selectExpr("*", "size(artists) AS credits", "explode(artists) AS artist_id")
         .groupBy("year", "month", "artist_id")
         .agg(
             F.count("*").alias("plays"),
@@ -116,7 +116,8 @@ def find_trends(plays: DataFrame, min_plays: int = 5, min_growth: float = 2.0) -
         _dated(plays)
         .groupBy("song_id", "play_date")
         .count()
-        .select("song_id", "play_date", recent.alias("recent_plays"), F.zeroifnull(earlier).alias("earlier_plays"))
+        .withColumns({"recent_plays": recent, "earlier_plays": F.zeroifnull(earlier)})
+        .drop("count")
         .withColumn("growth", F.expr("recent_plays / (earlier_plays + 1)"))
         .where((F.col("recent_plays") >= min_plays) & (F.col("growth") >= min_growth))
     )

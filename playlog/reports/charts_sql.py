@@ -46,7 +46,8 @@ FROM counts QUALIFY rank <= 20"""
 
 ALBUM_TOTALS = """
 SELECT album_name, artists_id[1] AS lead_artist_id, count(*) AS plays,
-    count(DISTINCT song_id) AS songs, first(song_id ORDER BY song_plays DESC, song_id) AS top_song_id,
+    count(DISTINCT song_id) AS songs,
+    first(song_id ORDER BY song_plays DESC, song_id) AS top_song_id,
     max(song_plays) AS top_song_plays,
     first(album_picture ORDER BY id DESC) FILTER (album_picture IS NOT NULL) AS album_picture
 FROM (

@@ -19,7 +19,8 @@ from playlog.workspace import stage
 
 def _line_ups(plays: DataFrame, *kept: str) -> DataFrame:
     """Each distinct list of credited ``artists`` with its number of ``plays``."""
-    return plays.groupBy(credited_artists().alias("artists"), *kept).agg(F.count("*").alias("plays"))
+    artists = credited_artists().alias("artists")
+    return plays.groupBy(artists, *kept).agg(F.count("*").alias("plays"))
 
 
 def _partners(line_ups: DataFrame) -> DataFrame:
@@ -60,9 +61,8 @@ def find_networks(plays: DataFrame) -> DataFrame:
     """Each artist's connected network, named by its least id, and their direct partners."""
     artists, links = _network(plays)
     partners = both_ways(links).groupBy("node").agg(F.count("*").alias("partners"))
-    members = (
-        artists.join(connected_components(links), "node", "left")
-        .select("node", F.coalesce("root", "node").alias("label"))
+    members = artists.join(connected_components(links), "node", "left").select(
+        "node", F.coalesce("root", "node").alias("label")
     )
     return (
         name_groups(members)
@@ -82,7 +82,7 @@ def artist_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_hops(plays: DataFrame) -> DataFrame:
-    """The fewest collaborations from the most played artist to each other; null if none lead there."""
+    """The fewest collaborations from the most played artist to each other, or null."""
     artists, links = _network(plays)
     origin = artists.orderBy(F.desc("plays"), "node").limit(1)
     return artists.join(shortest_paths(links, origin), "node", "left").selectExpr(

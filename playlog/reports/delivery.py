@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from playlog.functions.clock import wall_clock, whole_units
+from playlog.functions.clock import MINUTE_MS, floor_to, utc_date, wall_clock, whole_units
 from playlog.operators.messages import decode_messages, names_a_play
 from playlog.schemas import TEXT, TEXTS
 from playlog.sources.tables import read_messages, read_plays, spread
 
-OFFSETS_PER_BLOCK = 2**20
+OFFSETS_PER_BLOCK = 2**16
+RETRY_WITHIN_MS = MINUTE_MS
 
 
 def find_offset_gaps(messages: DataFrame, block_size: int = OFFSETS_PER_BLOCK) -> DataFrame:
@@ -79,6 +80,39 @@ def reconcile_topic_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(spread(read_messages(spark, data_dir)), read_plays(spark, data_dir))
 
 
+def explain_copies(messages: DataFrame, retry_ms: int = RETRY_WITHIN_MS) -> DataFrame:
+    """Per UTC day of sending, the messages about a play by why they were sent.
+
+    A value's first message is an original. A copy that follows the one before within ``retry_ms``
+    is a producer's retry; a later one was readmitted after its repeat key expired. Copies are
+    counted per slot of that length first, so a flood of one value is sorted as a few rows.
+    """
+    digest = F.unhex(F.sha2("msg_value", 256)).alias("digest")
+    slots = (
+        decode_messages(messages)
+        .where(names_a_play())
+        .withColumn("at", F.unix_millis("msg_timestamp"))
+        .groupBy(digest, utc_date("at").alias("sent_date"), floor_to("at", retry_ms))
+        .agg(F.count("*").alias("sent"), F.min("at").alias("first"), F.max("at").alias("last"))
+    )
+    pause = F.col("first") - F.lag("last").over(Window.partitionBy("digest").orderBy("first"))
+    return (
+        slots.withColumn("pause", pause)
+        .groupBy("sent_date")
+        .agg(
+            F.sum("sent").alias("messages"),
+            F.count_if(F.col("pause").isNull()).alias("originals"),
+            F.count_if(F.col("pause") >= retry_ms).alias("readmissions"),
+        )
+        .withColumn("retries", F.expr("messages - originals - readmissions"))
+    )
+
+
+def republish_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why plays reach the topic more than once: producer retries, or a repeat key that expired."""
+    return explain_copies(spread(read_messages(spark, data_dir)))
+
+
 def _cell(column: StructField) -> Column:
     """A value as text that is equal exactly when the values are, beside its length."""
     name = column.name

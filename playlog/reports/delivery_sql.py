@@ -1,6 +1,6 @@
 """The delivery reports, stated in DuckDB SQL."""
 
-from playlog.operators.shared_sql import DECODED, timed_from
+from playlog.operators.shared_sql import DECODED, timed_from, utc_day
 from playlog.schemas import CALENDAR_COLUMNS, PLAY_COLUMNS
 
 TOPIC_OFFSET_GAPS = """
@@ -26,6 +26,16 @@ days AS (
     FROM sent FULL JOIN kept USING (song_id, text) GROUP BY ALL)
 SELECT *, messages - matched AS only_in_topic, stored - matched AS only_in_table FROM days"""
 
+REPUBLISH_CAUSES = f"""
+WITH {DECODED}, {timed_from("decoded")}
+SELECT {utc_day("sent_ms")} AS sent_date, count(*) AS messages,
+    count(*) FILTER (pause IS NULL) AS originals, count(*) FILTER (pause >= 60000) AS readmissions,
+    count(*) FILTER (pause < 60000) AS retries
+FROM (
+    SELECT sent_ms, sent_ms - lag(sent_ms) OVER (PARTITION BY msg_value ORDER BY sent_ms) AS pause
+    FROM timed WHERE song_id IS NOT NULL AND time IS NOT NULL)
+GROUP BY ALL"""
+
 
 def _profile(name: str) -> str:
     length = "NULL::INTEGER" if name in CALENDAR_COLUMNS else f"length({name})"

@@ -47,7 +47,8 @@ def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merge_days(sketches: DataFrame) -> DataFrame:
-    return sketches.groupBy("poll_date").agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch"))
+    merged = F.theta_union_agg("sketch", SKETCH_BITS)
+    return sketches.groupBy("poll_date").agg(merged.alias("sketch"))
 
 
 class DailyListeners:
@@ -71,11 +72,11 @@ class DailyListeners:
             for days in ROLLING_DAYS
         }
         windows = (
-            sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(ROLLING_DAYS) - 1))))
+            sketches.selectExpr("*", f"explode(sequence(0, {max(ROLLING_DAYS) - 1})) AS age")
             .groupBy(F.date_add("poll_date", F.col("age")).alias("poll_date"))
             .agg(*(estimate.alias(name) for name, estimate in estimates.items()))
         )
-        dates = sketches.selectExpr("explode(sequence(min(poll_date), max(poll_date))) AS poll_date")
+        dates = sketches.selectExpr("explode(sequence(min(poll_date), max(poll_date))) poll_date")
         return dates.join(windows, "poll_date", "left").fillna(0)
 
 
@@ -89,18 +90,22 @@ def approx_rolling_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_heavy_songs(plays: DataFrame) -> DataFrame:
     """The songs with at least half a percent of all plays; those just below may be listed too."""
     floor = HEAVY_SHARE - HEAVY_MARGIN
-    partial = (
+    leaders = f"approx_top_k_estimate(sketch, {int(1 / floor) + 1})"
+    return (
         plays.where("song_id IS NOT NULL")
         .withColumn("merge_task", F.spark_partition_id() % MERGE_TASKS)
         .groupBy("merge_task")
-        .agg(F.expr(f"approx_top_k_accumulate(song_id, {TRACKED_SONGS}) AS sketch"), F.count("*").alias("plays"))
-    )
-    merged = partial.groupBy(F.lit(True).alias("everything")).agg(
-        F.expr(f"approx_top_k_combine(sketch, {TRACKED_SONGS}) AS sketch"), F.sum("plays").alias("total_plays")
-    )
-    leaders = f"approx_top_k_estimate(sketch, {int(1 / floor) + 1})"
-    return (
-        merged.selectExpr(f"inline({leaders}) AS (song_id, plays)", "total_plays")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(song_id, {TRACKED_SONGS}) AS sketch"),
+            F.count("*").alias("plays"),
+        )
+        # Grouping by a constant yields no row, rather than an empty sketch, if there are no plays.
+        .groupBy(F.lit(True))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {TRACKED_SONGS}) AS sketch"),
+            F.sum("plays").alias("total_plays"),
+        )
+        .selectExpr(f"inline({leaders}) AS (song_id, plays)", "total_plays")
         .where(F.col("plays") >= floor * F.col("total_plays"))
     )
 

@@ -20,9 +20,14 @@ def cut_sessions(events: DataFrame, pause_ms: int = PAUSE_MS) -> DataFrame:
     """One row per stretch of a listener's plays without a longer pause, whatever the device."""
     return (
         with_session(distinct_plays(events), "listener_id", "timestamp", "timestamp", pause_ms)
-        .groupBy("listener_id", "session_start", "session_end", "song_id")
-        .agg(F.count("*").alias("plays"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
-        .groupBy("listener_id", F.col("session_start").alias("start_ms"), F.col("session_end").alias("end_ms"))
+        .withColumnsRenamed({"session_start": "start_ms", "session_end": "end_ms"})
+        .groupBy("listener_id", "start_ms", "end_ms", "song_id")
+        .agg(
+            F.count("*").alias("plays"),
+            F.min("timestamp").alias("first"),
+            F.max("timestamp").alias("last"),
+        )
+        .groupBy("listener_id", "start_ms", "end_ms")
         .agg(
             F.sum("plays").alias("plays"),
             F.count("*").alias("songs"),
@@ -81,9 +86,7 @@ def find_repeat_runs(events: DataFrame, min_plays: int = 3) -> DataFrame:
     repeats = (
         consecutive_plays(distinct_plays(events))
         .where("song_id = previous.song_id")
-        .selectExpr(
-            "listener_id", "slice", "song_id", "previous.timestamp AS start_ms", "timestamp AS end_ms", "1L AS repeats"
-        )
+        .selectExpr("*", "previous.timestamp AS start_ms", "timestamp AS end_ms", "1L AS repeats")
     )
     in_slice = Window.partitionBy("listener_id", "slice")
     is_inner = (F.col("run") > 1) & (F.col("run") < F.max("run").over(in_slice))

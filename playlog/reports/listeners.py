@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlog.functions.artists import credited_artists
-from playlog.functions.clock import MINUTE_MS, YEAR_9999_MS, floor_to, utc_date, wall_clock, week_start
+from playlog.functions.clock import (
+    MINUTE_MS,
+    YEAR_9999_MS,
+    floor_to,
+    utc_date,
+    wall_clock,
+    week_start,
+)
 from playlog.functions.documents import as_boolean
 from playlog.operators.listening import PLAY, is_play, is_skipped, track_progress
 from playlog.operators.parsing import with_document
@@ -14,6 +21,7 @@ from playlog.operators.ranking import first_rows, top_rows
 from playlog.operators.zones import with_zone
 from playlog.sources.tables import read_events, read_listeners, read_polls, spread
 
+_PLAYING_TYPES = ("track", "episode", "ad")
 _LISTENER_MONTH = ["listener_id", "year", "month"]
 
 
@@ -21,7 +29,7 @@ def count_minutes(polls: DataFrame) -> DataFrame:
     """Per listener and UTC day, the clock minutes with a poll, by what the player was doing."""
     schema = "struct<currently_playing_type: string, is_playing: variant>"
     playing, kind = F.col("playing"), F.col("document.currently_playing_type")
-    activities = {f"{name}_minutes": playing & (kind == name) for name in ("track", "episode", "ad")}
+    activities = {f"{name}_minutes": playing & (kind == name) for name in _PLAYING_TYPES}
     activities["paused_minutes"] = ~playing
     return (
         with_document(polls, "payload", schema)
@@ -64,14 +72,14 @@ def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_streaks(events: DataFrame, listeners: DataFrame) -> DataFrame:
     """Each listener's runs of consecutive local listening days, and the earliest longest one."""
-    heard = events.where(F.col("song_id").isNotNull() & F.col("timestamp").between(0, YEAR_9999_MS - 1))
+    heard = events.where(is_play() & (F.col("timestamp") < YEAR_9999_MS))
     local_day = wall_clock("timestamp", F.col("zone")).cast("date").alias("day")
     days = with_zone(heard.select("listener_id", "timestamp"), listeners, spread_by="timestamp")
     days = days.select("listener_id", local_day).distinct()
     # Within a streak the date and the count of active days rise together.
-    streak = F.unix_date("day") - F.row_number().over(Window.partitionBy("listener_id").orderBy("day"))
+    nth_day = F.row_number().over(Window.partitionBy("listener_id").orderBy("day"))
     return (
-        days.withColumn("streak", streak)
+        days.withColumn("streak", F.unix_date("day") - nth_day)
         .groupBy("listener_id", "streak")
         .agg(F.count("*").cast("int").alias("days"), F.min("day").alias("start"))
         .groupBy("listener_id")
@@ -97,12 +105,13 @@ def recap_months(events: DataFrame, top_songs: int = 5) -> DataFrame:
     """
     polls = events.where(is_play()).select(*PLAY, "polled_at_ms", "poll_id", "artists_id")
     facets = """concat(
-        array(struct('song' AS facet, song_id AS value), struct('day' AS facet, string(date) AS value)),
+        array(struct('song' AS facet, song_id AS value)),
+        array(struct('day' AS facet, string(date) AS value)),
         transform(artists, artist -> struct('artist' AS facet, artist AS value)))"""
     tallies = (
         first_rows(polls, PLAY, ["polled_at_ms", "poll_id"])
         .withColumns({"date": utc_date("timestamp"), "artists": credited_artists()})
-        .selectExpr("listener_id", "year(date) AS year", "month(date) AS month", f"inline({facets})")
+        .selectExpr("*", "year(date) AS year", "month(date) AS month", f"inline({facets})")
         .groupBy(*_LISTENER_MONTH, "facet", "value")
         .count()
     )
@@ -112,11 +121,12 @@ def recap_months(events: DataFrame, top_songs: int = 5) -> DataFrame:
         F.expr("count_if(facet = 'artist') AS artists"),
         F.expr("CAST(count_if(facet = 'day') AS INT) AS active_days"),
     )
+    ranked_songs = "collect_list(struct(rank, value)) FILTER (WHERE facet = 'song')"
     favourites = (
         top_rows(tallies, [*_LISTENER_MONTH, "facet"], [F.desc("count"), "value"], top_songs)
         .groupBy(*_LISTENER_MONTH)
         .agg(
-            F.expr("sort_array(collect_list(struct(rank, value)) FILTER (WHERE facet = 'song')).value AS top_songs"),
+            F.expr(f"sort_array({ranked_songs}).value AS top_songs"),
             F.expr("max(value) FILTER (WHERE facet = 'artist' AND rank = 1) AS top_artist_id"),
         )
     )
@@ -129,7 +139,7 @@ def listener_recap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_discovery(events: DataFrame) -> DataFrame:
-    """Per listener and week, the songs that they had never played before, and their running total."""
+    """Per listener and week, the songs they had never played before, and the running total."""
     first_week = F.min("week_start").over(Window.partitionBy("listener_id", "song_id"))
     so_far = Window.partitionBy("listener_id").orderBy("week_start")
     return (
@@ -138,8 +148,13 @@ def measure_discovery(events: DataFrame) -> DataFrame:
         .agg(F.count_distinct("timestamp").alias("plays"))
         .withColumn("is_new", F.col("week_start") == first_week)
         .groupBy("listener_id", "week_start")
-        .agg(F.sum("plays").alias("plays"), F.count("*").alias("songs"), F.count_if("is_new").alias("new_songs"))
-        .withColumns({"discovery_rate": F.expr("new_songs / songs"), "known_songs": F.sum("new_songs").over(so_far)})
+        .agg(
+            F.sum("plays").alias("plays"),
+            F.count("*").alias("songs"),
+            F.count_if("is_new").alias("new_songs"),
+        )
+        .withColumn("discovery_rate", F.expr("new_songs / songs"))
+        .withColumn("known_songs", F.sum("new_songs").over(so_far))
     )
 
 

@@ -25,7 +25,8 @@ minutes AS (
 SELECT listener_id, {utc_day("polled_at_ms")} AS poll_date,
     count(DISTINCT minute)::INTEGER AS polled_minutes,
     count(DISTINCT minute) FILTER (playing AND playing_type = 'track')::INTEGER AS track_minutes,
-    count(DISTINCT minute) FILTER (playing AND playing_type = 'episode')::INTEGER AS episode_minutes,
+    count(DISTINCT minute) FILTER (playing AND playing_type = 'episode')::INTEGER
+        AS episode_minutes,
     count(DISTINCT minute) FILTER (playing AND playing_type = 'ad')::INTEGER AS ad_minutes,
     count(DISTINCT minute) FILTER (NOT playing)::INTEGER AS paused_minutes
 FROM minutes GROUP BY ALL"""

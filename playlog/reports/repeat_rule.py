@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playlog.functions.clock import MINUTE_MS, SECOND_MS, whole_units
+from playlog.functions.clock import MINUTE_MS, SECOND_MS, floor_to, utc_date, whole_units
 from playlog.operators.listening import PLAY
 from playlog.operators.repeats import (
     EXPIRY_MS,
     PLAY_KEY,
+    admission_times,
     governing_admissions,
     judge_blocks,
     with_key,
@@ -93,14 +94,21 @@ def find_lost_plays(events: DataFrame, expiry_ms: int = EXPIRY_MS) -> DataFrame:
     instants = polls.groupBy(*_INSTANT).agg(F.min_by("listener_id", "poll_id").alias("holder"))
     instants = stage(instants.join(governing_admissions(polls, expiry_ms), _INSTANT), "instants")
     admitted = instants.where("polled_at_ms = admitted_at_ms")
+    published = admitted.selectExpr("key", "holder AS listener_id")
     return (
-        polls.groupBy("key", "listener_id")
-        .agg(F.count_distinct("poll_id").alias("polls"), F.min("polled_at_ms").alias("polled_at_ms"))
-        .join(admitted.selectExpr("key", "holder AS listener_id"), ["key", "listener_id"], "left_anti")
+        polls.groupBy(*published.columns)
+        .agg(
+            F.count_distinct("poll_id").alias("polls"), F.min("polled_at_ms").alias("polled_at_ms")
+        )
+        .join(published, published.columns, "left_anti")
         .join(instants.drop("holder"), _INSTANT)
         .join(admitted.drop("polled_at_ms"), ["key", "admitted_at_ms"])
         .selectExpr(
-            "listener_id", "key.*", "polls", "polled_at_ms AS first_polled_at_ms", "holder AS blocked_by"
+            "listener_id",
+            "key.*",
+            "polls",
+            "polled_at_ms AS first_polled_at_ms",
+            "holder AS blocked_by",
         )
     )
 
@@ -110,6 +118,30 @@ def plays_lost_to_shared_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_lost_plays(read_events(spark, data_dir))
 
 
+def count_live_keys(events: DataFrame, expiry_ms: int = EXPIRY_MS) -> DataFrame:
+    """Per UTC day, the most repeat keys that are alive when a minute begins, and the first such."""
+    first = floor_to(F.col("polled_at_ms") + MINUTE_MS - 1, MINUTE_MS).alias("first")
+    last = floor_to(F.col("polled_at_ms") + expiry_ms - 1, MINUTE_MS).alias("last")
+    minutes = (
+        admission_times(_timed_polls(events, PLAY_KEY), expiry_ms)
+        .groupBy(first, last)
+        .count()
+        .where("first <= last")
+        .withColumn("minute_ms", F.explode(F.sequence("first", "last", F.lit(MINUTE_MS))))
+        .groupBy("minute_ms")
+        .agg(F.sum("count").alias("keys"))
+    )
+    return minutes.groupBy(utc_date("minute_ms").alias("date")).agg(
+        F.max("keys").alias("peak_keys"),
+        F.min_by("minute_ms", F.struct(-F.col("keys"), "minute_ms")).alias("peak_minute_ms"),
+    )
+
+
+def live_key_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's peak of live repeat keys, for sizing the state of the continuous ingest."""
+    return count_live_keys(read_events(spark, data_dir))
+
+
 def find_stuck_plays(events: DataFrame, stuck_after_ms: int = STUCK_AFTER_MS) -> DataFrame:
     """Plays whose first and last poll are at least ``stuck_after_ms`` apart."""
     per_device = (

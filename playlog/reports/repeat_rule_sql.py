@@ -1,6 +1,6 @@
 """The reports on the repeat rule, stated in DuckDB SQL."""
 
-from playlog.operators.shared_sql import POLLS, admitted_from
+from playlog.operators.shared_sql import POLLS, admitted_from, utc_day
 
 SUPPRESS_REPEATS_PER_LISTENER = f"""
 WITH RECURSIVE {POLLS}, {admitted_from("timed_polls", "listener_id, song_id, timestamp")},
@@ -34,6 +34,17 @@ SELECT listener_id, song_id, timestamp, count(*) AS polls, min(polled_at_ms) AS
     first(holder ORDER BY polled_at_ms, poll_id) AS blocked_by
 FROM held GROUP BY ALL HAVING NOT bool_or(is_admitted)"""
 
+LIVE_KEY_PEAKS = f"""
+WITH RECURSIVE {POLLS}, {admitted_from("timed_polls")},
+minutes AS (
+    SELECT minute_ms, count(*) AS keys
+    FROM (SELECT polled_at_ms, (polled_at_ms // 60000 + unnest(range(12))) * 60000 AS minute_ms
+        FROM admitted)
+    WHERE minute_ms >= polled_at_ms AND minute_ms < polled_at_ms + 600000 GROUP BY ALL)
+SELECT {utc_day("minute_ms")} AS date, max(keys) AS peak_keys,
+    first(minute_ms ORDER BY keys DESC, minute_ms) AS peak_minute_ms
+FROM minutes GROUP BY ALL"""
+
 STUCK_PLAYERS = f"""
 WITH {POLLS}
 SELECT listener_id, song_id, timestamp, min(polled_at_ms) AS first_polled_at_ms,

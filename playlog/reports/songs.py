@@ -11,20 +11,20 @@ from playlog.operators.joins import splittable
 from playlog.sources.tables import read_plays
 from playlog.workspace import stage
 
-_SONG_HOUR = ["song_id", "hour_text"]
+_SONG_SLICE = ["song_id", "slice"]
 
 
-def _hourly_title_runs(plays: DataFrame) -> DataFrame:
-    """The runs of one ``title`` within each song and hour, numbered from 1."""
-    in_hour = Window.partitionBy(*_SONG_HOUR).orderBy("timestamp", "id")
-    changed = ~F.col("title").eqNullSafe(F.lag("title").over(in_hour))
+def _title_runs(plays: DataFrame) -> DataFrame:
+    """The runs of one ``title`` within each slice of a song's plays, numbered from 1."""
+    in_slice = Window.partitionBy(*_SONG_SLICE).orderBy("timestamp", "id")
     return (
         plays.dropna(subset=["song_id", "timestamp"])
-        .withColumn("hour_text", F.substring("timestamp", 1, len("yyyy-MM-dd HH")))
-        .withColumn("title", F.struct("song_name", "album_name"))
-        .withColumn("changed", changed)
-        .withColumn("run", F.count_if("changed").over(in_hour))
-        .groupBy(*_SONG_HOUR, "run", "title")
+        .selectExpr("song_id", "timestamp", "id", "struct(song_name, album_name) AS title")
+        .repartitionByRange("song_id", "timestamp", "id")
+        .withColumn("slice", F.spark_partition_id())
+        .withColumn("changed", ~F.col("title").eqNullSafe(F.lag("title").over(in_slice)))
+        .withColumn("run", F.count_if("changed").over(in_slice))
+        .groupBy(*_SONG_SLICE, "run", "title")
         .agg(F.min("timestamp").alias("valid_from"), F.count("*").alias("plays"))
     )
 
@@ -32,24 +32,25 @@ def _hourly_title_runs(plays: DataFrame) -> DataFrame:
 def trace_titles(plays: DataFrame) -> DataFrame:
     """Each version of a song's title and album, with the period in which it was seen.
 
-    A hit's plays are sorted an hour at a time. One summary per hour then tells how many versions
+    The ordered plays are cut into slices of about equal size, so a hit spans several, even if it
+    was stored countless times for one second. One summary per slice then tells how many versions
     came before it, and whether its first run continues the last one.
     """
-    runs = stage(_hourly_title_runs(plays), "title-runs")
-    across = Window.partitionBy("song_id").orderBy("hour_text")
+    runs = stage(_title_runs(plays), "title-runs")
+    across = Window.partitionBy("song_id").orderBy("slice")
     continues = F.col("opening").eqNullSafe(F.lag("closing").over(across))
-    hours = (
-        runs.groupBy(*_SONG_HOUR)
+    slices = (
+        runs.groupBy(*_SONG_SLICE)
         .agg(
             F.max("run").alias("runs"),
             F.min_by("title", "run").alias("opening"),
             F.max_by("title", "run").alias("closing"),
         )
         .withColumn("new_versions", F.col("runs") - continues.cast("int"))
-        .select(*_SONG_HOUR, (F.sum("new_versions").over(across) - F.col("runs")).alias("before"))
+        .select(*_SONG_SLICE, (F.sum("new_versions").over(across) - F.col("runs")).alias("before"))
     )
     versions = (
-        runs.join(hours, _SONG_HOUR)
+        runs.join(slices, _SONG_SLICE)
         .groupBy("song_id", F.expr("CAST(before + run AS INT) AS version"), "title")
         .agg(F.min("valid_from").alias("valid_from"), F.sum("plays").alias("plays"))
     )
@@ -66,11 +67,12 @@ def song_title_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unfold_credits(plays: DataFrame) -> DataFrame:
     """One row per song, position and artist. Where one list is shorter, its side is null."""
-    credits = "arrays_zip(coalesce(artists_id, array()), coalesce(artists_name, array()))"
+    lists = (F.coalesce(name, F.array()).alias(name) for name in ("artists_id", "artists_name"))
     return (
         plays.where("song_id IS NOT NULL")
-        .selectExpr("song_id", f"posexplode({credits}) AS (place, credit)")
-        .selectExpr("song_id", "place + 1 AS position", "credit.`0` AS artist_id", "credit.`1` AS artist_name")
+        .select("song_id", F.posexplode(F.arrays_zip(*lists)).alias("place", "credit"))
+        .selectExpr("song_id", "place + 1", "credit.*")
+        .toDF("song_id", "position", "artist_id", "artist_name")
         .groupBy("song_id", "position", "artist_id", "artist_name")
         .agg(F.count("*").alias("plays"))
     )

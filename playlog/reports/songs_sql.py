@@ -7,7 +7,8 @@ WITH marked AS (
     FROM stored_plays WHERE song_id IS NOT NULL AND timestamp IS NOT NULL
     WINDOW line AS (PARTITION BY song_id ORDER BY timestamp, id)),
 numbered AS (
-    SELECT *, count(*) FILTER (changed) OVER (PARTITION BY song_id ORDER BY timestamp, id) AS version
+    SELECT *, count(*) FILTER (changed) OVER (PARTITION BY song_id ORDER BY timestamp, id)
+        AS version
     FROM marked)
 SELECT song_id, version::INTEGER AS version, song_name, album_name, min(timestamp) AS valid_from,
     lead(min(timestamp)) OVER (PARTITION BY song_id ORDER BY numbered.version) AS valid_to,

@@ -110,7 +110,7 @@ def payload_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_polling_gaps(polls: DataFrame) -> DataFrame:
-    """The gaps between a listener's polls that are too long to be regular, short of a closed player.
+    """The gaps between a listener's polls that are too long, yet short of a closed player.
 
     No such gap fits inside a slot of the regular length, so only each slot's ends are compared.
     """

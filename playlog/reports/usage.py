@@ -66,7 +66,8 @@ def device_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_by_context(plays: DataFrame) -> DataFrame:
     """Plays per playlist, album or artist page. Other URLs are ``other``, missing ones ``none``."""
-    kind, context_id = (F.nullif(F.regexp_extract("url", _CONTEXT_URL, part), F.lit("")) for part in (1, 2))
+    parts = (F.regexp_extract("url", _CONTEXT_URL, group) for group in (1, 2))
+    kind, context_id = (F.nullif(part, F.lit("")) for part in parts)
     kind = F.coalesce(kind, F.when(F.col("url").isNull(), "none").otherwise("other"))
     return (
         plays.select(kind.alias("kind"), context_id.alias("context_id"), "song_id")

@@ -1,13 +1,15 @@
 """The usage reports, stated in DuckDB SQL."""
 
 WEEKDAY_HOUR_HEATMAP = """
-WITH week AS (SELECT (n // 24 + 1)::INTEGER AS weekday, (n % 24)::INTEGER AS hour FROM range(168) t(n))
+WITH week AS (
+    SELECT (n // 24 + 1)::INTEGER AS weekday, (n % 24)::INTEGER AS hour FROM range(168) t(n))
 SELECT weekday, hour, count(id) AS plays, count(DISTINCT song_id) AS songs,
     count(id) / greatest(sum(count(id)) OVER (), 1) AS share
 FROM week LEFT JOIN stored_plays USING (weekday, hour) GROUP BY weekday, hour"""
 
 DEVICE_CALENDAR_ROLLUP = """
-SELECT ['day', 'month', 'year', 'all'][grouping(day) + grouping(month) + grouping(year) + 1] AS level,
+SELECT ['day', 'month', 'year', 'all'][grouping(day) + grouping(month) + grouping(year) + 1]
+        AS level,
     year, month, day, grouping(device_type) = 1 AS all_devices, device_type, count(*) AS plays,
     count(DISTINCT song_id) AS songs
 FROM stored_plays WHERE year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL

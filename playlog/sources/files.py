@@ -41,6 +41,7 @@ def create_marker(spark: SparkSession, path: str) -> None:
 def reveal(spark: SparkSession, finished: str, path: str) -> None:
     """Show readers a folder that this run finished writing, by renaming it to a free ``path``."""
     file_system, location = _resolve(spark, path)
+    _, hidden = _resolve(spark, finished)
     file_system.mkdirs(location.getParent())
-    if file_system.exists(location) or not file_system.rename(_resolve(spark, finished)[1], location):
+    if file_system.exists(location) or not file_system.rename(hidden, location):
         raise OSError(f"cannot rename {finished} to {path}")

@@ -59,6 +59,7 @@ class VersionedTable:
         self._compact_after = compact_after
         markers = files.list_names(spark, f"{self.path}/commits")
         self._commits = [_Commit(*name.split(".")) for name in markers]
+        self._loads = {commit.load for commit in self._commits}
 
     def is_new(self) -> bool:
         """Whether nothing was committed yet."""
@@ -66,8 +67,7 @@ class VersionedTable:
 
     def has(self, load: str) -> bool:
         """Whether a write of this name was committed."""
-        check_load_name(load)
-        return any(commit.load == load for commit in reversed(self._commits))
+        return check_load_name(load) in self._loads
 
     def read(self) -> DataFrame:
         """The committed rows; none if nothing was written yet."""
@@ -108,3 +108,4 @@ class VersionedTable:
         rows.select(*self.schema.names).write.parquet(self._folder(commit))
         files.create_marker(self.spark, f"{self.path}/commits/{'.'.join(commit)}")
         self._commits.append(commit)
+        self._loads.add(load)

@@ -50,16 +50,15 @@ def start_ingest(
 
     def publish(batch: DataFrame, load: str) -> None:
         held = None if keys.is_new() else keys.read()
-        with cached(batch) as parsed:
-            last_poll_ms = parsed.agg(F.max("polled_at_ms")).first()[0] or 0
-            quarantine.add(broken_polls(parsed), load)
-            with cached(admit(valid_events(parsed), settings.expiry_ms, held_keys=held)) as admitted:
-                topic.publish(encode_events(admitted), load)
-                known = keys_held_by(admitted, settings.expiry_ms)
-                known = known if held is None else known.unionByName(held)
-                # Saved last, so a batch that is retried starts from the same keys.
-                alive = keys_alive_at(known, PLAY_KEY, last_poll_ms - settings.lateness_ms)
-                keys.replace(alive, load)
+        passed = admit(valid_events(batch), settings.expiry_ms, held_keys=held)
+        with cached(batch), cached(passed):
+            last_poll_ms = batch.agg(F.max("polled_at_ms")).first()[0] or 0
+            quarantine.add(broken_polls(batch), load)
+            topic.publish(encode_events(passed), load)
+            known = keys_held_by(passed, settings.expiry_ms)
+            known = known if held is None else known.unionByName(held)
+            # Saved last, so a batch that is retried starts from the same keys.
+            keys.replace(keys_alive_at(known, PLAY_KEY, last_poll_ms - settings.lateness_ms), load)
 
     parsed_polls = without_sound_payloads(parse_polls(polls, settings.link_key))
     checkpoint = f"{settings.state_dir}/ingest_checkpoint"

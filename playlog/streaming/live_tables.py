@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playlog.functions.artists import credited_artists, lead_artist
-from playlog.functions.clock import HOUR_MS, MINUTE_MS, floor_to, is_epoch_time, wall_clock
+from playlog.functions.clock import HOUR_MS, MINUTE_MS, floor_to, wall_clock
 from playlog.functions.documents import as_string, is_empty_document
+from playlog.operators.listening import is_play
 from playlog.operators.messages import decode_messages, is_corrupt, names_a_play
 from playlog.operators.parsing import with_document
 from playlog.operators.polls import IDLE, TRACK
@@ -73,8 +74,8 @@ class LiveTable:
 
 
 def _song_day_changes(messages: DataFrame) -> DataFrame:
-    plays = decode_messages(messages).where(names_a_play()).withColumn("time", wall_clock("timestamp"))
-    return plays.selectExpr(
+    plays = decode_messages(messages).where(names_a_play())
+    return plays.withColumn("time", wall_clock("timestamp")).selectExpr(
         "song_id",
         "year(time) AS year",
         "month(time) AS month",
@@ -118,10 +119,11 @@ def stream_daily_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _window_count_changes(messages: DataFrame) -> DataFrame:
     """The running count of each window and song that the batch touched."""
-    plays = decode_messages(messages).where(F.col("song_id").isNotNull() & is_epoch_time("timestamp"))
     window = F.window(F.timestamp_millis("timestamp"), CHART_WINDOW, CHART_SLIDE)
     return (
-        plays.groupBy(window, "song_id")
+        decode_messages(messages)
+        .where(is_play())
+        .groupBy(window, "song_id")
         .agg(F.count("*").alias("plays"))
         .select(F.unix_millis("window.start").alias("window_start_ms"), "song_id", "plays")
     )

@@ -52,4 +52,5 @@ STREAM_FIRST_LISTENS = """
 SELECT listener_id, artist_id, poll_id, polled_at_ms, song_id,
     artist_id IS NOT DISTINCT FROM artists_id[1] AS as_lead
 FROM (SELECT *, unnest(artists_id) AS artist_id FROM playback_events) WHERE artist_id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY listener_id, artist_id ORDER BY polled_at_ms, poll_id) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY listener_id, artist_id ORDER BY polled_at_ms, poll_id) = 1"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playlog.functions.clock import MINUTE_MS
+from playlog.operators.repeats import PLAY_KEY
 from playlog.operators.sequences import with_session
 from playlog.schemas import POLL_COLUMNS
 from playlog.settings import LATENESS_MS
@@ -85,8 +86,9 @@ class DeviceSessions:
 
     def start(self, events: DataFrame, *, drain: bool) -> StreamingQuery:
         """Follow a stream of flat events."""
+        spans = _as_spans(events)
         return start_batches(
-            _as_spans(events), self._advance, self._checkpoint, drain=drain, is_written=self._open.has
+            spans, self._advance, self._checkpoint, drain=drain, is_written=self._open.has
         )
 
     def closed_sessions(self) -> DataFrame:
@@ -110,6 +112,6 @@ class DeviceSessions:
 def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the events in poll order and return all sessions, closed or still open."""
     sessions = DeviceSessions(spark, new_folder(spark, "device-sessions"))
-    events = read_events(spark, data_dir).select(*POLL_COLUMNS, "device_name", "song_id", "timestamp")
+    events = read_events(spark, data_dir).select(*POLL_COLUMNS, "device_name", *PLAY_KEY)
     replay(events, by_poll_time(), lambda stream: sessions.start(stream, drain=True))
     return sessions.closed_sessions().unionByName(sessions.open_sessions())

@@ -37,7 +37,7 @@ class SharingAlerts:
 
     The state holds one small entry per poll of the open minutes, so a busy account is spread over
     all tasks, and a minute's polls leave it together. Polls later than ``lateness_ms`` may find
-    their minute judged already and are then ignored.
+    their minute closed already and are then ignored.
     """
 
     def __init__(self, spark: SparkSession, path: str, lateness_ms: int = LATENESS_MS) -> None:
@@ -50,11 +50,12 @@ class SharingAlerts:
         """Follow a stream of flat events."""
         if self._table.has(_FINAL_LOAD):
             raise ValueError(f"the alerts at {self._table.path} were finished and cannot go on")
+        minute = F.window("polled_at", "1 minute")
         finished_minutes = (
             events.dropna(subset=["device_name", "song_id"])
             .withColumn("polled_at", F.timestamp_millis("polled_at_ms"))
             .withWatermark("polled_at", f"{self._lateness_ms} milliseconds")
-            .groupBy(F.window("polled_at", "1 minute"), "listener_id", "device_name", "song_id", "poll_id")
+            .groupBy(minute, "listener_id", "device_name", "song_id", "poll_id")
             .count()
         )
         return start_batches(
@@ -66,7 +67,7 @@ class SharingAlerts:
         )
 
     def finish(self) -> None:
-        """Judge the minutes that are still open. Call it once the input has ended for good."""
+        """Write the alerts of the open minutes. Call it once the input has ended for good."""
         if files.list_names(self._spark, f"{self._checkpoint}/commits"):
             waiting = self._spark.read.format("statestore").load(self._checkpoint)
             self._table.add(_alerts(waiting.select("key.*")), _FINAL_LOAD)

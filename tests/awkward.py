@@ -58,6 +58,8 @@ EXTREME_TIMES = [
     1_729_989_000_000,
     1_729_992_600_000,
     1_710_037_800_000,
+    START // 1000,
+    START * 1000,
 ]
 ZONES = ["Europe/Berlin", "Asia/Kathmandu", "europe/berlin", "+02:00", "", None, "Pacific/Apia"]
 BROKEN_PAYLOADS = [None, "null", " { }\n", "", "[]", "7", "<html>", answer()[:-1], answer() + "x"]
@@ -176,13 +178,13 @@ def _polls(draw: random.Random) -> list[dict]:
 def _messages(draw: random.Random) -> list[dict]:
     rows = []
     for number in range(500):
-        fields = {**_fields(draw), "timestamp": _event_time(draw)}
+        fields = {**_fields(draw), "timestamp": _event_time(draw)} if number % 4 else {}
         if draw.random() < 0.2:
             fields.update(draw.choice(MESSAGE_FAULTS))
         value = draw.choice(BROKEN_VALUES) if draw.random() < 0.1 else event(**fields)
         offset = 2**20 - 200 + number + 2**21 * (number // 400)
         partition = draw.choice([100, 100, 100, 101])
-        rows.append(message(offset, value, partition, _moment(draw, 10 * MINUTE, 90)))
+        rows.append(message(offset, value, partition, _moment(draw, MINUTE, 150)))
     return rows
 
 

@@ -41,7 +41,7 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
 
 def in_order(rows) -> list[tuple]:
     """Rows sorted by all their values but the floating-point ones."""
-    return sorted(map(tuple, rows), key=lambda row: repr([v for v in row if not isinstance(v, float)]))
+    return sorted(map(tuple, rows), key=lambda row: repr([v for v in row if type(v) is not float]))
 
 
 def _same(ours, theirs) -> bool:

@@ -58,7 +58,7 @@ def answer(changes: dict | None = None) -> str:
             "artists": [{"id": "artist-2", "name": "North"}, {"id": "artist-1", "name": "East"}],
             "album": {
                 "name": "Harbour",
-                "images": [{"url": "https://img.example/1/640"}, {"url": "https://img.example/1/64"}],
+                "images": [{"url": "https://img.example/1/640"}, {"url": "https://img.example/1"}],
             },
         },
     }
@@ -75,14 +75,16 @@ def answer(changes: dict | None = None) -> str:
 
 
 def poll(poll_id: int, at_ms: int, payload: str | None, listener_id: int = 1) -> dict:
-    return {"poll_id": poll_id, "listener_id": listener_id, "polled_at_ms": at_ms, "payload": payload}
+    return dict(poll_id=poll_id, listener_id=listener_id, polled_at_ms=at_ms, payload=payload)
 
 
 def polled_event(poll_id: int, at_ms: int, listener_id: int = 1, **changes) -> dict:
-    return {"poll_id": poll_id, "listener_id": listener_id, "polled_at_ms": at_ms, **event(**changes)}
+    return dict(poll_id=poll_id, listener_id=listener_id, polled_at_ms=at_ms, **event(**changes))
 
 
-def message(offset: int, value: dict | bytes | None, partition: int = 0, sent_ms: int = START) -> dict:
+def message(
+    offset: int, value: dict | bytes | None, partition: int = 0, sent_ms: int = START
+) -> dict:
     return {
         "msg_offset": offset,
         "msg_partition": partition,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, groupby, pairwise
 
 import numpy as np
 import pytest
@@ -19,13 +19,14 @@ from playlog.operators.shared_sql import PLAYS
 from playlog.reports.affinity import pair_similar_listeners
 from playlog.reports.collaborations import find_scenes
 from playlog.reports.flows import song_flow_rank
+from playlog.reports.songs import trace_titles
 from playlog.schemas import POLLED_EVENT, STORED_PLAY
 from tests.comparing import assert_same_rows, sql_rows
 from tests.rows import START, frame, play, polled_event
 
 
 def test_a_salted_lookup_equals_a_plain_join(spark, capsys):
-    rows = spark.range(600).selectExpr("id", "CASE WHEN id < 400 THEN 1 WHEN id < 590 THEN id END k")
+    rows = spark.range(600).selectExpr("id", "if(id < 400, 1, if(id < 590, id, NULL)) AS k")
     table = spark.range(500).selectExpr("id AS k", "-id AS found")
     salted = lookup(rows, table, "k", spread_by="id", broadcast_bytes=0, rows_per_task=50)
     assert_same_rows(salted.collect(), rows.join(table, "k", "left").collect())
@@ -33,15 +34,28 @@ def test_a_salted_lookup_equals_a_plain_join(spark, capsys):
     assert "salt" in capsys.readouterr().out
 
 
-def test_rows_are_numbered_without_gaps_across_tasks(spark):
+@pytest.fixture
+def many_tasks(spark):
+    """Keep Spark from merging the small partitions of a shuffle into one task."""
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        numbered = number_rows(spark.range(500), [F.desc("id")]).collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_rows_are_numbered_without_gaps_across_tasks(spark, many_tasks):
+    numbered = number_rows(spark.range(500), [F.desc("id")]).collect()
     assert sorted(numbered) == [(at, 499 - at) for at in range(500)]
 
 
+def test_title_versions_carry_over_from_slice_to_slice(spark, many_tasks):
+    titles = ["Demo"] * 500 + ["Final", None] * 20 + ["Demo"] * 300
+    rows = [play(at, song_name=title) for at, title in enumerate(titles)]
+    versions = sorted(trace_titles(frame(spark, rows, STORED_PLAY)).collect())
+    runs = [(title, len(list(run))) for title, run in groupby(titles)]
+    assert [(row.song_name, row.plays) for row in versions] == runs
+    assert [row.version for row in versions] == list(range(1, len(runs) + 1))
+
+
 def test_components_follow_long_chains_and_hubs(spark):
     draw = random.Random(3)
     nodes = draw.sample(range(10_000), 400)
@@ -53,19 +67,21 @@ def test_components_follow_long_chains_and_hubs(spark):
 
 
 def test_flow_scores_solve_the_walk(spark, awkward_data):
-    steps = sql_rows(awkward_data, f"WITH {PLAYS} SELECT previous_song, song_id, follows FROM steps")
+    sql = f"WITH {PLAYS} SELECT previous_song, song_id, follows FROM steps"
+    steps = sql_rows(awkward_data, sql)
     index = {song: at for at, song in enumerate({song for _, song, _ in steps})}
     counts = np.zeros((len(index), len(index)))
     for before, after, follows in steps:
         if follows and before != after:
             counts[index[before], index[after]] += 1
     leaving = counts.sum(axis=1, keepdims=True)
-    walk = np.where(leaving > 0, 0.85 * counts / np.maximum(leaving, 1) + 0.15 / len(index), 1 / len(index))
-    limit = np.linalg.matrix_power(walk, 512)[0]
+    followed = np.where(leaving > 0, counts / np.maximum(leaving, 1), 1 / len(index))
+    limit = np.linalg.matrix_power(0.85 * followed + 0.15 / len(index), 512)[0]
 
     rows = song_flow_rank(spark, awkward_data).collect()
     assert {row.song_id: row.incoming for row in rows} == dict(zip(index, counts.sum(axis=0)))
-    assert [row.score for row in rows] == pytest.approx([limit[index[r.song_id]] for r in rows], rel=1e-3)
+    scores = {row.song_id: row.score for row in rows}
+    assert scores == pytest.approx(dict(zip(index, limit)), rel=1e-3)
     assert sum(row.score for row in rows) == pytest.approx(1)
 
 
@@ -94,11 +110,13 @@ def test_planted_scenes_are_found(spark):
 
 def test_similar_sets_are_exact_when_the_work_is_sharded(spark):
     draw = random.Random(11)
-    sets = {f"set-{at}": set(draw.sample(range(40), draw.choice([1, 2, 4, 8, 30]))) | {0} for at in range(60)}
+    sets = {
+        f"set-{at}": {0, *draw.sample(range(40), draw.choice([1, 2, 4, 8, 30]))} for at in range(60)
+    }
     expected = []
     for name, own in sets.items():
         shared = {other: len(own & members) for other, members in sets.items() if other != name}
-        ranked = sorted((-n * n / len(sets[other]), other, n) for other, n in shared.items() if n >= 2)
+        ranked = sorted((-n * n / len(sets[key]), key, n) for key, n in shared.items() if n >= 2)
         expected += [
             (name, rank, other, n, n / math.sqrt(len(own) * len(sets[other])))
             for rank, (_, other, n) in enumerate(ranked[:3], 1)

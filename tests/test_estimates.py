@@ -62,8 +62,8 @@ def test_rolling_listeners_come_from_overlapping_loads(spark, tmp_path):
 def test_heavy_songs_stand_out_of_a_long_tail(spark):
     song = """CASE WHEN id % 3 = 0 AND id % 1000 > 9 THEN 'hit' WHEN id % 1000 < 5 THEN 'at the bar'
         WHEN id % 1000 < 8 THEN 'below' ELSE string(id) END"""
-    plays = spark.range(0, 201_000, numPartitions=7).selectExpr(f"if(id < 200000, {song}, NULL) song_id")
-    rows = estimate_heavy_songs(plays).collect()
+    ids = spark.range(0, 201_000, numPartitions=7)
+    rows = estimate_heavy_songs(ids.selectExpr(f"if(id < 200000, {song}, NULL) song_id")).collect()
     assert {row.total_plays for row in rows} == {200_000}
     counts = {row.song_id: row.plays for row in rows}
     assert counts == pytest.approx({"hit": 66_000, "at the bar": 1_000}, abs=200)

@@ -10,8 +10,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from playlog.models.habits import cluster_habits, score_unusual
+from playlog.models.habits import cluster_habits
 from playlog.models.lapse import score_lapses
+from playlog.models.outliers import score_unusual
 from playlog.models.skips import score_skips
 from playlog.models.taste import embed_songs, recommend
 from playlog.models.volume import forecast_week
@@ -88,7 +89,8 @@ def test_skips_are_predicted_without_their_progress(spark):
             listener, song = draw.randrange(20 if at_ms < START else 22), draw.randrange(15)
             skipped = draw.random() < 0.1 + 0.5 * (listener % 2) + 0.3 * (song % 3 == 0)
             skipped ^= flip_future and at_ms >= START
-            changes = {"item.id": f"s{song}", "timestamp": at_ms, "progress_ms": 9 if skipped else 10**6}
+            progress = 9 if skipped else 10**6
+            changes = {"item.id": f"s{song}", "timestamp": at_ms, "progress_ms": progress}
             rows.append(poll(number, at_ms, answer(changes), listener))
         # A play that is still running at the cutoff, and whose end must not be learned from.
         for at_ms, progress in ((START - 1, 0), (START + MINUTE, 10**6 * flip_future)):
@@ -106,7 +108,7 @@ def test_lapses_are_predicted_from_earlier_weeks_only(spark):
     for listener in range(200):
         leaves, keenness = draw.randrange(-45, 60), draw.uniform(0.2, 0.8)
         days[listener] = {day for day in range(-60, min(leaves, 20)) if draw.random() < keenness}
-        rows += [polled_event(0, START + day * DAY, listener, song_id=None) for day in days[listener]]
+        rows += [polled_event(0, START + d * DAY, listener, song_id=None) for d in days[listener]]
     events = frame(spark, rows, POLLED_EVENT)
 
     scored = sorted(score_lapses(events, CUTOFF).collect())
@@ -130,16 +132,17 @@ def test_habits_are_clustered_by_local_hour(spark):
     for listener in range(40):
         usual_hour = 6 * (listener % 4) + 2 - (9 if listener < 8 else 0)
         hours = [usual_hour + draw.choice([-1, 0, 0, 0, 0, 1]) for _ in range(30)]
-        rows += [heard(listener, "s", START + at * DAY + hour * HOUR) for at, hour in enumerate(hours)]
+        rows += [heard(listener, "s", START + d * DAY + h * HOUR) for d, h in enumerate(hours)]
     zones = [{"listener_id": listener, "time_zone": "Asia/Tokyo"} for listener in range(8)]
     events, listeners = frame(spark, rows, POLLED_EVENT), frame(spark, zones, LISTENER)
 
     found = sorted(cluster_habits(events, listeners).collect())
-    assert [(row.plays, row.peak_hour) for row in found] == [(30, 6 * (at % 4) + 2) for at in range(40)]
+    assert [row[:3] for row in found] == [(at, 30, 6 * (at % 4) + 2) for at in range(40)]
     assert len({(row.listener_id % 4, row.cluster) for row in found}) == 4
     assert {row.cluster for row in found} == {0, 1, 2, 3}
     assert all(0 < row.distance < 0.4 for row in found)
-    assert cluster_habits(events.where("listener_id = 0"), listeners).collect() == [(0, 30, 2, 0, 0)]
+    alone = cluster_habits(events.where("listener_id = 0"), listeners)
+    assert alone.collect() == [(0, 30, 2, 0, 0)]
 
 
 def test_loops_and_shared_accounts_stand_out(spark):
@@ -153,7 +156,7 @@ def test_loops_and_shared_accounts_stand_out(spark):
     rows += [heard(101, str(at), START + at, device_name=f"shop {at}") for at in range(12)]
     scored = score_unusual(frame(spark, rows, POLLED_EVENT)).collect()
     flagged = {row.listener_id: row.reason for row in scored if row.unusual}
-    assert len(scored) == 33 and flagged == {100: "plays_per_song", 101: "peak_devices"}
+    assert len(scored) == 33 and flagged == {100: "longest_day_hours", 101: "peak_devices"}
 
 
 def test_the_forecast_beats_repeating_last_week(spark):

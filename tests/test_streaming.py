@@ -23,13 +23,26 @@ from playlog.streaming.republished import stream_drop_republished
 from playlog.streaming.sessions import DeviceSessions
 from playlog.streaming.sharing import SharingAlerts
 from tests.comparing import sql_rows
-from tests.rows import DAY, HOUR, MINUTE, START, answer, event, land, message, poll, polled_event, values
+from tests.rows import (
+    DAY,
+    HOUR,
+    MINUTE,
+    START,
+    answer,
+    event,
+    land,
+    message,
+    poll,
+    polled_event,
+    values,
+)
 
 
 def forget_last_commit(checkpoint: Path) -> None:
     """Leave the checkpoint as a crash would between a batch's writes and its commit."""
-    last = max(int(path.name) for path in (checkpoint / "commits").glob("[0-9]*") if path.name.isdigit())
-    for path in (checkpoint / "commits").glob(f"*{last}*"):
+    commits = checkpoint / "commits"
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    for path in commits.glob(f"*{last}*"):
         path.unlink()
 
 
@@ -101,7 +114,7 @@ def test_a_replayed_batch_is_not_counted_twice_in_the_chart(spark, tmp_path):
     send("ddd")
     drain()
     chart = SLIDING_CHART.read(spark, f"{tmp_path}/chart").where(f"window_start_ms = {START}")
-    assert sorted(chart.drop("window_start_ms").collect()) == [(1, "d", 4), (2, "a", 3), (3, "b", 2)]
+    assert sorted(row[1:] for row in chart.collect()) == [(1, "d", 4), (2, "a", 3), (3, "b", 2)]
 
 
 def test_a_late_poll_corrects_the_first_listen(spark, tmp_path):
@@ -142,7 +155,8 @@ def test_a_minute_split_over_batches_raises_one_alert(spark, tmp_path):
     alerts = SharingAlerts(spark, f"{tmp_path}/alerts")
     events = spark.readStream.schema(POLLED_EVENT).parquet(land(tmp_path / "in", [], POLLED_EVENT))
     later = START + HOUR
-    for rows in ([on("a", START)], [on("a", START), on("b", START + 1), on("a", later), on("b", later + 1)]):
+    first = [on("a", START)]
+    for rows in (first, [*first, on("b", START + 1), on("a", later), on("b", later + 1)]):
         land(tmp_path / "in", rows, POLLED_EVENT)
         alerts.start(events, drain=True).awaitTermination()
     assert alerts.read().collect() == [(1, START, 2, 2, 2)]
