@@ -19,7 +19,7 @@ from playlog.plans.chain import run_chain
 from playlog.plans.ingest import BACKFILL, ingest, resume_ingest
 from playlog.plans.load import catch_up
 from playlog.schemas import POLL, POLLED_EVENT, SAVED_KEY
-from playlog.settings import LATENESS_MS, IngestSettings, LoadSettings
+from playlog.settings import LATENESS_MS, SOURCE_FORMATS, IngestSettings, LoadSettings
 from playlog.sources.play_tables import DatabaseSettings, open_play_table
 from playlog.sources.quarantine import message_quarantine
 from playlog.sources.topics import open_topic
@@ -66,6 +66,7 @@ def _ingest_settings(args: argparse.Namespace) -> IngestSettings:
         expiry_ms=args.expiry_seconds * SECOND_MS,
         lateness_ms=args.lateness_seconds * SECOND_MS,
         link_key=args.link_key,
+        source_format=args.source_format,
         kafka_options=dict(args.kafka_option),
     )
 
@@ -170,7 +171,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     topic.add_argument("--topic", required=True, help="kafka://HOST:PORT/NAME, or a folder")
     topic.add_argument("--state-dir", required=True, help="for checkpoints and quarantines")
-    polls.add_argument("--source", required=True, help="Parquet folder in which polls land")
+    polls.add_argument("--source", required=True, help="the folder in which polls land")
+    polls.add_argument("--source-format", choices=SOURCE_FORMATS, default=SOURCE_FORMATS[0])
     polls.add_argument("--expiry-seconds", type=int, default=EXPIRY_MS // SECOND_MS)
     polls.add_argument("--lateness-seconds", type=int, default=LATENESS_MS // SECOND_MS)
     polls.add_argument("--link-key", default=DEFAULT_LINK_KEY, help="key of the context's URL")

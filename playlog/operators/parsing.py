@@ -26,10 +26,12 @@ def with_document(rows: DataFrame, text: str, schema: str) -> DataFrame:
     out as written only if the text holds one value and nothing else.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    sealed = f"try_parse_json(concat('[', {text}, ',', string(xxhash64({text})), ']')) AS sealed"
-    document = f"""CASE WHEN try_variant_get(sealed, '$[1]', 'bigint') = xxhash64({text})
+    sealed = "try_parse_json(concat('[', json_text, ',', string(xxhash64(json_text)), ']'))"
+    document = f"""CASE WHEN try_variant_get(sealed, '$[1]', 'bigint') = xxhash64(json_text)
         AND try_variant_get(sealed, '$[2]') IS NULL
         THEN try_variant_get(sealed, '$[0]', '{schema}') END"""
-    return rows.selectExpr("*", sealed).selectExpr(
-        *rows.columns, f"{computed_once(document)} AS document"
+    return (
+        rows.selectExpr("*", f"{text} AS json_text")
+        .selectExpr("*", f"{sealed} AS sealed")
+        .selectExpr(*rows.columns, f"{computed_once(document)} AS document")
     )

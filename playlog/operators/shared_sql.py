@@ -171,7 +171,8 @@ plays AS (
     WHERE song_id IS NOT NULL AND timestamp BETWEEN 0 AND 253402300799999),
 steps AS (
     SELECT *, lag(song_id) OVER line AS previous_song,
-        coalesce(timestamp - lag(timestamp) OVER line <= 1800000, false) AS follows
+        lag(timestamp) OVER line AS previous_timestamp,
+        coalesce(timestamp - previous_timestamp <= 1800000, false) AS follows
     FROM plays WINDOW line AS (PARTITION BY listener_id ORDER BY timestamp, song_id))"""
 
 # ``zones``: the listeners whose time zone is valid.

@@ -14,6 +14,10 @@ PLAY_KEY = """coalesce(song_id, 'None') || ':' || if(timestamp < 0, '-', '')
     || abs(timestamp::HUGEINT) // 1000 || '.'
     || coalesce(nullif(rtrim(lpad(abs(timestamp % 1000)::VARCHAR, 3, '0'), '0'), ''), '0')"""
 
+KEYED_EVENTS = f"""
+SELECT DISTINCT poll_id, if(timestamp IS NULL, NULL, {PLAY_KEY}) AS play_key, {EVENT_FIELDS}
+FROM playback_events"""
+
 PARSED_POLLS = f"""
 WITH {PARSED} SELECT poll_id, listener_id, polled_at_ms, outcome, {EVENT_FIELDS} FROM parsed"""
 

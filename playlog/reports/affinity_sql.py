@@ -1,4 +1,4 @@
-"""The affinity reports with a fixed result, stated in DuckDB SQL by trying every combination."""
+"""The affinity reports, stated in DuckDB SQL by trying every combination."""
 
 SIMILAR_ARTISTS = """
 WITH audiences AS (
@@ -17,6 +17,16 @@ SELECT artist_id,
     shared / sqrt(own_size * other_size) AS similarity
 FROM pairs QUALIFY rank <= 10"""
 
+ALL_SIMILAR_LISTENERS = """
+WITH sets AS (
+    SELECT *, count(*) OVER (PARTITION BY listener_id) AS size
+    FROM (SELECT DISTINCT listener_id, song_id FROM playback_events WHERE song_id IS NOT NULL)
+    QUALIFY size >= 10)
+SELECT a.listener_id, b.listener_id, count(*) AS shared_songs,
+    count(*) / (any_value(a.size + b.size) - count(*)) AS similarity
+FROM sets AS a JOIN sets AS b USING (song_id) WHERE a.listener_id < b.listener_id
+GROUP BY 1, 2 HAVING similarity >= 0.3"""
+
 ARTIST_SETS = """
 WITH items AS (
     SELECT DISTINCT (listener_id, polled_at_ms // 86400000) AS basket, artists_id[1] AS artist

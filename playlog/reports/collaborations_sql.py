@@ -8,6 +8,8 @@ links AS (
     SELECT DISTINCT a.artist_id AS one, b.artist_id AS other
     FROM credited AS a JOIN credited AS b USING (id) WHERE a.artist_id != b.artist_id)"""
 
+ARTIST_LINKS = f"WITH {_LINKS} SELECT one, other FROM links WHERE one < other"
+
 ARTIST_COLLABORATIONS = f"""
 WITH {CREDITED}
 SELECT a.artist_id AS artist_a, b.artist_id AS artist_b, count(*) AS plays,

@@ -1,7 +1,9 @@
-"""The flow reports with a fixed result, stated in DuckDB SQL."""
+"""The flow reports, and the steps that the flow scores rest on, stated in DuckDB SQL."""
 
 from playlog.operators.shared_sql import PLAYS
 
+PLAY_STEPS = f"WITH {PLAYS} SELECT previous_song, song_id, follows FROM steps"
+
 LISTENING_SESSIONS = f"""
 WITH {PLAYS},
 numbered AS (

@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from playlog import schemas
 
+_ROWS_WORTH_A_TASK = 10_000
+
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Use every core for costly per-row work on a scan that has too few splits.
+    """Use more cores for costly per-row work on a scan that has too few splits.
 
     JSON text compresses so well that one small file can be minutes of parsing. A large input has
-    enough splits and is returned as it is.
+    enough splits and is returned as it is, without being counted.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    cores, splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    if splits * 2 > cores:
+        return rows
+    tasks = min(cores, rows.count() // _ROWS_WORTH_A_TASK + 1)
+    return rows.repartition(tasks) if tasks > splits else rows
+
+
+def landed_polls(
+    reader: DataFrameReader | DataStreamReader, path: str, file_format: str
+) -> DataFrame:
+    """The polls in a landing folder, as a table or a stream. A line that is no poll is an error."""
+    return reader.schema(schemas.POLL).format(file_format).option("mode", "FAILFAST").load(path)
 
 
 def _read(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:

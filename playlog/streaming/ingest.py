@@ -15,11 +15,10 @@ from playlog.operators.messages import encode_events
 from playlog.operators.polls import broken_polls, parse_polls, valid_events, without_sound_payloads
 from playlog.operators.repeats import PLAY_KEY, admit, keys_alive_at, keys_held_by
 from playlog.plans.ingest import published_events, trial_settings
-from playlog.schemas import POLL
 from playlog.settings import IngestSettings
 from playlog.sources.quarantine import poll_quarantine
 from playlog.sources.replay import by_poll_time, replay
-from playlog.sources.tables import read_polls
+from playlog.sources.tables import landed_polls, read_polls
 from playlog.sources.topics import open_topic
 from playlog.sources.versioned import VersionedTable
 from playlog.streaming.runner import start_batches
@@ -46,7 +45,7 @@ def start_ingest(
     quarantine = poll_quarantine(spark, settings.state_dir)
     keys = held_key_table(spark, settings)
     if polls is None:
-        polls = spark.readStream.schema(POLL).parquet(settings.source)
+        polls = landed_polls(spark.readStream, settings.source, settings.source_format)
 
     def publish(batch: DataFrame, load: str) -> None:
         held = None if keys.is_new() else keys.read()

@@ -1,11 +1,13 @@
-"""Comparing a Spark result with the DuckDB SQL that states it."""
+"""Comparing a Spark result with the DuckDB SQL that states it, or with what really happened."""
 
 from __future__ import annotations
 
 import math
 import os
+from collections import Counter
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 TABLES = (
@@ -61,3 +63,16 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     columns, rows = run_sql(data_dir, sql)
     assert result.columns == columns
     assert_same_rows(result.collect(), rows)
+
+
+def pair_accuracy(rows, label: str) -> float:
+    """How often a positive row outscores a negative one, ties counting half."""
+    positive, negative = ([r.probability for r in rows if r[label] == y] for y in (True, False))
+    return float(np.mean(np.sign(np.subtract.outer(positive, negative))) + 1) / 2
+
+
+def modularity(links, group_of: dict) -> float:
+    """The share of links inside groups, less the share that chance would put there."""
+    ends = Counter(group_of[node] for link in links for node in link)
+    inside = sum(group_of[a] == group_of[b] for a, b in links) / len(links)
+    return inside - sum((count / (2 * len(links))) ** 2 for count in ends.values())

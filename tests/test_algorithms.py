@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 from itertools import combinations, groupby, pairwise
 
 import numpy as np
@@ -15,13 +15,13 @@ from playlog.operators.graphs import connected_components
 from playlog.operators.joins import lookup
 from playlog.operators.overlaps import most_similar_sets
 from playlog.operators.ranking import number_rows
-from playlog.operators.shared_sql import PLAYS
 from playlog.reports.affinity import pair_similar_listeners
 from playlog.reports.collaborations import find_scenes
 from playlog.reports.flows import song_flow_rank
+from playlog.reports.flows_sql import PLAY_STEPS
 from playlog.reports.songs import trace_titles
 from playlog.schemas import POLLED_EVENT, STORED_PLAY
-from tests.comparing import assert_same_rows, sql_rows
+from tests.comparing import assert_same_rows, modularity, sql_rows
 from tests.rows import START, frame, play, polled_event
 
 
@@ -67,8 +67,7 @@ def test_components_follow_long_chains_and_hubs(spark):
 
 
 def test_flow_scores_solve_the_walk(spark, awkward_data):
-    sql = f"WITH {PLAYS} SELECT previous_song, song_id, follows FROM steps"
-    steps = sql_rows(awkward_data, sql)
+    steps = sql_rows(awkward_data, PLAY_STEPS)
     index = {song: at for at, song in enumerate({song for _, song, _ in steps})}
     counts = np.zeros((len(index), len(index)))
     for before, after, follows in steps:
@@ -102,10 +101,7 @@ def test_planted_scenes_are_found(spark):
     assert all(row.community_id == min(members[row.community_id]) for row in rows)
     assert all(row.community_size == len(members[row.community_id]) for row in rows)
     assert all(len({artist in scenes[-1] for artist in group}) == 1 for group in members.values())
-
-    ends = Counter(scene_of[artist] for link in links for artist in link)
-    inside = sum(scene_of[a] == scene_of[b] for a, b in links) / len(links)
-    assert inside - sum((count / (2 * len(links))) ** 2 for count in ends.values()) > 0.7
+    assert modularity(links, scene_of) > 0.7
 
 
 def test_similar_sets_are_exact_when_the_work_is_sharded(spark):

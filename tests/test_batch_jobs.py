@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from playlog.cli import main
@@ -66,8 +68,10 @@ def test_settings_are_checked_before_anything_is_written(spark, tmp_path, monkey
 def test_resumed_runs_hand_on_their_live_keys(spark, tmp_path):
     def run(load, minutes, saved=None):
         polls = [poll(minute, START + minute * MINUTE, answer()) for minute in minutes]
-        source = land(tmp_path / load, polls, POLL)
-        settings = IngestSettings(source, f"{tmp_path}/topic", str(tmp_path))
+        source = tmp_path / f"{load}.json"
+        source.write_text("\n".join(map(json.dumps, polls)))
+        folder = str(tmp_path)
+        settings = IngestSettings(str(source), f"{folder}/topic", folder, source_format="json")
         resume_ingest(spark, settings, load, saved)
         return {key: at for key, _, at in saved_key_table(spark, settings).read().collect()}
 

@@ -8,7 +8,6 @@ from datetime import date
 
 import pytest
 
-from playlog.operators.shared_sql import DECODED, utc_day
 from playlog.reports.estimates import (
     DailyListeners,
     approx_artist_listeners,
@@ -16,17 +15,14 @@ from playlog.reports.estimates import (
     estimate_artist_listeners,
     estimate_heavy_songs,
 )
+from playlog.reports.estimates_sql import ASCENDING_DELAYS, EXACT_ARTIST_LISTENERS
 from tests.comparing import assert_same_rows, sql_rows
 from tests.rows import DAY, START
 
 
 def test_small_audiences_are_counted_exactly(spark, awkward_data):
-    day = utc_day("polled_at_ms")
-    sql = f"""SELECT artist, year({day}), month({day}), count(DISTINCT listener_id)
-        FROM (SELECT *, unnest(artists_id) AS artist FROM playback_events)
-        WHERE artist IS NOT NULL GROUP BY ALL"""
     estimates = approx_artist_listeners(spark, awkward_data).collect()
-    assert_same_rows(estimates, sql_rows(awkward_data, sql))
+    assert_same_rows(estimates, sql_rows(awkward_data, EXACT_ARTIST_LISTENERS))
 
 
 def test_a_large_audience_is_close_and_unmoved_by_repeats(spark):
@@ -70,10 +66,8 @@ def test_heavy_songs_stand_out_of_a_long_tail(spark):
 
 
 def test_delay_quantiles_are_delays_of_the_right_rank(spark, awkward_data):
-    sql = f"""WITH {DECODED} SELECT {utc_day("sent_ms")}, sent_ms - timestamp AS delay FROM decoded
-        WHERE timestamp BETWEEN 0 AND 253402300799999 ORDER BY delay"""
     delays = defaultdict(list)
-    for day, delay in sql_rows(awkward_data, sql):
+    for day, delay in sql_rows(awkward_data, ASCENDING_DELAYS):
         delays[day].append(delay)
 
     rows = approx_delay_quantiles(spark, awkward_data).collect()

@@ -17,6 +17,7 @@ from playlog.models.skips import score_skips
 from playlog.models.taste import embed_songs, recommend
 from playlog.models.volume import forecast_week
 from playlog.schemas import LISTENER, POLL, POLLED_EVENT, STORED_PLAY
+from tests.comparing import pair_accuracy
 from tests.rows import DAY, HOUR, MINUTE, START, answer, frame, play, poll, polled_event
 
 CUTOFF = date(2024, 3, 4)
@@ -31,12 +32,6 @@ def heard(listener: int, song: str, at_ms: int, **changes) -> dict:
     return polled_event(at_ms, at_ms, listener, song_id=song, timestamp=at_ms, **changes)
 
 
-def pair_accuracy(rows, label: str) -> float:
-    """How often a positive row outscores a negative one, ties counting half."""
-    positive, negative = ([r.probability for r in rows if r[label] == y] for y in (True, False))
-    return float(np.mean(np.sign(np.subtract.outer(positive, negative))) + 1) / 2
-
-
 @pytest.fixture(scope="module")
 def genre_events(spark):
     """Sixty listeners who each keep to one of three genres, and a few special ones."""

@@ -20,6 +20,7 @@ from playlog.streaming.ingest import held_key_table, start_ingest
 from playlog.streaming.live_tables import FIRST_LISTENS, SLIDING_CHART
 from playlog.streaming.load import start_load
 from playlog.streaming.republished import stream_drop_republished
+from playlog.streaming.republished_sql import MESSAGES_WITH_VALUES
 from playlog.streaming.sessions import DeviceSessions
 from playlog.streaming.sharing import SharingAlerts
 from tests.comparing import sql_rows
@@ -167,8 +168,8 @@ def test_a_minute_split_over_batches_raises_one_alert(spark, tmp_path):
 
 
 def test_each_distinct_value_is_forwarded_once(spark, awkward_data):
-    sql = "SELECT msg_partition, msg_offset, msg_value FROM track_messages WHERE msg_value NOTNULL"
-    sent = {(partition, offset): raw for partition, offset, raw in sql_rows(awkward_data, sql)}
+    messages = sql_rows(awkward_data, MESSAGES_WITH_VALUES)
+    sent = {(partition, offset): raw for partition, offset, raw in messages}
     rows = stream_drop_republished(spark, awkward_data).collect()
 
     originals = [sent[row.msg_partition, row.msg_offset] for row in rows]
