@@ -131,14 +131,16 @@ def most_similar_sets(
 def _minhash_candidates(memberships: DataFrame, threshold: float, bands: int) -> DataFrame:
     """Pairs of sets that agree on a whole band of minimum hashes and are of comparable size."""
     minima = [F.min(F.xxhash64("token", "band", F.lit(row))) for row in range(HASHES_PER_BAND)]
-    buckets = stage(
-        memberships.withColumn("token", F.xxhash64("member"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    # A set's members meet before they are repeated for each band, but a large set stays in shards.
+    shard = F.expr(f"pmod(token, size div {MEMBERS_PER_SHARD} + 1)")
+    buckets = (
+        memberships.selectExpr("set_id", "size", "xxhash64(member) AS token")
+        .repartition("set_id", shard)
+        .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
         .groupBy("set_id", "size", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
-        .drop("band"),
-        "minhash-buckets",
     )
+    buckets = stage(buckets.drop("band"), "minhash-buckets")
     return (
         buckets.selectExpr("bucket", "set_id AS a", "size AS size_a")
         .join(buckets.selectExpr("bucket", "set_id AS b", "size AS size_b"), "bucket")

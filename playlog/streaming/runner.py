@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from playlog.sources import files
+
 # State on the executors' disks instead of their heaps, checkpointed as changes.
 _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,6 +33,18 @@ def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def _stream_name(spark: SparkSession, checkpoint: str) -> str:
+    """A name that lives as long as the checkpoint.
+
+    Batch numbers start again with every checkpoint. Without this name, a new stream that writes
+    to an old topic or table would take its batches for ones already written.
+    """
+    folder = f"{checkpoint}/stream_name"
+    if not files.list_names(spark, folder):
+        files.create_marker(spark, f"{folder}/{uuid.uuid4().hex}")
+    return files.list_names(spark, folder)[0]
+
+
 def start_batches(
     stream: DataFrame,
     write: Callable[[DataFrame, str], None],
@@ -45,9 +60,10 @@ def start_batches(
     delivers it again. With ``drain`` the query ends once the available input is used up;
     otherwise it runs until stopped.
     """
+    name = _stream_name(stream.sparkSession, checkpoint)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        load = f"batch-{batch_id}"
+        load = f"{name}-{batch_id}"
         if is_written(load):
             # Stateful steps save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()

@@ -103,7 +103,9 @@ class DeviceSessions:
         horizon_ms = (batch.agg(F.max("end_ms")).first()[0] or 0) - self._lateness_ms
         spans = batch.unionByName(self._open.read().drop("session_start")).distinct()
         is_over = F.col("session_end") + self._gap_ms < horizon_ms
-        with cached(with_session(spans, "player", "start_ms", "end_ms", self._gap_ms)) as placed:
+        placed = with_session(spans, "player", "start_ms", "end_ms", self._gap_ms)
+        # Spark splits no crowded key in the last join of a cached plan, so a shuffle follows it.
+        with cached(placed.hint("rebalance")) as placed:
             self._closed.add(_summarise(placed.where(is_over)), load)
             # Saved last, so a batch that is retried starts from the same open sessions.
             self._open.replace(_fold(placed.where(~is_over), horizon_ms), load)

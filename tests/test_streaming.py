@@ -21,6 +21,7 @@ from playlog.streaming.live_tables import FIRST_LISTENS, SLIDING_CHART
 from playlog.streaming.load import start_load
 from playlog.streaming.republished import stream_drop_republished
 from playlog.streaming.republished_sql import MESSAGES_WITH_VALUES
+from playlog.streaming.runner import start_batches
 from playlog.streaming.sessions import DeviceSessions
 from playlog.streaming.sharing import SharingAlerts
 from tests.comparing import sql_rows
@@ -167,6 +168,16 @@ def test_a_minute_split_over_batches_raises_one_alert(spark, tmp_path):
     assert sorted(alerts.read().collect()) == [(1, START, 2, 2, 2), (1, later, 2, 2, 2)]
 
 
+def test_a_new_stream_does_not_take_an_old_ones_batches_for_its_own(spark, tmp_path):
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    for name in ("old", "new"):
+        source = land(tmp_path / name, [message(0, name.encode())], MESSAGE)
+        stream = spark.readStream.schema(MESSAGE).parquet(source)
+        checkpoint = f"{tmp_path}/{name}-checkpoint"
+        start_batches(stream, topic.publish, checkpoint, drain=True).awaitTermination()
+    assert values(topic.read(), "msg_value") == [b"new", b"old"]
+
+
 def test_each_distinct_value_is_forwarded_once(spark, awkward_data):
     messages = sql_rows(awkward_data, MESSAGES_WITH_VALUES)
     sent = {(partition, offset): raw for partition, offset, raw in messages}
