@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
 from collections import Counter
@@ -65,6 +67,13 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(result.collect(), rows)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def pair_accuracy(rows, label: str) -> float:
     """How often a positive row outscores a negative one, ties counting half."""
     positive, negative = ([r.probability for r in rows if r[label] == y] for y in (True, False))

@@ -30,6 +30,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def configure(spark):
+    """A function that changes session settings until the end of the test."""
+    changed = []
+
+    def apply(settings: dict[str, str]) -> None:
+        changed.extend(settings)
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+
+    yield apply
+    for name in changed:
+        spark.conf.unset(name)
+
+
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory) -> str:
     """The smallest sample tables, with rows added that sit on every boundary."""

@@ -21,25 +21,22 @@ from playlog.reports.flows import song_flow_rank
 from playlog.reports.flows_sql import PLAY_STEPS
 from playlog.reports.songs import trace_titles
 from playlog.schemas import POLLED_EVENT, STORED_PLAY
-from tests.comparing import assert_same_rows, modularity, sql_rows
+from tests.comparing import assert_same_rows, modularity, plan_of, sql_rows
 from tests.rows import START, frame, play, polled_event
 
 
-def test_a_salted_lookup_equals_a_plain_join(spark, capsys):
+def test_a_salted_lookup_equals_a_plain_join(spark):
     rows = spark.range(600).selectExpr("id", "if(id < 400, 1, if(id < 590, id, NULL)) AS k")
     table = spark.range(500).selectExpr("id AS k", "-id AS found")
     salted = lookup(rows, table, "k", spread_by="id", broadcast_bytes=0, rows_per_task=50)
     assert_same_rows(salted.collect(), rows.join(table, "k", "left").collect())
-    salted.explain()
-    assert "salt" in capsys.readouterr().out
+    assert "salt" in plan_of(salted)
 
 
 @pytest.fixture
-def many_tasks(spark):
+def many_tasks(configure):
     """Keep Spark from merging the small partitions of a shuffle into one task."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
 def test_rows_are_numbered_without_gaps_across_tasks(spark, many_tasks):

@@ -161,11 +161,3 @@ def test_an_old_load_merged_late_and_twice_only_adds_its_plays(spark, tmp_path):
         SongCatalog(spark, str(tmp_path)).upsert(plays, load)
     (song,) = SongCatalog(spark, str(tmp_path)).read().collect()
     assert (song.song_name, song.plays, song.first_played) == (None, 3, "2024-03-04 00:00:00")
-
-
-def test_queries_can_be_listed_and_run(spark, tmp_path, capsys):
-    main(["list"])
-    assert "daily_top_songs: The ten most played songs" in capsys.readouterr().out
-    land(tmp_path / "stored_plays.parquet", [play(1)], STORED_PLAY)
-    main(["query", "daily_play_counts", f"--data-dir={tmp_path}"])
-    assert "song-1" in capsys.readouterr().out

@@ -8,7 +8,9 @@ import importlib.util
 import pytest
 
 from playlog.cli import find_queries
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
+
+STEPS_THAT_DO_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def _stated_queries():
@@ -29,4 +31,7 @@ def test_statements_are_found():
 
 @pytest.mark.parametrize(("query", "sql"), STATED)
 def test_query_matches_its_sql(spark, awkward_data, query, sql):
-    assert_matches_sql(query(spark, awkward_data), awkward_data, sql)
+    result = query(spark, awkward_data)
+    assert_matches_sql(result, awkward_data, sql)
+    plan = plan_of(result)
+    assert not [step for step in STEPS_THAT_DO_NOT_SCALE if step in plan]
