@@ -11,6 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playlog.sources import files
 
+# How often a running stream starts a batch, such as "1 minute". Unset, it starts one at once.
+INTERVAL_SETTING = "spark.playlog.batchInterval"
+
 # State on the executors' disks instead of their heaps, checkpointed as changes.
 _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -73,5 +76,7 @@ def start_batches(
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if drain:
         writer = writer.trigger(availableNow=True)
+    elif interval := stream.sparkSession.conf.get(INTERVAL_SETTING, None):
+        writer = writer.trigger(processingTime=interval)
     with _state_store_defaults(stream.sparkSession):
         return writer.foreachBatch(on_batch).start()

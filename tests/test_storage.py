@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from playlog import workspace
+from playlog.operators.plays import fit_widths
 from playlog.plans.load import append_plays
 from playlog.schemas import MESSAGE, STORED_PLAY
 from playlog.sources.play_tables import (
@@ -115,6 +116,16 @@ def test_postgres_gets_a_key_widths_and_arrays():
     assert "made-up" not in repr(settings)
 
 
+def test_text_that_postgres_refuses_is_marked(spark):
+    # The credentials are made up for the test, and no connection is opened.
+    settings = DatabaseSettings("jdbc:postgresql://db.example/music", "plays", "loader", "made-up")
+    rows = [play(1), {"id": 2}, play(3, url="a\0"), play(4, artists_id=[None, "\0"])]
+    plays = fit_widths(frame(spark, [*rows, play(5, playing_type="episode")], STORED_PLAY))
+    marked = sorted(DatabasePlayTable(spark, settings).mark_unstorable(plays).collect())
+    faults = [None, None, "NUL character", "NUL character", "too long: playing_type"]
+    assert [row.fault for row in marked] == faults
+
+
 def test_a_failed_replace_leaves_the_last_version(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "id bigint")
     assert table.read().collect() == []

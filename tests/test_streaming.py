@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import queue
 import uuid
 from pathlib import Path
 
@@ -21,7 +22,7 @@ from playlog.streaming.live_tables import FIRST_LISTENS, SLIDING_CHART
 from playlog.streaming.load import start_load
 from playlog.streaming.republished import stream_drop_republished
 from playlog.streaming.republished_sql import MESSAGES_WITH_VALUES
-from playlog.streaming.runner import start_batches
+from playlog.streaming.runner import INTERVAL_SETTING, start_batches
 from playlog.streaming.sessions import DeviceSessions
 from playlog.streaming.sharing import SharingAlerts
 from tests.comparing import sql_rows
@@ -178,6 +179,22 @@ def test_a_new_stream_does_not_take_an_old_ones_batches_for_its_own(spark, tmp_p
     assert values(topic.read(), "msg_value") == [b"new", b"old"]
 
 
+def test_a_stream_that_is_not_drained_keeps_running_at_its_interval(spark, tmp_path, configure):
+    configure({INTERVAL_SETTING: "3650 days"})
+    batches = queue.Queue()
+    source = land(tmp_path / "in", [message(0, b"first")], MESSAGE)
+    stream = spark.readStream.schema(MESSAGE).parquet(source)
+    query = start_batches(
+        stream, lambda batch, _: batches.put(batch.count()), f"{tmp_path}/checkpoint", drain=False
+    )
+    try:
+        assert batches.get(timeout=120) == 1
+        land(tmp_path / "in", [message(1, b"second")], MESSAGE)
+        assert not query.awaitTermination(3) and batches.empty()
+    finally:
+        query.stop()
+
+
 def test_each_distinct_value_is_forwarded_once(spark, awkward_data):
     messages = sql_rows(awkward_data, MESSAGES_WITH_VALUES)
     sent = {(partition, offset): raw for partition, offset, raw in messages}
