@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach. Only a local session may leave it unset."""
@@ -43,6 +45,23 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_and_free(rows: DataFrame, purpose: str) -> DataFrame:
+    """As ``stage``, and Spark frees the shuffle files at once, not at some later collection."""
+    with session_setting(rows.sparkSession, _FREE_SHUFFLES_SETTING, "true"):
+        return stage(rows, purpose)
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the jobs that run inside, and put it back."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the several writes of one batch. Lost blocks are recomputed."""
