@@ -49,11 +49,17 @@ def sliced_udf(
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all ``texts`` end to end, and the offsets at which they start and end."""
-    _, offsets, data = texts.cast(pa.large_binary()).buffers()
+    texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def strings_at(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The texts between consecutive 64-bit ``offsets`` into UTF-8 ``data``, without a copy."""
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, *map(pa.py_buffer, (offsets, data)))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of the given ``lengths`` start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

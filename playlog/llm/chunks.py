@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from playlog.llm.batches import offsets_of, utf8_bytes
+from playlog.llm.batches import offsets_of, strings_at, utf8_bytes
 
 TABLE_BYTES = 2**25
 MARKER = "▁"
@@ -25,22 +25,27 @@ _WIDE_BLANKS = [
 ]
 
 
+def word_ends(data: np.ndarray) -> np.ndarray:
+    """For each offset into UTF-8 ``data``, whether a visible character meets a space there."""
+    is_end = np.zeros(len(data) + 1, bool)
+    is_end[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20)
+    after_wide = np.flatnonzero(is_end[2:-1] & (data[1:-1] >= 0x80)) + 2
+    endings = data[after_wide - 2].astype(np.int32) << 8 | data[after_wide - 1]
+    is_end[after_wide[np.isin(endings, _WIDE_BLANKS)]] = False
+    return is_end
+
+
 def cut_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The chunks of all ``texts`` in order, and the number of the chunk at which each text starts.
 
-    A cut goes before each space that follows a visible character and does not end its text.
+    A cut goes at the end of each word, unless all that follows is a single space.
     """
     data, bounds = utf8_bytes(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20)
-    after_wide = np.flatnonzero(is_cut[2:-1] & (data[1:-1] >= 0x80)) + 2
-    endings = data[after_wide - 2].astype(np.int32) << 8 | data[after_wide - 1]
-    is_cut[after_wide[np.isin(endings, _WIDE_BLANKS)]] = False
+    is_cut = word_ends(data)
     is_cut[bounds[1:] - 1] = False
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return chunks, np.searchsorted(cuts, bounds)
+    return strings_at(data, cuts), np.searchsorted(cuts, bounds)
 
 
 class ChunkTable:
