@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from playlog.llm.batches import offsets_of, runs_of, split_words
 from playlog.llm.documents import whole_text
 
-BLOCK_BYTES = 2**24
+BLOCK_BYTES = 2**23
 
 # The marks hold a space, so no word is spelled like them.
 START, END = (np.uint64(xxhash.xxh64_intdigest(mark)) for mark in (b"<s> ", b"</s> "))
@@ -85,6 +85,8 @@ def cut_blocks(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTES
         for batch in batches:
             for run in runs_of(pc.binary_length(batch["text"]).to_numpy(), block_bytes):
                 yield _block_of(batch[run])
+        # The worker goes on to steps that allocate through numpy, which cannot reuse Arrow's pool.
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(
         F.col("doc_id").cast("long"),

@@ -36,7 +36,7 @@ from playlog.workspace import stage, stage_and_free
 
 ORDER = 2
 RELIABLE_COUNT = 6
-SHARD_TOKENS = 2**21
+SHARD_TOKENS = 2**20
 WAVES = 3
 
 _SCORES = (
