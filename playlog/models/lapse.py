@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.functions.clock import utc_date
+from playlog.functions.clock import DAY_MS, midnight_ms, utc_date
 from playlog.models.classifier import with_probability
 from playlog.sources.tables import read_events
 from playlog.workspace import stage
@@ -17,8 +17,8 @@ RECENT_DAYS = 28
 HORIZON_DAYS = 14
 PENALTY = 0.02
 
-# Earlier cutoffs to learn from, in days before the real one. Their outcomes are all known by then.
-TRAINING_SHIFTS = (HORIZON_DAYS, HORIZON_DAYS + 4, HORIZON_DAYS + 7)
+# Earlier cutoffs to learn from lie this far apart, so that they fall on the real one's weekday.
+TRAINING_STEP_DAYS = 7
 
 # Over a listener's active days, where ``ago`` is 1 for the day before the cutoff.
 _FEATURES = {
@@ -32,17 +32,27 @@ _FEATURES = {
 def score_lapses(events: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     """The lapse ``probability`` of everyone polled in the four weeks before ``cutoff``.
 
-    ``lapsed`` is what really happened afterwards. It has no effect on the probability.
+    ``lapsed`` is what really happened afterwards. It has no effect on the probability. The model
+    learns from every earlier weekly cutoff whose outcome is known by ``cutoff``, back to where the
+    events begin.
     """
     days_before = F.datediff(F.lit(cutoff), utc_date("polled_at_ms"))
     features = (F.expr(sql).alias(name) for name, sql in _FEATURES.items())
-    snapshots = (
-        events.select("listener_id", days_before.alias("days_before"))
-        .where(F.col("days_before").between(1 - HORIZON_DAYS, RECENT_DAYS + max(TRAINING_SHIFTS)))
+    active_days = (
+        events.where(F.col("polled_at_ms") < midnight_ms(cutoff) + HORIZON_DAYS * DAY_MS)
+        .select("listener_id", days_before.alias("days_before"))
         .distinct()
-        .withColumn("shift", F.explode(F.lit([0, *TRAINING_SHIFTS])))
+    )
+    active_days = stage(active_days, "active-days")
+    span = active_days.agg(F.max("days_before")).first()[0] or 0
+    # A cutoff needs its four weeks of history, but the latest is used with whatever there is.
+    earliest = max(HORIZON_DAYS, span - RECENT_DAYS)
+    nearby = f"sequence(days_before - {RECENT_DAYS}, days_before + {HORIZON_DAYS - 1})"
+    is_cutoff = f"""shift = 0
+        OR shift BETWEEN {HORIZON_DAYS} AND {earliest} AND shift % {TRAINING_STEP_DAYS} = 0"""
+    snapshots = (
+        active_days.selectExpr("*", f"explode(filter({nearby}, shift -> {is_cutoff})) AS shift")
         .withColumn("ago", F.expr("days_before - shift"))
-        .where(F.col("ago").between(1 - HORIZON_DAYS, RECENT_DAYS))
         .groupBy("listener_id", "shift")
         .agg(F.expr("min(ago) > 0 AS lapsed"), *features)
         .where("silence IS NOT NULL")

@@ -20,7 +20,6 @@ CUTOFF = date(2024, 3, 25)
 
 # Songs up to this many plays apart count as played together.
 REACH = 3
-RELATED_SONGS = 20
 # Added to a song's evidence, so that one chance pairing does not look like a certainty.
 SMOOTHING = 5
 
@@ -29,6 +28,13 @@ SMOOTHING_STEPS = 4
 OWN_WEIGHT = 0.3
 
 _LISTENER_SONG = ["listener_id", "song_id"]
+_LISTENER_NEIGHBOUR = ["listener_id", "neighbour"]
+
+# These set how the votes are opened, and so the work; the result is the same for any values.
+_WHOLE_VOTE = 10**9
+_FIRST_DEPTH = 128
+_DEEPENING = 16
+_SLACK_SHARE = 4
 
 
 def _plays_before(events: DataFrame, cutoff: date) -> DataFrame:
@@ -65,35 +71,75 @@ def _popular_fill(known: DataFrame, taken: DataFrame, size: int) -> DataFrame:
     )
     popular = number_rows(known.groupBy("song_id").count(), [F.desc("count"), "song_id"])
     return (
-        short.join(popular, "number")
+        short.join(splittable(popular), "number")
         .selectExpr(*_LISTENER_SONG, "-1 / count AS score")
         .join(known.unionByName(taken.select(*_LISTENER_SONG)), _LISTENER_SONG, "left_anti")
     )
 
 
+def _votes(plays: DataFrame) -> DataFrame:
+    """Each song's ``vote`` for every neighbour. A song's votes add up to less than one whole."""
+    together = _played_together(plays)
+    evidence = together.groupBy("node").agg(F.sum("weight").alias("evidence"))
+    # Whole billionths add up the same in any order, so reruns rank alike.
+    vote = f"weight * {_WHOLE_VOTE} div (evidence + {SMOOTHING}) AS vote"
+    votes = together.join(splittable(evidence), "node").selectExpr("node AS song_id", "neighbour", vote)
+    return stage(votes.where("vote > 0"), "votes")
+
+
+def _elect(known: DataFrame, votes: DataFrame, least_vote: int, size: int) -> tuple[DataFrame, DataFrame]:
+    """The leading songs of the listeners whom the votes from ``least_vote`` up decide, and the rest.
+
+    No song has more than ``1 / least_vote`` such votes, so even a hit joins few rows. The weaker
+    votes can add at most a listener's ``slack`` to any song. Where that is small beside the tenth
+    tally, few songs are still in reach, and their weak votes are looked up one by one.
+    """
+    strong, weak = (votes.where(f"vote {side} {least_vote}") for side in (">=", "<"))
+    tallies = (
+        known.join(splittable(strong), "song_id")
+        .groupBy("listener_id", "neighbour")
+        .agg(F.sum("vote").alias("tally"))
+        .join(known.withColumnRenamed("song_id", "neighbour"), _LISTENER_NEIGHBOUR, "left_anti")
+    )
+    tallies = stage(tallies, "tallies")
+    bars = top_rows(tallies, ["listener_id"], [F.desc("tally")], size).where(F.col("rank") == size)
+    withheld = known.join(splittable(weak.groupBy("song_id").agg(F.max("vote").alias("most"))), "song_id")
+    standing = (
+        known.select("listener_id")
+        .distinct()
+        .join(withheld.groupBy("listener_id").agg(F.sum("most").alias("slack")), "listener_id", "left")
+        .join(bars.selectExpr("listener_id", "tally AS bar"), "listener_id", "left")
+        .fillna(0)
+        .withColumn("decided", F.expr(f"slack * {_SLACK_SHARE} <= bar"))
+    )
+    standing = stage(standing, "standing")
+    in_reach = tallies.join(standing.where("decided"), "listener_id").where("tally + slack >= bar")
+    late_votes = in_reach.join(withheld, "listener_id").join(weak, ["song_id", "neighbour"])
+    leading = (
+        in_reach.select(*_LISTENER_NEIGHBOUR, F.col("tally").alias("vote"))
+        .unionByName(late_votes.select(*_LISTENER_NEIGHBOUR, "vote"))
+        .groupBy("listener_id", F.col("neighbour").alias("song_id"))
+        .agg((F.sum("vote") / _WHOLE_VOTE).alias("score"))
+    )
+    return leading, standing.where("NOT decided")
+
+
 def recommend(events: DataFrame, cutoff: date = CUTOFF, size: int = 10) -> DataFrame:
     """``size`` songs for each listener that they had not played before ``cutoff``.
 
-    Each song a listener knows votes for the songs most often played around it. Those with too few
-    votes are topped up with the most popular songs they do not know.
+    Each song a listener knows votes for all songs played around it. The result is that of counting
+    every vote, but weak votes are opened only as far as they could change a listener's list. Those
+    with too few votes are topped up with the most popular songs they do not know.
     """
     plays = _plays_before(events, cutoff)
     known = stage(plays.select(*_LISTENER_SONG).distinct(), "known-songs")
-    together = _played_together(plays)
-    evidence = together.groupBy("node").agg(F.sum("weight").alias("evidence"))
-    # Whole millionths add up the same in any order, so reruns rank alike.
-    vote = f"weight * 1000000 div (evidence + {SMOOTHING})"
-    related = (
-        top_rows(together, ["node"], [F.desc("weight"), "neighbour"], RELATED_SONGS)
-        .join(evidence, "node")
-        .selectExpr("node AS song_id", "neighbour", f"{vote} AS vote")
-    )
-    voted = (
-        known.join(splittable(related), "song_id")
-        .groupBy("listener_id", F.col("neighbour").alias("song_id"))
-        .agg((F.sum("vote") / 1e6).alias("score"))
-        .join(known, _LISTENER_SONG, "left_anti")
-    )
+    votes, least_vote = _votes(plays), _WHOLE_VOTE // _FIRST_DEPTH
+    voted, undecided = _elect(known, votes, least_vote, size)
+    while not undecided.isEmpty():
+        least_vote //= _DEEPENING
+        theirs = known.join(undecided, "listener_id", "left_semi")
+        leading, undecided = _elect(theirs, votes, least_vote, size)
+        voted = voted.unionByName(leading)
     best_first = [F.desc("score"), "song_id"]
     taken = stage(top_rows(voted, ["listener_id"], best_first, size), "voted-songs")
     offered = taken.drop("rank").unionByName(_popular_fill(known, taken, size))

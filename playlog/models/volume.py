@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,49 +12,68 @@ from playlog.sources.tables import read_plays
 from playlog.workspace import stage
 
 FIRST_DAY = date(2024, 3, 11)
-HISTORY_CHOICES_WEEKS = (1, 3, 5, 8)
 BACKTEST_WEEKS = 3
 
 _WEEK_HOURS = 7 * 24
 
 
 def _median_before(week: int, weeks: int) -> str:
-    """SQL for the median count of one hour over the ``weeks`` weeks before ``week`` weeks ago."""
+    """SQL for the median count of one hour over up to ``weeks`` weeks before ``week`` weeks ago."""
     ordered = f"sort_array(slice(counts, {week + 2}, {weeks}))"
-    return f"({ordered}[{(weeks - 1) // 2}] + {ordered}[{weeks // 2}]) / 2"
+    held = f"least({weeks}, size(counts) - {week + 1})"
+    return f"({ordered}[({held} - 1) div 2] + {ordered}[{held} div 2]) / 2"
 
 
-def _weekly_counts(plays: DataFrame, first_day: date, weeks: int) -> DataFrame:
-    """Per hour of the week (``id``), its plays in the week to forecast and n weeks earlier."""
+def _hourly_counts(plays: DataFrame, first_day: date) -> DataFrame:
+    """The plays per hour of the week (``id``) and weeks ``ago``, up to the week to forecast."""
     hours = F.datediff(stored_date(), F.lit(first_day)).cast("bigint") * 24 + F.col("hour")
-    placed = (
-        plays.where("hour BETWEEN 0 AND 23")
+    last_day = first_day + timedelta(days=6)
+    return (
+        plays.where(f"year < {last_day.year} OR year = {last_day.year} AND month <= {last_day.month}")
+        .where("hour BETWEEN 0 AND 23")
         .select(hours.alias("hours"))
-        .where(F.col("hours").between(-weeks * _WEEK_HOURS, _WEEK_HOURS - 1))
+        .where(F.col("hours") < _WEEK_HOURS)
         .selectExpr(f"pmod(hours, {_WEEK_HOURS}) AS id", f"-floor(hours / {_WEEK_HOURS}) AS ago")
+        .groupBy("id", "ago")
+        .count()
     )
-    every_hour = plays.sparkSession.range(_WEEK_HOURS).selectExpr("id", "NULL AS ago")
-    counts = F.array(*(F.count_if(F.col("ago") == week) for week in range(weeks + 1)))
-    return placed.unionByName(every_hour).groupBy("id").agg(counts.alias("counts"))
+
+
+def _history_choices(weeks: int) -> list[int]:
+    """Lengths that grow by half from one week, and all the ``weeks`` there are."""
+    choices = [1]
+    while choices[-1] < weeks:
+        choices.append(min(weeks, choices[-1] + choices[-1] // 2 + 1))
+    return choices
 
 
 def forecast_week(plays: DataFrame, first_day: date = FIRST_DAY) -> DataFrame:
     """A ``forecast`` for the 168 hours from ``first_day``, beside the ``actual`` count.
 
-    Each hour is forecast as the median of the same hour in earlier weeks. A long history evens out
-    noise and a short one follows growth, so the length is chosen by how well it would have
-    forecast the last weeks before ``first_day``.
+    Each hour is forecast as the median of the same hour in the earlier weeks that had plays. A long
+    history evens out noise and a short one follows growth, so the length, up to the whole table, is
+    chosen by how well it would have forecast the last weeks before ``first_day``.
     """
-    weeks_read = BACKTEST_WEEKS + max(HISTORY_CHOICES_WEEKS)
-    history = stage(_weekly_counts(plays, first_day, weeks_read), "hourly-history")
+    hourly = stage(_hourly_counts(plays, first_day), "hourly-counts")
+    earlier = sorted(row.ago for row in hourly.where("ago > 0").select("ago").distinct().collect())
+    # A short table is taken to be preceded by weeks without plays.
+    weeks = [0, *earlier, *[-1] * (BACKTEST_WEEKS + 1 - len(earlier))]
+    by_week = F.map_from_entries(F.collect_list(F.struct("ago", "count")))
+    history = (
+        plays.sparkSession.range(_WEEK_HOURS)
+        .join(hourly.groupBy("id").agg(by_week.alias("by_week")), "id", "left")
+        .select("id", F.transform(F.lit(weeks), lambda ago: F.zeroifnull(F.col("by_week")[ago])))
+        .toDF("id", "counts")
+    )
 
     def backtest_error(weeks: int) -> str:
         tried = range(1, BACKTEST_WEEKS + 1)
         misses = (f"abs(counts[{week}] - {_median_before(week, weeks)})" for week in tried)
         return f"sum({' + '.join(misses)})"
 
-    errors = history.selectExpr(*map(backtest_error, HISTORY_CHOICES_WEEKS)).first()
-    _, best_weeks = min(zip(errors, HISTORY_CHOICES_WEEKS, strict=True))
+    choices = _history_choices(len(earlier))
+    errors = history.selectExpr(*map(backtest_error, choices)).first()
+    _, best_weeks = min(zip(errors, choices, strict=True))
     return history.select(
         F.date_add(F.lit(first_day), F.expr("CAST(id div 24 AS INT)")).alias("play_date"),
         F.expr("CAST(id % 24 AS INT) AS hour"),

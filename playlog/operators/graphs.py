@@ -122,8 +122,63 @@ def random_walk_shares(
         visits = visits.select("node", (1 + (F.col("visits") - 1) / (1 - mean)).alias("visits"))
 
 
-def _sweep(ends: DataFrame, nodes: DataFrame, link_ends: int, allowed: str) -> DataFrame:
-    """Move every node to the ``allowed`` offer of a label that raises modularity most."""
+def _volumes(nodes: DataFrame, label: str, volume: str) -> DataFrame:
+    """The link ends in each community, under the given column names, ready for a join."""
+    return splittable(nodes.groupBy(F.col("label").alias(label)).agg(F.sum("degree").alias(volume)))
+
+
+def _between_labels(ends: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``ties`` from each ``label`` to each ``other`` one, and to itself."""
+    return (
+        ends.join(nodes.selectExpr("node", "label"), "node")
+        .join(nodes.selectExpr("node AS neighbour", "label AS other"), "neighbour")
+        .groupBy("label", "other")
+        .agg(F.count("*").alias("ties"))
+    )
+
+
+def _modularity(ends: DataFrame, nodes: DataFrame, link_ends: int) -> float:
+    inside = _between_labels(ends, nodes).where("label = other").selectExpr("ties AS term")
+    by_chance = _volumes(nodes, "label", "volume").selectExpr(f"-pow(volume, 2) / {link_ends} AS term")
+    return inside.unionByName(by_chance).agg(F.sum("term")).first()[0] / link_ends
+
+
+def _merged(ends: DataFrame, nodes: DataFrame, link_ends: int) -> DataFrame | None:
+    """The nodes after one round of merges that surely raise modularity; ``None`` if none can.
+
+    Every community picks the partner it gains most with. Two that pick each other merge, and the
+    best pair of all always does. Others that picked one of the two follow if they would gain even
+    when all such followers come along.
+    """
+    gain = f"ties * {link_ends}D - double(volume) * other_volume"
+    tie_breaker = "xxhash64(least(label, other), greatest(label, other))"
+    picks = (
+        _between_labels(ends, nodes)
+        .where("label != other")
+        .join(_volumes(nodes, "label", "volume"), "label")
+        .join(_volumes(nodes, "other", "other_volume"), "other")
+        .where(f"{gain} > 0")
+        .groupBy("label", "volume")
+        .agg(F.expr(f"max(struct({gain}, {tie_breaker}, other, ties)) AS pick"))
+        .select("label", "volume", "pick.other", "pick.ties")
+    )
+    picks = stage(picks, "merge-picks")
+    if picks.isEmpty():
+        return None
+    pairs = picks.join(picks.selectExpr("other AS label", "label AS other"), ["label", "other"])
+    suitors = picks.join(
+        pairs.selectExpr("label AS other", "other AS partner", "least(label, other) AS merged"), "other"
+    )
+    totals = suitors.groupBy("merged").agg(F.sum("volume").alias("total"))
+    merges = suitors.join(splittable(totals), "merged").where(
+        f"label = partner OR ties * {link_ends}D > double(volume) * (total - volume)"
+    )
+    relabelled = nodes.join(splittable(merges.select("label", "merged")), "label", "left")
+    return stage(relabelled.selectExpr("node", "degree", "coalesce(merged, label) AS label"), "labels")
+
+
+def _moved(ends: DataFrame, nodes: DataFrame, link_ends: int) -> DataFrame:
+    """The nodes after each has taken the neighbouring label that it gains most with."""
     offers = (
         ends.join(nodes.selectExpr("node AS neighbour", "label AS offer"), "neighbour")
         .selectExpr("node", "offer", "1 AS ties")
@@ -131,38 +186,33 @@ def _sweep(ends: DataFrame, nodes: DataFrame, link_ends: int, allowed: str) -> D
         .groupBy("node", "offer")
         .agg(F.sum("ties").alias("ties"))
     )
-    volumes = nodes.groupBy(F.col("label").alias("offer")).agg(F.sum("degree").alias("volume"))
     gain = f"ties - degree / {link_ends} * (volume - if(offer = label, degree, 0))"
-    return (
+    moved = (
         offers.join(nodes, "node")
-        .where(allowed)
-        .join(splittable(volumes), "offer")
-        .groupBy("node", "degree", "label")
-        .agg(F.expr(f"max_by(offer, struct({gain}, offer = label, offer)) AS best"))
-        .selectExpr("node", "degree", "best AS label", "best != label AS moved")
+        .join(_volumes(nodes, "offer", "volume"), "offer")
+        .groupBy("node", "degree")
+        .agg(F.expr(f"max_by(offer, struct({gain}, offer = label, offer)) AS label"))
     )
+    return stage(moved, "labels")
 
 
-def communities(links: DataFrame, most_sweeps: int = 20, settled_share: float = 0.05) -> DataFrame:
+def communities(links: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """A ``label`` per linked ``node`` such that most links join nodes of one label.
 
-    In each sweep every node takes the neighbouring label that raises modularity most, as in the
-    first phase of the Louvain method. All nodes move at once, so sweeps alternate between allowing
-    only lower and only higher labels; otherwise neighbours would swap for ever. The sweeps end
-    when two in a row have each moved at most ``settled_share`` of the nodes.
+    Communities start as single nodes and merge in rounds until no merge raises modularity. Then all
+    nodes may change sides at once; if that raises it by over ``tolerance`` it is kept, and merging
+    resumes. Every step that is kept raises modularity, so the search ends without a cap on rounds.
     """
     ends = stage(both_ways(links), "links")
     nodes = ends.groupBy("node").agg(F.count("*").alias("degree"))
-    nodes = stage(nodes.withColumn("label", F.col("node")), "labels")
-    node_count, link_ends = nodes.selectExpr("count(*)", "sum(degree)").first()
-    quiet_sweeps = 0
-    for number in range(most_sweeps if node_count else 0):
-        allowed = "offer <= label" if number % 2 == 0 else "offer >= label"
-        nodes = stage(_sweep(ends, nodes, link_ends, allowed), "labels")
-        is_quiet = nodes.where("moved").count() <= settled_share * node_count
-        quiet_sweeps = quiet_sweeps + 1 if is_quiet else 0
-        if quiet_sweeps == 2:
+    nodes, link_ends = stage(nodes.withColumn("label", F.col("node")), "labels"), ends.count()
+    while link_ends:
+        while (merged := _merged(ends, nodes, link_ends)) is not None:
+            nodes = merged
+        moved = _moved(ends, nodes, link_ends)
+        if _modularity(ends, moved, link_ends) <= _modularity(ends, nodes, link_ends) + tolerance:
             break
+        nodes = moved
     return nodes.select("node", "label")
 
 

@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlog.operators.joins import splittable
@@ -17,8 +17,9 @@ COUNTS_PER_TASK = 4_000_000
 MEMBERS_PER_SHARD = 50_000
 SETS_PER_LANE = 10_000
 
-MINHASH_BANDS = 160
-HASHES_PER_BAND = 3
+# Members with the most sets are counted by a bit each, if they are in more than this many.
+HEAVY_MEMBERS = 10
+HEAVY_SETS = 2_000
 
 _SIZE_BITS = 32
 _SIZE_MASK = 2**_SIZE_BITS - 1
@@ -31,7 +32,10 @@ def _overlap_counter(tasks: int, members_per_shard: int, min_shared: int, limit:
         lists = members["sets"].combine_chunks()
         lengths = lists.value_lengths().to_numpy().astype(np.int64)
         owner = np.repeat(np.arange(len(lengths)), lengths)
-        codes, local = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        entries = lists.flatten()
+        codes, local = np.unique(entries.field("code").to_numpy(), return_inverse=True)
+        masks = np.zeros(len(codes), np.int64)
+        masks[local] = entries.field("mask").to_numpy()
         sizes = codes & _SIZE_MASK
         shards = sizes // members_per_shard + 1
         shard = members["spin"].to_numpy()[owner] % shards[local]
@@ -46,28 +50,57 @@ def _overlap_counter(tasks: int, members_per_shard: int, min_shared: int, limit:
         first, second = np.divmod(cells, len(codes))
 
         # Counts of a sharded set are partial, so all are passed on. Others are final.
-        keep = (first != second) & ((shards[first] > 1) | (shared >= min_shared))
-        first, second, shared = first[keep], second[keep], shared[keep]
-        order = np.lexsort((second, -(shared * shared / sizes[second]), first))
+        heavy = np.bitwise_count(masks[first] & masks[second]).astype(np.int64)
+        keep = (first != second) & ((shards[first] > 1) | (shared + heavy >= min_shared))
+        first, second, shared, heavy = first[keep], second[keep], shared[keep], heavy[keep]
+        order = np.lexsort((second, -((shared + heavy) ** 2 / sizes[second]), first))
         place = np.arange(len(order)) - np.searchsorted(first[order], first[order])
         best = order[(place < limit) | (shards[first[order]] > 1)]
-        return pa.table({"a": codes[first[best]], "b": codes[second[best]], "shared": shared[best]})
+        pairs = {"a": codes[first[best]], "b": codes[second[best]]}
+        return pa.table(pairs | {"ordinary": shared[best], "heavy": heavy[best]})
 
     return count_overlaps
 
 
 def _set_codes(memberships: DataFrame, min_size: int) -> DataFrame:
-    """One long per set that holds its place in id order, for breaking ties, and its size."""
-    sizes = memberships.groupBy("set_id").count().where(F.col("count") >= min_size)
-    return number_rows(sizes, ["set_id"]).selectExpr(
-        "set_id", f"shiftleft(number, {_SIZE_BITS}) + count AS code"
+    """Each set's ``mask`` of heavy members, and a ``code`` of its place in id order and its size."""
+    sizes = memberships.groupBy("set_id").agg(F.count("*").alias("size"), F.bit_or("bit").alias("mask"))
+    return number_rows(sizes.where(F.col("size") >= min_size), ["set_id"]).selectExpr(
+        "set_id", "mask", f"shiftleft(number, {_SIZE_BITS}) + size AS code"
     )
 
 
+def _with_heavy_bits(memberships: DataFrame, heavy_sets: int) -> tuple[DataFrame, int]:
+    """Add a ``bit`` that is zero for ordinary members, and say how many bits are in use."""
+    counts = memberships.groupBy("member").count().where(F.col("count") > heavy_sets)
+    heavy = counts.orderBy(F.desc("count"), "member").limit(HEAVY_MEMBERS).collect()
+    bits = (F.when(F.col("member") == row.member, 1 << at) for at, row in enumerate(heavy))
+    return memberships.withColumn("bit", F.coalesce(*bits, F.lit(0))), len(heavy)
+
+
+def _heavy_overlaps(codes: DataFrame, bits: int, min_shared: int, limit: int) -> DataFrame:
+    """Each set's best partners by heavy members alone.
+
+    Sets with one mask share equally many with any other, so only the smallest of them can lead.
+    That leaves ``limit + 1`` partners for each of at most 1,024 masks, which are broadcast.
+    """
+    sized = codes.selectExpr("mask AS other_mask", "code AS b", f"code & {_SIZE_MASK} AS size")
+    offers = (
+        top_rows(sized, ["other_mask"], ["size", "b"], limit + 1)
+        .withColumn("mask", F.explode(F.sequence(F.lit(0), F.lit(2**bits - 1))))
+        .withColumn("heavy", F.expr("bigint(bit_count(mask & other_mask))"))
+        .where(F.col("heavy") >= min_shared)
+    )
+    best = top_rows(offers, ["mask"], [F.expr("heavy * heavy / size").desc(), "b"], limit + 1)
+    paired = codes.join(F.broadcast(best), "mask").where("code != b")
+    return paired.selectExpr("code AS a", "b", "0L AS ordinary", "heavy")
+
+
 def _deliveries(lists: DataFrame, tasks: int, members_per_shard: int) -> DataFrame:
     """Each member's list once for every ``task`` that counts one of its sets."""
     shard = f"spin % ((code & {_SIZE_MASK}) div {members_per_shard} + 1)"
-    task_of_each = f"transform(sets, code -> (shiftright(code, {_SIZE_BITS}) + {shard}) % {tasks})"
+    task = f"(shiftright(code, {_SIZE_BITS}) + {shard}) % {tasks}"
+    task_of_each = f"transform(sets.code, code -> {task})"
     # A long list goes to many tasks, so several lanes share the sending.
     lanes = f"(size(sets) div {SETS_PER_LANE} + 1)"
     return (
@@ -85,20 +118,23 @@ def most_similar_sets(
     min_shared: int,
     counts_per_task: int = COUNTS_PER_TASK,
     members_per_shard: int = MEMBERS_PER_SHARD,
+    heavy_sets: int = HEAVY_SETS,
 ) -> DataFrame:
     """For each ``set_id``, the ``limit`` other sets of highest cosine similarity. Exact.
 
     ``memberships`` holds distinct ``set_id`` and ``member`` rows. Each set is assigned to one
     task, which receives the set lists of its members, counts overlaps in arrays and returns only
     the best. There are as many tasks as the counting needs, and a set with very many members is
-    sharded over several. A member's list takes eight bytes per set.
+    sharded over several. The heaviest members, such as an account that plays every artist, get no
+    list and form no pairs: each is a bit in the mask of its sets.
     """
-    memberships = stage(memberships, "memberships")
+    memberships, bits = _with_heavy_bits(stage(memberships, "memberships"), heavy_sets)
     codes = _set_codes(memberships, min_shared)
     lists = (
-        memberships.join(codes, "set_id")
+        memberships.where("bit = 0")
+        .join(codes, "set_id")
         .groupBy("member")
-        .agg(F.collect_list("code").alias("sets"))
+        .agg(F.collect_list(F.struct("code", "mask")).alias("sets"))
         .where("size(sets) > 1")
         .selectExpr("hash(member) & 2147483647 AS spin", "sets")
     )
@@ -111,9 +147,10 @@ def most_similar_sets(
     overlaps = (
         _deliveries(lists, tasks, members_per_shard)
         .groupBy("task")
-        .applyInArrow(counter, "a bigint, b bigint, shared bigint")
+        .applyInArrow(counter, "a bigint, b bigint, ordinary bigint, heavy bigint")
+        .unionByName(_heavy_overlaps(codes, bits, min_shared, limit))
         .groupBy("a", "b")
-        .agg(F.sum("shared").alias("shared"))
+        .agg((F.sum("ordinary") + F.max("heavy")).alias("shared"))
         .where(F.col("shared") >= min_shared)
     )
     size_a, size_b = f"(a & {_SIZE_MASK})", f"(b & {_SIZE_MASK})"
@@ -128,37 +165,44 @@ def most_similar_sets(
     )
 
 
-def _minhash_candidates(memberships: DataFrame, threshold: float, bands: int) -> DataFrame:
-    """Pairs of sets that agree on a whole band of minimum hashes and are of comparable size."""
-    minima = [F.min(F.xxhash64("token", "band", F.lit(row))) for row in range(HASHES_PER_BAND)]
-    # A set's members meet before they are repeated for each band, but a large set stays in shards.
-    shard = F.expr(f"pmod(token, size div {MEMBERS_PER_SHARD} + 1)")
-    buckets = (
-        memberships.selectExpr("set_id", "size", "xxhash64(member) AS token")
-        .repartition("set_id", shard)
-        .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
-        .groupBy("set_id", "size", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
+def signature_candidates(memberships: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of sets, each of a given ``size``, that may reach the Jaccard ``threshold``. Lossless.
+
+    With members ordered from rare to common, two similar sets share one among the first of each
+    (Xiao et al. 2008), so the members that everyone has are never joined on. Sizes, and how many
+    members are left after the last that matched, rule out most of the remaining pairs.
+    """
+    # A little under the threshold, so that rounding cannot shorten a signature.
+    least = f"{threshold * (1 - 1e-9)}D"
+    spread = memberships.groupBy("member").agg(F.count("*").alias("sets"))
+    rare_first = Window.partitionBy("set_id").orderBy("sets", "member")
+    signatures = (
+        memberships.join(splittable(spread), "member")
+        .withColumn("after", F.col("size") - F.row_number().over(rare_first))
+        .where(f"sets > 1 AND after + 1 >= {least} * size")
+    )
+    signatures = stage(signatures.drop("sets"), "signatures")
+    smaller = signatures.where(f"after + 1 >= 2 * {least} / (1 + {least}) * size")
+    one, other = (
+        rows.selectExpr("member", f"set_id AS {end}", f"size AS size_{end}", f"after AS after_{end}")
+        for rows, end in ((smaller, "a"), (signatures, "b"))
     )
-    buckets = stage(buckets.drop("band"), "minhash-buckets")
     return (
-        buckets.selectExpr("bucket", "set_id AS a", "size AS size_a")
-        .join(buckets.selectExpr("bucket", "set_id AS b", "size AS size_b"), "bucket")
-        .where(f"a < b AND least(size_a, size_b) / greatest(size_a, size_b) >= {threshold}D")
-        .drop("bucket")
-        .distinct()
+        one.join(other, "member")
+        .where(f"(size_a < size_b OR size_a = size_b AND a < b) AND size_a >= {least} * size_b")
+        .groupBy("a", "b", "size_a", "size_b")
+        .agg(F.expr("count(*) + min(least(after_a, after_b)) AS most_shared"))
+        .where(f"most_shared >= {least} / (1 + {least}) * (size_a + size_b)")
+        .drop("most_shared")
     )
 
 
-def similar_set_pairs(
-    memberships: DataFrame, threshold: float, min_size: int, bands: int = MINHASH_BANDS
-) -> DataFrame:
+def similar_set_pairs(memberships: DataFrame, threshold: float, min_size: int) -> DataFrame:
     """Pairs ``a < b`` of sets whose Jaccard ``similarity`` is at least ``threshold``.
 
-    ``memberships`` holds distinct ``set_id`` and ``member`` rows. MinHash proposes pairs and each
-    is then measured exactly. A pair of similarity ``s`` is missed with probability
-    ``(1 - s^3)^bands``: by default 1.3% at 0.3 and next to never from 0.4. Identical sets are
-    searched as one, so a crowd of copies does not fill the buckets.
+    ``memberships`` holds distinct ``set_id`` and ``member`` rows. Signatures of rare members
+    propose pairs, missing none, and each is then measured exactly. Identical sets are searched as
+    one, so a crowd of copies forms no pairs until the result is listed.
     """
     memberships = stage(memberships, "memberships")
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in (1, 2)))
@@ -172,7 +216,7 @@ def similar_set_pairs(
     distinct_sets = sets.where("set_id = original").select("set_id", "size")
 
     measured = (
-        _minhash_candidates(memberships.join(distinct_sets, "set_id"), threshold, bands)
+        signature_candidates(memberships.join(distinct_sets, "set_id"), threshold)
         .join(memberships.selectExpr("set_id AS a", "member"), "a")
         .join(memberships.selectExpr("set_id AS b", "member"), ["b", "member"])
         .groupBy("a", "b", "size_a", "size_b")

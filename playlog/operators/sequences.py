@@ -7,34 +7,41 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlog.functions.clock import HOUR_MS, floor_to
+from playlog.functions.clock import floor_to
+from playlog.operators.ranking import number_rows
 
-SLICE_MS = 6 * HOUR_MS
+SLICE_ROWS = 100_000
 
 
 def neighbours(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], max_gap_ms: int, reach: int = 1
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    max_gap_ms: int,
+    reach: int = 1,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """The rows that follow another within ``max_gap_ms``, with that row's values in ``previous``.
 
     With a ``reach`` above 1, a row is paired with each of that many rows before it.
 
-    ``order`` must identify a key's rows, and its first column is their time. Each key's time line
-    is sorted in slices of some hours, named by the ``slice`` column. Rows at the end of a slice
-    are lent to the next one, so that its first row finds its predecessor too.
+    ``order`` must identify a key's rows, and its first column is their time. All rows are sorted
+    by range and cut into equal slices, named by the ``slice`` column, however busy one key or hour
+    is. The last rows of a slice are lent to the next, so that its first find their predecessors.
     """
-    time, length = F.col(order[0]), max(SLICE_MS, max_gap_ms)
-    own_slice = floor_to(time, length)
-    slices = F.sequence(own_slice, floor_to(time + max_gap_ms, length), F.lit(length))
+    own_slice = F.expr(f"number div {slice_rows}")
+    slices = F.sequence(own_slice, F.expr(f"(number + {reach}) div {slice_rows}"))
     values = F.struct(*(name for name in rows.columns if name not in key))
-    line = Window.partitionBy(*key, "slice").orderBy(*order)
-    close = time - F.col("previous")[order[0]] <= max_gap_ms
+    line = Window.partitionBy(*key, "slice").orderBy("number")
+    close = F.col(order[0]) - F.col("previous")[order[0]] <= max_gap_ms
     earlier = F.array(*(F.lag(values, steps).over(line) for steps in range(1, reach + 1)))
     return (
-        rows.withColumn("slice", F.explode(slices))
+        number_rows(rows, [*key, *order])
+        .withColumn("slice", F.explode(slices))
         .withColumn("previous", earlier)
         .withColumn("previous", F.explode("previous"))
         .where((F.col("slice") == own_slice) & close)
+        .drop("number")
     )
 
 

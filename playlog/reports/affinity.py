@@ -34,7 +34,7 @@ def pair_similar_listeners(
 ) -> DataFrame:
     """Listeners whose song sets have a Jaccard similarity of at least ``threshold``.
 
-    Reported figures are exact, but a pair near the threshold may be missed.
+    The figures are exact, and no pair is missed.
     """
     libraries = events.selectExpr("listener_id AS set_id", "song_id AS member").dropna().distinct()
     return similar_set_pairs(libraries, threshold, min_songs).toDF(

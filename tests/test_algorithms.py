@@ -11,10 +11,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playlog.operators.graphs import connected_components
+from playlog.operators.graphs import communities, connected_components
 from playlog.operators.joins import lookup
-from playlog.operators.overlaps import most_similar_sets
+from playlog.operators.overlaps import most_similar_sets, signature_candidates
 from playlog.operators.ranking import number_rows
+from playlog.operators.sequences import neighbours
 from playlog.reports.affinity import pair_similar_listeners
 from playlog.reports.collaborations import find_scenes
 from playlog.reports.flows import song_flow_rank
@@ -101,11 +102,45 @@ def test_planted_scenes_are_found(spark):
     assert modularity(links, scene_of) > 0.7
 
 
-def test_similar_sets_are_exact_when_the_work_is_sharded(spark):
+SPARSE_GRAPHS = {
+    "chain": list(pairwise(range(400))),
+    "ring": list(pairwise([*range(400), 0])),
+    "tree": [(child, (child - 1) // 2) for child in range(1, 400)],
+}
+
+
+def test_sparse_graphs_have_communities_that_no_partitioning_changes(spark, configure):
+    links = [(f"{name}{a:03}", f"{name}{b:03}") for name, graph in SPARSE_GRAPHS.items() for a, b in graph]
+    table = spark.createDataFrame(links, "a string, b string")
+    found = dict(communities(table).collect())
+    for name in SPARSE_GRAPHS:
+        assert modularity([link for link in links if link[0].startswith(name)], found) > 0.8
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert dict(communities(table.repartition(5)).collect()) == found
+
+
+def test_one_listeners_hour_is_spread_over_slices(spark):
+    plays = spark.range(100).selectExpr("id div 60 AS listener", "id AS time")
+    pairs = neighbours(plays, ["listener"], ["time"], 2, reach=3, slice_rows=7)
+    expected = [(a, b) for a in range(100) for b in (a - 2, a - 1) if a // 60 == b // 60]
+    assert sorted(pairs.select("time", "previous.time").collect()) == expected
+    assert pairs.where("listener = 0").select("slice").distinct().count() == 9
+
+
+def test_a_song_that_everyone_plays_proposes_no_pair(spark):
+    libraries = spark.range(4_000).selectExpr(
+        "id AS set_id", "10L AS size", "explode(array_append(sequence(id * 9, id * 9 + 8), -1)) AS member"
+    )
+    assert signature_candidates(libraries, 0.3).isEmpty()
+
+
+@pytest.mark.parametrize("heavy_sets", [1_000, 12])
+def test_similar_sets_are_exact_when_the_work_is_sharded(spark, heavy_sets):
     draw = random.Random(11)
     sets = {
         f"set-{at}": {0, *draw.sample(range(40), draw.choice([1, 2, 4, 8, 30]))} for at in range(60)
     }
+    sets |= {f"twin-{at}": {0, 41, 100 + at} for at in range(30)}
     expected = []
     for name, own in sets.items():
         shared = {other: len(own & members) for other, members in sets.items() if other != name}
@@ -116,11 +151,11 @@ def test_similar_sets_are_exact_when_the_work_is_sharded(spark):
         ]
     pairs = [(name, member) for name, members in sets.items() for member in members]
     memberships = spark.createDataFrame(pairs, "set_id string, member bigint")
-    found = most_similar_sets(memberships, 3, 2, counts_per_task=2_000, members_per_shard=7)
+    found = most_similar_sets(memberships, 3, 2, 2_000, members_per_shard=7, heavy_sets=heavy_sets)
     assert_same_rows(found.collect(), expected)
 
 
-def test_similar_listeners_are_exact_and_few_are_missed(spark):
+def test_similar_listeners_are_exact_and_none_is_missed(spark):
     draw = random.Random(13)
     libraries = [set(draw.sample(range(at // 10 * 20, at // 10 * 20 + 30), 15)) for at in range(60)]
     libraries += [libraries[0]] * 3 + [set(range(9))] * 2
@@ -138,6 +173,6 @@ def test_similar_listeners_are_exact_and_few_are_missed(spark):
 
     found = pair_similar_listeners(frame(spark, rows, POLLED_EVENT)).collect()
     reported = {(a, b): (shared, similarity) for a, b, shared, similarity in found}
-    assert len(found) == len(reported) >= 0.95 * len(qualifying) > 50
+    assert len(found) == len(reported) == len(qualifying) > 50
     assert reported.items() <= qualifying.items()
     assert all(pair in reported for pair, figures in qualifying.items() if figures[1] == 1)

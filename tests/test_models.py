@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 from itertools import combinations
 
 import numpy as np
 import pytest
 
+from playlog.models import taste
 from playlog.models.habits import cluster_habits
 from playlog.models.lapse import score_lapses
 from playlog.models.outliers import score_unusual
@@ -65,6 +66,39 @@ def test_recommendations_are_new_songs_of_the_listeners_genre(genre_events):
         assert listener >= 100 or all(song.startswith(f"g{listener % 3}") for song in songs)
 
 
+def test_recommendations_count_every_vote(spark):
+    draw = random.Random(19)
+    songs, weights = [f"s{at:03}" for at in range(150)], [1 / (at + 1) for at in range(150)]
+    libraries = [list(dict.fromkeys(draw.choices(songs, weights, k=14))) for _ in range(120)]
+    together = defaultdict(Counter)
+    for library in libraries:
+        for (at, one), (later, other) in combinations(enumerate(library), 2):
+            together[one][other] += later - at <= taste.REACH
+            together[other][one] += later - at <= taste.REACH
+    expected = []
+    for listener, library in enumerate(libraries):
+        tally = Counter()
+        for song in library:
+            evidence = together[song].total() + taste.SMOOTHING
+            tally.update({other: n * 10**9 // evidence for other, n in together[song].items()})
+        best = sorted((-votes, song) for song, votes in tally.items() if song not in library)[:10]
+        expected += [(listener, n, song, -votes / 1e9) for n, (votes, song) in enumerate(best, 1)]
+
+    rows = [
+        heard(listener, song, START - DAY + at * MINUTE)
+        for listener, library in enumerate(libraries)
+        for at, song in enumerate(library)
+    ]
+    assert sorted(recommend(frame(spark, rows, POLLED_EVENT), CUTOFF).collect()) == expected
+
+
+def test_the_forecast_can_use_all_of_a_long_history(spark):
+    # One hour of the week: 5 plays for 22 weeks, then 12 weeks that alternate between 1 and 9.
+    counts = [5] * 22 + [1, 9] * 6
+    rows = [play(0, START - ago * 7 * DAY) for ago, n in enumerate(counts[::-1], 1) for _ in range(n)]
+    assert min(forecast_week(frame(spark, rows, STORED_PLAY), CUTOFF).collect()).forecast == 5
+
+
 def test_songs_of_a_genre_lie_close_together(genre_events):
     rows = embed_songs(genre_events, CUTOFF).collect()
     vectors = {row.song_id: np.array(row.vector) for row in rows}

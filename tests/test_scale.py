@@ -37,7 +37,7 @@ def test_a_stuck_key_is_cut_into_many_blocks(stuck_key):
 
 
 def test_a_busy_listener_is_sorted_in_many_slices(stuck_key):
-    pairs = neighbours(stuck_key, ["listener_id"], ["polled_at_ms"], 30 * MINUTE)
+    pairs = neighbours(stuck_key, ["listener_id"], ["polled_at_ms"], 30 * MINUTE, 1, POLLS // 40)
     sizes = [size for _, size in pairs.groupBy("slice").count().collect()]
     assert (sum(sizes), max(sizes)) == (POLLS - 1, POLLS // 40)
 
