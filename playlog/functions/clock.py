@@ -12,6 +12,9 @@ MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
+# IANA aliases that Java does not know, and the zones they stand for.
+ZONE_ALIASES = {"ROC": "Asia/Taipei"}
+
 _STORED_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
@@ -66,7 +69,10 @@ def wall_clock(ms: Column | str, zone: Column | str = "UTC") -> Column:
     utc = F.when(in_range, F.timestamp_add("SECOND", seconds, epoch))
     if isinstance(zone, str) and zone == "UTC":
         return utc
-    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    known = F.lit(zone)
+    for alias, name in ZONE_ALIASES.items():
+        known = F.when(F.lit(zone) == alias, name).otherwise(known)
+    local = F.convert_timezone(F.lit("UTC"), known, utc)
     return F.when(F.year(local).between(1, 9999), local)
 
 

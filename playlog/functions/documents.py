@@ -9,21 +9,54 @@ reaches the JVM much faster than as many column objects.
 
 from __future__ import annotations
 
+# The deepest nesting of arrays and objects that Spark's parser leaves to a document.
+DEEPEST_NESTING = 999
+
+# Patterns for a JSON string, and for the next number outside strings together with what precedes it.
+STRING_PATTERN = r'"(?:[^"\\]++|\\.)*+"'
+NUMBER_PATTERN = rf'\G((?:[^"0-9-]++|{STRING_PATTERN})*+)(-?[0-9][-+.0-9eE]*+)'
+
 _EMPTY_DOCUMENT_PATTERN = r"\A[ \t\r\n]*+(?:null|\{[ \t\r\n]*+\})[ \t\r\n]*+\z"
+_NUMBER_MARK = "\ufdd0"
 
 
 def _if_of_type(value: str, sql_type: str) -> str:
     return f"if(schema_of_variant({value}) = '{sql_type}', CAST({value} AS {sql_type}), NULL)"
 
 
-def as_text(value: str) -> str:
-    """A string unchanged, null for JSON null, and any other value as its JSON text."""
-    return f"CAST({value} AS STRING)"
+def is_respelled(value: str) -> str:
+    """Whether a variant is a number, object or array, whose spelling it does not keep."""
+    return f"schema_of_variant({value}) NOT IN ('STRING', 'VOID', 'BOOLEAN')"
+
+
+def with_marked_numbers(text: str) -> str:
+    """JSON text in which each number is a marked string, which no parser will respell."""
+    return f"""regexp_replace({text}, r'{NUMBER_PATTERN}', '$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')"""
+
+
+def as_text(value: str, written: str) -> str:
+    """A string unchanged, null for JSON null, and any other value as its JSON text.
+
+    ``written`` is the same value as a string from the text :func:`with_marked_numbers`. It gives
+    numbers digit for digit and keys in their order, and may be null where nothing is respelled.
+    """
+    marked = f"""'"?{_NUMBER_MARK}([-+.0-9eE]+){_NUMBER_MARK}"?'"""
+    restored = f"regexp_replace({written}, {marked}, '$1')"
+    return f"if({written} IS NOT NULL AND {is_respelled(value)}, {restored}, string({value}))"
+
+
+def as_texts(values: str, written: str) -> str:
+    """An array of variants as text, in order and with nulls."""
+    return f"transform({values}, (value, at) -> {as_text('value', f'get({written}, at)')})"
 
 
-def as_texts(value: str) -> str:
-    """An array's elements as text, in order and with nulls; null for any other value."""
-    return f"try_cast({value} AS ARRAY<STRING>)"
+def is_too_deep(text: str) -> str:
+    """Whether ``text`` nests deeper than the parser follows. It may be sound JSON all the same."""
+    brackets = f"regexp_replace({text}, r'{STRING_PATTERN}?|[^\\[\\]{{}}\"]++', '')"
+    step = "if(bracket IN ('[', '{'), 1, -1)"
+    depth = f"""aggregate(split({brackets}, ''), 0,
+        (depth, bracket) -> if(depth > {DEEPEST_NESTING}, depth, depth + {step}))"""
+    return f"(length({text}) > {DEEPEST_NESTING} AND {depth} > {DEEPEST_NESTING})"
 
 
 def as_string(value: str) -> str:

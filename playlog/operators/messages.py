@@ -6,15 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog.functions.clock import wall_clock
-from playlog.functions.documents import as_integer, as_text, as_texts, utf8_text
-from playlog.operators.parsing import with_document
-from playlog.schemas import EVENT, EVENT_COLUMNS, LONG, POSITION_COLUMNS, TEXT, TEXTS
+from playlog.functions.documents import (
+    as_integer,
+    as_text,
+    as_texts,
+    is_respelled,
+    is_too_deep,
+    utf8_text,
+)
+from playlog.operators.parsing import with_document, with_written
+from playlog.operators.polls import TOO_DEEP
+from playlog.schemas import EVENT, EVENT_COLUMNS, POSITION_COLUMNS, TEXT, TEXTS
 
 OK = "ok"
 INCOMPLETE = "incomplete"
 CORRUPT = "corrupt"
 
-_READERS = {TEXT: as_text, TEXTS: as_texts, LONG: as_integer}
 _MESSAGE_SCHEMA = "struct<" + ", ".join(f"{name}: variant" for name in EVENT_COLUMNS) + ">"
 
 
@@ -35,15 +42,16 @@ def header_number(name: str) -> Column:
     return F.expr(f"try_cast(string({named}.value) AS BIGINT)")
 
 
-def encode_events(events: DataFrame) -> DataFrame:
+def encode_events(events: DataFrame, *traced: str) -> DataFrame:
     """One keyless UTF-8 message per event, ready to publish.
 
     The value holds the event and nothing else. A header names the poll that it came from, so a
-    message can be traced, and recognised if a broker delivers it twice.
+    message can be traced, and recognised if a broker delivers it twice. The ``traced`` columns
+    become further headers.
     """
     return events.select(
         event_json().cast("binary").alias("msg_value"),
-        F.array(header("poll_id")).alias("msg_headers"),
+        F.array(*map(header, ("poll_id", *traced))).alias("msg_headers"),
     )
 
 
@@ -59,20 +67,33 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     absent, or the timestamp or an artist list has the wrong type, that field alone is null and
     the message is ``incomplete``.
     """
-    event, faults = [], []
+    event, faults, respelled = [], [], []
     for field in EVENT:
-        given = f"document.{field.name}"
-        value = _READERS[field.dataType](given)
+        given, written = f"document.{field.name}", f"written.{field.name}"
+        if field.dataType == TEXT:
+            typed, value = given, as_text(given, written)
+            respelled.append(is_respelled(given))
+        elif field.dataType == TEXTS:
+            typed = f"try_cast({given} AS ARRAY<VARIANT>)"
+            value = as_texts(typed, written)
+            respelled.append(f"exists({typed}, value -> {is_respelled('value')})")
+        else:
+            typed = value = as_integer(given)
         event.append(f"{value} AS {field.name}")
-        faults.append(f"{given} IS NULL")
-        if field.dataType != TEXT:
-            faults.append(f"({value} IS NULL AND NOT is_variant_null({given}))")
+        faults.append(f"{given} IS NULL OR ({typed} IS NULL AND NOT is_variant_null({given}))")
     status = f"""CASE WHEN document IS NULL THEN '{CORRUPT}'
         WHEN {" OR ".join(faults)} THEN '{INCOMPLETE}' ELSE '{OK}' END"""
-    parsed = with_document(messages, utf8_text("msg_value"), _MESSAGE_SCHEMA)
+    text = utf8_text("msg_value")
+    parsed = with_document(messages, text, _MESSAGE_SCHEMA)
+    parsed = with_written(parsed, text, EVENT.simpleString(), " OR ".join(respelled))
     return parsed.selectExpr(*messages.columns, *event, f"{status} AS status")
 
 
+def corruption() -> Column:
+    """Why a corrupt message is set aside: ``too_deep`` for the parser, or simply ``corrupt``."""
+    return F.expr(f"if({is_too_deep(utf8_text('msg_value'))}, '{TOO_DEEP}', '{CORRUPT}')")
+
+
 def is_corrupt() -> Column:
     """Whether a decoded message held no JSON object."""
     return F.col("status") == CORRUPT

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from playlog.functions.documents import with_marked_numbers
+
 
 def computed_once(expression: str) -> str:
     """SQL for a costly column that later filters and lambdas must read, not compute again.
@@ -35,3 +37,9 @@ def with_document(rows: DataFrame, text: str, schema: str) -> DataFrame:
         .selectExpr("*", f"{sealed} AS sealed")
         .selectExpr(*rows.columns, f"{computed_once(document)} AS document")
     )
+
+
+def with_written(parsed: DataFrame, text: str, schema: str, needed: str) -> DataFrame:
+    """Add ``written``: the text parsed again with its numbers marked, for the few rows in need."""
+    written = f"if({needed}, from_json({with_marked_numbers(text)}, '{schema}'), NULL)"
+    return parsed.selectExpr("*", f"{computed_once(written)} AS written")

@@ -8,8 +8,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlog.functions.documents import as_integer, as_text, is_empty_document
-from playlog.operators.parsing import with_document
+from playlog.functions.documents import (
+    as_integer,
+    as_string,
+    as_text,
+    as_texts,
+    is_empty_document,
+    is_respelled,
+    is_too_deep,
+)
+from playlog.operators.parsing import with_document, with_written
 from playlog.schemas import EVENT_COLUMNS, POLL_COLUMNS
 
 TRACK = "track"
@@ -19,6 +27,8 @@ IDLE = "idle"
 UNREADABLE = "unreadable"
 NOT_TRACK = "not_track"
 VALID = "valid"
+BAD_LINE = "bad_line"
+TOO_DEEP = "too_deep"
 
 
 def payload_schema(link_key: str = DEFAULT_LINK_KEY) -> str:
@@ -35,16 +45,16 @@ def payload_schema(link_key: str = DEFAULT_LINK_KEY) -> str:
             album: struct<name: variant, images: array<struct<url: variant>>>>>"""
 
 
-def _text_paths(link_key: str) -> dict[str, str]:
-    """Where each text field of an event lies in the parsed answer."""
+def _text_paths(link_key: str, root: str) -> dict[str, str]:
+    """Where each text field of an event lies in the parsed answer ``root``."""
     return {
-        "device_name": "document.device.name",
-        "device_type": "document.device.type",
-        "url": f"document.context.external_urls.`{link_key}`",
-        "album_name": "document.item.album.name",
-        "album_picture": "get(document.item.album.images, 0).url",
-        "song_name": "document.item.name",
-        "song_id": "document.item.id",
+        "device_name": f"{root}.device.name",
+        "device_type": f"{root}.device.type",
+        "url": f"{root}.context.external_urls.`{link_key}`",
+        "album_name": f"{root}.item.album.name",
+        "album_picture": f"get({root}.item.album.images, 0).url",
+        "song_name": f"{root}.item.name",
+        "song_id": f"{root}.item.id",
     }
 
 
@@ -55,13 +65,15 @@ def parse_polls(polls: DataFrame, link_key: str = DEFAULT_LINK_KEY) -> DataFrame
     ``not_track`` for episodes, adverts and the like. A track is the first that applies of
     ``bad_device``, ``bad_context``, ``bad_item``, ``bad_timestamp`` and ``valid``. A part is bad
     if a path into it cannot be followed; a null at the end of a path is no fault. The event
-    fields are complete only for valid polls. Artist lists keep order, repeats and nulls.
+    fields are complete only for valid polls. Artist lists keep order, repeats and nulls. A landed
+    row without its ids or time is a ``bad_line``.
     """
-    paths, artists = _text_paths(link_key), "document.item.artists"
+    paths, written = _text_paths(link_key, "document"), _text_paths(link_key, "written")
+    artists = "document.item.artists"
     event = {
-        **{name: as_text(path) for name, path in paths.items()},
-        "artists_name": f"CAST({artists}.name AS ARRAY<STRING>)",
-        "artists_id": f"CAST({artists}.id AS ARRAY<STRING>)",
+        **{name: as_text(path, written[name]) for name, path in paths.items()},
+        "artists_name": as_texts(f"{artists}.name", "written.item.artists.name"),
+        "artists_id": as_texts(f"{artists}.id", "written.item.artists.id"),
         "timestamp": as_integer("document.timestamp"),
         "playing_type": "document.currently_playing_type",
     }
@@ -70,6 +82,7 @@ def parse_polls(polls: DataFrame, link_key: str = DEFAULT_LINK_KEY) -> DataFrame
         return " OR ".join(f"{paths[name]} IS NULL" for name in names)
 
     outcome = f"""CASE
+        WHEN {" OR ".join(f"{name} IS NULL" for name in POLL_COLUMNS)} THEN '{BAD_LINE}'
         WHEN {event["playing_type"]} = '{TRACK}' THEN CASE
             WHEN {lacks("device_name", "device_type")} THEN 'bad_device'
             WHEN {lacks("url")} THEN 'bad_context'
@@ -82,25 +95,41 @@ def parse_polls(polls: DataFrame, link_key: str = DEFAULT_LINK_KEY) -> DataFrame
         WHEN {is_empty_document("payload")} THEN '{IDLE}'
         WHEN document IS NULL THEN '{UNREADABLE}'
         ELSE '{NOT_TRACK}' END"""
-    return with_document(polls, "payload", payload_schema(link_key)).selectExpr(
+    respelled = [
+        *map(is_respelled, paths.values()),
+        f"exists({artists}, artist -> {is_respelled('artist.id')} OR {is_respelled('artist.name')})",
+    ]
+    schema = payload_schema(link_key)
+    parsed = with_document(polls, "payload", schema)
+    as_strings = schema.replace(": variant", ": string")
+    return with_written(parsed, "payload", as_strings, " OR ".join(respelled)).selectExpr(
         *polls.columns,
         f"{outcome} AS outcome",
         *(f"{event[name]} AS {name}" for name in EVENT_COLUMNS),
     )
 
 
+def with_named_play(polls: DataFrame) -> DataFrame:
+    """Add ``play``, the song id and start of a track poll that gives both, whatever else it lacks."""
+    schema = "struct<currently_playing_type: string, timestamp: variant, item: struct<id: variant>>"
+    song_id, timestamp = as_string("document.item.id"), as_integer("document.timestamp")
+    play = f"""if(document.currently_playing_type = '{TRACK}' AND {song_id} IS NOT NULL
+        AND {timestamp} IS NOT NULL, struct({song_id} AS song_id, {timestamp} AS timestamp), NULL)"""
+    return with_document(polls, "payload", schema).selectExpr(*polls.columns, f"{play} AS play")
+
+
 def _outcome_is_none_of(*outcomes: str) -> Column:
     return F.expr(f"outcome NOT IN {outcomes}")
 
 
 def is_answered() -> Column:
     """Whether a parsed poll holds a JSON object with something in it."""
-    return _outcome_is_none_of(IDLE, UNREADABLE)
+    return _outcome_is_none_of(BAD_LINE, IDLE, UNREADABLE)
 
 
 def is_track() -> Column:
     """Whether a parsed poll is about a track, well formed or not."""
-    return _outcome_is_none_of(IDLE, UNREADABLE, NOT_TRACK)
+    return _outcome_is_none_of(BAD_LINE, IDLE, UNREADABLE, NOT_TRACK)
 
 
 def is_valid() -> Column:
@@ -124,9 +153,13 @@ def valid_events(parsed: DataFrame) -> DataFrame:
 
 
 def broken_polls(parsed: DataFrame) -> DataFrame:
-    """Each unreadable or malformed poll once, with its raw payload and the ``reason``."""
+    """Each unreadable or malformed poll once, with its raw payload and the ``reason``.
+
+    The reason is the outcome, or ``too_deep`` if only the parser's limit may be at fault.
+    """
+    reason = f"if(outcome = '{UNREADABLE}' AND {is_too_deep('payload')}, '{TOO_DEEP}', outcome)"
     return (
         parsed.where(is_broken())
-        .selectExpr(*POLL_COLUMNS, "payload", "outcome AS reason")
+        .selectExpr(*POLL_COLUMNS, "payload", f"{reason} AS reason")
         .distinct()
     )

@@ -82,7 +82,8 @@ def decode_and_quarantine(raw: DataFrame, quarantine: VersionedTable, load: str)
     decoded = messages.decode_messages(raw.select(*POSITION_COLUMNS, "msg_value"))
     corrupt_bytes = F.when(messages.is_corrupt(), F.col("msg_value"))
     decoded = stage(decoded.withColumn("msg_value", corrupt_bytes), "decoded")
-    quarantine.add(messages.set_aside(decoded.where(messages.is_corrupt()), F.col("status")), load)
+    corrupt = decoded.where(messages.is_corrupt())
+    quarantine.add(messages.set_aside(corrupt, messages.corruption()), load)
     return decoded.select(*POSITION_COLUMNS, *EVENT_COLUMNS, "status")
 
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.functions.clock import MINUTE_MS, SECOND_MS, floor_to, utc_date, whole_units
+from playlog.functions.documents import NUMBER_PATTERN, STRING_PATTERN
+from playlog.operators.joins import splittable
+from playlog.operators.parsing import with_document
 from playlog.operators.polls import is_answered, is_track, is_valid, parse_polls
 from playlog.operators.repeats import PLAY_KEY, admission_times, with_key
 from playlog.operators.sequences import neighbours
@@ -18,6 +18,15 @@ from playlog.workspace import stage
 LONGEST_REGULAR_GAP_MS = 90 * SECOND_MS
 CLOSED_PLAYER_GAP_MS = 30 * MINUTE_MS
 
+# The JSON types by Spark's names for them. All its other types are numbers.
+_JSON_TYPES = {
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+}
+
 
 def count_funnel(polls: DataFrame) -> DataFrame:
     """Per UTC day, the rows that landed and the distinct polls left after each ingest step."""
@@ -41,50 +50,41 @@ def ingest_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_funnel(spread(read_polls(spark, data_dir)))
 
 
-def _payload_shape(payload: str) -> Column:
-    """A JSON list of the distinct paths and types in a JSON object; null for any other text.
+def _skeleton(payload: str) -> str:
+    """SQL for sound JSON text with every string value emptied and every number zero."""
+    key_or_value = rf'({STRING_PATTERN}\s*+:)|("){STRING_PATTERN[1:-1]}(")'
+    emptied = f"regexp_replace({payload}, r'{key_or_value}', '$1$2$3')"
+    return f"regexp_replace({emptied}, r'{NUMBER_PATTERN}', '$1 0')"
 
-    Walking to an unknown depth needs recursion, which Spark's expressions lack.
-    """
-    kinds = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def shape(text: str, decoder: json.JSONDecoder) -> str | None:
-        try:
-            document = decoder.decode(text)
-        except (ValueError, RecursionError):
-            return None
-        if not isinstance(document, dict):
-            return None
-        found, pending = set(), list(document.items())
-        while pending:
-            path, value = pending.pop()
-            kind = kinds.get(type(value), "null")
-            found.add((path, kind))
-            if kind == "object":
-                pending += [(f"{path}.{key}", child) for key, child in value.items()]
-            elif kind == "array":
-                pending += [(f"{path}[]", child) for child in value]
-        return json.dumps(sorted(found))
-
-    @F.pandas_udf("string")
-    def shapes(texts: pd.Series) -> pd.Series:
-        decoder = json.JSONDecoder(parse_int=float, parse_constant=refuse)
-        return texts.map(lambda text: shape(text, decoder), na_action="ignore")
-
-    return shapes(payload)
+
+def _children(values: DataFrame) -> DataFrame:
+    """The members of each object or array ``value``, with their ``path`` and ``json_type``."""
+    kind = "left(schema_of_variant(member.value), 3)"
+    json_type = " ".join(f"WHEN '{name[:3]}' THEN '{word}'" for name, word in _JSON_TYPES.items())
+    members = values.sparkSession.tvf.variant_explode(F.col("parent").outer()).alias("member")
+    return (
+        values.selectExpr("shape", "path", "value AS parent")
+        .lateralJoin(members)
+        .selectExpr(
+            "shape",
+            "if(member.key IS NULL, path || '[]', concat_ws('.', path, member.key)) AS path",
+            f"CASE {kind} {json_type} ELSE 'number' END AS json_type",
+            "member.value",
+        )
+    )
 
 
 def count_payload_paths(polls: DataFrame) -> DataFrame:
     """Every JSON path and value type, with its number of polls and its first and last sighting.
 
-    Polls are counted per shape first. There are few shapes, and only those are unfolded.
+    Polls are reduced to their skeletons and counted by the skeleton's digest. There are far fewer
+    skeletons than polls, and only those are walked, level by level until nothing is left.
     """
-    shapes = (
-        polls.where("payload IS NOT NULL")
-        .select(_payload_shape("payload").alias("shape"), "poll_id", "polled_at_ms")
+    objects = with_document(polls, "payload", "struct<any: variant>").where("document IS NOT NULL")
+    shaped = objects.selectExpr("poll_id", "polled_at_ms", f"{_skeleton('payload')} AS skeleton")
+    shaped = stage(shaped.withColumn("shape", F.unhex(F.md5("skeleton"))), "payload-shapes")
+    sightings = (
+        shaped.drop("skeleton")
         .distinct()
         .groupBy("shape")
         .agg(
@@ -93,9 +93,19 @@ def count_payload_paths(polls: DataFrame) -> DataFrame:
             F.max("polled_at_ms").alias("last_seen_ms"),
         )
     )
+    skeletons = shaped.select("shape", "skeleton").distinct()
+    level = skeletons.selectExpr("shape", "string(NULL) AS path", "parse_json(skeleton) AS value")
+    paths = []
+    while not paths or not level.isEmpty():
+        members = stage(_children(level), "payload-level")
+        paths += members.inputFiles()
+        level = members.where("json_type IN ('object', 'array')")
     return (
-        shapes.withColumn("entry", F.explode(F.from_json("shape", "array<array<string>>")))
-        .groupBy(F.col("entry")[0].alias("path"), F.col("entry")[1].alias("json_type"))
+        polls.sparkSession.read.schema("shape binary, path string, json_type string")
+        .parquet(*paths)
+        .distinct()
+        .join(splittable(sightings), "shape")
+        .groupBy("path", "json_type")
         .agg(
             F.sum("polls").alias("polls"),
             F.min("first_seen_ms").alias("first_seen_ms"),
