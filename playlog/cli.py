@@ -18,13 +18,24 @@ from playlog.operators.zones import DEFAULT_ZONE
 from playlog.plans.chain import run_chain
 from playlog.plans.ingest import BACKFILL, ingest, resume_ingest
 from playlog.plans.load import catch_up
+from playlog.plans.maintenance import compact, remove_copies, repair_calendar
+from playlog.plans.recovery import recover
+from playlog.plans.star import PlayStar
 from playlog.schemas import POLL, POLLED_EVENT, SAVED_KEY
 from playlog.settings import LATENESS_MS, SOURCE_FORMATS, IngestSettings, LoadSettings
-from playlog.sources.play_tables import DatabaseSettings, open_play_table
+from playlog.sources import files
+from playlog.sources.play_tables import (
+    FILE_ROWS,
+    DatabaseSettings,
+    ParquetPlayTable,
+    open_play_table,
+)
 from playlog.sources.quarantine import message_quarantine
+from playlog.sources.tables import file_stream
 from playlog.sources.topics import open_topic
 from playlog.streaming import live_tables
 from playlog.streaming.ingest import start_ingest
+from playlog.streaming.late_ingest import start_late_ingest
 from playlog.streaming.load import start_load
 from playlog.streaming.republished import start_forwarding
 from playlog.streaming.sessions import DeviceSessions
@@ -99,7 +110,36 @@ def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish polls as they land."""
-    start_ingest(spark, _ingest_settings(args), drain=args.drain).awaitTermination()
+    start = start_late_ingest if args.any_lateness else start_ingest
+    start(spark, _ingest_settings(args), drain=args.drain).awaitTermination()
+
+
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the plays that were quarantined only for a missing detail."""
+    recover(spark, _ingest_settings(args))
+
+
+def _existing_table(spark: SparkSession, path: str) -> ParquetPlayTable:
+    if not files.exists(spark, path):
+        raise ValueError(f"no play table at {path}")
+    return ParquetPlayTable(spark, path)
+
+
+def _maintain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compact a play table of files, repair its calendar or remove its copies, in place."""
+    table = _existing_table(spark, args.table)
+    if args.job == "compact":
+        report = compact(table, args.file_rows)
+    elif args.job == "repair-calendar":
+        report = repair_calendar(table).groupBy("status").count()
+    else:
+        report = remove_copies(table).groupBy("copies").count()
+    _show_or_write(report, args.output)
+
+
+def _star(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a folder of plays into a fact table and its dimensions."""
+    PlayStar(spark, args.target).merge(_existing_table(spark, args.source).read(), args.load)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -114,7 +154,7 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     messages = open_topic(spark, settings.topic, settings.kafka_options).read()
     table = open_play_table(spark, settings.table)
     rejects = message_quarantine(spark, settings.state_dir)
-    catch_up(messages, table, rejects, args.load, settings.time_zone)
+    catch_up(messages, table, rejects, settings.time_zone)
 
 
 def _chain(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -136,10 +176,10 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
         clean = open_topic(spark, target, options)
         query = start_forwarding(messages, clean, args.checkpoint, drain=drain)
     elif name == "now-playing":
-        polls = spark.readStream.schema(POLL).parquet(args.source)
+        polls = file_stream(spark).schema(POLL).parquet(args.source)
         query = live_tables.NOW_PLAYING.start(polls, target, drain=drain)
     else:
-        events = spark.readStream.schema(POLLED_EVENT).parquet(args.source)
+        events = file_stream(spark).schema(POLLED_EVENT).parquet(args.source)
         if name in _EVENT_FOLLOWERS:
             query = _EVENT_FOLLOWERS[name](spark, target).start(events, drain=drain)
         else:
@@ -197,9 +237,19 @@ def _parser() -> argparse.ArgumentParser:
     resume = command("resume", _resume, polls, topic, kafka)
     resume.add_argument("--load", required=True, help="name of this run; reuse it for a retry")
     resume.add_argument("--saved-keys", help="Parquet export of a key store to start from")
-    command("ingest-stream", _ingest_stream, polls, topic, kafka, drained)
+    stream = command("ingest-stream", _ingest_stream, polls, topic, kafka, drained)
+    stream.add_argument("--any-lateness", action="store_true", help="keep all keys, for late polls")
+    command("recover", _recover, polls, topic, kafka)
+    maintain = command("maintain", _maintain, output)
+    maintain.add_argument("job", choices=("compact", "repair-calendar", "remove-copies"))
+    maintain.add_argument("--table", required=True, help="the play table's folder")
+    maintain.add_argument("--file-rows", type=int, default=FILE_ROWS, help="most rows in a file")
+    star = command("star", _star)
+    star.add_argument("--source", required=True, help="a folder of plays")
+    star.add_argument("--target", required=True, help="the folder of the four tables")
+    star.add_argument("--load", required=True, help="name of this load; reuse it for a retry")
     command("load", _load, topic, kafka, table, drained)
-    command("catch-up", _catch_up, topic, kafka, table, named)
+    command("catch-up", _catch_up, topic, kafka, table)
     command("chain", _chain, polls, topic, kafka, table, named, output)
     follow = command("follow", _follow, kafka, drained)
     follow.add_argument("name", choices=_FOLLOWED)

@@ -1,24 +1,47 @@
-"""Upkeep of the play table: removing copies, mending calendar columns and exporting."""
+"""Upkeep of the play table in place, a month's folder at a time, and exporting it."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from playlog.functions.clock import calendar_parts, parse_stored_time
-from playlog.schemas import CALENDAR_COLUMNS, LONG, PLAY_COLUMNS, STORED_PLAY
+from playlog.schemas import CALENDAR_COLUMNS, PLAY_COLUMNS, STORED_PLAY
+from playlog.sources.play_tables import FILE_ROWS, MONTH, Month, ParquetPlayTable
 from playlog.sources.tables import read_plays
-from playlog.sources.versioned import VersionedTable
-from playlog.workspace import new_folder
+from playlog.workspace import new_folder, stage
 
 REPAIRED = "repaired"
-MONTH = ("year", "month")
-Month = tuple[int | None, int | None]
 
-_COUNTED_PLAY = StructType([*STORED_PLAY, StructField("copies", LONG)])
+_COMPACTION_REPORT = "year int, month int, plays bigint, files_before int, files_after int"
+
+
+def _months_of(plays: DataFrame) -> set[Month]:
+    return set(map(tuple, plays.select(*MONTH).distinct().collect()))
+
+
+def _is_month(month: Month) -> Column:
+    return F.col("year").eqNullSafe(month[0]) & F.col("month").eqNullSafe(month[1])
+
+
+def _in_months(plays: DataFrame, months: Iterable[Month] | None) -> DataFrame:
+    if months is None:
+        return plays
+    return plays.where(F.array_contains(F.array(F.lit(False), *map(_is_month, months)), True))
+
+
+def _rewrite(table: ParquetPlayTable, plays: DataFrame, months: set[Month]) -> None:
+    if months:
+        table.replace_months(_in_months(plays, months).hint("rebalance", *MONTH), months)
+
+
+def _working_copy(spark: SparkSession, data_dir: str) -> ParquetPlayTable:
+    table = ParquetPlayTable(spark, new_folder(spark, "plays"))
+    table.insert(read_plays(spark, data_dir))
+    return table
 
 
 def collapse_copies(plays: DataFrame) -> DataFrame:
@@ -26,23 +49,21 @@ def collapse_copies(plays: DataFrame) -> DataFrame:
     return (
         plays.groupBy(*PLAY_COLUMNS)
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-        .select(*_COUNTED_PLAY.names)
+        .select(*STORED_PLAY.names, "copies")
     )
 
 
-def write_cleaned_plays(plays: DataFrame, path: str) -> DataFrame:
-    """Write the plays without their copies as the next version of the table at ``path``.
-
-    ``plays`` may be that table's current version, which stays readable if the rewrite stops.
-    """
-    table = VersionedTable(plays.sparkSession, path, _COUNTED_PLAY)
-    table.replace(collapse_copies(plays))
-    return table.read()
+def remove_copies(table: ParquetPlayTable) -> DataFrame:
+    """Rewrite the months that hold copies, and return each remaining row with its ``copies``."""
+    table.ensure()
+    collapsed = stage(collapse_copies(table.read()), "collapsed-plays")
+    _rewrite(table, collapsed, _months_of(collapsed.where("copies > 1")))
+    return collapsed
 
 
 def remove_repeated_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The play table without the copies left by restarts, retries and long pauses."""
-    return write_cleaned_plays(read_plays(spark, data_dir), new_folder(spark, "cleaned-plays"))
+    return remove_copies(_working_copy(spark, data_dir))
 
 
 def recompute_calendar(plays: DataFrame) -> DataFrame:
@@ -58,22 +79,53 @@ def recompute_calendar(plays: DataFrame) -> DataFrame:
     return timed.withColumns({**mended, "status": status}).drop("time")
 
 
-def repair_calendar(table: VersionedTable) -> DataFrame:
-    """Correct the table's calendar columns and return every row with its ``status``.
+def repair_calendar(table: ParquetPlayTable) -> DataFrame:
+    """Correct the table's calendar columns; return every row's new values and its ``status``.
 
-    A table that needs no repair is not rewritten.
+    Only the months that a corrected row leaves or enters are rewritten.
     """
-    checked = recompute_calendar(table.read())
-    if not checked.where(F.col("status") == REPAIRED).isEmpty():
-        table.replace(checked)
-    return checked
+    table.ensure()
+    checked = recompute_calendar(table.read().withColumn("stored_month", F.struct(*MONTH)))
+    report = checked.select("id", "timestamp", *CALENDAR_COLUMNS, "status", "stored_month")
+    report = stage(report, "calendar-report")
+    repaired = report.where(F.col("status") == REPAIRED)
+    months = _months_of(repaired.select("stored_month.*").union(repaired.select(*MONTH)))
+    _rewrite(table, recompute_calendar(_in_months(table.read(), months)), months)
+    return report.drop("stored_month")
 
 
 def repair_calendar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair a copy of the play table and report each row's calendar values and status."""
-    table = VersionedTable(spark, new_folder(spark, "repaired-plays"), STORED_PLAY)
-    table.replace(read_plays(spark, data_dir))
-    return repair_calendar(table).select("id", "timestamp", *CALENDAR_COLUMNS, "status")
+    return repair_calendar(_working_copy(spark, data_dir))
+
+
+def compact(table: ParquetPlayTable, file_rows: int = FILE_ROWS) -> DataFrame:
+    """Merge small files and split large ones; report each month's plays and files.
+
+    A month is rewritten only if a file has over ``file_rows`` rows, or if it has more files than it
+    would fill by half. No row changes, so a replayed load is still recognised.
+    """
+    table.ensure()
+    by_file = table.read().groupBy(*MONTH, F.input_file_name()).count()
+    months = by_file.groupBy(*MONTH).agg(F.sum("count"), F.max("count")).collect()
+    plays = {(year, month): total for year, month, total, _ in months}
+    before = {month: len(table.data_files(month)) for month in plays}
+    allowed = {month: math.ceil(2 * total / file_rows) for month, total in plays.items()}
+    untidy = {
+        (year, month): allowed[year, month]
+        for year, month, _, largest in months
+        if largest > file_rows or before[year, month] > allowed[year, month]
+    }
+    if untidy:
+        files = F.array_max(
+            F.array(*(F.when(_is_month(month), count) for month, count in untidy.items()))
+        )
+        dealt = _in_months(table.read(), untidy).repartition(
+            sum(untidy.values()), *MONTH, F.pmod(F.xxhash64("id"), files)
+        )
+        table.replace_months(dealt, untidy, file_rows)
+    report = [(*month, plays[month], before[month], len(table.data_files(month))) for month in plays]
+    return table.spark.createDataFrame(report, _COMPACTION_REPORT)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -81,15 +133,6 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORED_PLAY).parquet(path).select(*STORED_PLAY.names)
 
 
-def _in_months(plays: DataFrame, months: Sequence[Month] | None) -> DataFrame:
-    if months is None:
-        return plays
-    chosen = F.lit(False)
-    for year, month in months:
-        chosen |= F.col("year").eqNullSafe(year) & F.col("month").eqNullSafe(month)
-    return plays.where(chosen)
-
-
 def export_months(plays: DataFrame, path: str, months: Sequence[Month] | None = None) -> None:
     """Write one folder per stored year and month, and check the row counts by reading back.
 

@@ -78,3 +78,4 @@ STORED_PLAY = record(
 )
 SAVED_KEY = record(dedup_key=TEXT, marker=TEXT, expires_at_ms=LONG)
 LISTENER = record(listener_id=LONG, time_zone=TEXT)
+LANDING = record(poll_id=LONG, landed_at_ms=LONG)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import SparkSession
 
 
@@ -38,10 +40,34 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
-def reveal(spark: SparkSession, finished: str, path: str) -> None:
-    """Show readers a folder that this run finished writing, by renaming it to a free ``path``."""
+def write_note(spark: SparkSession, path: str, note: dict | list) -> None:
+    """Keep a few figures as JSON, in place of those written before."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(json.dumps(note).encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> dict | list | None:
+    """What :func:`write_note` kept; ``None`` if it never ran or was cut short."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+    except ValueError:
+        return None
+    finally:
+        stream.close()
+
+
+def rename(spark: SparkSession, folder: str, path: str) -> None:
+    """Give a folder a free ``path``, so that readers there see all of it at once."""
     file_system, location = _resolve(spark, path)
-    _, hidden = _resolve(spark, finished)
+    _, origin = _resolve(spark, folder)
     file_system.mkdirs(location.getParent())
-    if file_system.exists(location) or not file_system.rename(hidden, location):
-        raise OSError(f"cannot rename {finished} to {path}")
+    if file_system.exists(location) or not file_system.rename(origin, location):
+        raise OSError(f"cannot rename {folder} to {path}")

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from playlog import schemas
 
+# How much of a backlog one batch of a stream takes: bytes of files, or messages of a Kafka topic.
+BATCH_BYTES_SETTING = "spark.playlog.batchBytes"
+BATCH_MESSAGES_SETTING = "spark.playlog.batchMessages"
+
+_BATCH_BYTES = 64 * 2**30
 _ROWS_WORTH_A_TASK = 10_000
 
 
@@ -24,11 +29,26 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > splits else rows
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that leaves what exceeds a batch's share of bytes to later batches."""
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+
+
 def landed_polls(
-    reader: DataFrameReader | DataStreamReader, path: str, file_format: str
+    reader: DataFrameReader | DataStreamReader, path: str | list[str], file_format: str, *added: str
 ) -> DataFrame:
-    """The polls in a landing folder, as a table or a stream. A line that is no poll is an error."""
-    return reader.schema(schemas.POLL).format(file_format).option("mode", "FAILFAST").load(path)
+    """The polls in a landing folder, as a table or a stream, with any ``added`` SQL expressions.
+
+    A JSON line that is no poll, such as one that was cut off, becomes a row without ids whose
+    payload is the line, so that it reaches the quarantine and blocks nothing.
+    """
+    if file_format != "json":
+        return reader.schema(schemas.POLL).format(file_format).load(path).selectExpr("*", *added)
+    with_line = StructType([*schemas.POLL, StructField("line", schemas.TEXT)])
+    lines = reader.schema(with_line).json(path, columnNameOfCorruptRecord="line")
+    ids = (f"if(line IS NULL, {name}, NULL) AS {name}" for name in schemas.POLL_COLUMNS)
+    return lines.selectExpr(*ids, "coalesce(line, payload) AS payload", *added)
 
 
 def _read(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:
@@ -68,3 +88,8 @@ def read_saved_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polled accounts and their time zones."""
     return _read(spark, data_dir, "listeners", schemas.LISTENER)
+
+
+def read_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing store's log, one row each time a poll arrived."""
+    return _read(spark, data_dir, "poll_landings", schemas.LANDING)

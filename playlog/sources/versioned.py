@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playlog.sources import files
 
 _WHOLE = "whole"
 _ADDED = "added"
+_FOLDED = "folded"
 
 
 def check_load_name(load: str) -> str:
@@ -23,11 +25,11 @@ def check_load_name(load: str) -> str:
     return load
 
 
-class _Commit(NamedTuple):
-    number: str
-    kind: str
+class _Layer(NamedTuple):
+    """A folder of live rows, and how often they have been folded. A whole version never is."""
+
     folder: str
-    load: str
+    folds: int | None
 
 
 class VersionedTable:
@@ -40,8 +42,11 @@ class VersionedTable:
 
     With ``merge``, adding rows is an upsert. ``merge`` reduces rows to one per key and must give
     the same result in any grouping and order, as sums, minima and maxima do. An upsert then
-    writes only its own rows, readers merge, and every ``compact_after`` upserts are folded into
-    a new whole version.
+    writes only its own rows, and readers merge. More than ``compact_after`` folders of one age are
+    folded into one of the next, so a row is rewritten a logarithmic number of times.
+
+    With ``part``, a SQL expression for a whole number that follows from a row's key, each write
+    has a folder per part, and :meth:`read_like` opens only the parts that some rows fall in.
     """
 
     def __init__(
@@ -51,19 +56,23 @@ class VersionedTable:
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
         compact_after: int = 20,
+        part: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._merge = merge
         self._compact_after = compact_after
-        markers = files.list_names(spark, f"{self.path}/commits")
-        self._commits = [_Commit(*name.split(".")) for name in markers]
-        self._loads = {commit.load for commit in self._commits}
+        self._part = part
+        self._live: list[_Layer] = []
+        self._superseded: list[str] = []
+        self._loads: set[str] = set()
+        for marker in files.list_names(spark, f"{self.path}/commits"):
+            self._note(*marker.split(".")[1:])
 
     def is_new(self) -> bool:
         """Whether nothing was committed yet."""
-        return not self._commits
+        return not self._live
 
     def has(self, load: str) -> bool:
         """Whether a write of this name was committed."""
@@ -71,11 +80,25 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The committed rows; none if nothing was written yet."""
-        live = self._live()
-        if not live:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.spark.read.schema(self.schema).parquet(*map(self._folder, live))
-        return self._merge(rows) if self._merge and len(live) > 1 else rows
+        return self._read([layer.folder for layer in self._live])
+
+    def read_like(self, rows: DataFrame) -> DataFrame:
+        """At least the committed rows that are in the same parts as any of ``rows``."""
+        if self._part is None or self.is_new():
+            return self.read()
+        return self.read_parts(row[0] for row in rows.selectExpr(self._part).distinct().collect())
+
+    def read_parts(self, parts: Iterable[int]) -> DataFrame:
+        """The committed rows of some parts."""
+        wanted = {f"part={part}" for part in parts}
+        return self._read(
+            [
+                f"{layer.folder}/{name}"
+                for layer in self._live
+                for name in files.list_names(self.spark, layer.folder)
+                if name in wanted
+            ]
+        )
 
     def replace(self, rows: DataFrame, load: str | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -84,28 +107,46 @@ class VersionedTable:
             self._write(rows, _WHOLE, load)
 
     def add(self, rows: DataFrame, load: str) -> None:
-        """Append ``rows``, or upsert them if the table merges."""
-        if self.has(load):
+        """Append ``rows``, or upsert them if the table merges. No rows make no commit."""
+        if self.has(load) or rows.isEmpty():
             return
         self._write(self._merge(rows) if self._merge else rows, _ADDED, load)
-        if self._merge and len(self._live()) > self._compact_after:
-            self.replace(self.read())
+        while len(peers := self._newest_peers()) > self._compact_after:
+            folded = self._read([layer.folder for layer in peers])
+            self._write(folded, f"{_FOLDED}{len(peers)}", uuid.uuid4().hex)
 
     def superseded_folders(self) -> list[str]:
         """The data folders that new readers no longer use, for a retention job to expire."""
-        superseded = self._commits[: len(self._commits) - len(self._live())]
-        return [self._folder(commit) for commit in superseded]
+        return list(self._superseded)
 
-    def _live(self) -> list[_Commit]:
-        wholes = [at for at, commit in enumerate(self._commits) if commit.kind == _WHOLE]
-        return self._commits[max(wholes, default=0) :]
+    def _newest_peers(self) -> list[_Layer]:
+        return [layer for layer in self._live if layer.folds == self._live[-1].folds]
 
-    def _folder(self, commit: _Commit) -> str:
-        return f"{self.path}/data/{commit.folder}"
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        rows = self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+        return self._merge(rows) if self._merge and len(self._live) > 1 else rows
+
+    def _note(self, kind: str, folder: str, load: str) -> None:
+        if kind == _ADDED:
+            stay, folds = len(self._live), 0
+        elif kind == _WHOLE:
+            stay, folds = 0, None
+        else:
+            stay, folds = len(self._live) - int(kind.removeprefix(_FOLDED)), self._live[-1].folds + 1
+        self._superseded += [layer.folder for layer in self._live[stay:]]
+        self._live[stay:] = [_Layer(f"{self.path}/data/{folder}", folds)]
+        self._loads.add(load)
 
     def _write(self, rows: DataFrame, kind: str, load: str) -> None:
-        commit = _Commit(f"{len(self._commits):012d}", kind, uuid.uuid4().hex, load)
-        rows.select(*self.schema.names).write.parquet(self._folder(commit))
-        files.create_marker(self.spark, f"{self.path}/commits/{'.'.join(commit)}")
-        self._commits.append(commit)
-        self._loads.add(load)
+        folder, rows = uuid.uuid4().hex, rows.select(*self.schema.names)
+        if self._part is None:
+            writer = rows.write
+        else:
+            parted = rows.withColumn("part", F.expr(self._part))
+            writer = parted.hint("rebalance", "part").write.partitionBy("part")
+        writer.parquet(f"{self.path}/data/{folder}")
+        number = len(self._live) + len(self._superseded)
+        files.create_marker(self.spark, f"{self.path}/commits/{number:012d}.{kind}.{folder}.{load}")
+        self._note(kind, folder, load)

@@ -18,9 +18,10 @@ from playlog.plans.ingest import published_events, trial_settings
 from playlog.settings import IngestSettings
 from playlog.sources.quarantine import poll_quarantine
 from playlog.sources.replay import by_poll_time, replay
-from playlog.sources.tables import landed_polls, read_polls
+from playlog.sources.tables import file_stream, landed_polls, read_polls
 from playlog.sources.topics import open_topic
 from playlog.sources.versioned import VersionedTable
+from playlog.streaming.lateness import LatePolls
 from playlog.streaming.runner import start_batches
 from playlog.workspace import cached
 
@@ -31,6 +32,11 @@ def held_key_table(spark: SparkSession, settings: IngestSettings) -> VersionedTa
     return VersionedTable(spark, f"{settings.state_dir}/held_keys", schema)
 
 
+def late_poll_table(spark: SparkSession, settings: IngestSettings) -> LatePolls:
+    """The polls that came after their keys may have been forgotten."""
+    return LatePolls(spark, f"{settings.state_dir}/late_polls", settings.lateness_ms)
+
+
 def start_ingest(
     spark: SparkSession, settings: IngestSettings, *, drain: bool, polls: DataFrame | None = None
 ) -> StreamingQuery:
@@ -38,20 +44,23 @@ def start_ingest(
 
     Polls that arrive in order give exactly the result of a backfill. A late poll is judged against
     the keys still held, which outlive their expiry by the allowed lateness; one that is later
-    still is published rather than lost.
+    still is published rather than lost, and noted in the :func:`late_poll_table`.
     """
     settings.check(spark)
     topic = open_topic(spark, settings.topic, settings.kafka_options)
     quarantine = poll_quarantine(spark, settings.state_dir)
-    keys = held_key_table(spark, settings)
+    keys, late = held_key_table(spark, settings), late_poll_table(spark, settings)
     if polls is None:
-        polls = landed_polls(spark.readStream, settings.source, settings.source_format)
+        polls = landed_polls(file_stream(spark), settings.source, settings.source_format)
 
     def publish(batch: DataFrame, load: str) -> None:
         held = None if keys.is_new() else keys.read()
-        passed = admit(valid_events(batch), settings.expiry_ms, held_keys=held)
-        with cached(batch), cached(passed):
+        with (
+            cached(batch),
+            cached(admit(valid_events(batch), settings.expiry_ms, held_keys=held)) as passed,
+        ):
             last_poll_ms = batch.agg(F.max("polled_at_ms")).first()[0] or 0
+            late.record(valid_events(batch), last_poll_ms, load)
             quarantine.add(broken_polls(batch), load)
             topic.publish(encode_events(passed), load)
             known = keys_held_by(passed, settings.expiry_ms)

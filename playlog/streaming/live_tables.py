@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playlog.functions.artists import credited_artists, lead_artist
-from playlog.functions.clock import HOUR_MS, MINUTE_MS, floor_to, wall_clock
+from playlog.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, floor_to, wall_clock
 from playlog.functions.documents import as_string, is_empty_document
 from playlog.operators.listening import is_play
 from playlog.operators.messages import decode_messages, is_corrupt, names_a_play
@@ -26,13 +26,16 @@ from playlog.sources.replay import by_poll_time, by_send_time, replay
 from playlog.sources.tables import read_events, read_messages, read_polls
 from playlog.sources.versioned import VersionedTable
 from playlog.streaming.runner import start_batches
-from playlog.workspace import new_folder
+from playlog.workspace import cached, new_folder
 
 CHART_WINDOW = "1 hour"
 CHART_SLIDE = "15 minutes"
 CHART_SIZE = 3
 LATE_AFTER_MS = 10 * MINUTE_MS
 
+_WINDOW_SONG = ["window_start_ms", "song_id"]
+_COUNTS_PART_MS = DAY_MS
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -51,11 +54,10 @@ class LiveTable:
         table = self._open(stream.sparkSession, path)
         return start_batches(
             self.changes(stream),
-            table.add,
+            self._writer(table),
             f"{table.path}/checkpoint",
             drain=drain,
             is_written=table.has,
-            output_mode="update",
         )
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
@@ -72,6 +74,9 @@ class LiveTable:
     def _open(self, spark: SparkSession, path: str) -> VersionedTable:
         return VersionedTable(spark, path, self.schema, self.merge)
 
+    def _writer(self, table: VersionedTable) -> Callable[[DataFrame, str], None]:
+        return table.add
+
 
 def _song_day_changes(messages: DataFrame) -> DataFrame:
     plays = decode_messages(messages).where(names_a_play())
@@ -117,27 +122,46 @@ def stream_daily_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame
     return DAILY_SUMMARY.backfill(read_messages(spark, data_dir), by_send_time())
 
 
-def _window_count_changes(messages: DataFrame) -> DataFrame:
-    """The running count of each window and song that the batch touched."""
+def _window_plays(messages: DataFrame) -> DataFrame:
+    """Each play once for every window that it falls in."""
     window = F.window(F.timestamp_millis("timestamp"), CHART_WINDOW, CHART_SLIDE)
     return (
         decode_messages(messages)
         .where(is_play())
-        .groupBy(window, "song_id")
-        .agg(F.count("*").alias("plays"))
-        .select(F.unix_millis("window.start").alias("window_start_ms"), "song_id", "plays")
+        .select(window, "song_id")
+        .selectExpr("unix_millis(window.start) AS window_start_ms", "song_id", "1L AS plays")
     )
 
 
+def _add_plays(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_WINDOW_SONG).agg(F.sum("plays").alias("plays"))
+
+
 def _merge_charts(rows: DataFrame) -> DataFrame:
     """Counts only grow, so a new chart is the best of the old chart and the changed counts."""
-    counts = rows.groupBy("window_start_ms", "song_id").agg(F.max("plays").alias("plays"))
+    counts = rows.groupBy(*_WINDOW_SONG).agg(F.max("plays").alias("plays"))
     return top_rows(counts, ["window_start_ms"], [F.desc("plays"), "song_id"], CHART_SIZE)
 
 
-SLIDING_CHART = LiveTable(
+class _SlidingChart(LiveTable):
+    """All songs' counts are kept beside the chart, by date. A batch reads the dates it touches."""
+
+    def _writer(self, table: VersionedTable) -> Callable[[DataFrame, str], None]:
+        schema = "window_start_ms bigint, song_id string, plays bigint"
+        part = f"window_start_ms div {_COUNTS_PART_MS}"
+        counts = VersionedTable(table.spark, f"{table.path}/counts", schema, _add_plays, part=part)
+
+        def write(batch: DataFrame, load: str) -> None:
+            with cached(_add_plays(batch)) as added:
+                counts.add(added, load)
+                table.add(counts.read_like(added).join(added, _WINDOW_SONG, "left_semi"), load)
+
+        return write
+
+
+SLIDING_CHART = _SlidingChart(
     "window_start_ms bigint, rank int, song_id string, plays bigint",
-    _window_count_changes,
+    _window_plays,
     _merge_charts,
 )
 

@@ -6,42 +6,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playlog.functions.clock import DAY_MS
 from playlog.operators.messages import header, header_number
+from playlog.operators.ranking import first_rows
 from playlog.schemas import POSITION_COLUMNS
 from playlog.sources.replay import by_send_time, replay
 from playlog.sources.tables import read_messages
 from playlog.sources.topics import FolderTopic, Topic
+from playlog.sources.versioned import VersionedTable
 from playlog.streaming.runner import start_batches
-from playlog.workspace import new_folder
+from playlog.workspace import cached, new_folder
 
-SALTS = 64
+_EVENT_TIME = r'"timestamp" ?: ?(1[0-9]{12})[ ,}]'
+_UNDATED_PARTS = 16
 
 
-def first_copies(messages: DataFrame, salts: int = SALTS) -> DataFrame:
-    """One message per distinct value, with headers that name the position it was taken from.
+def _digested(messages: DataFrame) -> DataFrame:
+    """Add each value's ``digest``, and the ``day`` under which it is filed.
 
-    Copies may be any time apart, so the digest of every value is kept for good. Streaming
-    de-duplication does not reduce rows before its shuffle; a salted pass comes first so that a
-    flood of one value is thinned by many tasks.
+    Copies name the same event time, so a batch needs only the days of its own events. Values that
+    name none are filed by their digest, under negative numbers.
     """
-    digest = F.unhex(F.sha2("msg_value", 256))
-    salt = F.pmod(F.hash(*POSITION_COLUMNS), F.lit(salts))
+    event_ms = F.regexp_extract(F.col("msg_value").cast("string"), _EVENT_TIME, 1).try_cast("long")
+    undated = -1 - F.pmod(F.hash("digest"), F.lit(_UNDATED_PARTS))
     return (
         messages.where("msg_value IS NOT NULL")
-        .select(*POSITION_COLUMNS, "msg_value", digest.alias("digest"), salt.alias("salt"))
-        .dropDuplicates(["digest", "salt"])
-        .dropDuplicates(["digest"])
-        .select("msg_value", F.array(*map(header, POSITION_COLUMNS)).alias("msg_headers"))
+        .select(*POSITION_COLUMNS, "msg_value", F.unhex(F.sha2("msg_value", 256)).alias("digest"))
+        .withColumn("day", F.coalesce(F.floor(event_ms / DAY_MS), undated))
     )
 
 
 def start_forwarding(
     messages: DataFrame, clean: Topic, checkpoint: str, *, drain: bool
 ) -> StreamingQuery:
-    """Publish the first copy of every value to ``clean``, bytes unchanged."""
-    return start_batches(
-        first_copies(messages), clean.publish, checkpoint, drain=drain, is_written=clean.has
-    )
+    """Publish the first copy of every value to ``clean``, bytes unchanged.
+
+    Copies may be any time apart, so the digest of every value is kept for good, in a table beside
+    the checkpoint. Headers name the position that each message was taken from.
+    """
+    spark = messages.sparkSession
+    seen = VersionedTable(spark, f"{checkpoint}/digests", "digest binary, day bigint", part="day")
+
+    def forward(batch: DataFrame, load: str) -> None:
+        firsts = first_rows(batch, ["digest"], POSITION_COLUMNS)
+        with cached(firsts.join(seen.read_like(batch), "digest", "left_anti")) as fresh:
+            headers = F.array(*map(header, POSITION_COLUMNS)).alias("msg_headers")
+            clean.publish(fresh.select("msg_value", headers), load)
+            # Saved last, so a batch that is retried finds the same values fresh.
+            seen.add(fresh, load)
+
+    return start_batches(_digested(messages), forward, checkpoint, drain=drain, is_written=seen.has)
 
 
 def forwarded_messages(clean: Topic) -> DataFrame:

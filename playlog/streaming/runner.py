@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,27 +13,6 @@ from playlog.sources import files
 # How often a running stream starts a batch, such as "1 minute". Unset, it starts one at once.
 INTERVAL_SETTING = "spark.playlog.batchInterval"
 
-# State on the executors' disks instead of their heaps, checkpointed as changes.
-_STATE_STORE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-@contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the defaults that the session does not set itself, just while a query starts."""
-    unset = [name for name in _STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_STORE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
 
 def _stream_name(spark: SparkSession, checkpoint: str) -> str:
     """A name that lives as long as the checkpoint.
@@ -55,28 +33,24 @@ def start_batches(
     *,
     drain: bool,
     is_written: Callable[[str], bool] = lambda load: False,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``write`` with each batch and a load name that is the same when the batch is retried.
 
     An error in ``write`` stops the query before the batch is checkpointed, so the next start
     delivers it again. With ``drain`` the query ends once the available input is used up;
-    otherwise it runs until stopped.
+    otherwise it runs until stopped. ``stream`` must be stateless: ``write`` keeps what it has to
+    remember in tables.
     """
     name = _stream_name(stream.sparkSession, checkpoint)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         load = f"{name}-{batch_id}"
-        if is_written(load):
-            # Stateful steps save their state only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
+        if not is_written(load):
             write(batch, load)
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
     if drain:
         writer = writer.trigger(availableNow=True)
     elif interval := stream.sparkSession.conf.get(INTERVAL_SETTING, None):
         writer = writer.trigger(processingTime=interval)
-    with _state_store_defaults(stream.sparkSession):
-        return writer.foreachBatch(on_batch).start()
+    return writer.foreachBatch(on_batch).start()

@@ -18,6 +18,7 @@ from playlog.settings import LATENESS_MS
 from playlog.sources.replay import by_poll_time, replay
 from playlog.sources.tables import read_events
 from playlog.sources.versioned import VersionedTable
+from playlog.streaming.lateness import LatePolls
 from playlog.streaming.runner import start_batches
 from playlog.workspace import cached, new_folder
 
@@ -68,7 +69,8 @@ def _summarise(spans: DataFrame) -> DataFrame:
 class DeviceSessions:
     """Sessions that close after ``gap_ms`` without a poll, plus the allowed lateness.
 
-    A poll that is later than that is not dropped, but cannot join a session that has closed.
+    A poll that is later than that is not dropped, but cannot join a session that has closed. It is
+    listed by :meth:`late_polls`.
     """
 
     def __init__(
@@ -81,6 +83,7 @@ class DeviceSessions:
         self._checkpoint = f"{path}/checkpoint"
         self._closed = VersionedTable(spark, f"{path}/closed", _SESSION)
         self._open = VersionedTable(spark, f"{path}/open", _SPAN)
+        self._late = LatePolls(spark, f"{path}/late", lateness_ms)
         self._gap_ms = gap_ms
         self._lateness_ms = lateness_ms
 
@@ -99,8 +102,15 @@ class DeviceSessions:
         """The sessions that may still go on, as they stand."""
         return _summarise(self._open.read())
 
+    def late_polls(self) -> DataFrame:
+        """The polls that may have opened a session of their own because they came too late."""
+        return self._late.read()
+
     def _advance(self, batch: DataFrame, load: str) -> None:
-        horizon_ms = (batch.agg(F.max("end_ms")).first()[0] or 0) - self._lateness_ms
+        newest_ms = batch.agg(F.max("end_ms")).first()[0] or 0
+        horizon_ms = newest_ms - self._lateness_ms
+        polls = batch.selectExpr("poll_id", "player.listener_id", "end_ms AS polled_at_ms")
+        self._late.record(polls, newest_ms, load)
         spans = batch.unionByName(self._open.read().drop("session_start")).distinct()
         is_over = F.col("session_end") + self._gap_ms < horizon_ms
         placed = with_session(spans, "player", "start_ms", "end_ms", self._gap_ms)

@@ -6,23 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playlog.functions.clock import DAY_MS, MINUTE_MS, floor_to
 from playlog.schemas import POLL_COLUMNS
-from playlog.settings import LATENESS_MS
-from playlog.sources import files
 from playlog.sources.replay import by_poll_time, replay
 from playlog.sources.tables import read_events
 from playlog.sources.versioned import VersionedTable
 from playlog.streaming.runner import start_batches
 from playlog.workspace import new_folder
 
+_MINUTE = ["listener_id", "minute_ms"]
+_FIGURES = ("devices", "songs", "polls")
+_POLL = "listener_id bigint, minute_ms bigint, poll_id bigint, device_name string, song_id string"
 _ALERT = "listener_id bigint, minute_ms bigint, devices bigint, songs bigint, polls bigint"
-_FINAL_LOAD = "final"
+_DAY = f"minute_ms div {DAY_MS}"
 
 
 def _alerts(polls: DataFrame) -> DataFrame:
-    """The suspicious minutes among distinct polls that carry their minute as ``window``."""
+    """The suspicious minutes among distinct polls."""
     return (
-        polls.groupBy("listener_id", F.unix_millis("window.start").alias("minute_ms"))
+        polls.groupBy(*_MINUTE)
         .agg(
             F.count_distinct("device_name").alias("devices"),
             F.count_distinct("song_id").alias("songs"),
@@ -32,49 +34,42 @@ def _alerts(polls: DataFrame) -> DataFrame:
     )
 
 
+def _latest(alerts: DataFrame) -> DataFrame:
+    """A minute's figures only grow, so its latest are its greatest."""
+    return alerts.groupBy(*_MINUTE).agg(*(F.max(name).alias(name) for name in _FIGURES))
+
+
 class SharingAlerts:
-    """An alert table to which each minute is written once, when the watermark has passed it.
+    """An alert table with one row per suspicious minute, however late its polls arrive.
 
-    The state holds one small entry per poll of the open minutes, so a busy account is spread over
-    all tasks, and a minute's polls leave it together. Polls later than ``lateness_ms`` may find
-    their minute closed already and are then ignored.
+    The distinct polls are kept by day. A batch reads only the days that it touches, judges its own
+    minutes again and upserts their alerts, so nothing waits for a watermark or is dropped by one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, lateness_ms: int = LATENESS_MS) -> None:
-        self._spark = spark
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self._checkpoint = f"{path}/checkpoint"
-        self._table = VersionedTable(spark, path, _ALERT)
-        self._lateness_ms = lateness_ms
+        self._polls = VersionedTable(spark, f"{path}/polls", _POLL, lambda r: r.distinct(), part=_DAY)
+        self._alerts = VersionedTable(spark, path, _ALERT, _latest)
 
     def start(self, events: DataFrame, *, drain: bool) -> StreamingQuery:
         """Follow a stream of flat events."""
-        if self._table.has(_FINAL_LOAD):
-            raise ValueError(f"the alerts at {self._table.path} were finished and cannot go on")
-        minute = F.window("polled_at", "1 minute")
-        finished_minutes = (
+        polls = (
             events.dropna(subset=["device_name", "song_id"])
-            .withColumn("polled_at", F.timestamp_millis("polled_at_ms"))
-            .withWatermark("polled_at", f"{self._lateness_ms} milliseconds")
-            .groupBy(minute, "listener_id", "device_name", "song_id", "poll_id")
-            .count()
+            .withColumn("minute_ms", floor_to("polled_at_ms", MINUTE_MS))
+            .select(*self._polls.schema.names)
         )
         return start_batches(
-            finished_minutes,
-            lambda polls, load: self._table.add(_alerts(polls), load),
-            self._checkpoint,
-            drain=drain,
-            is_written=self._table.has,
+            polls, self._judge, self._checkpoint, drain=drain, is_written=self._alerts.has
         )
 
-    def finish(self) -> None:
-        """Write the alerts of the open minutes. Call it once the input has ended for good."""
-        if files.list_names(self._spark, f"{self._checkpoint}/commits"):
-            waiting = self._spark.read.format("statestore").load(self._checkpoint)
-            self._table.add(_alerts(waiting.select("key.*")), _FINAL_LOAD)
-
     def read(self) -> DataFrame:
-        """The alerts written so far."""
-        return self._table.read()
+        """The alerts as of the last finished batch."""
+        return self._alerts.read()
+
+    def _judge(self, batch: DataFrame, load: str) -> None:
+        self._polls.add(batch, load)
+        touched = self._polls.read_like(batch).join(batch.select(*_MINUTE), _MINUTE, "left_semi")
+        self._alerts.add(_alerts(touched), load)
 
 
 def stream_concurrent_devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,5 +77,4 @@ def stream_concurrent_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = SharingAlerts(spark, new_folder(spark, "sharing-alerts"))
     events = read_events(spark, data_dir).select(*POLL_COLUMNS, "device_name", "song_id")
     replay(events, by_poll_time(), lambda stream: alerts.start(stream, drain=True))
-    alerts.finish()
     return alerts.read()

@@ -18,7 +18,6 @@ from playlog.settings import IngestSettings
 from playlog.sources.play_tables import ParquetPlayTable
 from playlog.sources.quarantine import message_quarantine, poll_quarantine
 from playlog.sources.topics import FolderTopic
-from playlog.sources.versioned import VersionedTable
 from tests.comparing import assert_same_rows
 from tests.rows import DAY, MINUTE, START, answer, event, frame, land, message, play, poll, values
 
@@ -103,8 +102,8 @@ def test_catching_up_twice_inserts_once(spark, tmp_path):
     messages = frame(spark, [message(at, value) for at, value in enumerate(sent)], MESSAGE)
     rejects = message_quarantine(spark, str(tmp_path))
 
-    assert values(catch_up(messages, table, rejects, "run"), "song_name") == ["first copy"]
-    assert catch_up(messages, table, rejects, "run").isEmpty()
+    assert values(catch_up(messages, table, rejects), "song_name") == ["first copy"]
+    assert catch_up(messages, table, rejects).isEmpty()
     assert len(set(values(table.read(), "id"))) == table.read().count() == 3
     assert dict(rejects.read().select("msg_offset", "reason").collect()) == {
         4: "no song id",
@@ -131,13 +130,15 @@ def test_a_rerun_replaces_the_daily_summary(spark, tmp_path):
 
 def test_repair_changes_only_what_is_wrong(spark, tmp_path):
     untimed = play(3, timestamp="yesterday", month=40)
-    table = VersionedTable(spark, str(tmp_path), STORED_PLAY)
-    table.replace(frame(spark, [play(1), play(2, weekday=None, day=9), untimed], STORED_PLAY))
+    table = ParquetPlayTable(spark, str(tmp_path))
+    table.insert(frame(spark, [play(1), play(2, weekday=None, month=9), untimed], STORED_PLAY))
+    untouched = table.data_files((2024, 40))
 
     assert values(repair_calendar(table), "status") == ["no_time", "ok", "repaired"]
     mended = frame(spark, [play(1), play(2), untimed], STORED_PLAY)
     assert_same_rows(table.read().collect(), mended.collect())
     assert values(repair_calendar(table), "status") == ["no_time", "ok", "ok"]
+    assert table.data_files((2024, 40)) == untouched and not table.data_files((2024, 9))
 
 
 def test_exporting_one_month_again_leaves_the_others(spark, tmp_path):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import queue
 import uuid
 from pathlib import Path
@@ -14,10 +15,18 @@ from playlog.cli import main
 from playlog.plans.ingest import published_events
 from playlog.schemas import MESSAGE, POLL, POLLED_EVENT
 from playlog.settings import IngestSettings, LoadSettings
-from playlog.sources.play_tables import DatabasePlayTable, DatabaseSettings
+from playlog.sources.play_tables import (
+    DatabasePlayTable,
+    DatabaseSettings,
+    ParquetPlayTable,
+    create_table_statement,
+    open_play_table,
+)
+from playlog.sources.quarantine import poll_quarantine
+from playlog.sources.tables import BATCH_BYTES_SETTING
 from playlog.sources.topics import FolderTopic
 from playlog.sources.versioned import VersionedTable
-from playlog.streaming.ingest import held_key_table, start_ingest
+from playlog.streaming.ingest import held_key_table, late_poll_table, start_ingest
 from playlog.streaming.live_tables import FIRST_LISTENS, SLIDING_CHART
 from playlog.streaming.load import start_load
 from playlog.streaming.republished import stream_drop_republished
@@ -33,6 +42,7 @@ from tests.rows import (
     START,
     answer,
     event,
+    frame,
     land,
     message,
     poll,
@@ -162,13 +172,90 @@ def test_a_minute_split_over_batches_raises_one_alert(spark, tmp_path):
     for rows in (first, [*first, on("b", START + 1), on("a", later), on("b", later + 1)]):
         land(tmp_path / "in", rows, POLLED_EVENT)
         alerts.start(events, drain=True).awaitTermination()
-    assert alerts.read().collect() == [(1, START, 2, 2, 2)]
-
-    alerts.finish()
-    alerts.finish()
     assert sorted(alerts.read().collect()) == [(1, START, 2, 2, 2), (1, later, 2, 2, 2)]
 
 
+def test_a_poll_that_is_days_late_raises_its_alert_once(spark, tmp_path):
+    def deliver(poll_id, at_ms, device):
+        row = polled_event(poll_id, at_ms, device_name=device, song_id=device)
+        land(tmp_path / "in", [row], POLLED_EVENT)
+        main(["follow", "sharing-alerts", *arguments])
+        return SharingAlerts(spark, f"{tmp_path}/alerts").read().collect()
+
+    arguments = [f"--source={tmp_path}/in", f"--target={tmp_path}/alerts", "--drain"]
+    assert deliver(1, START, "a") == deliver(2, START + 9 * DAY, "a") == []
+    assert deliver(3, START + 1, "b") == [(1, START, 2, 2, 2)]
+    forget_last_commit(tmp_path / "alerts/checkpoint")
+    assert deliver(3, START + 1, "b") == [(1, START, 2, 2, 2)]
+
+
+def test_a_cut_off_line_is_quarantined_and_late_polls_are_listed(spark, tmp_path):
+    def deliver(name, *lines):
+        (tmp_path / "polls" / name).write_text("\n".join(lines))
+        start_ingest(spark, settings, drain=True).awaitTermination()
+
+    def line(poll_id, at_ms):
+        return json.dumps(poll(poll_id, at_ms, answer({"item.id": str(poll_id)})))
+
+    (tmp_path / "polls").mkdir()
+    folder = str(tmp_path)
+    settings = IngestSettings(f"{folder}/polls", f"{folder}/topic", folder, source_format="json")
+    # The line is deliberately cut off for the test.
+    broken = line(2, START)[:70]
+    deliver("first", line(1, START), broken, line(3, START + HOUR))
+    deliver("second", line(4, START + 55 * MINUTE), line(5, START + MINUTE))
+    assert values(published_events(FolderTopic(spark, settings.topic)), "poll_id") == [1, 3, 4, 5]
+    set_aside = poll_quarantine(spark, folder).read().select("payload", "reason")
+    assert set_aside.collect() == [(broken, "bad_line")]
+    assert late_poll_table(spark, settings).read().collect() == [(5, 1, START + MINUTE, 59 * MINUTE)]
+
+
+def test_a_backlog_drains_in_batches_and_a_restart_reads_no_play(spark, tmp_path, configure, monkeypatch):
+    def publish_and_load(*loads):
+        for load in loads:
+            topic.publish(frame(spark, [message(0, event(song_id=load))], MESSAGE), load)
+        query = start_load(spark, settings, drain=True)
+        query.awaitTermination()
+        return sum(progress.numInputRows > 0 for progress in query.recentProgress)
+
+    configure({BATCH_BYTES_SETTING: "1"})
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    settings = LoadSettings(topic.path, f"{tmp_path}/plays", str(tmp_path))
+    assert publish_and_load("a", "b", "c") == 3
+    with monkeypatch.context() as patch:
+        patch.delattr(ParquetPlayTable, "_read")
+        assert publish_and_load("d") == 1
+    assert values(ParquetPlayTable(spark, settings.table).read(), "song_id") == list("abcd")
+
+
+def test_a_table_that_numbers_itself_gets_each_message_once(spark, tmp_path):
+    def drain(state):
+        messages = spark.readStream.schema(MESSAGE).parquet(source)
+        settings = LoadSettings("unused", database, str(tmp_path / state))
+        start_load(spark, settings, drain=True, messages=messages).awaitTermination()
+
+    database = DatabaseSettings(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    admin = DatabasePlayTable(spark, database)
+    admin.execute(
+        create_table_statement(database, "INTEGER GENERATED ALWAYS AS IDENTITY"),
+        """INSERT INTO plays ("song_id") VALUES ('older')""",
+    )
+    open_play_table(spark, database).ensure()
+    sent = [event(), event(), None, event(playing_type="episode"), event(song_id="last")]
+    source = land(tmp_path / "topic", [message(at, v) for at, v in enumerate(sent)], MESSAGE)
+
+    # The write fails after the plays are inserted and before their positions are recorded.
+    admin.execute('ALTER TABLE plays_loaded ADD CONSTRAINT outage CHECK ("id" < 0)')
+    with pytest.raises(StreamingQueryException):
+        drain("first")
+    admin.execute("ALTER TABLE plays_loaded DROP CONSTRAINT outage")
+    drain("first")
+    drain("second")
+    stored = open_play_table(spark, database).read()
+    assert values(stored, "song_id") == [None, "last", "older", "song-1", "song-1"]
+    assert dict(stored.dtypes)["id"] == "int" and len(set(values(stored, "id"))) == 5
+
+
 def test_a_new_stream_does_not_take_an_old_ones_batches_for_its_own(spark, tmp_path):
     topic = FolderTopic(spark, f"{tmp_path}/topic")
     for name in ("old", "new"):
