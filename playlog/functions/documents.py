@@ -12,7 +12,7 @@ from __future__ import annotations
 # The deepest nesting of arrays and objects that Spark's parser leaves to a document.
 DEEPEST_NESTING = 999
 
-# Patterns for a JSON string, and for the next number outside strings together with what precedes it.
+# Patterns for a JSON string, and for the next number outside strings with what precedes it.
 STRING_PATTERN = r'"(?:[^"\\]++|\\.)*+"'
 NUMBER_PATTERN = rf'\G((?:[^"0-9-]++|{STRING_PATTERN})*+)(-?[0-9][-+.0-9eE]*+)'
 

@@ -83,12 +83,16 @@ def _votes(plays: DataFrame) -> DataFrame:
     evidence = together.groupBy("node").agg(F.sum("weight").alias("evidence"))
     # Whole billionths add up the same in any order, so reruns rank alike.
     vote = f"weight * {_WHOLE_VOTE} div (evidence + {SMOOTHING}) AS vote"
-    votes = together.join(splittable(evidence), "node").selectExpr("node AS song_id", "neighbour", vote)
+    votes = together.join(splittable(evidence), "node").selectExpr(
+        "node AS song_id", "neighbour", vote
+    )
     return stage(votes.where("vote > 0"), "votes")
 
 
-def _elect(known: DataFrame, votes: DataFrame, least_vote: int, size: int) -> tuple[DataFrame, DataFrame]:
-    """The leading songs of the listeners whom the votes from ``least_vote`` up decide, and the rest.
+def _elect(
+    known: DataFrame, votes: DataFrame, least_vote: int, size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The leading songs of listeners whom the votes from ``least_vote`` up decide, and the rest.
 
     No song has more than ``1 / least_vote`` such votes, so even a hit joins few rows. The weaker
     votes can add at most a listener's ``slack`` to any song. Where that is small beside the tenth
@@ -103,11 +107,13 @@ def _elect(known: DataFrame, votes: DataFrame, least_vote: int, size: int) -> tu
     )
     tallies = stage(tallies, "tallies")
     bars = top_rows(tallies, ["listener_id"], [F.desc("tally")], size).where(F.col("rank") == size)
-    withheld = known.join(splittable(weak.groupBy("song_id").agg(F.max("vote").alias("most"))), "song_id")
+    strongest_weak = weak.groupBy("song_id").agg(F.max("vote").alias("most"))
+    withheld = known.join(splittable(strongest_weak), "song_id")
+    slacks = withheld.groupBy("listener_id").agg(F.sum("most").alias("slack"))
     standing = (
         known.select("listener_id")
         .distinct()
-        .join(withheld.groupBy("listener_id").agg(F.sum("most").alias("slack")), "listener_id", "left")
+        .join(slacks, "listener_id", "left")
         .join(bars.selectExpr("listener_id", "tally AS bar"), "listener_id", "left")
         .fillna(0)
         .withColumn("decided", F.expr(f"slack * {_SLACK_SHARE} <= bar"))

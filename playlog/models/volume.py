@@ -29,7 +29,9 @@ def _hourly_counts(plays: DataFrame, first_day: date) -> DataFrame:
     hours = F.datediff(stored_date(), F.lit(first_day)).cast("bigint") * 24 + F.col("hour")
     last_day = first_day + timedelta(days=6)
     return (
-        plays.where(f"year < {last_day.year} OR year = {last_day.year} AND month <= {last_day.month}")
+        plays.where(
+            f"year < {last_day.year} OR year = {last_day.year} AND month <= {last_day.month}"
+        )
         .where("hour BETWEEN 0 AND 23")
         .select(hours.alias("hours"))
         .where(F.col("hours") < _WEEK_HOURS)

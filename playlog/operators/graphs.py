@@ -139,7 +139,9 @@ def _between_labels(ends: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _modularity(ends: DataFrame, nodes: DataFrame, link_ends: int) -> float:
     inside = _between_labels(ends, nodes).where("label = other").selectExpr("ties AS term")
-    by_chance = _volumes(nodes, "label", "volume").selectExpr(f"-pow(volume, 2) / {link_ends} AS term")
+    by_chance = _volumes(nodes, "label", "volume").selectExpr(
+        f"-pow(volume, 2) / {link_ends} AS term"
+    )
     return inside.unionByName(by_chance).agg(F.sum("term")).first()[0] / link_ends
 
 
@@ -167,14 +169,18 @@ def _merged(ends: DataFrame, nodes: DataFrame, link_ends: int) -> DataFrame | No
         return None
     pairs = picks.join(picks.selectExpr("other AS label", "label AS other"), ["label", "other"])
     suitors = picks.join(
-        pairs.selectExpr("label AS other", "other AS partner", "least(label, other) AS merged"), "other"
+        pairs.selectExpr(
+            "label AS other", "other AS partner", "least(label, other) AS merged"
+        ), "other"
     )
     totals = suitors.groupBy("merged").agg(F.sum("volume").alias("total"))
     merges = suitors.join(splittable(totals), "merged").where(
         f"label = partner OR ties * {link_ends}D > double(volume) * (total - volume)"
     )
     relabelled = nodes.join(splittable(merges.select("label", "merged")), "label", "left")
-    return stage(relabelled.selectExpr("node", "degree", "coalesce(merged, label) AS label"), "labels")
+    return stage(
+        relabelled.selectExpr("node", "degree", "coalesce(merged, label) AS label"), "labels"
+    )
 
 
 def _moved(ends: DataFrame, nodes: DataFrame, link_ends: int) -> DataFrame:

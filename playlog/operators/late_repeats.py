@@ -37,7 +37,7 @@ def _unblocked(instants: DataFrame, passed: DataFrame, expiry_ms: int) -> DataFr
 
 
 def _judge_slices(instants: DataFrame, expiry_ms: int) -> DataFrame:
-    """Apply the rule within each slice. Rows that are ``given`` passed in another, and only block."""
+    """Apply the rule within each slice. ``given`` rows passed in another, and only block."""
 
     def judge(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([(name, "ascending") for name in _LANDING_ORDER])
@@ -51,7 +51,8 @@ def _judge_slices(instants: DataFrame, expiry_ms: int) -> DataFrame:
                 own += [] if given else [row]
         return rows.take(pa.array(own, pa.int64()))
 
-    return stage(instants.groupBy("slice").applyInArrow(judge, instants.schema), "passed-polls")
+    judged = instants.groupBy("slice").applyInArrow(judge, instants.schema.toNullable())
+    return stage(judged, "passed-polls")
 
 
 def admit_as_landed(
@@ -67,7 +68,7 @@ def admit_as_landed(
     instants = firsts.select(F.to_json("key").alias("play"), "polled_at_ms", *_LANDING_ORDER)
     instants = (
         number_rows(_unblocked(instants, with_key(passed), expiry_ms), ["play", "polled_at_ms"])
-        .selectExpr("*", f"number div {slice_rows} AS slice", "nullif(false, NULL) AS given")
+        .selectExpr("*", f"number div {slice_rows} AS slice", "false AS given")
         .drop("number")
     )
     stretches = instants.groupBy("play", "slice").agg(

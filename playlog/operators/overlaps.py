@@ -63,8 +63,10 @@ def _overlap_counter(tasks: int, members_per_shard: int, min_shared: int, limit:
 
 
 def _set_codes(memberships: DataFrame, min_size: int) -> DataFrame:
-    """Each set's ``mask`` of heavy members, and a ``code`` of its place in id order and its size."""
-    sizes = memberships.groupBy("set_id").agg(F.count("*").alias("size"), F.bit_or("bit").alias("mask"))
+    """Each set's ``mask`` of heavy members, and a ``code`` of its place by id and its size."""
+    sizes = memberships.groupBy("set_id").agg(
+        F.count("*").alias("size"), F.bit_or("bit").alias("mask")
+    )
     return number_rows(sizes.where(F.col("size") >= min_size), ["set_id"]).selectExpr(
         "set_id", "mask", f"shiftleft(number, {_SIZE_BITS}) + size AS code"
     )
@@ -184,7 +186,9 @@ def signature_candidates(memberships: DataFrame, threshold: float) -> DataFrame:
     signatures = stage(signatures.drop("sets"), "signatures")
     smaller = signatures.where(f"after + 1 >= 2 * {least} / (1 + {least}) * size")
     one, other = (
-        rows.selectExpr("member", f"set_id AS {end}", f"size AS size_{end}", f"after AS after_{end}")
+        rows.selectExpr(
+            "member", f"set_id AS {end}", f"size AS size_{end}", f"after AS after_{end}"
+        )
         for rows, end in ((smaller, "a"), (signatures, "b"))
     )
     return (

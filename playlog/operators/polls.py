@@ -97,7 +97,8 @@ def parse_polls(polls: DataFrame, link_key: str = DEFAULT_LINK_KEY) -> DataFrame
         ELSE '{NOT_TRACK}' END"""
     respelled = [
         *map(is_respelled, paths.values()),
-        f"exists({artists}, artist -> {is_respelled('artist.id')} OR {is_respelled('artist.name')})",
+        f"exists({artists}.id, value -> {is_respelled('value')})",
+        f"exists({artists}.name, value -> {is_respelled('value')})",
     ]
     schema = payload_schema(link_key)
     parsed = with_document(polls, "payload", schema)
@@ -110,11 +111,12 @@ def parse_polls(polls: DataFrame, link_key: str = DEFAULT_LINK_KEY) -> DataFrame
 
 
 def with_named_play(polls: DataFrame) -> DataFrame:
-    """Add ``play``, the song id and start of a track poll that gives both, whatever else it lacks."""
+    """Add ``play``, the song id and start of a track poll that gives both, sound or not."""
     schema = "struct<currently_playing_type: string, timestamp: variant, item: struct<id: variant>>"
     song_id, timestamp = as_string("document.item.id"), as_integer("document.timestamp")
-    play = f"""if(document.currently_playing_type = '{TRACK}' AND {song_id} IS NOT NULL
-        AND {timestamp} IS NOT NULL, struct({song_id} AS song_id, {timestamp} AS timestamp), NULL)"""
+    play = f"""if(document.currently_playing_type = '{TRACK}'
+        AND {song_id} IS NOT NULL AND {timestamp} IS NOT NULL,
+        struct({song_id} AS song_id, {timestamp} AS timestamp), NULL)"""
     return with_document(polls, "payload", schema).selectExpr(*polls.columns, f"{play} AS play")
 
 

@@ -124,7 +124,9 @@ def compact(table: ParquetPlayTable, file_rows: int = FILE_ROWS) -> DataFrame:
             sum(untidy.values()), *MONTH, F.pmod(F.xxhash64("id"), files)
         )
         table.replace_months(dealt, untidy, file_rows)
-    report = [(*month, plays[month], before[month], len(table.data_files(month))) for month in plays]
+    report = [
+        (*month, plays[month], before[month], len(table.data_files(month))) for month in plays
+    ]
     return table.spark.createDataFrame(report, _COMPACTION_REPORT)
 
 

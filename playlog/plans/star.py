@@ -18,7 +18,9 @@ from playlog.workspace import new_folder, stage
 DIMENSIONS = {
     "device_key": ("device_name", "device_type"),
     "context_key": ("url",),
-    "track_key": ("song_id", "song_name", "album_name", "album_picture", "artists_name", "artists_id"),
+    "track_key": (
+        "song_id", "song_name", "album_name", "album_picture", "artists_name", "artists_id"
+    ),
 }
 
 _FACT = """id bigint, device_key bigint, context_key bigint, track_key bigint, played_at_ms bigint,
@@ -40,7 +42,7 @@ class PlayStar:
         }
 
     def merge(self, plays: DataFrame, load: str) -> None:
-        """Add a load's new combinations, then its facts. Under the same name it can be run again."""
+        """Add a load's new combinations, then its facts. It can be run again under its name."""
         if self.facts.has(load):
             return
         since_epoch = "timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', time)"
@@ -53,7 +55,8 @@ class PlayStar:
             facts = facts.withColumn("combination", combination).drop(*columns)
             facts = facts.join(keys, "combination", "left")
         facts = stage(facts.select(*self.facts.schema.names), "facts")
-        if facts.count() != plays.count() or facts.dropna(subset=[*DIMENSIONS]).count() != facts.count():
+        matched = facts.dropna(subset=[*DIMENSIONS])
+        if not plays.count() == facts.count() == matched.count():
             raise RuntimeError(f"not every play of {load} finds exactly one row in each dimension")
         self.facts.add(facts, load)
 
@@ -66,12 +69,15 @@ class PlayStar:
         return wide.select(*self.facts.schema.names, *described)
 
     def _extend(self, key: str, plays: DataFrame, load: str) -> None:
-        dimension, combination = self.dimensions[key], F.struct(*DIMENSIONS[key]).alias("combination")
-        known = dimension.read()
-        new = plays.select(combination).distinct().join(known.select(combination), "combination", "anti")
+        dimension = self.dimensions[key]
+        known, combination = dimension.read(), F.struct(*DIMENSIONS[key]).alias("combination")
+        offered = plays.select(combination).distinct()
+        new = offered.join(known.select(combination), "combination", "left_anti")
         first_key = 1 if dimension.is_new() else known.agg(F.max(key)).first()[0] + 1
         numbered = number_rows(new, ["combination"])
-        dimension.add(numbered.select((F.col("number") + first_key).alias(key), "combination.*"), load)
+        dimension.add(
+            numbered.select((F.col("number") + first_key).alias(key), "combination.*"), load
+        )
 
 
 def load_play_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:

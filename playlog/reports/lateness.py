@@ -48,8 +48,12 @@ def count_losses(
     lagged = stage(with_lag(stage(with_landing_time(named, landings), "landed")), "lags")
     listeners = lagged.groupBy("listener_id").agg(F.max("lag_ms").alias("lag_ms"))
     plays = lagged.where("play IS NOT NULL").groupBy("listener_id", "play")
-    kinds = {"poll": lagged, "listener": listeners, "play": plays.agg(F.min("lag_ms").alias("lag_ms"))}
-    poll, listener, play = (rows.select(F.lit(k).alias("kind"), "lag_ms") for k, rows in kinds.items())
+    kinds = {
+        "poll": lagged, "listener": listeners, "play": plays.agg(F.min("lag_ms").alias("lag_ms"))
+    }
+    poll, listener, play = (
+        rows.select(F.lit(k).alias("kind"), "lag_ms") for k, rows in kinds.items()
+    )
 
     def figures(allowance: int) -> str:
         late = f"AND lag_ms > {allowance}"

@@ -134,7 +134,8 @@ class VersionedTable:
         elif kind == _WHOLE:
             stay, folds = 0, None
         else:
-            stay, folds = len(self._live) - int(kind.removeprefix(_FOLDED)), self._live[-1].folds + 1
+            stay = len(self._live) - int(kind.removeprefix(_FOLDED))
+            folds = self._live[-1].folds + 1
         self._superseded += [layer.folder for layer in self._live[stay:]]
         self._live[stay:] = [_Layer(f"{self.path}/data/{folder}", folds)]
         self._loads.add(load)

@@ -26,7 +26,9 @@ from playlog.streaming.runner import start_batches
 from playlog.workspace import cached, stage
 
 _PUBLISHED = "song_id string, timestamp bigint, polled_at_ms bigint"
-_LATE = "poll_id bigint, listener_id bigint, polled_at_ms bigint, landed_at_ms bigint, published boolean"
+_LATE = """poll_id bigint, listener_id bigint, polled_at_ms bigint, landed_at_ms bigint,
+    published boolean"""
+_DAY = f"polled_at_ms div {DAY_MS}"
 
 
 def late_landings(spark: SparkSession, settings: IngestSettings) -> VersionedTable:
@@ -44,9 +46,7 @@ def start_late_ingest(
     settings.check(spark)
     expiry_ms, topic = settings.expiry_ms, open_topic(spark, settings.topic, settings.kafka_options)
     quarantine, late = poll_quarantine(spark, settings.state_dir), late_landings(spark, settings)
-    published = VersionedTable(
-        spark, f"{settings.state_dir}/published_polls", _PUBLISHED, part=f"polled_at_ms div {DAY_MS}"
-    )
+    published = VersionedTable(spark, f"{settings.state_dir}/sent_polls", _PUBLISHED, part=_DAY)
     if polls is None:
         written = "unix_millis(_metadata.file_modification_time) AS landed_at_ms"
         polls = landed_polls(file_stream(spark), settings.source, settings.source_format, written)
@@ -54,8 +54,9 @@ def start_late_ingest(
     def publish(batch: DataFrame, load: str) -> None:
         with cached(batch):
             events = batch.where(is_valid()).select(*POLL_COLUMNS, "landed_at_ms", *EVENT_COLUMNS)
-            reach = f"sequence(polled_at_ms - {expiry_ms}, polled_at_ms + {expiry_ms} + {DAY_MS}, {DAY_MS})"
-            earlier = published.read_like(events.selectExpr(f"explode({reach}) AS polled_at_ms"))
+            first, last = (f"(polled_at_ms {side} {expiry_ms}) div {DAY_MS}" for side in "-+")
+            days = events.selectExpr(f"explode(sequence({first}, {last}))").distinct().collect()
+            earlier = published.read_parts(day for (day,) in days)
             passed = stage(admit_as_landed(events, earlier, expiry_ms), "admitted")
             quarantine.add(broken_polls(batch), load)
             topic.publish(encode_events(passed, "landed_at_ms"), load)

@@ -48,7 +48,9 @@ class SharingAlerts:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._checkpoint = f"{path}/checkpoint"
-        self._polls = VersionedTable(spark, f"{path}/polls", _POLL, lambda r: r.distinct(), part=_DAY)
+        self._polls = VersionedTable(
+            spark, f"{path}/polls", _POLL, lambda r: r.distinct(), part=_DAY
+        )
         self._alerts = VersionedTable(spark, path, _ALERT, _latest)
 
     def start(self, events: DataFrame, *, drain: bool) -> StreamingQuery:

@@ -110,7 +110,11 @@ SPARSE_GRAPHS = {
 
 
 def test_sparse_graphs_have_communities_that_no_partitioning_changes(spark, configure):
-    links = [(f"{name}{a:03}", f"{name}{b:03}") for name, graph in SPARSE_GRAPHS.items() for a, b in graph]
+    links = [
+        (f"{name}{a:03}", f"{name}{b:03}")
+        for name, graph in SPARSE_GRAPHS.items()
+        for a, b in graph
+    ]
     table = spark.createDataFrame(links, "a string, b string")
     found = dict(communities(table).collect())
     for name in SPARSE_GRAPHS:
@@ -129,7 +133,9 @@ def test_one_listeners_hour_is_spread_over_slices(spark):
 
 def test_a_song_that_everyone_plays_proposes_no_pair(spark):
     libraries = spark.range(4_000).selectExpr(
-        "id AS set_id", "10L AS size", "explode(array_append(sequence(id * 9, id * 9 + 8), -1)) AS member"
+        "id AS set_id",
+        "10L AS size",
+        "explode(array_append(sequence(id * 9, id * 9 + 8), -1)) AS member",
     )
     assert signature_candidates(libraries, 0.3).isEmpty()
 

@@ -64,7 +64,9 @@ def test_losses_are_counted_per_allowance(spark):
         poll(3, START, song, listener_id=2),
         poll(4, START, answer({"item.id": 7}), listener_id=3),
     ]
-    landed = [(2, START + 2 * HOUR + 1), (3, START + DAY), (3, START + 2 * DAY), (4, START + 2 * HOUR)]
+    landed = [
+        (2, START + 2 * HOUR + 1), (3, START + DAY), (3, START + 2 * DAY), (4, START + 2 * HOUR)
+    ]
     landings = spark.createDataFrame([*landed, (99, START)], LANDING)
     assert count_losses(frame(spark, polls, POLL), landings, [MINUTE, HOUR, DAY]).collect() == [
         (MINUTE, 4, 2, 1, 1, 1),
@@ -86,6 +88,10 @@ def test_plays_that_lack_only_a_detail_are_recovered_once(spark, tmp_path):
     for command in ("ingest", "recover", "recover"):
         main([command, *arguments(tmp_path)])
     recovered = recovered_events(FolderTopic(spark, f"{tmp_path}/topic"))
-    assert recovered.select("poll_id", "url", "artists_id").collect() == [(4, None, ["artist-2", None])]
+    assert recovered.select(
+        "poll_id", "url", "artists_id"
+    ).collect() == [(4, None, ["artist-2", None])]
     outcomes = recovery_outcomes(spark, IngestSettings("unused", "unused", str(tmp_path))).read()
-    assert dict(outcomes.collect()) == {2: "published", 3: "recovered", 4: "recovered", 5: "unusable"}
+    assert dict(outcomes.collect()) == {
+        2: "published", 3: "recovered", 4: "recovered", 5: "unusable"
+    }

@@ -95,7 +95,9 @@ def test_recommendations_count_every_vote(spark):
 def test_the_forecast_can_use_all_of_a_long_history(spark):
     # One hour of the week: 5 plays for 22 weeks, then 12 weeks that alternate between 1 and 9.
     counts = [5] * 22 + [1, 9] * 6
-    rows = [play(0, START - ago * 7 * DAY) for ago, n in enumerate(counts[::-1], 1) for _ in range(n)]
+    rows = [
+        play(0, START - ago * 7 * DAY) for ago, n in enumerate(counts[::-1], 1) for _ in range(n)
+    ]
     assert min(forecast_week(frame(spark, rows, STORED_PLAY), CUTOFF).collect()).forecast == 5
 
 

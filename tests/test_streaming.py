@@ -207,10 +207,14 @@ def test_a_cut_off_line_is_quarantined_and_late_polls_are_listed(spark, tmp_path
     assert values(published_events(FolderTopic(spark, settings.topic)), "poll_id") == [1, 3, 4, 5]
     set_aside = poll_quarantine(spark, folder).read().select("payload", "reason")
     assert set_aside.collect() == [(broken, "bad_line")]
-    assert late_poll_table(spark, settings).read().collect() == [(5, 1, START + MINUTE, 59 * MINUTE)]
+    assert late_poll_table(spark, settings).read().collect() == [
+        (5, 1, START + MINUTE, 59 * MINUTE)
+    ]
 
 
-def test_a_backlog_drains_in_batches_and_a_restart_reads_no_play(spark, tmp_path, configure, monkeypatch):
+def test_a_backlog_drains_in_batches_and_a_restart_reads_no_play(
+    spark, tmp_path, configure, monkeypatch
+):
     def publish_and_load(*loads):
         for load in loads:
             topic.publish(frame(spark, [message(0, event(song_id=load))], MESSAGE), load)

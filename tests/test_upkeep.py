@@ -48,7 +48,9 @@ def test_old_layers_stay_unwritten_and_empty_batches_commit_nothing(spark, tmp_p
 
     table = reopen()
     for batch in range(50):
-        rows = spark.range(1 if batch % 5 == 0 else 0).selectExpr(f"{batch // 20}L AS day", "1L AS n")
+        rows = spark.range(1 if batch % 5 == 0 else 0).selectExpr(
+            f"{batch // 20}L AS day", "1L AS n"
+        )
         table.add(rows, f"batch-{batch}")
     assert len(list(tmp_path.glob("commits/0*.added.*"))) == 10
     assert len(list(tmp_path.glob("data/*/part=0"))) == 4 + 1
@@ -122,15 +124,20 @@ def test_star_keys_stay_and_a_load_that_stopped_is_merged_once(spark, tmp_path,
 
 
 @pytest.mark.parametrize(
-    "query, mode", [("", "require"), ("?a=b", "require"), ("?sslmode=disable", None), ("?ssl=true", None)]
+    "query, mode", [
+        ("", "require"), ("?a=b", "require"), ("?sslmode=disable", None), ("?ssl=true", None)
+    ]
 )
 def test_a_server_is_encrypted_unless_the_url_says_otherwise(query, mode):
     # The credentials are made up for the test.
-    settings = DatabaseSettings(f"jdbc:postgresql://db.example/music{query}", "plays", "me", "made-up")
+    settings = DatabaseSettings(
+        f"jdbc:postgresql://db.example/music{query}", "plays", "me", "made-up"
+    )
     assert settings.properties.get("sslmode") == mode
 
 
 def test_only_a_missing_table_counts_as_absent(spark):
-    assert DatabasePlayTable(spark, DatabaseSettings("jdbc:derby:memory:a;create=true")).existing_schema() is None
+    absent = DatabasePlayTable(spark, DatabaseSettings("jdbc:derby:memory:a;create=true"))
+    assert absent.existing_schema() is None
     with pytest.raises(Exception, match="not found"):
         DatabasePlayTable(spark, DatabaseSettings("jdbc:derby:memory:never-made")).existing_schema()
