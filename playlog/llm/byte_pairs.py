@@ -41,7 +41,8 @@ def load_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     tokenizer.no_padding()
 
     def ids_of(texts: list[str]) -> list[list[int]]:
-        return [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+        each = (tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts)
+        return [encoded.ids for (encoded,) in each]
 
     if not _splits_at_words(json.loads(definition)):
         return lambda texts: pa.array(ids_of(texts.to_pylist()), pa.list_(pa.int32()))

@@ -88,7 +88,8 @@ def fit_character_model(docs: DataFrame) -> np.ndarray:
 
     Orders are interpolated by Witten-Bell. The table has 32 ** 4 entries whatever the corpus.
     """
-    partial = docs.select(whole_text().alias("text")).mapInArrow(_count_grams, "gram long, count long")
+    texts = docs.select(whole_text().alias("text"))
+    partial = texts.mapInArrow(_count_grams, "gram long, count long")
     totals = partial.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros((2**_BITS,) * _ORDER)
     counts.flat[totals["gram"].to_numpy()] = totals["count"].to_numpy()
@@ -166,13 +167,15 @@ class Restorer:
         words, text_numbers = split_words(pc.utf8_lower(texts))
         distinct, places = words.dictionary, words.indices.to_numpy().copy()
         is_suspect = pc.match_substring_regex(distinct, _SUSPECT)
-        decoded = pa.array(map(self._decode, distinct.filter(is_suspect).to_pylist()), distinct.type)
+        suspects = distinct.filter(is_suspect).to_pylist()
+        decoded = pa.array(map(self._decode, suspects), distinct.type)
         readings = pc.replace_with_mask(distinct, is_suspect, decoded)
 
         # Lone characters in a row may spell a word. Their reading takes the place of the first.
         is_lone = pc.match_substring_regex(distinct, _LONE_CHARACTER).to_numpy(False)[places]
         goes_on = is_lone[:-1] & is_lone[1:] & (text_numbers[:-1] == text_numbers[1:])
-        edges = np.flatnonzero(np.diff(goes_on, prepend=False, append=False)).reshape(-1, 2) + [0, 1]
+        turns = np.flatnonzero(np.diff(goes_on, prepend=False, append=False))
+        edges = turns.reshape(-1, 2) + [0, 1]
         spelled, stays = [], np.ones(len(places), bool)
         for start, stop in edges[edges[:, 1] - edges[:, 0] >= _LEAST_SPELLED_OUT]:
             places[start], stays[start + 1 : stop] = len(readings) + len(spelled), False

@@ -120,7 +120,8 @@ class Block:
         self.doc_ids, self.held_out = row["doc_id"], np.array(row["held_out"], bool)
         self.lengths = unpack(row["lengths"], np.int64)
         self.starts = offsets_of(self.lengths)[:-1]
-        self.depth = (np.arange(row["size"]) - np.repeat(self.starts, self.lengths)).astype(np.int32)
+        depth = np.arange(row["size"]) - np.repeat(self.starts, self.lengths)
+        self.depth = depth.astype(np.int32)
         self.keys = {1: unpack_keys(row["words"])}
         self.places = {1: unpack(row["tokens"], np.int32)}
         for n in range(2, order + 1):
@@ -141,7 +142,9 @@ class Block:
 def _by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
     lowest = np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards)
     bounds = pairwise([*np.searchsorted(keys, lowest), len(keys)])
-    return ((shard, slice(start, stop)) for shard, (start, stop) in enumerate(bounds) if stop > start)
+    return (
+        (shard, slice(start, stop)) for shard, (start, stop) in enumerate(bounds) if stop > start
+    )
 
 
 def table_rows(order: int, shards: int, keys: np.ndarray, fields: Fields) -> pa.Table:
@@ -159,7 +162,7 @@ def table_rows(order: int, shards: int, keys: np.ndarray, fields: Fields) -> pa.
 
 
 def add_up(parts: DataFrame, shards: int, finish: Callable[[Fields], Fields] = dict) -> DataFrame:
-    """Sum table rows by key and field, and turn the sums of each shard into fields by ``finish``."""
+    """Sum table rows by key and field, and turn each shard's sums into fields by ``finish``."""
 
     def add(shard: pa.Table) -> pa.Table:
         keys = [unpack_keys(packed.as_py()) for packed in shard["keys"]]

@@ -44,7 +44,9 @@ class GrayIndex:
         """Batches of the pairs within ``distance`` that agree in the ``fixed`` bits, each once."""
         fingerprints = self.levels[0][0]
         everyone = np.arange(len(fingerprints))
-        pending = [(len(self.levels) - 1, everyone, everyone * 0, np.zeros(len(everyone), np.uint8))]
+        pending = [
+            (len(self.levels) - 1, everyone, everyone * 0, np.zeros(len(everyone), np.uint8))
+        ]
         while pending:
             level, queries, nodes, spent = pending.pop()
             if len(queries) > _PAIRS_AT_ONCE:

@@ -2,7 +2,7 @@
 
 A seen n-gram has its Good-Turing discounted share of its context's count. An unseen one has the
 probability of the next shorter n-gram, times the context's backoff weight, which is set so that all
-continuations add up to exactly one. What the discounts take from single words goes to unknown words.
+continuations add up to exactly one. What is taken from single words goes to the unknown word.
 """
 
 from __future__ import annotations
@@ -153,7 +153,8 @@ def _weigh_contexts(sums: Fields) -> Fields:
     freed = sums.get("freed", np.zeros(len(sums["seen"])))
     reserve = freed == 0
     total = sums["seen"] + reserve
-    return {"total": total, "log_backoff": np.log((freed + reserve) / total) - np.log1p(-sums["lower"])}
+    left_over = (freed + reserve) / total
+    return {"total": total, "log_backoff": np.log(left_over) - np.log1p(-sums["lower"])}
 
 
 def _with_backoffs(model: KatzModel, blocks: DataFrame, n: int, waves: int) -> KatzModel:
@@ -229,9 +230,10 @@ def score_blocks(blocks: DataFrame, model: KatzModel, waves: int = WAVES) -> Dat
             }
         )
 
-    return _in_waves(
-        blocks, waves, lambda wave: with_values(wave, model.table, order, model.shards, score, _SCORES)
-    )
+    def score_wave(wave: DataFrame) -> DataFrame:
+        return with_values(wave, model.table, order, model.shards, score, _SCORES)
+
+    return _in_waves(blocks, waves, score_wave)
 
 
 def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:

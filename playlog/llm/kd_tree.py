@@ -64,7 +64,8 @@ class KDTree:
         if len(rows) <= self._leaf_rows:
             return _Node(low, high, least_id, rows=rows)
         by_widest = np.argsort(points[:, np.argmax(high - low)], kind="stable")
-        return _Node(low, high, least_id, tuple(map(self._grow, np.array_split(rows[by_widest], 2))))
+        halves = np.array_split(rows[by_widest], 2)
+        return _Node(low, high, least_id, tuple(map(self._grow, halves)))
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, leaders: Leaders) -> None:
         """Bring every vector that beats a query's kth into ``leaders``, except the query itself.
@@ -72,8 +73,8 @@ class KDTree:
         The queries descend together, the box with the best bound first. Each leaves a box as soon
         as that box can no longer beat its own kth score.
         """
-        arrival = count()
-        pending = [(0, next(arrival), self._root, np.arange(len(queries)), self._root.bounds(queries))]
+        arrival, everyone = count(), np.arange(len(queries))
+        pending = [(0, next(arrival), self._root, everyone, self._root.bounds(queries))]
         while pending:
             _, _, node, active, bounds = heapq.heappop(pending)
             active = active[leaders.beaten_by(active, bounds, node.least_id)]

@@ -29,7 +29,7 @@ class LanguageModel:
     network: ByteNetwork | None = None
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's likeliest language and its probability, averaged over all the text's bytes."""
+        """Each text's likeliest language and its probability, averaged over all its bytes."""
         data, bounds = utf8_bytes(texts)
         counts = np.maximum(1, -(-np.diff(bounds) // WINDOW_BYTES))
         firsts = offsets_of(counts)[:-1]

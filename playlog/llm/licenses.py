@@ -195,9 +195,10 @@ def _labels(notices: Column) -> Column:
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's licences: by the exact base phrases, and by all notices within their edits."""
+    """Each document's licences: by the exact base phrases, and by all notices within reach."""
     notices = F.col("notices")
     base = F.filter(notices, lambda notice: notice.base)
+    spans = F.transform(notices, lambda each: F.concat_ws(":", each.label, each.start, each.end))
     return find_notices(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_words",
@@ -207,8 +208,5 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         _labels(base).alias("base_labels"),
         _labels(notices).alias("labels"),
         F.coalesce(F.array_max(notices["score"]), F.lit(0.0)).alias("score"),
-        F.array_join(
-            F.transform(notices, lambda found: F.concat_ws(":", found.label, found.start, found.end)),
-            ",",
-        ).alias("spans"),
+        F.array_join(spans, ",").alias("spans"),
     )

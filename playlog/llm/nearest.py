@@ -73,10 +73,11 @@ def _search_shards(shards: DataFrame, visits: DataFrame, blocks: int, k: int) ->
         columns = [query_ids[np.nonzero(found)[0]], leaders.ids[found], leaders.scores[found]]
         return pa.table(columns, schema=_MATCH)
 
+    visits = visits.withColumn("block", _dealt("query_id", blocks, 1))
     return (
         shards.withColumn("block", _every(blocks))
         .groupBy("shard", "block")
-        .cogroup(visits.withColumn("block", _dealt("query_id", blocks, 1)).groupBy("shard", "block"))
+        .cogroup(visits.groupBy("shard", "block"))
         .applyInArrow(search, "query_id long, vec_id long, score long")
     )
 

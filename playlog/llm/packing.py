@@ -73,7 +73,7 @@ def cut_pieces(
 def pack_pieces(
     pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES
 ) -> DataFrame:
-    """Add a ``sequence_id`` and a gapless ``offset`` to rows with a ``length`` of 1 to ``capacity``.
+    """Add a ``sequence_id`` and a gapless ``offset`` to rows of ``length`` 1 to ``capacity``.
 
     A full piece is a sequence of its own. The others are dealt at random into groups of about
     ``group_pieces``, each with the length mix of the whole corpus, and packed group by group. Only

@@ -75,7 +75,9 @@ def link_fingerprints(prints: DataFrame, distance: int, index_rows: int = INDEX_
         dealt.join(stage(crowded, "crowded-shards"), ["band", "shard"], "left")
         .withColumn("part", F.pmod(F.xxhash64("fingerprint", "band"), parts))
         .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .select("fingerprint", "band", "shard", F.sort_array(F.array("part", "other")).alias("cell"))
+        .select(
+            "fingerprint", "band", "shard", F.sort_array(F.array("part", "other")).alias("cell")
+        )
     )
 
     def link(cell: pa.Table) -> pa.Table:

@@ -23,14 +23,18 @@ from playlog.workspace import stage
 THRESHOLD = 0.3
 
 _CUE_LENGTHS = (4, 5, 6, 7, 8, 32)
-_LETTERS_ONLY = np.array([b if b > 0x7F or chr(b).isalpha() else 0x20 for b in range(256)], np.uint8)
+_LETTERS_ONLY = np.array(
+    [b if b > 0x7F or chr(b).isalpha() else 0x20 for b in range(256)], np.uint8
+)
 
 
 def _cues_in(restored: pa.Array, cues: pa.Array | None = None) -> pa.ListArray:
     """The distinct cues of each text, as a dictionary array over ``cues`` if those are given."""
     data, bounds = utf8_bytes(restored)
     words, text_numbers = split_words(strings_at(_LETTERS_ONLY[data], bounds))
-    marked = pc.replace_substring_regex(words.dictionary.cast(pa.string()), r"^\PL*(.*\pL)\PL*$", r"\1 ")
+    marked = pc.replace_substring_regex(
+        words.dictionary.cast(pa.string()), r"^\PL*(.*\pL)\PL*$", r"\1 "
+    )
     starts = pa.concat_arrays([pc.utf8_slice_codeunits(marked, 0, size) for size in _CUE_LENGTHS])
     cues = starts.unique() if cues is None else cues
     numbers = pc.index_in(starts, value_set=cues).fill_null(-1).to_numpy()
@@ -135,7 +139,9 @@ def fit_toxicity(
 
     def holdings(cues: pa.Array | None) -> DataFrame:
         strings = pa.list_(pa.string())
-        listed = sliced_udf(lambda: lambda texts: _cues_in(texts, cues).cast(strings), "array<string>")
+        listed = sliced_udf(
+            lambda: lambda texts: _cues_in(texts, cues).cast(strings), "array<string>"
+        )
         return examples.select("example", "toxic", F.explode(listed("restored")).alias("cue"))
 
     cues, holders = [], {}
@@ -144,7 +150,10 @@ def fit_toxicity(
         strongest = (
             holdings(None)
             .groupBy("cue")
-            .agg(_evidence(toxic, clean, toxic_total, clean_total).alias("evidence"), toxic.alias("n"))
+            .agg(
+                _evidence(toxic, clean, toxic_total, clean_total).alias("evidence"),
+                toxic.alias("n"),
+            )
             .where("evidence IS NOT NULL AND n > 1")
             .orderBy(F.desc("evidence"), F.length("cue"), "cue")
             .limit(most_cues)
@@ -156,7 +165,9 @@ def fit_toxicity(
     return ToxicityModel(costs, {c: float(w) for c, w in zip(cues, weights) if w > 0}, bias)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add a ``score`` from 0 to 1 and ``predicted``, which is 1 from ``threshold`` up.
 
     The score depends on the whole text and nothing else. Null and empty texts hold no cue and get

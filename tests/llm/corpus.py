@@ -35,7 +35,9 @@ _SYLLABLES = {
 
 def prose(chance: random.Random, words: int, language: str = "en") -> str:
     syllables = _SYLLABLES[language]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(words)
+    )
 
 
 def documents(spark: SparkSession, rows: list[tuple], partitions: int = 3) -> DataFrame:

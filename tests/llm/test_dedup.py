@@ -60,11 +60,14 @@ def drifting_fingerprints(count):
     chance, values = random.Random(3), [0, 2**64 - 1]
     while len(values) < count:
         flips = sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 5)))
-        values.append(chance.choice(values) ^ flips if chance.random() < 0.9 else chance.getrandbits(64))
+        is_related = chance.random() < 0.9
+        values.append(chance.choice(values) ^ flips if is_related else chance.getrandbits(64))
     return sorted(set(values))
 
 
-@pytest.mark.parametrize("content_hash", [exact_dedup.leading_128_bits, lambda sha: F.left(sha, F.lit(0))])
+@pytest.mark.parametrize(
+    "content_hash", [exact_dedup.leading_128_bits, lambda sha: F.left(sha, F.lit(0))]
+)
 def test_copies_match_a_plain_loop_even_if_all_hashes_collide(spark, content_hash):
     rows = odd_rows() + COPIES
     found = exact_dedup.find_copies(with_clashes(documents(spark, rows)), content_hash)
@@ -92,14 +95,18 @@ def test_the_index_finds_exactly_the_close_pairs(count, distance):
     batches = GrayIndex(np.array(values, np.uint64)).close_pairs(distance)
     found = [tuple(sorted(pair)) for left, right in batches for pair in zip(left, right)]
     pairs = combinations(range(len(values)), 2)
-    assert sorted(found) == [(a, b) for a, b in pairs if (values[a] ^ values[b]).bit_count() <= distance]
+    assert sorted(found) == [
+        (a, b) for a, b in pairs if (values[a] ^ values[b]).bit_count() <= distance
+    ]
 
 
 def test_crowded_shards_lose_no_link(spark):
     values = drifting_fingerprints(400)
     signed = np.array(values, np.uint64).view(np.int64).tolist()
     prints = spark.createDataFrame([(value,) for value in signed], "fingerprint long")
-    roots = dict(connected_components(simhash.link_fingerprints(prints, 3, index_rows=25)).collect())
+    roots = dict(
+        connected_components(simhash.link_fingerprints(prints, 3, index_rows=25)).collect()
+    )
     found = defaultdict(set)
     for value in signed:
         found[roots.get(value, value)].add(value % 2**64)
@@ -121,5 +128,7 @@ def test_near_copies_match_a_plain_loop(spark):
 
     docs = with_clashes(documents(spark, rows))
     found = simhash.find_near_copies(docs).select("doc_id", "fingerprint", "component_id")
-    same_rows(found.collect(), [(row[0], f"{p:016x}", f) for row, p, f in zip(rows, prints, firsts)])
+    same_rows(
+        found.collect(), [(row[0], f"{p:016x}", f) for row, p, f in zip(rows, prints, firsts)]
+    )
     same_rows(simhash.drop_near_copies(docs).select("doc_id").collect(), {(f,) for f in firsts})

@@ -50,11 +50,14 @@ class PlainKatz:
         seen = self.seen_after(context)
         if word in seen:
             return seen[word]
-        return self.backoff(context) * self.chance(context[1:], word) if context else 1 - sum(seen.values())
+        if not context:
+            return 1 - sum(seen.values())
+        return self.backoff(context) * self.chance(context[1:], word)
 
     def scores(self, text):
         tokens = tokens_of(text)
-        counts, smoothed = [self.words[t] for t in tokens[1:]], self.words.total() + (len(self.words) + 1) / 2
+        counts = [self.words[token] for token in tokens[1:]]
+        smoothed = self.words.total() + (len(self.words) + 1) / 2
         contexts = [tuple(tokens[max(0, at - self.order + 1) : at]) for at in range(1, len(tokens))]
         return (
             len(counts),
@@ -79,13 +82,16 @@ def test_scores_match_a_plain_model_whose_chances_add_up_to_one(spark, order, wa
     is_held_out = {doc_id: doc_id is not None and doc_id % 4 == 0 for doc_id, _ in rows}
     plain = PlainKatz([text for doc_id, text in rows if not is_held_out[doc_id]], order)
     for context in [(), ("the",), ("always",), (START,), ("always", "the"), (UNKNOWN, "the")]:
-        total = sum(plain.chance(context[-order:][order <= len(context) :], w) for w in [*plain.words, UNKNOWN])
+        history = context[max(0, len(context) - order + 1) :]
+        total = sum(plain.chance(history, word) for word in [*plain.words, UNKNOWN])
         assert total == pytest.approx(1)
 
     docs = with_clashes(documents(spark, rows))
     blocks = katz.tokenise(docs, F.col("doc_id") % 4 == 0, block_bytes=8_000)
     model = katz.fit_katz(blocks, order, shard_tokens=2_000, waves=waves)
-    assert (model.smoothing.tokens, model.smoothing.vocabulary) == (plain.words.total(), len(plain.words))
+    assert (
+        model.smoothing.tokens, model.smoothing.vocabulary
+    ) == (plain.words.total(), len(plain.words))
     expected = [(doc_id, is_held_out[doc_id], *plain.scores(text)) for doc_id, text in rows]
     assert_same_rows(katz.score_blocks(blocks, model, waves).collect(), expected)
 

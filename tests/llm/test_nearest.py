@@ -36,10 +36,18 @@ def test_matches_brute_force_with_ties_and_odd_vectors(spark, count, shard_rows)
     good = {n: [chance.randint(-40, 40) / 128 for _ in range(4)] for n in range(-20, count - 20)}
     good |= {n: [0.25, 0.25, -0.25, 0.0] for n in range(1, count - 20, 3)}
     good |= {2_000: [0.0] * 4, 2_020: [], 2_021: [0.5], 2_040: [2.0**22, 3.0, 1.0, 1.0]}
-    bad = [(3_000, None), (3_020, [1.0, None]), (3_040, [math.nan]), (3_060, [-math.inf]), (None, [1.0])]
+    bad = [
+        (3_000, None),
+        (3_020, [1.0, None]),
+        (3_040, [math.nan]),
+        (3_060, [-math.inf]),
+        (None, [1.0]),
+    ]
     rows = [*good.items(), (2_021, [0.5]), (3_080, [1e30]), *bad]
     vectors = nearest.quantise(embeddings(spark, rows), 64)
-    found = nearest.top_inner_products(vectors, vectors.where("vec_id % 20 = 0"), 20, shard_rows, 16)
+    found = nearest.top_inner_products(
+        vectors, vectors.where("vec_id % 20 = 0"), 20, shard_rows, 16
+    )
     integers = {n: [math.floor(64 * x) for x in vector] for n, vector in good.items()}
     same_rows(found.collect(), plain_search(integers, 20))
 

@@ -53,11 +53,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     ]
     docs = with_clashes(documents(spark, clean + planted))
     types, clean_ids = docs.dtypes, list(range(40))
-    left = [[1, 102, 103, 104, 105, None], [103, 104, 105, None], [103, 105, None], [103, 105, None]]
+    left = [
+        [1, 102, 103, 104, 105, None], [103, 104, 105, None], [103, 105, None], [103, 105, None]
+    ]
     for (name, apply), others in zip(corpus_pipeline.STAGES, left):
         docs = stage(apply(spark, docs, "unused"), name)
         assert docs.dtypes == types
-        assert sorted((row.doc_id for row in docs.collect()), key=str) == sorted(clean_ids + others, key=str)
+        assert sorted(
+            (row.doc_id for row in docs.collect()), key=str
+        ) == sorted(clean_ids + others, key=str)
     assert docs.where("doc_id = 105").first().text.endswith(" token=[SECRET] the end")
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, "unused").collect()
     assert {row.doc_id for row in pieces} == {*clean_ids, 103, 105, None}

@@ -27,7 +27,8 @@ SECRET_TEXTS = [
 
 
 def plain_spans(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    name = "(password|passwd|secret|token|api_?key)"
+    assign = name + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [
         ("assign", re.compile(assign, re.IGNORECASE | re.ASCII), 2, 8),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 16),
@@ -104,7 +105,9 @@ def test_base_places_match_a_plain_loop(spark, tmp_path):
         f"{prose(random.Random(0), 40_000)} mit license",
     ]
     rows = odd_rows() + list(enumerate(texts, 100))
-    found = licenses.license_labels(spark, write_documents(with_clashes(documents(spark, rows)), tmp_path))
+    found = licenses.license_labels(
+        spark, write_documents(with_clashes(documents(spark, rows)), tmp_path)
+    )
     columns = "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels"
     same_rows(found.select(*columns).collect(), [(i, *plain_places(text)) for i, text in rows])
     by_id = {row.doc_id: row for row in found.collect()}
@@ -124,7 +127,9 @@ def test_base_places_match_a_plain_loop(spark, tmp_path):
 )
 def test_damaged_notices_are_found_with_their_span(text, label, span, edits):
     (found,) = licenses.NoticeFinder(licenses.NOTICES).scan(text.encode())["notices"]
-    assert (found["label"], text[found["start"] : found["end"]], found["edits"]) == (label, span, edits)
+    assert (
+        found["label"], text[found["start"] : found["end"]], found["edits"]
+    ) == (label, span, edits)
 
 
 def test_the_seeds_miss_no_notice_within_its_edits():

@@ -43,7 +43,12 @@ def test_pieces_and_their_decoding_equal_the_library(spark, tmp_path):
     library = SentencePieceProcessor(model_file=PIECE_MODEL)
     assert sentence_pieces.keeps_words_apart(library)
     expected = [
-        (doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(library.decode(ids) if ids else ""))
+        (
+            doc_id,
+            len(ids),
+            sha256(",".join(map(str, ids))),
+            sha256(library.decode(ids) if ids else ""),
+        )
         for doc_id, text in rows
         for ids in [library.encode(text or "")]
     ]
@@ -53,7 +58,9 @@ def test_pieces_and_their_decoding_equal_the_library(spark, tmp_path):
 
 def test_null_ids_decode_to_nothing(spark):
     rows = spark.createDataFrame([(None,), ([],), ([None],)], "ids array<int>")
-    assert [row.decoded for row in sentence_pieces.decode_pieces(rows, PIECE_MODEL).collect()] == [""] * 3
+    assert [
+        row.decoded for row in sentence_pieces.decode_pieces(rows, PIECE_MODEL).collect()
+    ] == [""] * 3
 
 
 def test_a_chunk_is_segmented_once_until_the_table_is_full():
@@ -106,10 +113,14 @@ def test_packed_sequences_give_back_every_document(spark):
         ids = library.encode(text or "", add_special_tokens=False).ids + [2]
         starts = sorted({0, *range(len(ids) % 64, len(ids), 64)})
         for piece, (start, end) in enumerate(zip(starts, [*starts[1:], len(ids)])):
-            expected.append((doc_id, piece, start, end - start, np.array(ids[start:end], "<u4").tobytes()))
+            expected.append(
+                (doc_id, piece, start, end - start, np.array(ids[start:end], "<u4").tobytes())
+            )
 
     pieces = packing.cut_pieces(with_clashes(documents(spark, rows)), VOCABULARY, capacity=64)
-    packed = packing.pack_pieces(pieces.selectExpr("*", "1 AS offset", "1 AS number"), 64, group_pieces=40)
+    packed = packing.pack_pieces(
+        pieces.selectExpr("*", "1 AS offset", "1 AS number"), 64, group_pieces=40
+    )
     placed = packed.collect()
     same_rows([(*row[:4], bytes(row.ids)) for row in placed], expected)
     sequences = defaultdict(bytes)
