@@ -19,6 +19,8 @@ UNDETERMINED = "und"
 LEAST_SCORE = 0.5
 
 _WINDOWS_PER_EXAMPLE = 4
+# How many times the wanted examples pass the thinning, since it is by chance.
+_SPARE = 2
 
 
 @dataclass(frozen=True)
@@ -58,12 +60,17 @@ def fit_languages(
     """Learn ``lang`` from ``text``, on a sample of the rows that have a language and a letter.
 
     The sample is chosen by hash: ``examples_per_language`` documents of each language and
-    ``most_examples`` in all. Four windows of each, from anywhere in it, reach the driver.
+    ``most_examples`` in all. Each language is thinned by its size before any shuffle, so a common
+    one crowds no task. Four windows of each document, from anywhere in it, reach the driver.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & _has_letter()).select(
-        F.col("lang").cast("string"),
-        F.xxhash64("doc_id", "text").alias("lot"),
-        whole_text().cast("binary").alias("text"),
+    docs = docs.where(F.col("lang").isNotNull()).select(
+        F.col("lang").cast("string"), F.xxhash64("doc_id", "text").alias("lot"), "text"
+    )
+    sizes = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_examples)
+    labelled = (
+        docs.join(F.broadcast(sizes), "lang")
+        .where((F.pmod("lot", "count") < _SPARE * examples_per_language) & _has_letter())
+        .withColumn("text", whole_text().cast("binary"))
     )
     places = F.greatest(F.length("text") - WINDOW_BYTES + 1, F.lit(1))
     windows = [
