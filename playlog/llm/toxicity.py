@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.llm.batches import offsets_of, sliced_udf, split_words, strings_at, utf8_bytes
@@ -23,28 +23,34 @@ from playlog.workspace import stage
 THRESHOLD = 0.3
 
 _CUE_LENGTHS = (4, 5, 6, 7, 8, 32)
-_LETTERS_ONLY = np.array(
-    [b if b > 0x7F or chr(b).isalpha() else 0x20 for b in range(256)], np.uint8
-)
+_EPOCHS = 80
+_LETTERS = np.array([b if b > 0x7F or chr(b).isalpha() else 0x20 for b in range(256)], np.uint8)
 
 
 def _cues_in(restored: pa.Array, cues: pa.Array | None = None) -> pa.ListArray:
-    """The distinct cues of each text, as a dictionary array over ``cues`` if those are given."""
+    """For each text, which of ``cues`` it holds, or of all there are, and each one's ``strength``.
+
+    The strength is 1 for a single occurrence and grows with the logarithm of their number.
+    """
     data, bounds = utf8_bytes(restored)
-    words, text_numbers = split_words(strings_at(_LETTERS_ONLY[data], bounds))
-    marked = pc.replace_substring_regex(
-        words.dictionary.cast(pa.string()), r"^\PL*(.*\pL)\PL*$", r"\1 "
-    )
+    words, text_numbers = split_words(strings_at(_LETTERS[data], bounds))
+    distinct = words.dictionary.cast(pa.string())
+    marked = pc.replace_substring_regex(distinct, r"^\PL*(.*\pL)\PL*$", r"\1 ")
     starts = pa.concat_arrays([pc.utf8_slice_codeunits(marked, 0, size) for size in _CUE_LENGTHS])
     cues = starts.unique() if cues is None else cues
     numbers = pc.index_in(starts, value_set=cues).fill_null(-1).to_numpy()
-    numbers, places = numbers.reshape(len(_CUE_LENGTHS), -1), words.indices.to_numpy()
+    numbers = numbers.reshape(len(_CUE_LENGTHS), -1).copy()
+    # The longer starts of a short word are all the word itself, which counts once.
+    numbers[1:][numbers[1:] == numbers[:-1]] = -1
+
+    places, width = words.indices.to_numpy(), max(1, len(cues))
     has_cue = (numbers >= 0).any(axis=0)[places]
     held = numbers[:, places[has_cue]]
-    width = max(1, len(cues))
-    pairs = np.unique((text_numbers[has_cue].astype(np.int64) * width + held)[held >= 0])
+    pairs = (text_numbers[has_cue].astype(np.int64) * width + held)[held >= 0]
+    pairs, counts = np.unique(pairs, return_counts=True)
     offsets = offsets_of(np.bincount(pairs // width, minlength=len(restored))).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.DictionaryArray.from_arrays(pairs % width, cues))
+    found = [cues.take(pairs % width), pa.array(np.log2(1 + counts))]
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(found, ["cue", "strength"]))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -60,46 +66,87 @@ class ToxicityModel:
     bias: float
 
     def score(self, restored: pa.Array) -> pa.Array:
-        held = _cues_in(restored, pa.array(list(self.weights), pa.string()))
-        weights = np.fromiter(self.weights.values(), float)[held.values.indices.to_numpy()]
-        sums = np.bincount(held.value_parent_indices().to_numpy(), weights, len(restored))
+        cues = pa.array(list(self.weights), pa.string())
+        held = _cues_in(restored, cues)
+        places = pc.index_in(held.values.field("cue"), value_set=cues).to_numpy()
+        weights = np.fromiter(self.weights.values(), float)[places]
+        terms = weights * held.values.field("strength").to_numpy()
+        sums = np.bincount(held.value_parent_indices().to_numpy(), terms, len(restored))
         return pa.array(_sigmoid(self.bias + sums))
 
 
 def _fit_weights(
-    holders: list[np.ndarray], labels: np.ndarray, penalty: float, tolerance: float = 1e-3
+    columns: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, float]:
     """Coordinate descent on the log loss, with an L1 ``penalty`` on weights that stay positive.
 
-    ``holders`` lists the examples that hold each cue. One imagined clean example without cues keeps
-    the bias finite, and another that is a tenth toxic does the same from the other side.
+    A column has the examples that hold a cue, and its strength in each. Two imagined examples that
+    are a twentieth toxic keep the bias finite whatever the labels.
     """
-    weights, bias, sums = np.zeros(len(holders)), 0.0, np.zeros(len(labels))
-    moved = np.inf
-    while moved > tolerance:
+    weights, bias, sums = np.zeros(len(columns)), 0.0, np.zeros(len(labels))
+    for epoch in range(_EPOCHS):
+        longest_step = 1 / (1 + epoch / 10)
         chances, prior = _sigmoid(bias + sums), _sigmoid(bias)
         slope = (chances - labels).sum() + 2 * prior - 0.1
-        step = np.clip(-slope / ((chances * (1 - chances)).sum() + 2 * prior * (1 - prior)), -1, 1)
-        bias, moved = bias + step, abs(slope)
-        for cue, rows in enumerate(holders):
+        curvature = (chances * (1 - chances)).sum() + 2 * prior * (1 - prior)
+        bias += np.clip(-slope / curvature, -longest_step, longest_step)
+        for cue, (rows, strengths) in enumerate(columns):
             chances = _sigmoid(bias + sums[rows])
-            slope = (chances - labels[rows]).sum() + penalty
+            slope = (chances - labels[rows]) @ strengths + penalty
             if slope < 0 or weights[cue]:
-                curvature = (chances * (1 - chances)).sum() + 0.25
-                step = np.clip(-slope / curvature, -min(weights[cue], 1), 1)
+                curvature = (chances * (1 - chances)) @ strengths**2 + 0.25
+                step = np.clip(-slope / curvature, -min(weights[cue], longest_step), longest_step)
                 weights[cue] += step
-                sums[rows] += step
-                moved = max(moved, abs(step * curvature) / 50)
+                sums[rows] += step * strengths
     return weights, float(bias)
 
 
-def _evidence(toxic: Column, clean: Column, toxic_total: int, clean_total: int) -> Column:
-    """The log likelihood ratio that a cue's holders are more often toxic than texts at large."""
-    share, held = toxic_total / (toxic_total + clean_total), toxic + clean
-    gain = toxic * F.log(toxic / (held * share)) + F.coalesce(
-        clean * F.log(clean / (held * (1 - share))), F.lit(0.0)
+def _holdings(examples: DataFrame, cues: pa.Array | None = None) -> DataFrame:
+    """One row per example and ``cue`` that it holds."""
+
+    def prepare():
+        return lambda restored: _cues_in(restored, cues)
+
+    listed = sliced_udf(prepare, "array<struct<cue:string,strength:double>>")
+    return examples.select("example", "toxic", F.inline(listed("restored")))
+
+
+def _strongest_cues(examples: DataFrame, toxic_share: float, most_cues: int) -> list[str]:
+    """Cues of two or more toxic examples, by the likelihood ratio that they go with toxicity."""
+    toxic, held = F.sum("toxic"), F.count("*")
+    clean = held - toxic
+    evidence = toxic * F.log(toxic / (held * toxic_share)) + F.zeroifnull(
+        clean * F.log(clean / (held * (1 - toxic_share)))
+    )
+    strongest = (
+        _holdings(examples)
+        .groupBy("cue")
+        .agg(F.when((toxic > 1) & (toxic > held * toxic_share), evidence).alias("evidence"))
+        .where("evidence IS NOT NULL")
+        .orderBy(F.desc("evidence"), F.length("cue"), "cue")
+        .limit(most_cues)
+    )
+    return [row.cue for row in strongest.collect()]
+
+
+def _examples(
+    docs: DataFrame, labels: DataFrame, character_costs: np.ndarray, most_examples: int
+) -> DataFrame:
+    sample = (
+        labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL")
+        .groupBy("doc_id")
+        .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(most_examples)
+    )
+    texts = (
+        docs.select("doc_id", whole_text().alias("text"))
+        .join(F.broadcast(sample), "doc_id")
+        .groupBy("text")
+        .agg(F.max("toxic").alias("toxic"))
     )
-    return F.when(toxic > held * share, gain)
+    restored = restore_texts(texts, character_costs)
+    return restored.select(F.xxhash64("text").alias("example"), "toxic", "restored")
 
 
 def fit_toxicity(
@@ -116,52 +163,17 @@ def fit_toxicity(
     Null labels and ids are ignored. Without labels of both kinds, all texts get the same score.
     """
     costs = fit_character_model(docs)
-    sample = (
-        labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL")
-        .groupBy("doc_id")
-        .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(most_examples)
-    )
-    examples = (
-        docs.select("doc_id", whole_text().alias("text"))
-        .join(F.broadcast(sample), "doc_id")
-        .groupBy("text")
-        .agg(F.max("toxic").alias("toxic"))
-    )
-    numbered = restore_texts(examples, costs).select(
-        F.xxhash64("text").alias("example"), "toxic", "restored"
-    )
-    examples = stage(numbered, "toxicity-examples")
+    examples = stage(_examples(docs, labels, costs, most_examples), "toxicity-examples")
     known = examples.select("example", "toxic").toArrow().sort_by("example")
     numbers, is_toxic = known["example"].to_numpy(), known["toxic"].to_numpy()
-    toxic_total, clean_total = int(is_toxic.sum()), int((is_toxic == 0).sum())
-
-    def holdings(cues: pa.Array | None) -> DataFrame:
-        strings = pa.list_(pa.string())
-        listed = sliced_udf(
-            lambda: lambda texts: _cues_in(texts, cues).cast(strings), "array<string>"
-        )
-        return examples.select("example", "toxic", F.explode(listed("restored")).alias("cue"))
-
-    cues, holders = [], {}
-    if toxic_total and clean_total:
-        toxic, clean = F.sum("toxic"), F.sum(1 - F.col("toxic"))
-        strongest = (
-            holdings(None)
-            .groupBy("cue")
-            .agg(
-                _evidence(toxic, clean, toxic_total, clean_total).alias("evidence"),
-                toxic.alias("n"),
-            )
-            .where("evidence IS NOT NULL AND n > 1")
-            .orderBy(F.desc("evidence"), F.length("cue"), "cue")
-            .limit(most_cues)
-        )
-        cues = [row.cue for row in strongest.collect()]
-        held = holdings(pa.array(cues, pa.string())).groupBy("cue").agg(F.collect_list("example"))
-        holders = {cue: np.searchsorted(numbers, sorted(rows)) for cue, rows in held.collect()}
-    weights, bias = _fit_weights([holders[cue] for cue in cues], is_toxic, penalty)
+    has_both = 0 < is_toxic.sum() < len(is_toxic)
+    cues = _strongest_cues(examples, float(is_toxic.mean()), most_cues) if has_both else []
+
+    held = _holdings(examples, pa.array(cues, pa.string())).toArrow().sort_by("example")
+    rows = np.searchsorted(numbers, held["example"].to_numpy())
+    holders = (pc.equal(held["cue"], cue).to_numpy() for cue in cues)
+    columns = [(rows[holds], held["strength"].to_numpy()[holds]) for holds in holders]
+    weights, bias = _fit_weights(columns, is_toxic, penalty)
     return ToxicityModel(costs, {c: float(w) for c, w in zip(cues, weights) if w > 0}, bias)
 
 
