@@ -9,6 +9,8 @@ reaches the JVM much faster than as many column objects.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 # The deepest nesting of arrays and objects that Spark's parser leaves to a document.
 DEEPEST_NESTING = 999
 
@@ -18,15 +20,24 @@ NUMBER_PATTERN = rf'\G((?:[^"0-9-]++|{STRING_PATTERN})*+)(-?[0-9][-+.0-9eE]*+)'
 
 _EMPTY_DOCUMENT_PATTERN = r"\A[ \t\r\n]*+(?:null|\{[ \t\r\n]*+\})[ \t\r\n]*+\z"
 _NUMBER_MARK = "\ufdd0"
+_MARKED_NUMBER = f"{_NUMBER_MARK}([-+.0-9eE]+){_NUMBER_MARK}"
 
 
 def _if_of_type(value: str, sql_type: str) -> str:
     return f"if(schema_of_variant({value}) = '{sql_type}', CAST({value} AS {sql_type}), NULL)"
 
 
-def is_respelled(value: str) -> str:
-    """Whether a variant is a number, object or array, whose spelling it does not keep."""
-    return f"schema_of_variant({value}) NOT IN ('STRING', 'VOID', 'BOOLEAN')"
+def may_be_respelled(text: str, keys: Iterable[str], array_keys: Iterable[str] = ()) -> str:
+    """Whether one of ``keys``, or an element under ``array_keys``, is a number, object or array.
+
+    A variant does not keep the spelling of those. The test is on the text, since that is quicker
+    than asking each variant for its type, and a false alarm only costs a second parse.
+    """
+    ways = [rf'(?:{"|".join(keys)})"\s*+:']
+    if array_keys:
+        plain = rf"\s*+(?:{STRING_PATTERN}|[a-z]++)\s*+,"
+        ways.append(rf'(?:{"|".join(array_keys)})"\s*+:\s*+\[(?:{plain})*+')
+    return rf"""{text} RLIKE r'"(?:{"|".join(ways)})\s*+[-0-9{{\[]'"""
 
 
 def with_marked_numbers(text: str) -> str:
@@ -40,14 +51,14 @@ def as_text(value: str, written: str) -> str:
     ``written`` is the same value as a string from the text :func:`with_marked_numbers`. It gives
     numbers digit for digit and keys in their order, and may be null where nothing is respelled.
     """
-    marked = f"""'"?{_NUMBER_MARK}([-+.0-9eE]+){_NUMBER_MARK}"?'"""
-    restored = f"regexp_replace({written}, {marked}, '$1')"
-    return f"if({written} IS NOT NULL AND {is_respelled(value)}, {restored}, string({value}))"
+    unmarked = f"""regexp_replace({written}, r'"?{_MARKED_NUMBER}"?', '$1')"""
+    return f"coalesce({unmarked}, string({value}))"
 
 
-def as_texts(values: str, written: str) -> str:
-    """An array of variants as text, in order and with nulls."""
-    return f"transform({values}, (value, at) -> {as_text('value', f'get({written}, at)')})"
+def as_texts(value: str, written: str) -> str:
+    """An array's elements :func:`as_text`, in order and with nulls; null for any other value."""
+    unmarked = rf"""regexp_replace(to_json({written}), r'(?:\\")?{_MARKED_NUMBER}(?:\\")?', '$1')"""
+    return f"coalesce(from_json({unmarked}, 'array<string>'), try_cast({value} AS ARRAY<STRING>))"
 
 
 def is_too_deep(text: str) -> str:

@@ -10,13 +10,13 @@ from playlog.functions.documents import (
     as_integer,
     as_text,
     as_texts,
-    is_respelled,
     is_too_deep,
+    may_be_respelled,
     utf8_text,
 )
 from playlog.operators.parsing import with_document, with_written
 from playlog.operators.polls import TOO_DEEP
-from playlog.schemas import EVENT, EVENT_COLUMNS, POSITION_COLUMNS, TEXT, TEXTS
+from playlog.schemas import EVENT, EVENT_COLUMNS, LONG, POSITION_COLUMNS, TEXT, TEXTS
 
 OK = "ok"
 INCOMPLETE = "incomplete"
@@ -67,25 +67,26 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     absent, or the timestamp or an artist list has the wrong type, that field alone is null and
     the message is ``incomplete``.
     """
-    event, faults, respelled = [], [], []
+    event, faults = [], []
     for field in EVENT:
-        given, written = f"document.{field.name}", f"written.{field.name}"
-        if field.dataType == TEXT:
-            typed, value = given, as_text(given, written)
-            respelled.append(is_respelled(given))
+        given = f"document.{field.name}"
+        if field.dataType == LONG:
+            typed = value = as_integer(given)
         elif field.dataType == TEXTS:
             typed = f"try_cast({given} AS ARRAY<VARIANT>)"
-            value = as_texts(typed, written)
-            respelled.append(f"exists({typed}, value -> {is_respelled('value')})")
+            value = as_texts(given, f"written.{field.name}")
         else:
-            typed = value = as_integer(given)
+            typed, value = None, as_text(given, f"written.{field.name}")
         event.append(f"{value} AS {field.name}")
-        faults.append(f"{given} IS NULL OR ({typed} IS NULL AND NOT is_variant_null({given}))")
+        faults.append(f"{given} IS NULL")
+        if typed:
+            faults.append(f"({typed} IS NULL AND NOT is_variant_null({given}))")
     status = f"""CASE WHEN document IS NULL THEN '{CORRUPT}'
         WHEN {" OR ".join(faults)} THEN '{INCOMPLETE}' ELSE '{OK}' END"""
     text = utf8_text("msg_value")
     parsed = with_document(messages, text, _MESSAGE_SCHEMA)
-    parsed = with_written(parsed, text, EVENT.simpleString(), " OR ".join(respelled))
+    texts, lists = ([f.name for f in EVENT if f.dataType == kind] for kind in (TEXT, TEXTS))
+    parsed = with_written(parsed, text, EVENT.simpleString(), may_be_respelled(text, texts, lists))
     return parsed.selectExpr(*messages.columns, *event, f"{status} AS status")
 
 

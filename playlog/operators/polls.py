@@ -14,8 +14,8 @@ from playlog.functions.documents import (
     as_text,
     as_texts,
     is_empty_document,
-    is_respelled,
     is_too_deep,
+    may_be_respelled,
 )
 from playlog.operators.parsing import with_document, with_written
 from playlog.schemas import EVENT_COLUMNS, POLL_COLUMNS
@@ -95,15 +95,11 @@ def parse_polls(polls: DataFrame, link_key: str = DEFAULT_LINK_KEY) -> DataFrame
         WHEN {is_empty_document("payload")} THEN '{IDLE}'
         WHEN document IS NULL THEN '{UNREADABLE}'
         ELSE '{NOT_TRACK}' END"""
-    respelled = [
-        *map(is_respelled, paths.values()),
-        f"exists({artists}.id, value -> {is_respelled('value')})",
-        f"exists({artists}.name, value -> {is_respelled('value')})",
-    ]
+    respelled = may_be_respelled("payload", ("id", "name", "type", "url", link_key))
     schema = payload_schema(link_key)
     parsed = with_document(polls, "payload", schema)
     as_strings = schema.replace(": variant", ": string")
-    return with_written(parsed, "payload", as_strings, " OR ".join(respelled)).selectExpr(
+    return with_written(parsed, "payload", as_strings, respelled).selectExpr(
         *polls.columns,
         f"{outcome} AS outcome",
         *(f"{event[name]} AS {name}" for name in EVENT_COLUMNS),

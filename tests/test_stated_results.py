@@ -6,6 +6,7 @@ import importlib
 import importlib.util
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from playlog.cli import find_queries
 from tests.comparing import assert_matches_sql, plan_of
@@ -30,8 +31,15 @@ def test_statements_are_found():
 
 
 @pytest.mark.parametrize(("query", "sql"), STATED)
-def test_query_matches_its_sql(spark, awkward_data, query, sql):
+def test_query_matches_its_sql(spark, awkward_data, monkeypatch, query, sql):
+    plans, write = [], DataFrameWriter.parquet
+
+    def write_and_keep_plan(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_keep_plan)
     result = query(spark, awkward_data)
     assert_matches_sql(result, awkward_data, sql)
-    plan = plan_of(result)
-    assert not [step for step in STEPS_THAT_DO_NOT_SCALE if step in plan]
+    plans.append(plan_of(result))
+    assert not [step for step in STEPS_THAT_DO_NOT_SCALE for plan in plans if step in plan]
