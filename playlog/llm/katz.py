@@ -195,8 +195,8 @@ def fit_katz(
 ) -> KatzModel:
     """Count every n-gram up to ``order`` in the documents that are not held out, and normalise.
 
-    Nothing is pruned. The table has a shard per ``shard_tokens`` tokens, and the driver receives
-    only how many n-grams have each small count. Without training text, all tokens are certain.
+    Nothing is pruned. The table has a shard per ``shard_tokens`` tokens, and all that is collected
+    is how many n-grams have each small count. Without training text, all tokens are certain.
     """
     shards = max(1, math.ceil((blocks.agg(F.sum("size")).first()[0] or 0) / shard_tokens))
     counts = _count(blocks, order, shards)

@@ -61,7 +61,7 @@ def fit_languages(
 
     The sample is chosen by hash: ``examples_per_language`` documents of each language and
     ``most_examples`` in all. Each language is thinned by its size before any shuffle, so a common
-    one crowds no task. Four windows of each document, from anywhere in it, reach the driver.
+    one crowds no task. Four windows of each document, from anywhere in it, are collected.
     """
     docs = docs.where(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string"), F.xxhash64("doc_id", "text").alias("lot"), "text"

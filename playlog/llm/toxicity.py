@@ -159,7 +159,7 @@ def fit_toxicity(
     """Learn spelling from all ``docs``, and cues from those whose ``toxic`` is set in ``labels``.
 
     At most ``most_examples`` labels are used, chosen by a hash of their id. Copies count once, as
-    toxic if any is. The driver receives only which examples hold the ``most_cues`` strongest cues.
+    toxic if any is. Only which examples hold the ``most_cues`` strongest cues is collected.
     Null labels and ids are ignored. Without labels of both kinds, all texts get the same score.
     """
     costs = fit_character_model(docs)
