@@ -146,7 +146,7 @@ def _modularity(ends: DataFrame, nodes: DataFrame, link_ends: int) -> float:
 
 
 def _merged(ends: DataFrame, nodes: DataFrame, link_ends: int) -> DataFrame | None:
-    """The nodes after one round of merges that surely raise modularity; ``None`` if none can.
+    """The nodes after one pass of merges that surely raise modularity; ``None`` if none can.
 
     Every community picks the partner it gains most with. Two that pick each other merge, and the
     best pair of all always does. Others that picked one of the two follow if they would gain even
@@ -205,9 +205,9 @@ def _moved(ends: DataFrame, nodes: DataFrame, link_ends: int) -> DataFrame:
 def communities(links: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """A ``label`` per linked ``node`` such that most links join nodes of one label.
 
-    Communities start as single nodes and merge in rounds until no merge raises modularity. Then all
+    Communities start as single nodes and merge in passes until no merge raises modularity. Then all
     nodes may change sides at once; if that raises it by over ``tolerance`` it is kept, and merging
-    resumes. Every step that is kept raises modularity, so the search ends without a cap on rounds.
+    resumes. Every step that is kept raises modularity, so the search ends without a cap on passes.
     """
     ends = stage(both_ways(links), "links")
     nodes = ends.groupBy("node").agg(F.count("*").alias("degree"))
