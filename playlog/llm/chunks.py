@@ -17,6 +17,8 @@ from playlog.llm.batches import offsets_of, strings_at, utf8_bytes
 TABLE_BYTES = 2**25
 MARKER = "▁"
 
+Segmenter = Callable[[pa.Array], pa.ListArray]
+
 # White space beyond ASCII, and the marker that stands for a space, by their last two bytes.
 _WIDE_BLANKS = [
     int.from_bytes(chr(code).encode()[-2:])
@@ -48,13 +50,19 @@ def cut_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return strings_at(data, cuts), np.searchsorted(cuts, bounds)
 
 
+def join_by_position(placed: pa.ListArray, firsts: np.ndarray) -> pa.ListArray:
+    """The ids of each text, from those of all chunks in order and where each text starts."""
+    offsets = offsets_of(pc.list_value_length(placed).to_numpy())[firsts]
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), placed.flatten())
+
+
 class ChunkTable:
     """The chunks that a task has met and their ids, which ``segment`` gives for new ones.
 
     A table that outgrows ``table_bytes`` starts afresh. That costs time and changes no result.
     """
 
-    def __init__(self, segment: Callable[[pa.Array], pa.ListArray], table_bytes: int = TABLE_BYTES):
+    def __init__(self, segment: Segmenter, table_bytes: float = TABLE_BYTES):
         self._segment = segment
         self._table_bytes = table_bytes
         self._clear()
@@ -78,10 +86,12 @@ class ChunkTable:
             self._ids = pa.concat_arrays([self._ids, self._segment(chunks)])
         return self._ids.take(rows)
 
+    def look_up(self, chunks: pa.Array) -> pa.ListArray:
+        """The ids of each of the ``chunks``, which may repeat."""
+        chunks = chunks.dictionary_encode()
+        return self._ids_of(chunks.dictionary).take(chunks.indices)
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         chunks, firsts = cut_chunks(texts)
-        chunks = chunks.dictionary_encode()
-        placed = self._ids_of(chunks.dictionary).take(chunks.indices)
-        offsets = offsets_of(pc.list_value_length(placed).to_numpy())[firsts]
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), placed.flatten())
+        return join_by_position(self.look_up(chunks), firsts)

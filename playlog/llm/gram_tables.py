@@ -14,11 +14,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlog.llm.batches import offsets_of, runs_of, split_words
+from playlog.llm.batches import each_row, offsets_of, runs_of, split_words
+from playlog.llm.compression import pack, pack_keys, unpack, unpack_keys
 from playlog.llm.documents import whole_text
 
 BLOCK_BYTES = 2**23
@@ -31,32 +31,6 @@ TABLE = "order int, shard int, field string, keys binary, values binary"
 Fields = dict[str, np.ndarray]
 
 
-def pack(numbers: np.ndarray) -> bytes:
-    """Compress an array, with the same byte of all its numbers side by side."""
-    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T
-    return zstandard.compress(planes.tobytes(), 1)
-
-
-def unpack(packed: bytes, kind: type = np.float64) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
-    return planes.reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
-
-
-def pack_keys(ascending: np.ndarray) -> bytes:
-    return pack(np.diff(ascending, prepend=np.uint64(0)))
-
-
-def unpack_keys(packed: bytes) -> np.ndarray:
-    return np.cumsum(unpack(packed, np.uint64))
-
-
-def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """The rows of wide batches, unpacked one at a time."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            yield batch.slice(row, 1).to_pylist()[0]
-
-
 def _block_of(docs: pa.RecordBatch) -> pa.RecordBatch:
     words, documents = split_words(pc.ascii_lower(docs["text"]))
     spellings = (word.as_py() for word in words.dictionary.cast(pa.binary()))

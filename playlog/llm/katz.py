@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlog.llm.batches import each_row
+from playlog.llm.compression import unpack, unpack_keys
 from playlog.llm.documents import in_fold, read_table
 from playlog.llm.gram_tables import (
     BLOCK_BYTES,
@@ -26,10 +28,7 @@ from playlog.llm.gram_tables import (
     Fields,
     add_up,
     cut_blocks,
-    each_row,
     table_rows,
-    unpack,
-    unpack_keys,
     with_values,
 )
 from playlog.workspace import stage, stage_and_free

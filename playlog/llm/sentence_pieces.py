@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from playlog.llm.batches import sliced_udf
-from playlog.llm.chunks import MARKER, TABLE_BYTES, ChunkTable
+from playlog.llm.chunks import MARKER, Segmenter
 from playlog.llm.documents import read_table, tokenizer_file, whole_text
+from playlog.llm.word_table import BLOCK_BYTES, encode_by_words
 
 MODEL_FILE = "piece_bpe_32k.model"
 
@@ -28,30 +29,30 @@ def keeps_words_apart(processor: SentencePieceProcessor) -> bool:
     return not any(MARKER in piece.lstrip(MARKER) for piece in pieces)
 
 
-def encode_pieces(docs: DataFrame, model_path: str, table_bytes: int = TABLE_BYTES) -> DataFrame:
-    """Add ``ids``, exactly as the library gives them without begin and end ids or sampling.
+def encode_pieces(docs: DataFrame, model_path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Each row's ``doc_id`` and ``ids``: the library's, without begin and end ids or sampling.
 
-    Each task keeps a table of its distinct marked words, segments each once, and joins the ids back
-    by position, so no text is shuffled. A model whose pieces can cross a marker, or that rewrites
-    its input, segments each text whole. Null and empty texts have no ids.
+    Each distinct marked word of the corpus is segmented once, and its ids are joined back by
+    position. A model whose pieces can cross a marker, or that rewrites its input, segments each
+    text whole. Null and empty texts have no ids, and a repeated row comes back each time.
     """
     model = Path(model_path).read_bytes()
-    by_words = keeps_words_apart(SentencePieceProcessor(model_proto=model))
 
-    def prepare():
+    def for_texts() -> Segmenter:
         processor = SentencePieceProcessor(model_proto=model)
+        return lambda texts: pa.array(processor.encode(texts.to_pylist(), num_threads=1), _IDS)
 
-        def segment(texts: pa.Array) -> pa.ListArray:
-            return pa.array(processor.encode(texts.to_pylist(), num_threads=1), _IDS)
+    if not keeps_words_apart(SentencePieceProcessor(model_proto=model)):
+        return docs.select("doc_id", sliced_udf(for_texts, "array<int>")(whole_text()).alias("ids"))
 
-        if not by_words:
-            return segment
-        # The library marks the start of what it is given. So a text gets a leading space, like
-        # every later word, and each word is passed on without it.
-        table = ChunkTable(lambda words: segment(pc.utf8_slice_codeunits(words, 1)), table_bytes)
-        return lambda texts: table.encode(pc.binary_replace_slice(texts, 0, 0, " "))
+    # The library marks the start of what it is given. So a text gets a leading space, like every
+    # later word, and each word is passed on without it.
+    def for_words() -> Segmenter:
+        segment = for_texts()
+        return lambda words: segment(pc.utf8_slice_codeunits(words, 1))
 
-    return docs.withColumn("ids", sliced_udf(prepare, "array<int>")(whole_text()))
+    marked = docs.select("doc_id", F.concat(F.lit(" "), whole_text()).alias("text"))
+    return encode_by_words(marked, for_words, block_bytes)
 
 
 def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:

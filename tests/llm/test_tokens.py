@@ -21,6 +21,8 @@ from playlog.llm.bin_search import best_fit, improve
 from playlog.llm.byte_pairs import load_encoder
 from playlog.llm.chunks import ChunkTable
 from playlog.llm.documents import tokenizer_file
+from playlog.llm.word_table import encode_by_words
+from tests.comparing import plan_of
 from tests.llm.corpus import documents, odd_rows, same_rows, with_clashes, write_documents
 
 PIECE_MODEL = tokenizer_file(sentence_pieces.MODEL_FILE)
@@ -56,6 +58,29 @@ def test_pieces_and_their_decoding_equal_the_library(spark, tmp_path):
     same_rows(sentence_pieces.piece_round_trip(spark, folder).collect(), expected)
 
 
+def test_each_word_of_a_corpus_is_segmented_once_across_blocks_and_shards(spark):
+    segmented = spark.sparkContext.accumulator(0)
+
+    def segment(words):
+        segmented.add(len(words))
+        return pa.array([list(word.encode()) for word in words.to_pylist()], pa.list_(pa.int32()))
+
+    rows = [(number, f" the w{number % 40} the é{number % 7}") for number in range(300)]
+    texts = documents(spark, rows + rows[:5], partitions=5)
+    encoded = encode_by_words(texts, lambda: segment, block_bytes=200, shard_words=50)
+    same_rows(encoded.collect(), [(n, list(text.encode())) for n, text in rows + rows[:5]])
+    assert segmented.value == 1 + 40 + 7
+    assert "Bucketed: true" in plan_of(encoded)
+    assert not spark.catalog.listTables(pattern="word_blocks*")
+
+
+def test_a_model_whose_pieces_cross_words_segments_texts_whole(spark, monkeypatch):
+    monkeypatch.setattr(sentence_pieces, "keeps_words_apart", lambda processor: False)
+    rows, library = odd_rows(100), SentencePieceProcessor(model_file=PIECE_MODEL)
+    encoded = sentence_pieces.encode_pieces(documents(spark, rows), PIECE_MODEL)
+    same_rows(encoded.collect(), [(doc_id, library.encode(text or "")) for doc_id, text in rows])
+
+
 def test_null_ids_decode_to_nothing(spark):
     rows = spark.createDataFrame([(None,), ([],), ([None],)], "ids array<int>")
     assert [
