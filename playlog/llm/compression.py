@@ -8,13 +8,14 @@ import zstandard
 
 from playlog.llm.batches import offsets_of, strings_at, utf8_bytes
 
-_LEVEL = 1
+# Byte planes gain little from a search for repeats. Spellings and runs of tokens do.
+_PLANE_LEVEL, _TEXT_LEVEL = 1, 7
 
 
 def pack(numbers: np.ndarray) -> bytes:
     """Compress an array, with the same byte of all its numbers side by side."""
     planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T
-    return zstandard.compress(planes.tobytes(), _LEVEL)
+    return zstandard.compress(planes.tobytes(), _PLANE_LEVEL)
 
 
 def unpack(packed: bytes, kind: type = np.float64) -> np.ndarray:
@@ -34,19 +35,22 @@ def unpack_keys(packed: bytes) -> np.ndarray:
 def pack_texts(texts: pa.Array) -> list[bytes]:
     """Compress texts, none null, as their sizes and their bytes."""
     data, offsets = utf8_bytes(texts)
-    return [pack(np.diff(offsets).astype(np.int32)), pack(data)]
+    return [pack(np.diff(offsets).astype(np.int32)), zstandard.compress(data, _TEXT_LEVEL)]
 
 
 def unpack_texts(packed: list[bytes]) -> pa.Array:
     sizes, data = packed
-    return strings_at(unpack(data, np.uint8), offsets_of(unpack(sizes, np.int32)))
+    return strings_at(zstandard.decompress(data), offsets_of(unpack(sizes, np.int32)))
 
 
 def pack_lists(lists: pa.ListArray) -> list[bytes]:
-    """Compress lists of 32-bit integers, none null, as their sizes and their elements."""
-    return [pack(lists.value_lengths().to_numpy()), pack(lists.flatten().to_numpy())]
+    """Compress lists of token ids, none null, as their sizes and the ids in the fewest bytes."""
+    ids = lists.flatten().to_numpy()
+    narrow = ids.astype(np.min_scalar_type(ids.max(initial=0))).tobytes()
+    return [pack(lists.value_lengths().to_numpy()), zstandard.compress(narrow, _TEXT_LEVEL)]
 
 
 def unpack_lists(packed: list[bytes]) -> pa.ListArray:
-    sizes, elements = (unpack(part, np.int32) for part in packed)
-    return pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), elements)
+    offsets, narrow = offsets_of(unpack(packed[0], np.int32)), zstandard.decompress(packed[1])
+    ids = np.frombuffer(narrow, f"u{len(narrow) // offsets[-1] if narrow else 1}")
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from playlog.llm.batches import sliced_udf
 from playlog.llm.chunks import MARKER, Segmenter
 from playlog.llm.documents import read_table, tokenizer_file, whole_text
-from playlog.llm.word_table import BLOCK_BYTES, encode_by_words
+from playlog.llm.word_table import Decoder, encode_by_words
 
 MODEL_FILE = "piece_bpe_32k.model"
 
@@ -29,54 +30,56 @@ def keeps_words_apart(processor: SentencePieceProcessor) -> bool:
     return not any(MARKER in piece.lstrip(MARKER) for piece in pieces)
 
 
-def encode_pieces(docs: DataFrame, model_path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def _text_segmenter(model: bytes) -> Segmenter:
+    processor = SentencePieceProcessor(model_proto=model)
+    return lambda texts: pa.array(processor.encode(texts.to_pylist(), num_threads=1), _IDS)
+
+
+def _word_segmenter(model: bytes) -> Segmenter:
+    """The library marks the start of what it is given, so a word goes in without its space."""
+    segment = _text_segmenter(model)
+    return lambda words: segment(pc.utf8_slice_codeunits(words, 1))
+
+
+def _decoder(model: bytes) -> Decoder:
+    processor = SentencePieceProcessor(model_proto=model)
+
+    def decode(lists: pa.ListArray) -> pa.Array:
+        each = (ids.values.drop_null().to_numpy().tolist() for ids in lists)
+        return pa.array([processor.decode(ids) if ids else "" for ids in each], pa.string())
+
+    return decode
+
+
+def encode_pieces(docs: DataFrame, model_path: str, decode: bool = False) -> DataFrame:
     """Each row's ``doc_id`` and ``ids``: the library's, without begin and end ids or sampling.
 
     Each distinct marked word of the corpus is segmented once, and its ids are joined back by
     position. A model whose pieces can cross a marker, or that rewrites its input, segments each
     text whole. Null and empty texts have no ids, and a repeated row comes back each time.
+    ``decode`` adds what :func:`decode_pieces` would, without a second Python worker per task.
     """
     model = Path(model_path).read_bytes()
-
-    def for_texts() -> Segmenter:
-        processor = SentencePieceProcessor(model_proto=model)
-        return lambda texts: pa.array(processor.encode(texts.to_pylist(), num_threads=1), _IDS)
-
     if not keeps_words_apart(SentencePieceProcessor(model_proto=model)):
-        return docs.select("doc_id", sliced_udf(for_texts, "array<int>")(whole_text()).alias("ids"))
-
-    # The library marks the start of what it is given. So a text gets a leading space, like every
-    # later word, and each word is passed on without it.
-    def for_words() -> Segmenter:
-        segment = for_texts()
-        return lambda words: segment(pc.utf8_slice_codeunits(words, 1))
-
+        segment = sliced_udf(partial(_text_segmenter, model), "array<int>")
+        encoded = docs.select("doc_id", segment(whole_text()).alias("ids"))
+        return decode_pieces(encoded, model_path) if decode else encoded
+    # A leading space gives the first word its marker, like every later one.
     marked = docs.select("doc_id", F.concat(F.lit(" "), whole_text()).alias("text"))
-    return encode_by_words(marked, for_words, block_bytes)
+    decoder = partial(_decoder, model) if decode else None
+    return encode_by_words(marked, partial(_word_segmenter, model), decoder)
 
 
 def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
     """Add ``decoded``, the library's text for ``ids``. A null list gives an empty text."""
-    model = Path(model_path).read_bytes()
-
-    def prepare():
-        processor = SentencePieceProcessor(model_proto=model)
-
-        def decode(lists: pa.ListArray) -> pa.Array:
-            each = (ids.values.drop_null().to_numpy().tolist() for ids in lists)
-            return pa.array([processor.decode(ids) if ids else "" for ids in each], pa.string())
-
-        return decode
-
-    ids = F.coalesce("ids", F.array().cast("array<int>"))
-    return rows.withColumn("decoded", sliced_udf(prepare, "string")(ids))
+    decode = sliced_udf(partial(_decoder, Path(model_path).read_bytes()), "string")
+    return rows.withColumn("decoded", decode(F.coalesce("ids", F.array().cast("array<int>"))))
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text decoded from them."""
-    model_path = tokenizer_file(MODEL_FILE)
-    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model_path)
-    return decode_pieces(encoded, model_path).select(
+    docs = read_table(spark, data_dir, "documents")
+    return encode_pieces(docs, tokenizer_file(MODEL_FILE), decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -37,7 +37,9 @@ from playlog.workspace import new_folder
 BLOCK_BYTES = 2**23
 SHARD_WORDS = 2**21
 
-_WORDS_AT_ONCE = 2**17
+Decoder = Callable[[pa.ListArray], pa.Array]
+
+_WORDS_AT_ONCE = 2**16
 _PACKED = pa.list_(pa.binary())
 _REQUEST = pa.schema(
     {"block": pa.int64(), "shard": pa.int64(), "slots": pa.binary(), "words": _PACKED}
@@ -126,6 +128,7 @@ def _lay_out(block: pa.Table, answers: pa.Table) -> pa.Table:
 def encode_by_words(
     texts: DataFrame,
     prepare: Callable[[], Segmenter],
+    prepare_decoder: Callable[[], Decoder] | None = None,
     block_bytes: int = BLOCK_BYTES,
     shard_words: int = SHARD_WORDS,
 ) -> DataFrame:
@@ -133,7 +136,8 @@ def encode_by_words(
 
     ``prepare`` is called once per shard for the function that segments its words. A task holds a
     block of about ``block_bytes``, or one longer text, or a table of about ``shard_words`` at most.
-    Only the blocks' distinct words and their ids are shuffled, never a text.
+    Only the blocks' distinct words and their ids are shuffled, never a text. ``prepare_decoder``
+    adds the text ``decoded`` from the ids, in the worker that holds them anyway.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,6 +146,13 @@ def encode_by_words(
                 yield _block_of(batch[run])
         pa.default_memory_pool().release_unused()
 
+    def lay_out(block: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = _lay_out(block, answers)
+        if prepare_decoder:
+            rows = rows.append_column("decoded", prepare_decoder()(rows["ids"].combine_chunks()))
+        pa.default_memory_pool().release_unused()
+        return rows
+
     id_type = texts.schema["doc_id"].dataType.simpleString()
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = texts.select("doc_id", "text").mapInArrow(
@@ -151,9 +162,10 @@ def encode_by_words(
     blocks = _stage_by_block(blocks, partitions)
     shards = max(partitions, math.ceil((blocks.agg(F.sum("size")).first()[0] or 0) / shard_words))
     answers = _answers(_requests(blocks, shards), prepare)
+    decoded = ", decoded string" if prepare_decoder else ""
     return (
         blocks.drop("size", "words")
         .groupBy("block")
         .cogroup(answers.groupBy("block"))
-        .applyInArrow(_lay_out, f"doc_id {id_type}, ids array<int>")
+        .applyInArrow(lay_out, f"doc_id {id_type}, ids array<int>{decoded}")
     )

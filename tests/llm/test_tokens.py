@@ -20,6 +20,7 @@ from playlog.llm import packing, sentence_pieces
 from playlog.llm.bin_search import best_fit, improve
 from playlog.llm.byte_pairs import load_encoder
 from playlog.llm.chunks import ChunkTable
+from playlog.llm.compression import pack_lists, pack_texts, unpack_lists, unpack_texts
 from playlog.llm.documents import tokenizer_file
 from playlog.llm.word_table import encode_by_words
 from tests.comparing import plan_of
@@ -77,8 +78,16 @@ def test_each_word_of_a_corpus_is_segmented_once_across_blocks_and_shards(spark)
 def test_a_model_whose_pieces_cross_words_segments_texts_whole(spark, monkeypatch):
     monkeypatch.setattr(sentence_pieces, "keeps_words_apart", lambda processor: False)
     rows, library = odd_rows(100), SentencePieceProcessor(model_file=PIECE_MODEL)
-    encoded = sentence_pieces.encode_pieces(documents(spark, rows), PIECE_MODEL)
-    same_rows(encoded.collect(), [(doc_id, library.encode(text or "")) for doc_id, text in rows])
+    encoded = sentence_pieces.encode_pieces(documents(spark, rows), PIECE_MODEL, decode=True)
+    expected = [(doc_id, library.encode(text or "")) for doc_id, text in rows]
+    same_rows(encoded.collect(), [(n, ids, library.decode(ids) or "") for n, ids in expected])
+
+
+@settings(deadline=None)
+@given(st.lists(st.text()), st.lists(st.lists(st.integers(0, 2**31 - 1))))
+def test_compressed_texts_and_ids_come_back_unchanged(texts, lists):
+    assert unpack_texts(pack_texts(pa.array(texts, pa.string()))).to_pylist() == texts
+    assert unpack_lists(pack_lists(pa.array(lists, pa.list_(pa.int32())))).to_pylist() == lists
 
 
 def test_null_ids_decode_to_nothing(spark):
