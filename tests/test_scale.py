@@ -33,7 +33,7 @@ def stuck_key(spark):
 
 def test_a_stuck_key_is_cut_into_many_blocks(stuck_key):
     blocks = time_blocks(with_key(stuck_key), [EXPIRY_MS])
-    assert blocks.agg(F.max(F.size("times"))).first()[0] == POLLS // 40
+    assert blocks.agg(F.max(F.size("times"))).first()[0] == POLLS // (10 * 24)
 
 
 def test_a_busy_listener_is_sorted_in_many_slices(stuck_key):
