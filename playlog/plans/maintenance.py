@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playlog.functions.clock import calendar_parts, parse_stored_time
 from playlog.schemas import CALENDAR_COLUMNS, PLAY_COLUMNS, STORED_PLAY
+from playlog.sources import files
 from playlog.sources.play_tables import FILE_ROWS, MONTH, Month, ParquetPlayTable
 from playlog.sources.tables import read_plays
 from playlog.workspace import new_folder, stage
@@ -117,11 +118,11 @@ def compact(table: ParquetPlayTable, file_rows: int = FILE_ROWS) -> DataFrame:
         if largest > file_rows or before[year, month] > allowed[year, month]
     }
     if untidy:
-        files = F.array_max(
+        wanted_files = F.array_max(
             F.array(*(F.when(_is_month(month), count) for month, count in untidy.items()))
         )
         dealt = _in_months(table.read(), untidy).repartition(
-            sum(untidy.values()), *MONTH, F.pmod(F.xxhash64("id"), files)
+            sum(untidy.values()), *MONTH, F.pmod(F.xxhash64("id"), wanted_files)
         )
         table.replace_months(dealt, untidy, file_rows)
     report = [
@@ -139,11 +140,14 @@ def export_months(plays: DataFrame, path: str, months: Sequence[Month] | None =
     """Write one folder per stored year and month, and check the row counts by reading back.
 
     Only the folders of the months written are replaced. ``months`` narrows the export to some
-    ``(year, month)`` pairs. Null and impossible values get folders like any other.
+    ``(year, month)`` pairs. Null and impossible values get folders like any other. A month that
+    was exported before stays readable until its successor is checked, and is then kept aside.
     """
     source = _in_months(plays, months).select(*STORED_PLAY.names)
-    writer = source.hint("rebalance", *MONTH).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=MONTH)
+    export = ParquetPlayTable(plays.sparkSession, path)
+    files.make_folder(export.spark, path)
+    export.finish_rewrites()
+    _rewrite(export, source, _months_of(source))
 
     written = _in_months(read_export(plays.sparkSession, path), months)
     miscounted = source.groupBy(*MONTH).count().subtract(written.groupBy(*MONTH).count()).first()

@@ -155,6 +155,20 @@ def test_exporting_one_month_again_leaves_the_others(spark, tmp_path):
     assert_same_rows(read_export(spark, str(tmp_path)).collect(), grown.collect())
 
 
+def test_exporting_again_deletes_no_file(spark, tmp_path):
+    export_months(frame(spark, [play(1)], STORED_PLAY), str(tmp_path))
+    before = {path.name for path in tmp_path.rglob("*.parquet")}
+    export_months(frame(spark, [play(2)], STORED_PLAY), str(tmp_path))
+
+    assert values(read_export(spark, str(tmp_path)), "id") == [2]
+    assert before < {path.name for path in tmp_path.rglob("*.parquet")}
+
+
+def test_an_export_of_nothing_can_be_read(spark, tmp_path):
+    export_months(frame(spark, [], STORED_PLAY), f"{tmp_path}/export")
+    assert read_export(spark, f"{tmp_path}/export").isEmpty()
+
+
 def test_an_old_load_merged_late_and_twice_only_adds_its_plays(spark, tmp_path):
     new = frame(spark, [play(1, START + DAY, song_name=None)], STORED_PLAY)
     old = frame(spark, [play(2, song_name="Demo"), play(3, timestamp=None)], STORED_PLAY)
