@@ -7,20 +7,21 @@ import json
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path as it names it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``, without hidden ones; empty if the folder is absent."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
@@ -29,20 +30,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.mkdirs(location):
         raise OSError(f"cannot create {path}")
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if there is one already."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.create(location, False).close()
 
 
 def write_note(spark: SparkSession, path: str, note: dict | list) -> None:
     """Keep a few figures as JSON, in place of those written before."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(json.dumps(note).encode())
@@ -52,7 +53,7 @@ def write_note(spark: SparkSession, path: str, note: dict | list) -> None:
 
 def read_note(spark: SparkSession, path: str) -> dict | list | None:
     """What :func:`write_note` kept; ``None`` if it never ran or was cut short."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
@@ -66,8 +67,8 @@ def read_note(spark: SparkSession, path: str) -> dict | list | None:
 
 def rename(spark: SparkSession, folder: str, path: str) -> None:
     """Give a folder a free ``path``, so that readers there see all of it at once."""
-    file_system, location = _resolve(spark, path)
-    _, origin = _resolve(spark, folder)
+    file_system, location = resolve(spark, path)
+    _, origin = resolve(spark, folder)
     file_system.mkdirs(location.getParent())
     if file_system.exists(location) or not file_system.rename(origin, location):
         raise OSError(f"cannot rename {folder} to {path}")

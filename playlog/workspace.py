@@ -1,19 +1,22 @@
 """Intermediate results, kept in the folder that the cluster shares.
 
 Executors come and go, so anything that is read twice or cuts a long lineage is written under
-``spark.checkpoint.dir``. Nothing is removed from there: results are lazy and may still point at
-it. Give the folder an expiry rule.
+``spark.checkpoint.dir``. Results are lazy and may still point there, so only a step's own scratch
+folders are removed. Give the shared folder an expiry rule.
 """
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlog.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -51,6 +54,28 @@ def stage_and_free(rows: DataFrame, purpose: str) -> DataFrame:
         return stage(rows, purpose)
 
 
+@contextmanager
+def scratch(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``stage_and_free``, for bulky tables that nothing reads after the block.
+
+    They go to a new folder of their own, which is removed on leaving.
+    """
+    folder, numbers = new_folder(spark, purpose), itertools.count()
+
+    def keep(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(numbers)}"
+        with session_setting(spark, _FREE_SHUFFLES_SETTING, "true"):
+            rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    files.make_folder(spark, folder)
+    try:
+        yield keep
+    finally:
+        file_system, location = files.resolve(spark, folder)
+        file_system.delete(location, True)
+
+
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a setting for the jobs that run inside, and put it back."""
