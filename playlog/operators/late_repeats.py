@@ -6,8 +6,10 @@ an expiry before or after it, and nothing that has passed is withdrawn.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections.abc import Iterator
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from playlog.functions.clock import floor_to
 from playlog.operators.joins import splittable
 from playlog.operators.ranking import first_rows, number_rows
 from playlog.operators.repeats import EXPIRY_MS, with_key
-from playlog.workspace import stage
+from playlog.workspace import stage, stage_parts
 
 SLICE_ROWS = 1_000_000
 
@@ -27,64 +29,82 @@ def _unblocked(instants: DataFrame, passed: DataFrame, expiry_ms: int) -> DataFr
     """The instants that are an expiry or more from all that ``passed``, at most three per slot."""
     slot = floor_to("polled_at_ms", expiry_ms)
     reach = passed.select(
-        F.to_json("key").alias("play"),
+        F.col("play").alias("passed_play"),
         F.col("polled_at_ms").alias("passed_ms"),
         F.explode(F.array(slot - expiry_ms, slot, slot + expiry_ms)).alias("near"),
     )
-    is_near = (instants.play == reach.play) & (slot == F.col("near"))
+    is_near = (F.col("play") == F.col("passed_play")) & (slot == F.col("near"))
     is_blocked = F.abs(F.col("polled_at_ms") - F.col("passed_ms")) < expiry_ms
     return instants.join(reach, is_near & is_blocked, "left_anti")
 
 
 def _judge_slices(instants: DataFrame, expiry_ms: int) -> DataFrame:
-    """Apply the rule within each slice. ``given`` rows passed in another, and only block."""
+    """Apply the rule within each slice. Each poll that passes strikes out all that it blocks."""
 
     def judge(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(name, "ascending") for name in _LANDING_ORDER])
-        passed, own = defaultdict(list), []
-        columns = (rows[name].to_pylist() for name in ("play", "polled_at_ms", "given"))
-        for row, (play, time, given) in enumerate(zip(*columns)):
-            slot = time // expiry_ms
-            near = (other for step in (0, -1, 1) for other in passed.get((play, slot + step), ()))
-            if given or all(abs(time - other) >= expiry_ms for other in near):
-                passed[play, slot].append(time)
-                own += [] if given else [row]
-        return rows.take(pa.array(own, pa.int64()))
+        rows = rows.sort_by("number")
+        keys, times = rows["first_number"].to_numpy(), rows["polled_at_ms"].to_numpy()
+        by_time = np.lexsort((times, keys))
+        # One time line for all keys, on which they lie an expiry apart.
+        gaps = np.where(np.diff(keys[by_time]), expiry_ms, np.diff(times[by_time]))
+        line, places = np.append(0, np.minimum(gaps, expiry_ms).cumsum()), np.empty_like(times)
+        places[by_time] = line
+        starts, ends = (np.searchsorted(line, places + end) for end in (1 - expiry_ms, expiry_ms))
+        settled, passed, row = bytearray(len(rows)), [], 0
+        marks = np.frombuffer(settled, bool)
+        while row >= 0:
+            passed.append(row)
+            marks[by_time[starts[row] : ends[row]]] = True
+            row = settled.find(False, row)
+        return rows.take(passed)
 
     judged = instants.groupBy("slice").applyInArrow(judge, instants.schema.toNullable())
     return stage(judged, "passed-polls")
 
 
+def _judge_in_turns(instants: DataFrame, expiry_ms: int, slice_rows: int) -> Iterator[DataFrame]:
+    """What passes in each turn, which takes the next ``slice_rows`` landings of every key.
+
+    A verdict depends only on earlier landings, so each instant is read and judged once, knowing
+    what its key passed in the turns before. All but the most crowded keys are done in the first.
+    """
+    numbered = number_rows(instants, ["play", *_LANDING_ORDER])
+    spans = numbered.groupBy("play").agg(
+        F.min("number").alias("first_number"), F.count("*").alias("instants")
+    )
+    dealt = (
+        numbered.join(splittable(spans), "play")
+        .withColumn("turn", F.expr(f"(number - first_number) div {slice_rows}"))
+        .withColumn("slice", F.expr(f"first_number div {slice_rows}"))
+    )
+    earlier = None
+    for turn, waiting in enumerate(stage_parts(dealt, "turn", "late-turns")):
+        if turn:
+            earlier = stage(earlier.where(F.col("instants") > turn * slice_rows), "passed-polls")
+            waiting = _unblocked(waiting, earlier, expiry_ms)
+        passed = _judge_slices(waiting, expiry_ms)
+        earlier = earlier.union(passed) if turn else passed
+        yield passed.select("poll_id")
+
+
 def admit_as_landed(
     events: DataFrame, passed: DataFrame, expiry_ms: int = EXPIRY_MS, slice_rows: int = SLICE_ROWS
 ) -> DataFrame:
     """The ``events`` that pass in ``(landed_at_ms, poll_id)`` order, after those that ``passed``.
 
-    The distinct instants are sorted by key and time and judged in slices of equal size, so a hot
-    key spans several. Those slices are told what passed at their neighbours' edges and judged again
-    until nothing changes. That comes about because a verdict depends only on earlier landings.
+    Most keys are polled for less than an expiry, and pass their first landing by a plain
+    aggregation. The others are judged in slices of less than twice ``slice_rows`` instants.
     """
+    play = F.to_json("key").alias("play")
     firsts = first_rows(with_key(events), ["key", "polled_at_ms"], _LANDING_ORDER)
-    instants = firsts.select(F.to_json("key").alias("play"), "polled_at_ms", *_LANDING_ORDER)
-    instants = (
-        number_rows(_unblocked(instants, with_key(passed), expiry_ms), ["play", "polled_at_ms"])
-        .selectExpr("*", f"number div {slice_rows} AS slice", "false AS given")
-        .drop("number")
-    )
-    stretches = instants.groupBy("play", "slice").agg(
-        F.min("polled_at_ms").alias("from_ms"), F.max("polled_at_ms").alias("to_ms")
+    instants = firsts.select(play, "polled_at_ms", *_LANDING_ORDER)
+    before = with_key(passed).select(play, "polled_at_ms")
+    instants = stage(_unblocked(instants, before, expiry_ms), "instants")
+    lives = instants.groupBy("play").agg(
+        F.min(F.struct(*_LANDING_ORDER))["poll_id"].alias("poll_id"),
+        (F.max("polled_at_ms") - F.min("polled_at_ms") < expiry_ms).alias("is_brief"),
     )
-    winners = _judge_slices(instants, expiry_ms)
-    is_settled = instants.where("slice > 0").isEmpty()
-    while not is_settled:
-        given = (
-            winners.withColumnRenamed("slice", "own")
-            .join(splittable(stretches), "play")
-            .where(f"slice != own AND polled_at_ms - from_ms > -{expiry_ms}")
-            .where(f"polled_at_ms - to_ms < {expiry_ms}")
-            .withColumn("given", F.lit(True))
-        )
-        again = _judge_slices(instants.union(given.select(*instants.columns)), expiry_ms)
-        is_settled = again.union(winners).groupBy("poll_id").count().where("count = 1").isEmpty()
-        winners = again
+    lasting = instants.join(splittable(lives.where("NOT is_brief")), "play", "left_semi")
+    brief = lives.where("is_brief").select("poll_id")
+    winners = reduce(DataFrame.union, _judge_in_turns(lasting, expiry_ms, slice_rows), brief)
     return first_rows(events.join(winners, "poll_id", "left_semi"), ["poll_id"], ["landed_at_ms"])

@@ -48,6 +48,14 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_parts(rows: DataFrame, part: str, purpose: str) -> Iterator[DataFrame]:
+    """As ``stage``, but a table of its own for each whole number in ``part``, ascending."""
+    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder, partitionBy=part)
+    names = sorted(files.list_names(spark, folder), key=lambda name: int(name.partition("=")[2]))
+    return (spark.read.schema(rows.drop(part).schema).parquet(f"{folder}/{name}") for name in names)
+
+
 def stage_and_free(rows: DataFrame, purpose: str) -> DataFrame:
     """As ``stage``, and Spark frees the shuffle files at once, not at some later collection."""
     with session_setting(rows.sparkSession, _FREE_SHUFFLES_SETTING, "true"):

@@ -8,6 +8,7 @@ import random
 import pytest
 
 from playlog.cli import main
+from playlog.operators import late_repeats
 from playlog.operators.late_repeats import admit_as_landed
 from playlog.plans.ingest import published_events
 from playlog.plans.recovery import recovered_events, recovery_outcomes
@@ -25,7 +26,7 @@ def arguments(folder) -> list[str]:
     return [f"--source={folder}/polls", f"--topic={folder}/topic", f"--state-dir={folder}"]
 
 
-@pytest.mark.parametrize("slice_rows", [1_000, 90])
+@pytest.mark.parametrize("slice_rows", [1_000, 90, 20])
 def test_the_rule_matches_a_plain_loop_also_across_slices(spark, slice_rows):
     draw = random.Random(3)
     times = [draw.randrange(60) for _ in range(400)]
@@ -43,6 +44,22 @@ def test_the_rule_matches_a_plain_loop_also_across_slices(spark, slice_rows):
     assert values(found, "poll_id") == sorted(row[0] for row in passed[2:])
 
 
+def test_no_poll_of_a_crowded_key_is_judged_twice_and_none_of_a_brief_key(spark, monkeypatch):
+    judged, judge_slices = [], late_repeats._judge_slices
+
+    def watched(instants, expiry_ms):
+        judged.extend(values(instants, "poll_id"))
+        return judge_slices(instants, expiry_ms)
+
+    monkeypatch.setattr(late_repeats, "_judge_slices", watched)
+    crowded = [(at, at, at, "stuck", 0) for at in range(400)]
+    brief = [(1_000 + at, -at, at % 7, "song", at // 7) for at in range(70)]
+    events, nothing = (spark.createDataFrame(rows, LANDED) for rows in (crowded + brief, []))
+    found = admit_as_landed(events, nothing, expiry_ms=7, slice_rows=50)
+    assert values(found, "poll_id") == [*range(0, 400, 7), *range(1_006, 1_070, 7)]
+    assert len(judged) == len(set(judged)) and max(judged) < 400
+
+
 def test_a_late_poll_is_judged_against_both_sides_after_restarts(spark, tmp_path):
     for file, (minute, landed) in enumerate([(5, 5), (0, 6), (15, 3 * 24 * 60), (10, 9 * 24 * 60)]):
         land(tmp_path / "polls", [poll(minute, START + minute * MINUTE, answer())], POLL)
