@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playlog.sources import files
+from playlog.sources.ranges import parts_of, touched_ranges, within
 
 _WHOLE = "whole"
 _ADDED = "added"
 _FOLDED = "folded"
+_PAGE_ROWS = 2_000
 
 
 def check_load_name(load: str) -> str:
@@ -45,8 +47,9 @@ class VersionedTable:
     writes only its own rows, and readers merge. More than ``compact_after`` folders of one age are
     folded into one of the next, so a row is rewritten a logarithmic number of times.
 
-    With ``part``, a SQL expression for a whole number that follows from a row's key, each write
-    has a folder per part, and :meth:`read_like` opens only the parts that some rows fall in.
+    With ``part``, a column of whole numbers that follows from a row's key, each write has a folder
+    for every ``part_size`` of its values, and files that are sorted by it. :meth:`read_like` then
+    opens only the folders that some rows fall in, and Parquet skips the pages between them.
     """
 
     def __init__(
@@ -57,6 +60,7 @@ class VersionedTable:
         merge: Callable[[DataFrame], DataFrame] | None = None,
         compact_after: int = 20,
         part: str | None = None,
+        part_size: int = 1,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
@@ -64,6 +68,7 @@ class VersionedTable:
         self._merge = merge
         self._compact_after = compact_after
         self._part = part
+        self._part_size = part_size
         self._live: list[_Layer] = []
         self._superseded: list[str] = []
         self._loads: set[str] = set()
@@ -82,23 +87,19 @@ class VersionedTable:
         """The committed rows; none if nothing was written yet."""
         return self._read([layer.folder for layer in self._live])
 
-    def read_like(self, rows: DataFrame) -> DataFrame:
-        """At least the committed rows that are in the same parts as any of ``rows``."""
+    def read_like(self, rows: DataFrame, reach: int = 0) -> DataFrame:
+        """At least the committed rows whose ``part`` column is within ``reach`` of any of ``rows``."""
         if self._part is None or self.is_new():
             return self.read()
-        return self.read_parts(row[0] for row in rows.selectExpr(self._part).distinct().collect())
-
-    def read_parts(self, parts: Iterable[int]) -> DataFrame:
-        """The committed rows of some parts."""
-        wanted = {f"part={part}" for part in parts}
-        return self._read(
-            [
-                f"{layer.folder}/{name}"
-                for layer in self._live
-                for name in files.list_names(self.spark, layer.folder)
-                if name in wanted
-            ]
-        )
+        ranges = touched_ranges(rows, self._part, self._part_size, reach)
+        wanted = {f"part={part}" for part in parts_of(ranges, self._part_size)}
+        folders = [
+            f"{layer.folder}/{name}"
+            for layer in self._live
+            for name in files.list_names(self.spark, layer.folder)
+            if name in wanted
+        ]
+        return self._read(folders, within(self._part, ranges))
 
     def replace(self, rows: DataFrame, load: str | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -122,10 +123,11 @@ class VersionedTable:
     def _newest_peers(self) -> list[_Layer]:
         return [layer for layer in self._live if layer.folds == self._live[-1].folds]
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
+    def _read(self, folders: Sequence[str], wanted: str = "true") -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
         rows = self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+        rows = rows.where(wanted)
         return self._merge(rows) if self._merge and len(self._live) > 1 else rows
 
     def _note(self, kind: str, folder: str, load: str) -> None:
@@ -145,8 +147,13 @@ class VersionedTable:
         if self._part is None:
             writer = rows.write
         else:
-            parted = rows.withColumn("part", F.expr(self._part))
-            writer = parted.hint("rebalance", "part").write.partitionBy("part")
+            writer = (
+                rows.withColumn("part", F.expr(f"{self._part} div {self._part_size}"))
+                .hint("rebalance", "part")
+                .sortWithinPartitions("part", self._part)
+                .write.partitionBy("part")
+                .option("parquet.page.row.count.limit", _PAGE_ROWS)
+            )
         writer.parquet(f"{self.path}/data/{folder}")
         number = len(self._live) + len(self._superseded)
         files.create_marker(self.spark, f"{self.path}/commits/{number:012d}.{kind}.{folder}.{load}")

@@ -1,6 +1,6 @@
 """Continuous ingest that keeps the repeat rule however late a poll lands.
 
-Every published poll's key and time is kept, by day, and a batch reads the days near its own polls.
+Every published poll's key and time is kept, and a batch reads the times near its own polls.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ from playlog.workspace import cached, stage
 _PUBLISHED = "song_id string, timestamp bigint, polled_at_ms bigint"
 _LATE = """poll_id bigint, listener_id bigint, polled_at_ms bigint, landed_at_ms bigint,
     published boolean"""
-_DAY = f"polled_at_ms div {DAY_MS}"
 
 
 def late_landings(spark: SparkSession, settings: IngestSettings) -> VersionedTable:
@@ -46,7 +45,9 @@ def start_late_ingest(
     settings.check(spark)
     expiry_ms, topic = settings.expiry_ms, open_topic(spark, settings.topic, settings.kafka_options)
     quarantine, late = poll_quarantine(spark, settings.state_dir), late_landings(spark, settings)
-    published = VersionedTable(spark, f"{settings.state_dir}/sent_polls", _PUBLISHED, part=_DAY)
+    published = VersionedTable(
+        spark, f"{settings.state_dir}/sent_polls", _PUBLISHED, part="polled_at_ms", part_size=DAY_MS
+    )
     if polls is None:
         written = "unix_millis(_metadata.file_modification_time) AS landed_at_ms"
         polls = landed_polls(file_stream(spark), settings.source, settings.source_format, written)
@@ -54,9 +55,7 @@ def start_late_ingest(
     def publish(batch: DataFrame, load: str) -> None:
         with cached(batch):
             events = batch.where(is_valid()).select(*POLL_COLUMNS, "landed_at_ms", *EVENT_COLUMNS)
-            first, last = (f"(polled_at_ms {side} {expiry_ms}) div {DAY_MS}" for side in "-+")
-            days = events.selectExpr(f"explode(sequence({first}, {last}))").distinct().collect()
-            earlier = published.read_parts(day for (day,) in days)
+            earlier = published.read_like(events, reach=expiry_ms)
             passed = stage(admit_as_landed(events, earlier, expiry_ms), "admitted")
             quarantine.add(broken_polls(batch), load)
             topic.publish(encode_events(passed, "landed_at_ms"), load)

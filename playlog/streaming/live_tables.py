@@ -34,7 +34,6 @@ CHART_SIZE = 3
 LATE_AFTER_MS = 10 * MINUTE_MS
 
 _WINDOW_SONG = ["window_start_ms", "song_id"]
-_COUNTS_PART_MS = DAY_MS
 
 
 @dataclass(frozen=True)
@@ -144,12 +143,12 @@ def _merge_charts(rows: DataFrame) -> DataFrame:
 
 
 class _SlidingChart(LiveTable):
-    """All songs' counts are kept beside the chart, by date. A batch reads the dates it touches."""
+    """All songs' counts are kept beside the chart. A batch reads the windows that it touches."""
 
     def _writer(self, table: VersionedTable) -> Callable[[DataFrame, str], None]:
         schema = "window_start_ms bigint, song_id string, plays bigint"
-        part = f"window_start_ms div {_COUNTS_PART_MS}"
-        counts = VersionedTable(table.spark, f"{table.path}/counts", schema, _add_plays, part=part)
+        by_day = {"part": "window_start_ms", "part_size": DAY_MS}
+        counts = VersionedTable(table.spark, f"{table.path}/counts", schema, _add_plays, **by_day)
 
         def write(batch: DataFrame, load: str) -> None:
             with cached(_add_plays(batch)) as added:

@@ -18,21 +18,23 @@ from playlog.streaming.runner import start_batches
 from playlog.workspace import cached, new_folder
 
 _EVENT_TIME = r'"timestamp" ?: ?(1[0-9]{12})[ ,}]'
-_UNDATED_PARTS = 16
+_UNDATED_DAYS = 16
+_DIGEST = "digest binary, filed_ms bigint"
 
 
 def _digested(messages: DataFrame) -> DataFrame:
-    """Add each value's ``digest``, and the ``day`` under which it is filed.
+    """Add each value's ``digest``, and the time ``filed_ms`` under which it is kept.
 
-    Copies name the same event time, so a batch needs only the days of its own events. Values that
-    name none are filed by their digest, under negative numbers.
+    Copies name the same event time, so a batch needs only the times of its own events. Values that
+    name none are filed by their digest, over some days of negative times.
     """
     event_ms = F.regexp_extract(F.col("msg_value").cast("string"), _EVENT_TIME, 1).try_cast("long")
-    undated = -1 - F.pmod(F.hash("digest"), F.lit(_UNDATED_PARTS))
+    day = -1 - F.pmod(F.hash("digest"), F.lit(_UNDATED_DAYS)).cast("long")
+    undated = day * DAY_MS - F.pmod(F.xxhash64("digest"), F.lit(DAY_MS))
     return (
         messages.where("msg_value IS NOT NULL")
         .select(*POSITION_COLUMNS, "msg_value", F.unhex(F.sha2("msg_value", 256)).alias("digest"))
-        .withColumn("day", F.coalesce(F.floor(event_ms / DAY_MS), undated))
+        .withColumn("filed_ms", F.coalesce(event_ms, undated))
     )
 
 
@@ -44,8 +46,8 @@ def start_forwarding(
     Copies may be any time apart, so the digest of every value is kept for good, in a table beside
     the checkpoint. Headers name the position that each message was taken from.
     """
-    spark = messages.sparkSession
-    seen = VersionedTable(spark, f"{checkpoint}/digests", "digest binary, day bigint", part="day")
+    spark, path = messages.sparkSession, f"{checkpoint}/digests"
+    seen = VersionedTable(spark, path, _DIGEST, part="filed_ms", part_size=DAY_MS)
 
     def forward(batch: DataFrame, load: str) -> None:
         firsts = first_rows(batch, ["digest"], POSITION_COLUMNS)

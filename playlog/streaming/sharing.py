@@ -18,7 +18,6 @@ _MINUTE = ["listener_id", "minute_ms"]
 _FIGURES = ("devices", "songs", "polls")
 _POLL = "listener_id bigint, minute_ms bigint, poll_id bigint, device_name string, song_id string"
 _ALERT = "listener_id bigint, minute_ms bigint, devices bigint, songs bigint, polls bigint"
-_DAY = f"minute_ms div {DAY_MS}"
 
 
 def _alerts(polls: DataFrame) -> DataFrame:
@@ -42,14 +41,14 @@ def _latest(alerts: DataFrame) -> DataFrame:
 class SharingAlerts:
     """An alert table with one row per suspicious minute, however late its polls arrive.
 
-    The distinct polls are kept by day. A batch reads only the days that it touches, judges its own
-    minutes again and upserts their alerts, so nothing waits for a watermark or is dropped by one.
+    The distinct polls are kept in the order of their time. A batch reads around its own minutes,
+    judges them again and upserts their alerts, so nothing waits for a watermark or is dropped.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._checkpoint = f"{path}/checkpoint"
         self._polls = VersionedTable(
-            spark, f"{path}/polls", _POLL, lambda r: r.distinct(), part=_DAY
+            spark, f"{path}/polls", _POLL, lambda r: r.distinct(), part="minute_ms", part_size=DAY_MS
         )
         self._alerts = VersionedTable(spark, path, _ALERT, _latest)
 
