@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.functions.clock import MINUTE_MS, SECOND_MS, floor_to, utc_date, whole_units
-from playlog.functions.documents import NUMBER_PATTERN, STRING_PATTERN
+from playlog.functions.documents import NUMBER_PATTERN, STRING_PATTERN, is_too_deep
+from playlog.operators.deep_documents import deep_paths
 from playlog.operators.joins import splittable
 from playlog.operators.parsing import with_document
 from playlog.operators.polls import is_answered, is_track, is_valid, parse_polls
@@ -78,10 +79,16 @@ def count_payload_paths(polls: DataFrame) -> DataFrame:
     """Every JSON path and value type, with its number of polls and its first and last sighting.
 
     Polls are reduced to their skeletons and counted by the skeleton's digest. There are far fewer
-    skeletons than polls, and only those are walked, level by level until nothing is left.
+    skeletons than polls, and only those are walked, level by level until nothing is left. A payload
+    that nests too deep for Spark's parser is its own skeleton, and is walked in Python.
     """
-    objects = with_document(polls, "payload", "struct<any: variant>").where("document IS NOT NULL")
-    shaped = objects.selectExpr("poll_id", "polled_at_ms", f"{_skeleton('payload')} AS skeleton")
+    objects = with_document(polls, "payload", "struct<any: variant>")
+    shaped = objects.where(f"document IS NOT NULL OR {is_too_deep('payload')}").selectExpr(
+        "poll_id",
+        "polled_at_ms",
+        "document IS NULL AS is_deep",
+        f"if(document IS NULL, payload, {_skeleton('payload')}) AS skeleton",
+    )
     shaped = stage(shaped.withColumn("shape", F.unhex(F.md5("skeleton"))), "payload-shapes")
     sightings = (
         shaped.drop("skeleton")
@@ -93,7 +100,8 @@ def count_payload_paths(polls: DataFrame) -> DataFrame:
             F.max("polled_at_ms").alias("last_seen_ms"),
         )
     )
-    skeletons = shaped.select("shape", "skeleton").distinct()
+    deep = shaped.where("is_deep").selectExpr("shape", "make_valid_utf8(skeleton) AS text")
+    skeletons = shaped.where("NOT is_deep").select("shape", "skeleton").distinct()
     level = skeletons.selectExpr("shape", "string(NULL) AS path", "parse_json(skeleton) AS value")
     paths = []
     while not paths or not level.isEmpty():
@@ -103,6 +111,7 @@ def count_payload_paths(polls: DataFrame) -> DataFrame:
     return (
         polls.sparkSession.read.schema("shape binary, path string, json_type string")
         .parquet(*paths)
+        .union(deep_paths(deep.distinct()))
         .distinct()
         .join(splittable(sightings), "shape")
         .groupBy("path", "json_type")
