@@ -16,6 +16,7 @@ from playlog.workspace import stage
 COUNTS_PER_TASK = 4_000_000
 MEMBERS_PER_SHARD = 50_000
 SETS_PER_LANE = 10_000
+MEMBERS_PER_SORT = 1_000_000
 
 # Members with the most sets are counted by a bit each, if they are in more than this many.
 HEAVY_MEMBERS = 10
@@ -167,7 +168,36 @@ def most_similar_sets(
     )
 
 
-def signature_candidates(memberships: DataFrame, threshold: float) -> DataFrame:
+def _rare_first(memberships: DataFrame, least: float, members_per_sort: int) -> DataFrame:
+    """Add each member's number of ``sets``, and how many more common ones come ``after`` it.
+
+    A set that no other is near in size can have no pair and is left out. A large one is sorted in
+    ranges over many tasks. The distinct sizes are collected: n rows have fewer than the root of 2n.
+    """
+    counts = dict(memberships.groupBy("size").count().collect())
+    sizes = sorted(counts)
+    lonely = [
+        size
+        for below, size, above in zip([0, *sizes], sizes, [*sizes[1:], math.inf])
+        if counts[size] == size and below < least * size and size < least * above
+    ]
+    memberships = memberships.where(~F.col("size").isin(lonely))
+    spread = memberships.groupBy("member").agg(F.count("*").alias("sets"))
+    counted = memberships.join(splittable(spread), "member")
+    is_large = F.col("size") > members_per_sort
+    place = F.row_number().over(Window.partitionBy("set_id").orderBy("sets", "member"))
+    ordered = counted.where(~is_large).withColumn("after", F.col("size") - place)
+    if max(counts.keys() - lonely, default=0) <= members_per_sort:
+        return ordered
+    numbered = number_rows(counted.where(is_large), ["set_id", "sets", "member"])
+    ends = numbered.groupBy("set_id").agg(F.max("number").alias("last"))
+    large = numbered.join(splittable(ends), "set_id").withColumn("after", F.expr("last - number"))
+    return ordered.unionByName(large.select(*ordered.columns))
+
+
+def signature_candidates(
+    memberships: DataFrame, threshold: float, members_per_sort: int = MEMBERS_PER_SORT
+) -> DataFrame:
     """Pairs of sets, each of a given ``size``, that may reach the Jaccard ``threshold``. Lossless.
 
     With members ordered from rare to common, two similar sets share one among the first of each
@@ -175,14 +205,9 @@ def signature_candidates(memberships: DataFrame, threshold: float) -> DataFrame:
     members are left after the last that matched, rule out most of the remaining pairs.
     """
     # A little under the threshold, so that rounding cannot shorten a signature.
-    least = f"{threshold * (1 - 1e-9)}D"
-    spread = memberships.groupBy("member").agg(F.count("*").alias("sets"))
-    rare_first = Window.partitionBy("set_id").orderBy("sets", "member")
-    signatures = (
-        memberships.join(splittable(spread), "member")
-        .withColumn("after", F.col("size") - F.row_number().over(rare_first))
-        .where(f"sets > 1 AND after + 1 >= {least} * size")
-    )
+    lowered = threshold * (1 - 1e-9)
+    least, ordered = f"{lowered}D", _rare_first(memberships, lowered, members_per_sort)
+    signatures = ordered.where(f"sets > 1 AND after + 1 >= {least} * size")
     signatures = stage(signatures.drop("sets"), "signatures")
     smaller = signatures.where(f"after + 1 >= 2 * {least} / (1 + {least}) * size")
     one, other = (

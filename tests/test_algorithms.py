@@ -182,3 +182,16 @@ def test_similar_listeners_are_exact_and_none_is_missed(spark):
     assert len(found) == len(reported) == len(qualifying) > 50
     assert reported.items() <= qualifying.items()
     assert all(pair in reported for pair, figures in qualifying.items() if figures[1] == 1)
+
+
+def test_large_sets_give_the_same_candidates_when_sorted_in_ranges(spark):
+    draw = random.Random(5)
+    sizes = [draw.randint(3, 14) for _ in range(40)] + [200]
+    rows = [
+        (set_id, member, size)
+        for set_id, size in enumerate(sizes)
+        for member in draw.sample(range(max(size, 25)), size)
+    ]
+    sets = spark.createDataFrame(rows, "set_id long, member long, size long")
+    whole, in_ranges = (sorted(signature_candidates(sets, 0.5, n).collect()) for n in (1_000, 8))
+    assert whole == in_ranges and 10 < len(whole) < 780
