@@ -72,6 +72,12 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def expand(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each item of runs of the given ``lengths``, the number of its run and its place in it."""
+    runs = np.repeat(np.arange(len(lengths)), lengths)
+    return runs, np.arange(len(runs)) - offsets_of(lengths)[runs]
+
+
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words between ASCII white space as a dictionary array, and the text that each is in."""
     lists = pc.ascii_split_whitespace(texts)

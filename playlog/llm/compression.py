@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import struct
+
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -10,47 +12,71 @@ from playlog.llm.batches import offsets_of, strings_at, utf8_bytes
 
 # Byte planes gain little from a search for repeats. Spellings and runs of tokens do.
 _PLANE_LEVEL, _TEXT_LEVEL = 1, 7
+_HEADER = "<qq"
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """Compress an array, with the same byte of all its numbers side by side."""
-    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T
-    return zstandard.compress(planes.tobytes(), _PLANE_LEVEL)
-
-
-def unpack(packed: bytes, kind: type = np.float64) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
-    return planes.reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
-
-
-def pack_keys(ascending: np.ndarray) -> bytes:
-    """Compress ascending unsigned 64-bit numbers by their differences."""
-    return pack(np.diff(ascending, prepend=np.uint64(0)))
-
-
-def unpack_keys(packed: bytes) -> np.ndarray:
-    return np.cumsum(unpack(packed, np.uint64))
-
-
-def pack_texts(texts: pa.Array) -> list[bytes]:
-    """Compress texts, none null, as their sizes and their bytes."""
-    data, offsets = utf8_bytes(texts)
-    return [pack(np.diff(offsets).astype(np.int32)), zstandard.compress(data, _TEXT_LEVEL)]
-
-
-def unpack_texts(packed: list[bytes]) -> pa.Array:
-    sizes, data = packed
-    return strings_at(zstandard.decompress(data), offsets_of(unpack(sizes, np.int32)))
-
-
-def pack_lists(lists: pa.ListArray) -> list[bytes]:
-    """Compress lists of token ids, none null, as their sizes and the ids in the fewest bytes."""
-    ids = lists.flatten().to_numpy()
-    narrow = ids.astype(np.min_scalar_type(ids.max(initial=0))).tobytes()
-    return [pack(lists.value_lengths().to_numpy()), zstandard.compress(narrow, _TEXT_LEVEL)]
-
-
-def unpack_lists(packed: list[bytes]) -> pa.ListArray:
-    offsets, narrow = offsets_of(unpack(packed[0], np.int32)), zstandard.decompress(packed[1])
-    ids = np.frombuffer(narrow, f"u{len(narrow) // offsets[-1] if narrow else 1}")
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))
+    """Compress integers as their excess over the least, the same byte of all side by side."""
+    numbers = numbers.astype(np.int64, copy=False)
+    least = numbers.min() if len(numbers) else 0
+    excess = (numbers - least).view("<u8")
+    width = -(-int(excess.max(initial=0)).bit_length() // 8)
+    planes = excess.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    body = planes and zstandard.compress(planes, _PLANE_LEVEL)
+    return struct.pack(_HEADER, least, len(numbers)) + body
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    least, count = struct.unpack_from(_HEADER, packed)
+    excess = np.zeros((count, 8), np.uint8)
+    if body := packed[struct.calcsize(_HEADER) :]:
+        planes = np.frombuffer(zstandard.decompress(body), np.uint8)
+        for byte, plane in enumerate(planes.reshape(-1, count)):
+            excess[:, byte] = plane
+    return excess.view("<i8").ravel() + least
+
+
+def pack_column(values: pa.Array) -> list[bytes]:
+    """Compress numbers, texts or lists of token ids, none null, into two parts.
+
+    Unsigned 64-bit numbers are taken to ascend for the most part, and are stored as differences.
+    """
+    if pa.types.is_uint64(values.type):
+        return [pack(values[:1].to_numpy()), pack(np.diff(values.to_numpy()))]
+    if pa.types.is_integer(values.type):
+        return [b"", pack(values.to_numpy())]
+    if pa.types.is_float64(values.type):
+        return [b"", zstandard.compress(values.to_numpy().tobytes())]
+    if pa.types.is_list(values.type):
+        sizes, ids = values.value_lengths().to_numpy(), values.flatten().to_numpy()
+        data = ids.astype(np.min_scalar_type(ids.max(initial=0))).tobytes()
+    else:
+        data, offsets = utf8_bytes(values)
+        sizes = np.diff(offsets)
+    return [pack(sizes), zstandard.compress(data, _TEXT_LEVEL)]
+
+
+def unpack_column(packed: list[bytes], kind: pa.DataType) -> pa.Array:
+    head, body = packed
+    if pa.types.is_uint64(kind):
+        return pa.array(np.append(unpack(head), unpack(body)).cumsum().view(np.uint64))
+    if pa.types.is_integer(kind):
+        return pa.array(unpack(body), kind)
+    data = zstandard.decompress(body)
+    if pa.types.is_float64(kind):
+        return pa.array(np.frombuffer(data))
+    offsets = offsets_of(unpack(head))
+    if pa.types.is_list(kind):
+        ids = np.frombuffer(data, f"u{len(data) // offsets[-1] if data else 1}")
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))
+    return strings_at(data, offsets)
+
+
+def pack_batch(batch: pa.RecordBatch) -> list[bytes]:
+    """Compress each column of a batch by itself."""
+    return [part for column in batch.columns for part in pack_column(column)]
+
+
+def unpack_batch(packed: list[bytes], schema: pa.Schema) -> pa.RecordBatch:
+    columns = [unpack_column(packed[2 * n : 2 * n + 2], kind) for n, kind in enumerate(schema.types)]
+    return pa.record_batch(columns, schema=schema)

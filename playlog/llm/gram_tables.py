@@ -1,78 +1,48 @@
 """Blocks of tokenised documents, and partitioned tables of values by n-gram.
 
 An n-gram is known by a 64-bit hash, and a table is cut into shards by ranges of that hash. A block
-names each of its n-grams once, however often it occurs, so no frequent word crowds a shard. Keys
-and values move as compressed arrays: a row per n-gram would be several times the size of the text.
+names each of its n-grams once, however often it occurs, so no frequent word crowds a shard. A shard
+adds up what the blocks send and tells each the totals, so one exchange both fills and reads a table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.llm.batches import each_row, offsets_of, runs_of, split_words
-from playlog.llm.compression import pack, pack_keys, unpack, unpack_keys
-from playlog.llm.documents import whole_text
+from playlog.llm.batches import each_row, expand, offsets_of, split_words
+from playlog.llm.blocks import word_keys, words_of
+from playlog.llm.compression import unpack
+from playlog.llm.exchange import PARCELS, Route, parcel_rows, shards_of
+from playlog.workspace import stage_and_free
 
-BLOCK_BYTES = 2**23
-
-# The marks hold a space, so no word is spelled like them.
-START, END = (np.uint64(xxhash.xxh64_intdigest(mark)) for mark in (b"<s> ", b"</s> "))
-
-TABLE = "order int, shard int, field string, keys binary, values binary"
+# No word is spelled like the marks. The end of a text is the empty word.
+START, END = "\n", ""
 
 Fields = dict[str, np.ndarray]
 
+# The keys of an n-gram that would start before its text, and of the n-gram without words.
+_NOTHING, _NO_WORDS = 0, 1
+_ADDRESS = pa.schema({"block": pa.int64(), "slot": pa.uint64(), "key": pa.uint64()})
 
-def _block_of(docs: pa.RecordBatch) -> pa.RecordBatch:
-    words, documents = split_words(pc.ascii_lower(docs["text"]))
-    spellings = (word.as_py() for word in words.dictionary.cast(pa.binary()))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64)
-    keys, places = np.unique(np.concatenate([[START, END], hashes]), return_inverse=True)
-    lengths = np.bincount(documents, minlength=docs.num_rows) + 2
-    tokens = np.full(lengths.sum(), places[1], np.int32)
-    tokens[offsets_of(lengths)[:-1]] = places[0]
-    tokens[np.arange(len(words)) + 2 * documents + 1] = places[2:][words.indices.to_numpy()]
-    return pa.record_batch(
-        {
-            "doc_id": pa.ListArray.from_arrays([0, docs.num_rows], docs["doc_id"]),
-            "held_out": pa.ListArray.from_arrays([0, docs.num_rows], docs["held_out"]),
-            "size": [len(tokens)],
-            "lengths": [pack(lengths)],
-            "words": [pack_keys(keys)],
-            "tokens": [pack(tokens)],
-        }
-    )
 
-
-def cut_blocks(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """One row per ``block`` of whole documents, each as a start mark, its words and an end mark."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in runs_of(pc.binary_length(batch["text"]).to_numpy(), block_bytes):
-                yield _block_of(batch[run])
-        # The worker goes on to steps that allocate through numpy, which cannot reuse Arrow's pool.
-        pa.default_memory_pool().release_unused()
-
-    texts = docs.select(
-        F.col("doc_id").cast("long"),
-        held_out.eqNullSafe(True).alias("held_out"),
-        whole_text().alias("text"),
-    )
-    blocks = texts.mapInArrow(
-        cut,
-        "doc_id array<long>, held_out array<boolean>, size long, "
-        "lengths binary, words binary, tokens binary",
-    )
-    return blocks.withColumn("block", F.monotonically_increasing_id())
+def marked_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Each text as a start mark, its words with A to Z lowered, and an end mark."""
+    words, documents = split_words(pc.ascii_lower(texts))
+    lengths = np.bincount(documents, minlength=len(texts)) + 2
+    tokens = np.ones(lengths.sum(), np.int32)
+    tokens[offsets_of(lengths)[:-1]] = 0
+    tokens[np.arange(len(words)) + 2 * documents + 1] = words.indices.to_numpy() + 2
+    listed = pa.concat_arrays([pa.array([START, END], words.dictionary.type), words.dictionary])
+    return pa.DictionaryArray.from_arrays(tokens, listed), lengths
 
 
 def _extended(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -84,129 +54,162 @@ def _extended(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 class Block:
-    """A block's n-grams up to ``order``.
+    """A block's n-grams from 0 words up to ``order``.
 
-    ``keys[n]`` lists the distinct ones in order, and ``places[n]`` says which of them ends at each
-    token. Where too few tokens come before, that is a key which is never counted.
+    ``keys`` lists the distinct ones in order, with their ``orders``, and ``places[n]`` says which of
+    them ends at each token. Where too few tokens come before, that is a key which is never counted.
     """
 
     def __init__(self, row: dict, order: int):
-        self.doc_ids, self.held_out = row["doc_id"], np.array(row["held_out"], bool)
-        self.lengths = unpack(row["lengths"], np.int64)
-        self.starts = offsets_of(self.lengths)[:-1]
-        depth = np.arange(row["size"]) - np.repeat(self.starts, self.lengths)
-        self.depth = depth.astype(np.int32)
-        self.keys = {1: unpack_keys(row["words"])}
-        self.places = {1: unpack(row["tokens"], np.int32)}
-        for n in range(2, order + 1):
-            grams = _extended(self.keys[n - 1][self.contexts(n)], self.keys[1][self.places[1]])
-            grams[self.depth < n - 1] = 0
-            self.keys[n], places = np.unique(grams, return_inverse=True)
-            self.places[n] = places.astype(np.int32)
+        self.name, self.words, self.tokens = row["block"], words_of(row), unpack(row["places"])
+        self.lengths = unpack(row["lengths"])
+        self.starts, self.depth = offsets_of(self.lengths)[:-1], expand(self.lengths)[1]
+        self._is_training = np.repeat([not each["held_out"] for each in row["rows"]], self.lengths)
 
-    def contexts(self, n: int) -> np.ndarray:
-        """For each token, the place of the (n - 1)-gram that ends just before it."""
-        return np.roll(self.places[n - 1], 1)
+        listed = [np.array([_NO_WORDS], np.uint64), word_keys(self.words)]
+        grams = words = listed[1][self.tokens]
+        for n in range(2, order + 1):
+            grams = np.where(self.depth < n - 1, _NOTHING, _extended(np.roll(grams, 1), words))
+            listed.append(grams)
+        self.keys, places = np.unique(np.concatenate(listed), return_inverse=True)
+        self.places = np.split(places.astype(np.int32), np.cumsum(list(map(len, listed)))[:-1])
+        self.orders = np.zeros(len(self.keys), np.int8)
+        for n, places in enumerate(self.places):
+            self.orders[places] = n
+        self.places[:2] = self.places[0].repeat(len(self.tokens)), self.places[1][self.tokens]
 
     def learned(self, n: int) -> np.ndarray:
-        """Whether an n-gram of a training document ends at each token."""
-        return np.repeat(~self.held_out, self.lengths) & (self.depth >= n - 1)
+        """Whether an n-gram of a training document predicts each token. None does a start mark."""
+        return self._is_training & (self.depth >= max(1, n - 1))
 
 
-def _by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    lowest = np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards)
-    bounds = pairwise([*np.searchsorted(keys, lowest), len(keys)])
-    return (
-        (shard, slice(start, stop)) for shard, (start, stop) in enumerate(bounds) if stop > start
-    )
+def each_block(
+    blocks: DataFrame, order: int, apply: Callable[[Block], pa.RecordBatch], returns: str
+) -> DataFrame:
+    """What ``apply`` makes of each block. Nothing is shuffled."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (apply(Block(row, order)) for row in each_row(batches))
+
+    return blocks.mapInArrow(run, returns)
+
+
+@dataclass(frozen=True)
+class Answers:
+    """Parcels of a table's values for the keys of some blocks, and their route to those blocks."""
+
+    parcels: DataFrame
+    route: Route
 
 
-def table_rows(order: int, shards: int, keys: np.ndarray, fields: Fields) -> pa.Table:
-    """Table rows for ascending ``keys``. A zero is not stored: it is what a missing key yields."""
-    rows = []
-    for field, values in fields.items():
-        held, values = keys[values != 0], values[values != 0].astype(np.float64)
-        rows += [
-            (order, shard, field, pack_keys(held[run]), pack(values[run]))
-            for shard, run in _by_shard(held, shards)
+@dataclass(frozen=True)
+class Layout:
+    """A table's ``shards`` and stored ``fields``, and what the blocks send to make them."""
+
+    shards: int
+    sent: pa.Schema
+    fields: pa.Schema
+    fan_out: int
+
+    @property
+    def there(self) -> Route:
+        return Route(pa.schema([*_ADDRESS, *self.sent]), self.shards, self.fan_out)
+
+    @property
+    def stored(self) -> Route:
+        return Route(pa.schema([_ADDRESS.field("key"), *self.fields]), self.shards)
+
+    def back(self, blocks: DataFrame) -> Route:
+        schema = pa.schema([_ADDRESS.field("slot"), *self.fields])
+        return Route(schema, max(1, blocks.count()), self.fan_out)
+
+    def request(self, block: Block, wanted: np.ndarray, values: Fields) -> pa.RecordBatch:
+        """Parcels of the ``wanted`` keys of a block, with its ``values`` for them."""
+        slots = np.flatnonzero(wanted)
+        address = [np.full(len(slots), block.name), slots.view(np.uint64), block.keys[slots]]
+        columns = [*address, *(values[name][slots] for name in self.sent.names)]
+        items = pa.record_batch(columns, schema=self.there.schema)
+        return self.there.send(block.name, shards_of(block.keys[slots], self.shards), items)
+
+
+@dataclass(frozen=True)
+class GramTable:
+    """Values by n-gram, as one stored parcel per shard."""
+
+    layout: Layout
+    shards: DataFrame
+
+
+def add_up(
+    requests: DataFrame,
+    layout: Layout,
+    back: Route,
+    finish: Callable[[Fields], tuple[np.ndarray, Fields]],
+) -> tuple[GramTable, Answers]:
+    """Sum the ``requests`` by key into a table, and answer each with the table's values.
+
+    From the sums and the number of ``blocks`` that sent each key, ``finish`` says which keys are
+    stored and what their fields are.
+    """
+
+    def add(key: tuple, parcels: pa.Table) -> pa.Table:
+        shard, asked = key[0].as_py(), layout.there.open(parcels.sort_by("sender"))
+        keys, places = np.unique(asked["key"].to_numpy(), return_inverse=True)
+        sums = {name: np.bincount(places, asked[name].to_numpy()) for name in layout.sent.names}
+        is_stored, fields = finish(sums | {"blocks": np.bincount(places)})
+        values = pa.record_batch({"key": keys} | fields, schema=layout.stored.schema)
+        found = values.take(places).set_column(0, "slot", asked["slot"])
+        parts = [
+            parcel_rows(shard, [shard], [values.filter(is_stored)]),
+            back.send(shard, asked["block"].to_numpy(), found),
         ]
-    kinds = pa.int32(), pa.int32(), pa.string(), pa.binary(), pa.binary()
-    columns = [pa.array([row[n] for row in rows], kind) for n, kind in enumerate(kinds)]
-    return pa.table(columns, names=["order", "shard", "field", "keys", "values"])
+        rows = pa.Table.from_batches(parts)
+        return rows.append_column("is_answer", pa.array(np.arange(len(rows)) > 0))
 
+    rows = layout.there.deliver(requests).applyInArrow(add, f"{PARCELS}, is_answer boolean")
+    rows = stage_and_free(rows, "gram-table")
+    return GramTable(layout, rows.where("NOT is_answer")), Answers(rows.where("is_answer"), back)
 
-def add_up(parts: DataFrame, shards: int, finish: Callable[[Fields], Fields] = dict) -> DataFrame:
-    """Sum table rows by key and field, and turn each shard's sums into fields by ``finish``."""
 
-    def add(shard: pa.Table) -> pa.Table:
-        keys = [unpack_keys(packed.as_py()) for packed in shard["keys"]]
-        distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
-        sums = {field: np.zeros(len(distinct)) for field in shard["field"].unique().to_pylist()}
-        own_places = np.split(places, offsets_of(list(map(len, keys)))[1:-1])
-        for field, values, own in zip(shard["field"], shard["values"], own_places):
-            sums[field.as_py()][own] += unpack(values.as_py())
-        return table_rows(shard["order"][0].as_py(), shards, distinct, finish(sums))
+def look_up(table: GramTable, blocks: DataFrame, order: int) -> Answers:
+    """The values of a table for the keys of other ``blocks`` than those that made it."""
+    layout = Layout(table.layout.shards, pa.schema([]), table.layout.fields, table.layout.fan_out)
+    back = layout.back(blocks)
 
-    return parts.groupBy("order", "shard").applyInArrow(add, TABLE)
+    def answer(key: tuple, parcels: pa.Table, shard: pa.Table) -> pa.Table:
+        asked, stored = layout.there.open(parcels), layout.stored.open(shard)
+        places = pc.index_in(asked["key"], value_set=stored["key"])
+        asked = asked.filter(places.is_valid())
+        found = stored.take(places.drop_null()).set_column(0, "slot", asked["slot"])
+        return pa.table(back.send(key[0].as_py(), asked["block"].to_numpy(), found))
+
+    requests = each_block(blocks, order, lambda b: layout.request(b, b.orders >= 0, {}), PARCELS)
+    met = layout.there.deliver(requests).cogroup(table.shards.groupBy("stop"))
+    return Answers(met.applyInArrow(answer, PARCELS), back)
 
 
 def with_values(
     blocks: DataFrame,
-    table: DataFrame,
+    answers: Sequence[Answers],
     order: int,
-    shards: int,
-    apply: Callable[[Block, dict[int, Fields]], pa.Table],
+    apply: Callable[[Block, pa.Table, Fields], pa.Table],
     returns: str,
 ) -> DataFrame:
-    """Call ``apply`` on each block and the ``table``'s fields for its keys, by n-gram order.
-
-    A block sends its keys to their shards, which answer with the values alone, in the same order.
-    A field that the table lacks altogether is left out.
-    """
+    """Call ``apply`` on each block, its rows, and each field by key. A missing value is zero."""
+    routes = [each.route for each in answers]
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema(
-            {"block": pa.int64(), "order": pa.int32(), "shard": pa.int32(), "asked": pa.binary()}
-        )
-        for row in each_row(batches):
-            requests = [
-                (row["block"], n, shard, pack_keys(keys[run]))
-                for n, keys in Block(row, order).keys.items()
-                for shard, run in _by_shard(keys, shards)
-            ]
-            yield pa.record_batch(list(zip(*requests)), schema=schema)
-
-    def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
-        stored = [
-            (row["field"], unpack_keys(row["keys"]), unpack(row["values"]))
-            for row in each_row(shard.to_batches() if requests.num_rows else [])
-        ]
-        answers = []
-        for request in each_row(requests.to_batches()):
-            asked = unpack_keys(request.pop("asked"))
-            for field, keys, values in stored:
-                places = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
-                found = np.where(keys[places] == asked, values[places], 0.0)
-                answers.append(request | {"field": field, "values": pack(found)})
-        schema = requests.drop_columns("asked").schema
-        added = [pa.field("field", pa.string()), pa.field("values", pa.binary())]
-        return pa.Table.from_pylist(answers, pa.schema([*schema, *added]))
-
-    def join(row: pa.Table, answers: pa.Table) -> pa.Table:
+    def join(row: pa.Table, parcels: pa.Table) -> pa.Table:
         block = Block(row.to_pylist()[0], order)
-        runs = {n: dict(_by_shard(keys, shards)) for n, keys in block.keys.items()}
-        found: dict[int, Fields] = {n: {} for n in block.keys}
-        for part in each_row(answers.to_batches()):
-            n, field = part["order"], part["field"]
-            if field not in found[n]:
-                found[n][field] = np.zeros(len(block.keys[n]))
-            found[n][field][runs[n][part["shard"]]] = unpack(part["values"])
-        return apply(block, found)
-
-    answers = (
-        blocks.mapInArrow(ask, "block long, order int, shard int, asked binary")
-        .groupBy("order", "shard")
-        .cogroup(table.where(F.col("order") <= order).groupBy("order", "shard"))
-        .applyInArrow(answer, "block long, order int, shard int, field string, values binary")
+        found: Fields = defaultdict(lambda: np.zeros(len(block.keys)))
+        for number, route in enumerate(routes):
+            items = route.open(parcels.filter(pc.field("table") == number))
+            for name in route.schema.names[1:]:
+                found[name][items["slot"].to_numpy()] = items[name].to_numpy()
+        return apply(block, pa.Table.from_struct_array(row["rows"][0].values), found)
+
+    arriving = (
+        each.route.relay(each.parcels).select("stop", "parcel", F.lit(number).alias("table"))
+        for number, each in enumerate(answers)
     )
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(join, returns)
+    arrived = reduce(DataFrame.union, arriving).groupBy("stop")
+    return blocks.groupBy("block").cogroup(arrived).applyInArrow(join, returns)

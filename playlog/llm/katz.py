@@ -2,45 +2,45 @@
 
 A seen n-gram has its Good-Turing discounted share of its context's count. An unseen one has the
 probability of the next shorter n-gram, times the context's backoff weight, which is set so that all
-continuations add up to exactly one. What is taken from single words goes to the unknown word.
+continuations add up to exactly one. Single words back off in the same way, to their spelling.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.llm.batches import each_row
-from playlog.llm.compression import unpack, unpack_keys
-from playlog.llm.documents import in_fold, read_table
+from playlog.llm.blocks import BLOCK_BYTES, cut_blocks
+from playlog.llm.documents import in_fold, read_table, whole_text
+from playlog.llm.exchange import FAN_OUT, PARCELS
 from playlog.llm.gram_tables import (
-    BLOCK_BYTES,
-    START,
-    TABLE,
+    Answers,
     Block,
     Fields,
+    GramTable,
+    Layout,
     add_up,
-    cut_blocks,
-    table_rows,
+    each_block,
+    look_up,
+    marked_words,
     with_values,
 )
-from playlog.workspace import stage, stage_and_free
+from playlog.llm.spelling import Spelling, count_spellings
+from playlog.workspace import stage
 
 ORDER = 2
 RELIABLE_COUNT = 6
-SHARD_TOKENS = 2**20
-WAVES = 3
+SHARD_GRAMS = 2**20
 
-_SCORES = (
-    "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
-)
+_COUNTS = pa.schema({"count": pa.int64(), "order": pa.int8()})
+_MASSES = pa.schema({"seen": pa.int64(), "freed": pa.float64(), "lower": pa.float64()})
+_WEIGHTS = pa.schema({"total": pa.int64(), "log_backoff": pa.float64()})
 
 
 def good_turing(grams_seen: dict[int, int]) -> np.ndarray:
@@ -61,78 +61,80 @@ def good_turing(grams_seen: dict[int, int]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Smoothing:
-    """The few figures of a model that every task holds."""
+    """The part of a model that every task holds. Its size has a fixed bound."""
 
     kept_shares: dict[int, np.ndarray]
     tokens: int
     vocabulary: int
     freed: float
+    spelling: Spelling
 
     def kept(self, n: int, counts: np.ndarray) -> np.ndarray:
         return self.kept_shares[n][np.minimum(counts, RELIABLE_COUNT).astype(np.intp)]
 
-    def chances(self, block: Block, found: dict[int, Fields], n: int) -> np.ndarray:
-        """The probability of each token of a block after the n - 1 before it: Katz's recursion."""
-        counts = _field(found, n, "count", block.places[n])
-        discounted = self.kept(n, counts) * counts
-        if n == 1:
-            reserve = self.freed == 0
-            return np.where(counts > 0, discounted, self.freed + reserve) / (self.tokens + reserve)
-        contexts = block.contexts(n)
-        seen = discounted / np.maximum(_field(found, n - 1, "total", contexts), 1)
-        weights = np.exp(_field(found, n - 1, "log_backoff", contexts))
-        return np.where(counts > 0, seen, weights * self.chances(block, found, n - 1))
+    def log_seen(self, n: int, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """The log probability of n-grams that were seen, given the ``totals`` of their contexts."""
+        totals = totals if n > 1 else self.tokens + (self.freed == 0)
+        return np.log(self.kept(n, counts) * counts / totals)
+
+    def log_chances(self, block: Block, found: Fields, n: int, at: np.ndarray) -> np.ndarray:
+        """The log probability of the tokens ``at`` some positions after the n - 1 before each."""
+        if n == 0:
+            return self.spelling.log_chances(block.words.take(block.tokens[at]))
+        counts, contexts = found["count"][block.places[n][at]], block.places[n - 1][at - 1]
+        seen, chances = counts > 0, found["log_backoff"][contexts]
+        chances[seen] = self.log_seen(n, counts[seen], found["total"][contexts[seen]])
+        chances[~seen] += self.log_chances(block, found, n - 1, at[~seen])
+        return chances
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """``table`` has each n-gram's ``count``, and each context's ``total`` and ``log_backoff``."""
+    """``tables`` have each n-gram's ``count``, and each context's ``total`` and ``log_backoff``.
+
+    The ``corpus`` that filled them got its ``answers`` on the way, and need not look them up again.
+    """
 
     order: int
-    shards: int
-    table: DataFrame
     smoothing: Smoothing
+    tables: Sequence[GramTable]
+    corpus: DataFrame
+    answers: Sequence[Answers]
+
 
+def _count(blocks: DataFrame, order: int, layout: Layout) -> tuple[GramTable, Answers]:
+    def count(block: Block) -> pa.RecordBatch:
+        learned = [block.places[n][block.learned(n)] for n in range(1, order + 1)]
+        counts = np.bincount(np.concatenate(learned), minlength=len(block.keys))
+        return layout.request(block, block.orders > 0, {"count": counts, "order": block.orders})
 
-def _field(found: dict[int, Fields], n: int, name: str, places: np.ndarray) -> np.ndarray:
-    return found[n][name][places] if name in found[n] else np.zeros(len(places))
+    def finish(sums: Fields) -> tuple[np.ndarray, Fields]:
+        return sums["count"] > 0, {"count": sums["count"], "order": sums["order"] / sums["blocks"]}
 
+    return add_up(each_block(blocks, order, count, PARCELS), layout, layout.back(blocks), finish)
 
-def _in_waves(blocks: DataFrame, waves: int, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Do the ``work`` on a share of the blocks at a time, so only its shuffle is on the disks."""
-    wave = F.pmod(F.xxhash64("block"), F.lit(waves))
-    filled = sorted(row[0] for row in blocks.select(wave).distinct().collect()) or [0]
-    done = [stage_and_free(work(blocks.where(wave == number)), "katz-wave") for number in filled]
-    return reduce(DataFrame.unionByName, done)
 
+def _fit_spelling(blocks: DataFrame) -> Spelling:
+    def count(block: Block) -> pa.RecordBatch:
+        times = np.bincount(block.tokens[block.learned(1)], minlength=len(block.words))
+        return count_spellings(block.words, times)
 
-def _count(blocks: DataFrame, order: int, shards: int) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in each_row(batches):
-            block = Block(row, order)
-            for n, keys in block.keys.items():
-                counts = np.bincount(block.places[n][block.learned(n)], minlength=len(keys))
-                yield from table_rows(n, shards, keys, {"count": counts}).to_batches()
+    counts = each_block(blocks, 1, count, "gram long, count long").groupBy("gram").sum("count")
+    return Spelling(*(column.to_numpy() for column in counts.toArrow().columns))
 
-    return stage_and_free(add_up(blocks.mapInArrow(count, TABLE), shards), "katz-counts")
 
+def _smoothing(counts: GramTable, order: int, spelling: Spelling) -> Smoothing:
+    stored, classes = counts.layout.stored, RELIABLE_COUNT + 2
 
-def _smoothing(counts: DataFrame, order: int) -> Smoothing:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in each_row(batches):
-            values = unpack(row["values"])[unpack_keys(row["keys"]) != START]
-            classes = np.minimum(values, RELIABLE_COUNT + 1).astype(np.intp)
-            grams = np.bincount(classes, minlength=1)
-            yield pa.record_batch(
-                {
-                    "n": np.full(len(grams), row["order"]),
-                    "seen": np.arange(len(grams)),
-                    "grams": grams,
-                    "tokens": np.bincount(classes, values, 1).astype(np.int64),
-                }
-            )
-
-    tallies = counts.mapInArrow(tally, "n long, seen long, grams long, tokens long")
+        for shard in (stored.open(batch[n : n + 1]) for batch in batches for n in range(len(batch))):
+            values, orders = shard["count"].to_numpy(), shard["order"].to_numpy().astype(np.int64)
+            cells = orders * classes + np.minimum(values, classes - 1)
+            grams, tokens = np.bincount(cells), np.bincount(cells, values).astype(np.int64)
+            n, seen = np.divmod(np.arange(len(grams)), classes)
+            yield pa.record_batch({"n": n, "seen": seen, "grams": grams, "tokens": tokens})
+
+    tallies = counts.shards.mapInArrow(tally, "n long, seen long, grams long, tokens long")
     tallies = tallies.groupBy("n", "seen").sum("grams", "tokens").collect()
     shares = {
         order_: good_turing({seen: grams for n, seen, grams, _ in tallies if n == order_})
@@ -144,95 +146,113 @@ def _smoothing(counts: DataFrame, order: int) -> Smoothing:
         tokens=sum(tokens for _, _, tokens in words),
         vocabulary=sum(grams for _, grams, _ in words),
         freed=sum((1 - shares[1][min(seen, RELIABLE_COUNT)]) * tokens for seen, _, tokens in words),
+        spelling=spelling,
     )
 
 
-def _weigh_contexts(sums: Fields) -> Fields:
+def _weigh_contexts(sums: Fields) -> tuple[np.ndarray, Fields]:
     """A context that gave nothing up counts one occurrence more, which is left for the unseen."""
-    freed = sums.get("freed", np.zeros(len(sums["seen"])))
-    reserve = freed == 0
+    reserve = sums["freed"] == 0
     total = sums["seen"] + reserve
-    left_over = (freed + reserve) / total
-    return {"total": total, "log_backoff": np.log(left_over) - np.log1p(-sums["lower"])}
-
-
-def _with_backoffs(model: KatzModel, blocks: DataFrame, n: int, waves: int) -> KatzModel:
-    """Add the contexts of the n-grams, given those of all shorter ones."""
-    smoothing, shards = model.smoothing, model.shards
-
-    def masses(block: Block, found: dict[int, Fields]) -> pa.Table:
-        learned = block.learned(n)
-        contexts, keys = block.contexts(n)[learned], block.keys[n - 1]
-        counts = _field(found, n, "count", block.places[n][learned])
-        # An n-gram that occurs c times is met c times over all blocks, and gives a cth each time.
-        shares = {
-            "seen": None,
-            "freed": 1 - smoothing.kept(n, counts),
-            "lower": smoothing.chances(block, found, n - 1)[learned] / counts,
-        }
-        sums = {name: np.bincount(contexts, share, len(keys)) for name, share in shares.items()}
-        return table_rows(n - 1, shards, keys, sums)
-
-    def add_masses(wave: DataFrame) -> DataFrame:
-        return add_up(with_values(wave, model.table, n, shards, masses, TABLE), shards)
-
-    contexts = add_up(_in_waves(blocks, waves, add_masses), shards, _weigh_contexts)
-    return replace(model, table=model.table.unionByName(stage_and_free(contexts, "katz-contexts")))
+    log_backoff = np.log((sums["freed"] + reserve) / total) - np.log1p(-sums["lower"])
+    return sums["seen"] > 0, {"total": total, "log_backoff": log_backoff}
+
+
+def _backoffs(
+    blocks: DataFrame,
+    answers: Sequence[Answers],
+    smoothing: Smoothing,
+    order: int,
+    wanted: range,
+    layout: Layout,
+) -> tuple[GramTable, Answers]:
+    """Weigh the contexts of the ``wanted`` orders, given the counts and all shorter contexts."""
+
+    def masses(block: Block, rows: pa.Table, found: Fields) -> pa.Table:
+        sums = {name: np.zeros(len(block.keys)) for name in _MASSES.names}
+        for n in wanted:
+            at = np.flatnonzero(block.learned(n))
+            counts = found["count"][block.places[n][at]]
+            if n == 1:
+                lower = smoothing.spelling.log_chances(block.words)[block.tokens[at]]
+            else:
+                lower = smoothing.log_chances(block, found, n - 1, at)
+            # An n-gram that occurs c times is met c times in all blocks, and gives a cth each time.
+            shares = None, 1 - smoothing.kept(n, counts), np.exp(lower) / counts
+            for name, share in zip(_MASSES.names, shares):
+                sums[name] += np.bincount(block.places[n - 1][at - 1], share, len(block.keys))
+        return pa.table(layout.request(block, np.isin(block.orders + 1, wanted), sums))
+
+    requests = with_values(blocks, answers, order, masses, PARCELS)
+    return add_up(requests, layout, layout.back(blocks), _weigh_contexts)
 
 
 def tokenise(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The documents as stored blocks of tokens, to learn from and to score.
 
     Tokens are the words between ASCII white space, with A to Z lowered, and then an end mark, which
-    is all that a null or empty text has. A repeated row counts each time.
+    is all that a null or empty text has. A repeated row counts each time. Ids may be of any type.
     """
-    return stage(cut_blocks(docs, held_out, block_bytes), "token-blocks")
+    texts = docs.select(
+        "doc_id", held_out.eqNullSafe(True).alias("held_out"), whole_text().alias("text")
+    )
+    return stage(cut_blocks(texts, marked_words, block_bytes), "token-blocks")
 
 
 def fit_katz(
-    blocks: DataFrame, order: int = ORDER, shard_tokens: int = SHARD_TOKENS, waves: int = WAVES
+    blocks: DataFrame, order: int = ORDER, shard_grams: int = SHARD_GRAMS, fan_out: int = FAN_OUT
 ) -> KatzModel:
     """Count every n-gram up to ``order`` in the documents that are not held out, and normalise.
 
-    Nothing is pruned. The table has a shard per ``shard_tokens`` tokens, and all that is collected
-    is how many n-grams have each small count. Without training text, all tokens are certain.
+    Nothing is pruned. A table has a shard for every ``shard_grams`` n-grams that the blocks may send
+    it. All that is collected is the spelling model and how many n-grams have each small count.
+    Without training text, every byte is as likely as any other.
     """
-    shards = max(1, math.ceil((blocks.agg(F.sum("size")).first()[0] or 0) / shard_tokens))
-    counts = _count(blocks, order, shards)
-    model = KatzModel(order, shards, counts, _smoothing(counts, order))
-    for n in range(2, order + 1):
-        model = _with_backoffs(model, blocks, n, waves)
-    return model
+    words, tokens = (size or 0 for size in blocks.agg(F.sum("n_words"), F.sum("n_tokens")).first())
 
+    def layout(grams: int, sent: pa.Schema, fields: pa.Schema) -> Layout:
+        return Layout(max(1, math.ceil(grams / shard_grams)), sent, fields, fan_out)
 
-def score_blocks(blocks: DataFrame, model: KatzModel, waves: int = WAVES) -> DataFrame:
+    counts, counted = _count(blocks, order, layout(words + (order - 1) * tokens, _COUNTS, _COUNTS))
+    smoothing = _smoothing(counts, order, _fit_spelling(blocks))
+    tables, answers = [counts], [counted]
+    # The probability of a seen word needs no context, so single words and pairs share a pass.
+    for n in range(min(order, 2), order + 1):
+        wanted = range(n if n > 2 else 1, n + 1)
+        contexts = layout(tokens if n > 2 else words, _MASSES, _WEIGHTS)
+        weights, weighed = _backoffs(blocks, answers, smoothing, order, wanted, contexts)
+        tables, answers = [*tables, weights], [*answers, weighed]
+    return KatzModel(order, smoothing, tables, blocks, answers)
+
+
+def score_blocks(blocks: DataFrame, model: KatzModel) -> DataFrame:
     """Each document's log10 probability as ``score``, with its ``n_tokens`` and ``n_known``.
 
-    ``base_score`` is the same under single words with half a count added to each, for comparison.
+    The blocks may be those that the model learned from, or any others. ``base_score`` is for
+    comparison: single words with half a count added to each, and all unknown words as one.
     """
     smoothing, order = model.smoothing, model.order
     smoothed_tokens = smoothing.tokens + 0.5 * (smoothing.vocabulary + 1)
 
-    def score(block: Block, found: dict[int, Fields]) -> pa.Table:
-        def by_document(values: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(np.where(block.depth > 0, values, 0), block.starts)
-
-        counts = _field(found, 1, "count", block.places[1])
-        return pa.table(
-            {
-                "doc_id": pa.array(block.doc_ids, pa.int64()),
-                "held_out": block.held_out,
-                "n_tokens": block.lengths - 1,
-                "n_known": by_document(counts > 0),
-                "base_score": by_document(np.log10((counts + 0.5) / smoothed_tokens)),
-                "score": by_document(np.log10(smoothing.chances(block, found, order))),
-            }
-        )
-
-    def score_wave(wave: DataFrame) -> DataFrame:
-        return with_values(wave, model.table, order, model.shards, score, _SCORES)
-
-    return _in_waves(blocks, waves, score_wave)
+    def score(block: Block, rows: pa.Table, found: Fields) -> pa.Table:
+        at, firsts = np.flatnonzero(block.depth), block.starts - np.arange(len(rows))
+        counts = found["count"][block.places[1][at]]
+        by_token = {
+            "n_tokens": np.ones(len(at), np.int64),
+            "n_known": (counts > 0).astype(np.int64),
+            "base_score": np.log10((counts + 0.5) / smoothed_tokens),
+            "score": smoothing.log_chances(block, found, order, at) / math.log(10),
+        }
+        for name, values in by_token.items():
+            rows = rows.append_column(name, pa.array(np.add.reduceat(values, firsts)))
+        return rows
+
+    answers = model.answers
+    if blocks is not model.corpus:
+        answers = [look_up(table, blocks, order) for table in model.tables]
+    id_type = blocks.schema["rows"].dataType.elementType["doc_id"].dataType.simpleString()
+    figures = "n_tokens long, n_known long, base_score double, score double"
+    return with_values(blocks, answers, order, score, f"doc_id {id_type}, held_out boolean, {figures}")
 
 
 def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,120 +9,68 @@
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.llm.batches import each_row, runs_of
-from playlog.llm.chunks import ChunkTable, Segmenter, cut_chunks, join_by_position
-from playlog.llm.compression import (
-    pack,
-    pack_keys,
-    pack_lists,
-    pack_texts,
-    unpack,
-    unpack_keys,
-    unpack_lists,
-    unpack_texts,
-)
-from playlog.workspace import new_folder
-
-BLOCK_BYTES = 2**23
-SHARD_WORDS = 2**21
+from playlog.llm.batches import each_row, offsets_of
+from playlog.llm.blocks import BLOCK_BYTES, cut_blocks, word_keys, words_of
+from playlog.llm.chunks import Segmenter, cut_chunks, join_by_position
+from playlog.llm.compression import unpack
+from playlog.llm.exchange import FAN_OUT, PARCELS, Route, shards_of
+from playlog.workspace import scratch, stage, stage_and_free
+
+SHARD_WORDS = 2**19
 
 Decoder = Callable[[pa.ListArray], pa.Array]
 
-_WORDS_AT_ONCE = 2**16
-_PACKED = pa.list_(pa.binary())
-_REQUEST = pa.schema(
-    {"block": pa.int64(), "shard": pa.int64(), "slots": pa.binary(), "words": _PACKED}
-)
-
-
-def _block_of(docs: pa.RecordBatch) -> pa.RecordBatch:
-    chunks, firsts = cut_chunks(docs["text"])
-    chunks = chunks.dictionary_encode()
-    words, places = chunks.dictionary, chunks.indices.to_numpy()
-    # Frequent words get small numbers and the others sort by spelling, so that both compress well.
-    counted = pa.table({"count": np.bincount(places, minlength=len(words)), "word": words})
-    order = pc.sort_indices(counted, [("count", "descending"), ("word", "ascending")]).to_numpy()
-    return pa.record_batch(
-        {
-            "doc_id": pa.ListArray.from_arrays([0, docs.num_rows], docs["doc_id"]),
-            "firsts": [pack_keys(firsts.astype(np.uint64))],
-            "places": [pack(np.argsort(order).astype(np.int32)[places])],
-            "size": [len(words)],
-            "words": [pack_texts(words.take(order))],
-        }
-    )
+_WORDS_AT_ONCE = 2**15
+_REQUEST = pa.schema({"block": pa.int64(), "slot": pa.uint64(), "word": pa.large_string()})
+_ANSWER = pa.schema({"slot": pa.uint64(), "ids": pa.list_(pa.int32())})
 
 
-def _stage_by_block(blocks: DataFrame, buckets: int) -> DataFrame:
-    """Store the blocks in buckets by their number, so that answers can join them where they lie."""
-    spark, name = blocks.sparkSession, f"word_blocks_{uuid.uuid4().hex}"
-    writer = blocks.withColumn("block", F.monotonically_increasing_id()).write
-    writer.bucketBy(buckets, "block").saveAsTable(name, "parquet", path=new_folder(spark, "words"))
-    stored = spark.table(name)
-    # Only the name goes. The files of an external table stay, and the plan holds their layout.
-    spark.sql(f"DROP TABLE {name}")
-    return stored
+def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    chunks, firsts = cut_chunks(texts)
+    return chunks.dictionary_encode(), np.diff(firsts)
 
 
-def _requests(blocks: DataFrame, shards: int) -> DataFrame:
-    """One row per block and shard: some ``words``, and their ``slots`` in the block's list."""
+def _requests(blocks: DataFrame, there: Route) -> DataFrame:
+    """Parcels of each block's words, with their ``slot`` in its list."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in each_row(batches):
-            words = unpack_texts(row["words"])
-            spellings = words.cast(pa.large_binary()).to_pylist()
-            homes = np.fromiter(map(xxhash.xxh32_intdigest, spellings), np.int64) % shards
-            slots = np.argsort(homes, kind="stable").astype(np.uint64)
-            asked, starts = np.unique(homes[slots], return_index=True)
-            shares = np.split(slots, starts[1:])
-            requests = [
-                (row["block"], shard, pack_keys(share), pack_texts(words.take(share)))
-                for shard, share in zip(asked, shares)
-            ]
-            yield pa.record_batch(list(zip(*requests)), schema=_REQUEST)
-
-    return blocks.select("block", "words").mapInArrow(
-        ask, "block long, shard long, slots binary, words array<binary>"
-    )
+            words = words_of(row)
+            columns = [np.full(len(words), row["block"]), np.arange(len(words)), words]
+            homes = shards_of(word_keys(words), there.targets)
+            yield there.send(row["block"], homes, pa.record_batch(columns, schema=_REQUEST))
 
+    return blocks.select("block", "words").mapInArrow(ask, PARCELS)
 
-def _answers(requests: DataFrame, prepare: Callable[[], Segmenter]) -> DataFrame:
-    """The ``ids`` for each request. Requests stream past, and only the shard's table is held."""
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = ChunkTable(prepare(), table_bytes=math.inf)
-        for batch in batches:
-            asked = list(map(unpack_texts, batch["words"].to_pylist()))
-            sizes = np.array(list(map(len, asked)))
-            for run in runs_of(sizes, _WORDS_AT_ONCE):
-                ids = table.look_up(pa.concat_arrays(asked[run]))
-                bounds = pairwise([0, *np.cumsum(sizes[run])])
-                packed = pa.array([pack_lists(ids[start:stop]) for start, stop in bounds], _PACKED)
-                yield batch[run].select(["block", "slots"]).append_column("ids", packed)
+def _answers(
+    requests: DataFrame, there: Route, back: Route, prepare: Callable[[], Segmenter]
+) -> DataFrame:
+    """Parcels of the ``ids`` that each block asked for."""
 
-    return requests.groupBy("shard").applyInArrow(
-        answer, "block long, slots binary, ids array<binary>"
-    )
+    def answer(key: tuple, parcels: pa.Table) -> pa.Table:
+        asked, segment = there.open(parcels), prepare()
+        words = asked["word"].dictionary_encode()
+        starts = range(0, len(words.dictionary), _WORDS_AT_ONCE)
+        ids = pa.concat_arrays([segment(words.dictionary.slice(n, _WORDS_AT_ONCE)) for n in starts])
+        found = pa.record_batch([asked["slot"], ids.take(words.indices)], schema=_ANSWER)
+        return pa.table(back.send(key[0].as_py(), asked["block"].to_numpy(), found))
 
+    return there.deliver(requests).applyInArrow(answer, PARCELS)
 
-def _lay_out(block: pa.Table, answers: pa.Table) -> pa.Table:
-    slots = np.concatenate(list(map(unpack_keys, answers["slots"].to_pylist())))
-    ids = pa.concat_arrays(list(map(unpack_lists, answers["ids"].to_pylist())))
-    places = unpack(block["places"][0].as_py(), np.int32)
-    placed = ids.take(np.argsort(slots)).take(places)
-    firsts = unpack_keys(block["firsts"][0].as_py())
-    return pa.table({"doc_id": block["doc_id"][0].values, "ids": join_by_position(placed, firsts)})
+
+def _lay_out(block: pa.Table, answers: pa.RecordBatch) -> pa.Table:
+    places, lengths = (unpack(block[name][0].as_py()) for name in ("places", "lengths"))
+    placed = answers["ids"].take(np.argsort(answers["slot"].to_numpy())[places])
+    rows = pa.Table.from_struct_array(block["rows"][0].values)
+    return rows.append_column("ids", join_by_position(placed, offsets_of(lengths)))
 
 
 def encode_by_words(
@@ -131,41 +79,37 @@ def encode_by_words(
     prepare_decoder: Callable[[], Decoder] | None = None,
     block_bytes: int = BLOCK_BYTES,
     shard_words: int = SHARD_WORDS,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """The ``doc_id`` and ``ids`` of each ``text``, none null or empty; a repeated row repeats.
 
     ``prepare`` is called once per shard for the function that segments its words. A task holds a
-    block of about ``block_bytes``, or one longer text, or a table of about ``shard_words`` at most.
-    Only the blocks' distinct words and their ids are shuffled, never a text. ``prepare_decoder``
-    adds the text ``decoded`` from the ids, in the worker that holds them anyway.
+    block of about ``block_bytes``, or one longer text, or about ``shard_words`` requests. Words go
+    to their shard and back through relays of at most ``fan_out`` ways. ``prepare_decoder`` adds the
+    text ``decoded`` from the ids, in the worker that holds them anyway.
     """
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in runs_of(pc.binary_length(batch["text"]).to_numpy(), block_bytes):
-                yield _block_of(batch[run])
-        pa.default_memory_pool().release_unused()
-
-    def lay_out(block: pa.Table, answers: pa.Table) -> pa.Table:
-        rows = _lay_out(block, answers)
+    spark, texts = texts.sparkSession, texts.select("doc_id", "text")
+    with scratch(spark, "word-blocks") as keep:
+        # Listed by hash, a shard's words have consecutive slots, which take no room in a parcel.
+        blocks = keep(cut_blocks(texts, _chunks, block_bytes, ties=word_keys))
+        block_count, words = blocks.agg(F.count("*"), F.sum("n_words")).first()
+        shards = max(spark.sparkContext.defaultParallelism, math.ceil((words or 0) / shard_words))
+        there, back = Route(_REQUEST, shards, fan_out), Route(_ANSWER, block_count or 1, fan_out)
+        answers = _answers(_requests(blocks, there), there, back, prepare)
+        answers = stage_and_free(answers, "word-ids")
+        places = stage(blocks.drop("words"), "word-places")
+
+    def lay_out(block: pa.Table, parcels: pa.Table) -> pa.Table:
+        rows = _lay_out(block, back.open(parcels))
         if prepare_decoder:
             rows = rows.append_column("decoded", prepare_decoder()(rows["ids"].combine_chunks()))
         pa.default_memory_pool().release_unused()
         return rows
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = texts.select("doc_id", "text").mapInArrow(
-        cut,
-        f"doc_id array<{id_type}>, firsts binary, places binary, size long, words array<binary>",
-    )
-    blocks = _stage_by_block(blocks, partitions)
-    shards = max(partitions, math.ceil((blocks.agg(F.sum("size")).first()[0] or 0) / shard_words))
-    answers = _answers(_requests(blocks, shards), prepare)
     decoded = ", decoded string" if prepare_decoder else ""
     return (
-        blocks.drop("size", "words")
-        .groupBy("block")
-        .cogroup(answers.groupBy("block"))
+        places.groupBy("block")
+        .cogroup(back.deliver(answers))
         .applyInArrow(lay_out, f"doc_id {id_type}, ids array<int>{decoded}")
     )

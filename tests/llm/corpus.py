@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import zlib
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -66,3 +68,27 @@ def same_rows(actual, expected) -> None:
 def write_documents(docs: DataFrame, folder) -> str:
     docs.write.parquet(f"{folder}/documents.parquet")
     return str(folder)
+
+
+def embeddings(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """Embeddings from ``(vec_id, embedding)`` rows, beside columns whose names clash."""
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    return table.selectExpr("*", "'clash' AS vector", "'clash' AS shard", "'clash' AS region")
+
+
+def write_embeddings(vectors: DataFrame, folder) -> str:
+    vectors.write.parquet(f"{folder}/embeddings.parquet")
+    return str(folder)
+
+
+def fold_of(doc_id: int, folds: int) -> int:
+    return zlib.crc32(str(doc_id).encode()) % folds
+
+
+def corpus_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    """The column names and rows of DuckDB's ``sql`` over a folder's documents and labels."""
+    with duckdb.connect() as connection:
+        for table in ("documents", "labels"):
+            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        result = connection.execute(sql)
+        return [column[0] for column in result.description], result.fetchall()

@@ -5,17 +5,23 @@ from __future__ import annotations
 import math
 import random
 import re
+import string
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from playlog.llm import katz
+from playlog.llm.spelling import Spelling, count_spellings
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import documents, odd_rows, prose, with_clashes
+from tests.llm.corpus import documents, fold_of, odd_rows, prose, with_clashes, write_documents
 
-START, END, UNKNOWN = "start mark", "end mark", "unknown word"
+START, END = "start mark", ""
+ALPHABET = sorted(set(range(256)) - set(b"\t\n\v\f\r") - set(range(ord("A"), ord("Z") + 1)))
 
 
 def tokens_of(text):
@@ -23,6 +29,31 @@ def tokens_of(text):
     return [START, *re.findall(r"[^\x20\x09-\x0D]+", lowered), END]
 
 
+def spelling_steps(word):
+    """Each byte of a word and the space that ends it, after its three ever longer histories."""
+    padded = f"  {word} ".encode()
+    for earlier, before, byte in zip(padded, padded[1:], padded[2:]):
+        yield [(), (before,), (earlier % 32, before)], byte
+
+
+class PlainSpelling:
+    def __init__(self, words):
+        self.after = defaultdict(Counter)
+        for word, times in words.items():
+            for histories, byte in spelling_steps(word):
+                for history in histories:
+                    self.after[history][byte] += times
+
+    def log10(self, word):
+        total = 0
+        for histories, byte in spelling_steps(word):
+            chance = 1 / len(ALPHABET)
+            for seen in map(self.after.__getitem__, histories):
+                chance = (seen[byte] + (len(seen) or 1) * chance) / (seen.total() + (len(seen) or 1))
+            total += math.log10(0.9999 * chance + 0.0001 / len(ALPHABET))
+        return total
+
+
 class PlainKatz:
     def __init__(self, texts, order):
         self.order, self.followers = order, defaultdict(Counter)
@@ -34,6 +65,7 @@ class PlainKatz:
         for context, counts in self.followers.items():
             seen[len(context)].update(counts.values())
         self.shares = [katz.good_turing(seen[length]) for length in range(order)]
+        self.spelling = PlainSpelling(self.words)
         self.seen_after, self.backoff = cache(self.seen_after), cache(self.backoff)
 
     def seen_after(self, context):
@@ -42,17 +74,24 @@ class PlainKatz:
         total = counts.total() + (kept == counts)
         return {word: mass / total for word, mass in kept.items()}
 
+    def lower(self, context, word):
+        return self.log10(context[1:], word) if context else self.spelling.log10(word)
+
     def backoff(self, context):
         seen = self.seen_after(context)
-        return (1 - sum(seen.values())) / (1 - sum(self.chance(context[1:], word) for word in seen))
+        return (1 - sum(seen.values())) / (1 - sum(10 ** self.lower(context, w) for w in seen))
 
-    def chance(self, context, word):
+    def log10(self, context, word):
         seen = self.seen_after(context)
         if word in seen:
-            return seen[word]
-        if not context:
-            return 1 - sum(seen.values())
-        return self.backoff(context) * self.chance(context[1:], word)
+            return math.log10(seen[word])
+        return math.log10(self.backoff(context)) + self.lower(context, word)
+
+    def total(self, context):
+        """The chances of the seen words, and of all other spellings by way of one of them."""
+        unseen_spellings = 1 - sum(10 ** self.spelling.log10(word) for word in self.words)
+        weight = 10 ** (self.log10(context, "unseen") - self.spelling.log10("unseen"))
+        return sum(10 ** self.log10(context, word) for word in self.words) + weight * unseen_spellings
 
     def scores(self, text):
         tokens = tokens_of(text)
@@ -63,7 +102,7 @@ class PlainKatz:
             len(counts),
             sum(count > 0 for count in counts),
             sum(math.log10((count + 0.5) / smoothed) for count in counts),
-            sum(math.log10(self.chance(*pair)) for pair in zip(contexts, tokens[1:])),
+            sum(self.log10(*pair) for pair in zip(contexts, tokens[1:])),
         )
 
 
@@ -74,29 +113,56 @@ def test_good_turing_shares_follow_the_formula():
     assert katz.good_turing({})[1:3] == pytest.approx([0.5, 0.75])
 
 
-@pytest.mark.parametrize("order, waves", [(1, 1), (2, 2), (3, 1)])
-def test_scores_match_a_plain_model_whose_chances_add_up_to_one(spark, order, waves):
+def test_the_chances_of_all_spellings_add_up_to_one():
+    counted = count_spellings(pa.array(["a", "ab", "", "b"]), np.array([5, 3, 2, 7]) * 10**6)
+    spelling = Spelling(counted["gram"].to_numpy(), counted["count"].to_numpy())
+    letters = [bytes([byte]) for byte in ALPHABET if byte != ord(" ")]
+    short = [b"", *letters, *map(b"".join, product(letters, repeat=2))]
+    # Longer spellings have little more than the share that is spread evenly.
+    assert 1 - 3e-4 < np.exp(spelling.log_chances(pa.array(short))).sum() < 1
+
+
+@pytest.mark.parametrize("order, fan_out", [(1, 512), (2, 2), (3, 512)])
+def test_scores_match_a_plain_model_whose_chances_add_up_to_one(spark, order, fan_out):
     chance = random.Random(9)
     rows = odd_rows(3_000) + [(n, prose(chance, 60)) for n in range(100, 160)]
     rows += [(n, "always The same pair") for n in range(201, 213)] + [(300, "always another")]
+    rows += [(304, "y" * 5_000)]
     is_held_out = {doc_id: doc_id is not None and doc_id % 4 == 0 for doc_id, _ in rows}
     plain = PlainKatz([text for doc_id, text in rows if not is_held_out[doc_id]], order)
-    for context in [(), ("the",), ("always",), (START,), ("always", "the"), (UNKNOWN, "the")]:
-        history = context[max(0, len(context) - order + 1) :]
-        total = sum(plain.chance(history, word) for word in [*plain.words, UNKNOWN])
-        assert total == pytest.approx(1)
+    for context in [(), ("the",), ("always",), (START,), ("always", "the"), ("unseen", "the")]:
+        assert plain.total(context[max(0, len(context) - order + 1) :]) == pytest.approx(1)
 
     docs = with_clashes(documents(spark, rows))
     blocks = katz.tokenise(docs, F.col("doc_id") % 4 == 0, block_bytes=8_000)
-    model = katz.fit_katz(blocks, order, shard_tokens=2_000, waves=waves)
+    model = katz.fit_katz(blocks, order, shard_grams=2_000, fan_out=fan_out)
     assert (
         model.smoothing.tokens, model.smoothing.vocabulary
     ) == (plain.words.total(), len(plain.words))
     expected = [(doc_id, is_held_out[doc_id], *plain.scores(text)) for doc_id, text in rows]
-    assert_same_rows(katz.score_blocks(blocks, model, waves).collect(), expected)
+    assert_same_rows(katz.score_blocks(blocks, model).collect(), expected)
+
+    others = [("page/1", prose(chance, 90)), ("page/2", "always the qwxz"), (None, None)]
+    new = katz.tokenise(spark.createDataFrame(others, "doc_id string, text string"), F.lit(True))
+    expected = [(doc_id, True, *plain.scores(text)) for doc_id, text in others]
+    assert_same_rows(katz.score_blocks(new, model).collect(), expected)
+
+
+def test_random_strings_score_below_all_held_out_prose(spark, tmp_path):
+    chance = random.Random(15)
+    rows = [(n, prose(chance, 80, chance.choice(["en", "de"]))) for n in range(200)]
+    for doc_id in (n for n in range(1_000, 1_100) if fold_of(n, 5) == 1):
+        junk = ("".join(chance.choices(string.ascii_lowercase, k=4)) for _ in range(80))
+        rows.append((doc_id, " ".join(junk)))
+    found = katz.katz_scores(spark, write_documents(documents(spark, rows), tmp_path)).collect()
+    training = sum(81 for doc_id, _ in rows if fold_of(doc_id, 5) != 1)
+    assert all(row.held_out == (fold_of(row.doc_id, 5) == 1) for row in found)
+    assert {(row.n_tokens, row.train_tokens) for row in found} == {(81, training)}
+    real = [row.score for row in found if row.held_out and row.doc_id < 1_000]
+    assert max(row.score for row in found if row.doc_id >= 1_000) < min(real)
 
 
-def test_without_training_text_every_score_is_zero(spark):
+def test_without_training_text_every_byte_is_as_likely_as_any_other(spark):
     blocks = katz.tokenise(documents(spark, [(1, "a b"), (2, None)], 1), F.lit(True))
-    scored = katz.score_blocks(blocks, katz.fit_katz(blocks)).collect()
-    assert_same_rows(scored, [(1, True, 3, 0, 0.0, 0.0), (2, True, 1, 0, 0.0, 0.0)])
+    scored, byte = katz.score_blocks(blocks, katz.fit_katz(blocks)), -math.log10(len(ALPHABET))
+    assert_same_rows(scored.collect(), [(1, True, 3, 0, 0.0, 5 * byte), (2, True, 1, 0, 0.0, byte)])

@@ -11,8 +11,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -20,10 +22,8 @@ from playlog.llm import packing, sentence_pieces
 from playlog.llm.bin_search import best_fit, improve
 from playlog.llm.byte_pairs import load_encoder
 from playlog.llm.chunks import ChunkTable
-from playlog.llm.compression import pack_lists, pack_texts, unpack_lists, unpack_texts
 from playlog.llm.documents import tokenizer_file
 from playlog.llm.word_table import encode_by_words
-from tests.comparing import plan_of
 from tests.llm.corpus import documents, odd_rows, same_rows, with_clashes, write_documents
 
 PIECE_MODEL = tokenizer_file(sentence_pieces.MODEL_FILE)
@@ -59,7 +59,11 @@ def test_pieces_and_their_decoding_equal_the_library(spark, tmp_path):
     same_rows(sentence_pieces.piece_round_trip(spark, folder).collect(), expected)
 
 
-def test_each_word_of_a_corpus_is_segmented_once_across_blocks_and_shards(spark):
+@pytest.mark.parametrize("fan_out", [3, 512])
+def test_each_word_of_a_corpus_is_segmented_once_across_blocks_and_shards(
+    spark, monkeypatch, fan_out
+):
+    monkeypatch.delattr(DataFrameWriter, "saveAsTable")
     segmented = spark.sparkContext.accumulator(0)
 
     def segment(words):
@@ -68,11 +72,9 @@ def test_each_word_of_a_corpus_is_segmented_once_across_blocks_and_shards(spark)
 
     rows = [(number, f" the w{number % 40} the é{number % 7}") for number in range(300)]
     texts = documents(spark, rows + rows[:5], partitions=5)
-    encoded = encode_by_words(texts, lambda: segment, block_bytes=200, shard_words=50)
+    encoded = encode_by_words(texts, lambda: segment, None, 200, shard_words=50, fan_out=fan_out)
     same_rows(encoded.collect(), [(n, list(text.encode())) for n, text in rows + rows[:5]])
     assert segmented.value == 1 + 40 + 7
-    assert "Bucketed: true" in plan_of(encoded)
-    assert not spark.catalog.listTables(pattern="word_blocks*")
 
 
 def test_a_model_whose_pieces_cross_words_segments_texts_whole(spark, monkeypatch):
@@ -83,13 +85,6 @@ def test_a_model_whose_pieces_cross_words_segments_texts_whole(spark, monkeypatc
     same_rows(encoded.collect(), [(n, ids, library.decode(ids) or "") for n, ids in expected])
 
 
-@settings(deadline=None)
-@given(st.lists(st.text()), st.lists(st.lists(st.integers(0, 2**31 - 1))))
-def test_compressed_texts_and_ids_come_back_unchanged(texts, lists):
-    assert unpack_texts(pack_texts(pa.array(texts, pa.string()))).to_pylist() == texts
-    assert unpack_lists(pack_lists(pa.array(lists, pa.list_(pa.int32())))).to_pylist() == lists
-
-
 def test_null_ids_decode_to_nothing(spark):
     rows = spark.createDataFrame([(None,), ([],), ([None],)], "ids array<int>")
     assert [
@@ -139,6 +134,27 @@ def test_the_search_keeps_every_item_and_never_adds_a_bin(lengths):
     assert len(bins) <= len(start)
 
 
+def fewest_bins(lengths, capacity, fills=()):
+    """The optimum, by trying each item in each bin."""
+    if not lengths:
+        return len(fills)
+    ways = {
+        tuple(sorted([*fills[:place], fill + lengths[0], *fills[place + 1 :]]))
+        for place, fill in enumerate([*fills, 0])
+        if fill + lengths[0] <= capacity
+    }
+    return min(fewest_bins(lengths[1:], capacity, way) for way in ways)
+
+
+def test_small_cases_are_nearly_always_packed_as_well_as_possible():
+    chance, excess = random.Random(16), []
+    for _ in range(200):
+        lengths = [chance.randint(4, 12) for _ in range(9)]
+        bins = improve(best_fit(lengths, 20), lengths, 20)
+        excess.append(len(bins) - fewest_bins(sorted(lengths, reverse=True), 20))
+    assert set(excess) <= {0, 1} and sum(excess) <= 4
+
+
 def test_packed_sequences_give_back_every_document(spark):
     library = Tokenizer.from_file(VOCABULARY)
     rows = odd_rows(3_000) + [(100 + n, " a" * n) for n in (62, 63, 64, 127, *range(5, 60))]
@@ -170,3 +186,10 @@ def test_packed_sequences_give_back_every_document(spark):
 def test_the_plan_carries_a_checksum_of_each_piece(spark):
     (piece,) = packing.plan_sequences(documents(spark, [(1, None)]), VOCABULARY).collect()
     assert (piece.length, piece.offset, piece.ids_crc32) == (1, 0, zlib.crc32(b"\2\0\0\0"))
+
+
+def test_a_folder_of_documents_is_packed_into_full_sequences(spark, tmp_path):
+    folder = write_documents(documents(spark, [(1, " a" * 1_499), (2, " a" * 547)]), tmp_path)
+    pieces = packing.packed_pieces(spark, folder).orderBy("doc_id", "piece").collect()
+    assert [row[:4] for row in pieces] == [(1, 0, 0, 476), (1, 1, 476, 1024), (2, 0, 0, 548)]
+    assert pieces[0].sequence_id == pieces[2].sequence_id != pieces[1].sequence_id
