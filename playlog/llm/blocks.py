@@ -1,4 +1,4 @@
-"""Blocks of documents, in which each distinct word is spelled once and texts are places in that list."""
+"""Blocks of documents, which list each distinct word once and hold texts as places in that list."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.llm.batches import runs_of
-from playlog.llm.compression import pack, pack_column, unpack_column
+from playlog.llm.compression import pack, pack_column, pack_ranks, unpack_column, unpack_ranks
 
 BLOCK_BYTES = 2**23
 
@@ -31,48 +31,55 @@ def words_of(block: dict) -> pa.Array:
     return unpack_column(block["words"], pa.large_string())
 
 
-def _block_of(docs: pa.RecordBatch, split: Splitter, ties: Callable) -> pa.RecordBatch:
+def places_of(block: dict) -> np.ndarray:
+    """For each word of a block's texts in order, its place among the distinct words."""
+    places = unpack_ranks(block["places"]) - 1
+    singles = np.flatnonzero(places < 0)
+    places[singles] = np.arange(block["n_words"] - len(singles), block["n_words"])
+    return places
+
+
+def _block_of(docs: pa.RecordBatch, split: Splitter) -> pa.RecordBatch:
     tokens, lengths = split(docs["text"])
     words, places = tokens.dictionary, tokens.indices.to_numpy()
-    # Frequent words get small numbers, so that the places compress well.
-    counted = pa.table({"count": np.bincount(places, minlength=len(words)), "tie": ties(words)})
-    order = pc.sort_indices(counted, [("count", "descending"), ("tie", "ascending")]).to_numpy()
+    # Frequent words get small numbers. Those that occur once come last, in order, and need none.
+    counts = np.bincount(places, minlength=len(words))
+    repeated = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts > 1)]
+    numbers = np.zeros(len(words), np.int32)
+    numbers[repeated] = 1 + np.arange(len(repeated))
+    ranks = numbers[places]
+    order = np.concatenate([repeated, places[ranks == 0]])
     rows = docs.drop_columns("text").to_struct_array()
     return pa.record_batch(
         {
             "rows": pa.ListArray.from_arrays([0, len(rows)], rows),
-            "n_words": [len(words)],
+            "n_words": [len(order)],
             "n_tokens": [len(places)],
             "lengths": [pack(lengths)],
-            "places": [pack(np.argsort(order)[places])],
+            "places": [pack_ranks(ranks)],
             "words": [pack_column(words.take(order))],
         }
     )
 
 
-def cut_blocks(
-    texts: DataFrame,
-    split: Splitter,
-    block_bytes: int = BLOCK_BYTES,
-    ties: Callable[[pa.Array], pa.Array | np.ndarray] = lambda words: words,
-) -> DataFrame:
+def cut_blocks(texts: DataFrame, split: Splitter, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per ``block`` of about ``block_bytes`` of whole texts, or of one longer text.
 
-    The columns beside ``text`` are in ``rows``. Words that are equally frequent are listed in the
-    order of their ``ties``. Store the result before it is used, since that fixes the blocks' names.
+    The columns beside ``text`` are in ``rows``. Store the result before it is used, since that
+    fixes the blocks' names.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in runs_of(pc.binary_length(batch["text"]).to_numpy(), block_bytes):
-                yield _block_of(batch[run], split, ties)
+                yield _block_of(batch[run], split)
         # The worker goes on to steps that allocate through numpy, which cannot reuse Arrow's pool.
         pa.default_memory_pool().release_unused()
 
     blocks = texts.mapInArrow(
         cut,
         f"rows array<{texts.drop('text').schema.simpleString()}>, n_words long, n_tokens long, "
-        "lengths binary, places binary, words array<binary>",
+        "lengths binary, places array<binary>, words array<binary>",
     )
     # The hash of one 64-bit number is a permutation, so the names are distinct and evenly spread.
     return blocks.withColumn("block", F.xxhash64(F.monotonically_increasing_id()))

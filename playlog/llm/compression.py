@@ -13,6 +13,7 @@ from playlog.llm.batches import offsets_of, strings_at, utf8_bytes
 # Byte planes gain little from a search for repeats. Spellings and runs of tokens do.
 _PLANE_LEVEL, _TEXT_LEVEL = 1, 7
 _HEADER = "<qq"
+_SMALL = 128
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -36,6 +37,25 @@ def unpack(packed: bytes) -> np.ndarray:
     return excess.view("<i8").ravel() + least
 
 
+def pack_ranks(ranks: np.ndarray) -> list[bytes]:
+    """Compress numbers from zero up, of which the small ones are far more frequent.
+
+    Each has a lead byte. That is the number itself if it is small, else its high part if that is.
+    """
+    is_large, high = ranks >= _SMALL, ranks >> 8
+    lead = np.where(is_large, np.minimum(high + _SMALL, 255), ranks)
+    return [pack(lead), pack(ranks[is_large] & 255), pack(high[lead == 255])]
+
+
+def unpack_ranks(packed: list[bytes]) -> np.ndarray:
+    ranks, low, beyond = (unpack(part).astype(np.int32) for part in packed)
+    large = np.flatnonzero(ranks >= _SMALL)
+    high = ranks[large] - _SMALL
+    high[high == 255 - _SMALL] = beyond
+    ranks[large] = high << 8 | low
+    return ranks
+
+
 def pack_column(values: pa.Array) -> list[bytes]:
     """Compress numbers, texts or lists of token ids, none null, into two parts.
 

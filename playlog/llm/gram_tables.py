@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.llm.batches import each_row, expand, offsets_of, split_words
-from playlog.llm.blocks import word_keys, words_of
+from playlog.llm.blocks import places_of, word_keys, words_of
 from playlog.llm.compression import unpack
 from playlog.llm.exchange import PARCELS, Route, parcel_rows, shards_of
 from playlog.workspace import stage_and_free
@@ -61,7 +61,7 @@ class Block:
     """
 
     def __init__(self, row: dict, order: int):
-        self.name, self.words, self.tokens = row["block"], words_of(row), unpack(row["places"])
+        self.name, self.words, self.tokens = row["block"], words_of(row), places_of(row)
         self.lengths = unpack(row["lengths"])
         self.starts, self.depth = offsets_of(self.lengths)[:-1], expand(self.lengths)[1]
         self._is_training = np.repeat([not each["held_out"] for each in row["rows"]], self.lengths)

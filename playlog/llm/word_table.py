@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.llm.batches import each_row, offsets_of
-from playlog.llm.blocks import BLOCK_BYTES, cut_blocks, word_keys, words_of
+from playlog.llm.blocks import BLOCK_BYTES, cut_blocks, places_of, word_keys, words_of
 from playlog.llm.chunks import Segmenter, cut_chunks, join_by_position
 from playlog.llm.compression import unpack
 from playlog.llm.exchange import FAN_OUT, PARCELS, Route, shards_of
@@ -67,10 +67,10 @@ def _answers(
 
 
 def _lay_out(block: pa.Table, answers: pa.RecordBatch) -> pa.Table:
-    places, lengths = (unpack(block[name][0].as_py()) for name in ("places", "lengths"))
-    placed = answers["ids"].take(np.argsort(answers["slot"].to_numpy())[places])
+    (row,) = block.drop_columns("rows").to_pylist()
+    placed = answers["ids"].take(np.argsort(answers["slot"].to_numpy())[places_of(row)])
     rows = pa.Table.from_struct_array(block["rows"][0].values)
-    return rows.append_column("ids", join_by_position(placed, offsets_of(lengths)))
+    return rows.append_column("ids", join_by_position(placed, offsets_of(unpack(row["lengths"]))))
 
 
 def encode_by_words(
@@ -90,8 +90,7 @@ def encode_by_words(
     """
     spark, texts = texts.sparkSession, texts.select("doc_id", "text")
     with scratch(spark, "word-blocks") as keep:
-        # Listed by hash, a shard's words have consecutive slots, which take no room in a parcel.
-        blocks = keep(cut_blocks(texts, _chunks, block_bytes, ties=word_keys))
+        blocks = keep(cut_blocks(texts, _chunks, block_bytes))
         block_count, words = blocks.agg(F.count("*"), F.sum("n_words")).first()
         shards = max(spark.sparkContext.defaultParallelism, math.ceil((words or 0) / shard_words))
         there, back = Route(_REQUEST, shards, fan_out), Route(_ANSWER, block_count or 1, fan_out)
