@@ -64,10 +64,10 @@ def store_failures(
     labels: DataFrame,
     losses: Mapping[str, str] = LOSSES,
 ) -> Failures:
-    """Apply each filter to all ``docs``, and store its failures as a table of ``id`` and ``doc_id``.
+    """Apply each filter to all ``docs``, and store the ``id`` and ``doc_id`` of its failures.
 
-    Each row gets an ``id`` of its own, so repeated rows and rows without a ``doc_id`` count like any
-    other. A null ``part`` is the empty string. A document has a label if any of its rows in
+    Each row gets an ``id`` of its own, so repeated rows and rows without a ``doc_id`` count like
+    any other. A null ``part`` is the empty string. A document has a label if any of its rows in
     ``labels`` is 1; null and missing labels count towards no loss.
     """
     notes = docs.select(
@@ -97,7 +97,7 @@ def _fails_one_of(failures: DataFrame, bits: str) -> tuple[DataFrame, Column]:
 
 
 def _count_prefixes(failures: Failures, bits: Mapping[str, int], prefixes: set[int]) -> DataFrame:
-    """By part, what the filter ``bit`` would do after each ``prefix``. Bit 0 counts the survivors."""
+    """By part, what the filter ``bit`` would do after each ``prefix``. Bit 0 counts survivors."""
     tables = [
         ids.select(F.col("id").alias("failed_id"), F.lit(bits[name]).alias("failed_bit"))
         for name, ids in failures.failing.items()

@@ -99,7 +99,8 @@ def fit_whitening(rows: DataFrame, column: str, components: int = COMPONENTS) ->
     """The first ``components`` axes of all finite vectors in ``column``, by falling variance.
 
     An axis without variance cannot be scaled and is left out, so equal vectors and an empty table
-    have none. Axes of equal variance are any orthonormal ones. Each axis's largest entry is positive.
+    have none. Axes of equal variance are any orthonormal ones. Each axis's largest entry is
+    positive.
     """
     moments = measure(rows, column)
     variances, axes = eigenpairs(moments.covariance)
