@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.llm.documents import keep_rows, read_table, row_key, whole_text
+from playlog.llm.sieve import Sieve
 from playlog.operators.joins import splittable
 from playlog.workspace import stage
 
@@ -38,17 +39,19 @@ def find_copies(
     equals empty. The smallest ``doc_id`` of a group stays, and a null id only if there is no other.
     A repeated row counts towards its group each time, and its repeats share one verdict.
 
-    Only rows that share their hash are compared byte by byte, so a collision cannot merge two
-    texts. Groups are counted within each task first, and the join back splits a crowded one.
+    Rows that share their hash are compared byte by byte, so a collision cannot merge two texts. A
+    Bloom filter picks them out where they lie, and other texts are not shuffled. Groups are counted
+    within each task first, and the join back splits a crowded one.
     """
     rows = docs.select(row_key().alias("row_key"), whole_text().alias("text"))
     hashes = stage(_digested(rows, content_hash).drop("text"), "content-hashes")
-    sizes = hashes.groupBy("content_hash").agg(F.count("*").alias("group_size"))
-    hashes = stage(hashes.join(splittable(sizes), "content_hash"), "hash-groups")
+    shared = hashes.groupBy("content_hash").count().where("count > 1")
+    suspects = hashes.join(splittable(shared).hint("shuffle_hash"), "content_hash", "left_semi")
+    sieve = Sieve(stage(suspects.select("row_key"), "suspect-keys"), "row_key")
 
-    alone = hashes.where("group_size = 1").withColumn("first", F.col("row_key"))
-    suspects = hashes.where("group_size > 1").select("row_key").hint("shuffle_hash")
-    texts = stage(_digested(rows.join(suspects, "row_key", "left_semi"), content_hash), "suspects")
+    _, alone = sieve.split(hashes)
+    alone = alone.withColumns({"first": F.col("row_key"), "group_size": F.lit(1).cast("long")})
+    texts = stage(_digested(sieve.split(rows)[0], content_hash), "suspects")
     groups = texts.groupBy("content_hash", "text").agg(
         F.min("row_key").alias("first"), F.count("*").alias("group_size")
     )
@@ -65,7 +68,7 @@ def find_copies(
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The ``docs`` with one row left of each group of equal texts, unchanged in all columns."""
-    return keep_rows(docs, stage(find_copies(docs).select("row_key", "kept"), "copy-verdicts"))
+    return keep_rows(docs, find_copies(docs))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
