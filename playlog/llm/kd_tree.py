@@ -1,33 +1,68 @@
-"""A KD-tree over integer vectors, for exact searches by highest inner product."""
+"""KD-trees over vectors of whole numbers, for exact searches by highest inner product.
+
+Vectors are held as doubles, which hold every whole number that rounding a double can give. Scores
+are 64-bit integers, and one that does not fit is cut to the nearer end of their range.
+"""
 
 from __future__ import annotations
 
 import heapq
+import io
 from dataclasses import dataclass
-from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 
 LEAF_ROWS = 128
+LOWEST, HIGHEST = -(2**63), 2**63 - 1
 
+_EXACT_SUMS = 2.0**53
 
-@dataclass(frozen=True)
-class _Node:
-    """The tight box around some vectors, their least id, and either two children or their rows."""
+
+def lengths_of(vectors: np.ndarray) -> np.ndarray:
+    """The length of each vector, a little more rather than less for all rounding."""
+    with np.errstate(over="ignore"):
+        return np.sqrt(np.square(vectors).sum(axis=-1)) * (1 + 1e-9)
+
+
+def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The exact inner product of each row of ``left`` with each of ``right``."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        if np.abs(left).max() * np.abs(right).sum(axis=1).max() < _EXACT_SUMS:
+            return (left @ right.T).astype(np.int64)
+        is_exact = np.abs(left) @ np.abs(right).T < _EXACT_SUMS
+        scores = np.where(is_exact, left @ right.T, 0).astype(np.int64)
+    as_integers = np.frompyfunc(int, 1, 1)
+    for row in np.flatnonzero(~is_exact.all(axis=1)):
+        wide = as_integers(right[~is_exact[row]]) @ as_integers(left[row])
+        scores[row, ~is_exact[row]] = np.clip(wide, LOWEST, HIGHEST)
+    return scores
+
+
+class Boxes(NamedTuple):
+    """For each of some sets of vectors: its tight box, its greatest length and its least id."""
 
     low: np.ndarray
     high: np.ndarray
-    least_id: int
-    children: tuple[_Node, ...] = ()
-    rows: np.ndarray | None = None
+    length: np.ndarray
+    least_id: np.ndarray
 
-    def bounds(self, queries: np.ndarray) -> np.ndarray:
-        """The highest score that any point of the box could have with each query."""
-        return np.maximum(queries, 0) @ self.high + np.minimum(queries, 0) @ self.low
+    def bounds(self, queries: np.ndarray, which: slice = slice(None)) -> np.ndarray:
+        """By query and box, a score that no vector inside exceeds: by its corner or its length."""
+        signed = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])
+        by_corner = _products(signed, np.hstack([self.high[which], self.low[which]]))
+        with np.errstate(over="ignore", invalid="ignore"):
+            by_length = np.outer(lengths_of(queries), self.length[which])
+            return np.where(by_length < by_corner, by_length.astype(np.int64), by_corner)
+
+
+def beats(scores: np.ndarray, ids: np.ndarray, kth: np.ndarray, kth_ids: np.ndarray) -> np.ndarray:
+    """Whether each score and id comes before the kth: by a higher score, then a smaller id."""
+    return (scores > kth) | ((scores == kth) & (ids < kth_ids))
 
 
 class Leaders:
-    """The k best of each query so far, by higher score and then smaller id.
+    """The k best of each query so far, and how many pairs were ``scored`` to find them.
 
     All places start at the query's floor, the score and id that a candidate has to beat.
     """
@@ -35,11 +70,11 @@ class Leaders:
     def __init__(self, floor_scores: np.ndarray, floor_ids: np.ndarray, k: int):
         self.scores = np.repeat(floor_scores[:, None], k, axis=1)
         self.ids = np.repeat(floor_ids[:, None], k, axis=1)
+        self.scored = 0
 
     def beaten_by(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """Whether each score and id would displace the kth of its query."""
-        kth = self.scores[queries, -1]
-        return (scores > kth) | ((scores == kth) & (ids < self.ids[queries, -1]))
+        return beats(scores, ids, self.scores[queries, -1], self.ids[queries, -1])
 
     def admit(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
         changed, k = np.unique(queries), self.scores.shape[1]
@@ -51,21 +86,51 @@ class Leaders:
         self.scores[changed], self.ids[changed] = scores[best], ids[best]
 
 
+def halve(ids: np.ndarray, vectors: np.ndarray, rows: np.ndarray) -> tuple[int, list[np.ndarray]]:
+    """The widest dimension of some ``rows``, and their halves along it. Ties go by the ``ids``."""
+    points = vectors[rows]
+    with np.errstate(over="ignore"):
+        widest = int(np.ptp(points, axis=0).argmax())
+    return widest, np.array_split(rows[np.lexsort((ids[rows], points[:, widest]))], 2)
+
+
+@dataclass(frozen=True)
 class KDTree:
-    """Splits at the median of the widest dimension. ``vectors`` are of a type that is exact."""
+    """Vectors in the order of the leaves, which begin at ``cuts``.
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_rows: int = LEAF_ROWS):
-        self._ids, self._vectors, self._leaf_rows = ids, vectors, leaf_rows
-        self._root = self._grow(np.argsort(ids))
+    The ``boxes`` are those of a complete binary tree, in which node n has children 2n+1 and 2n+2.
+    """
 
-    def _grow(self, rows: np.ndarray) -> _Node:
-        points = self._vectors[rows]
-        low, high, least_id = points.min(axis=0), points.max(axis=0), self._ids[rows].min()
-        if len(rows) <= self._leaf_rows:
-            return _Node(low, high, least_id, rows=rows)
-        by_widest = np.argsort(points[:, np.argmax(high - low)], kind="stable")
-        halves = np.array_split(rows[by_widest], 2)
-        return _Node(low, high, least_id, tuple(map(self._grow, halves)))
+    ids: np.ndarray
+    vectors: np.ndarray
+    cuts: np.ndarray
+    boxes: Boxes
+
+    @classmethod
+    def build(cls, ids: np.ndarray, vectors: np.ndarray, leaf_rows: int = LEAF_ROWS) -> KDTree:
+        """Split at the median of the widest dimension until no leaf is over ``leaf_rows``."""
+        level = nodes = [np.arange(len(ids))]
+        while len(level[0]) > max(leaf_rows, 2):
+            level = [half for rows in level for half in halve(ids, vectors, rows)[1]]
+            nodes = nodes + level
+        lengths = lengths_of(vectors)
+        described = [
+            (points.min(axis=0), points.max(axis=0), lengths[rows].max(), ids[rows].min())
+            for rows in nodes
+            for points in [vectors[rows]]
+        ]
+        order, cuts = np.concatenate(level), np.cumsum([0, *map(len, level)])
+        return cls(ids[order], vectors[order], cuts, Boxes(*map(np.array, zip(*described))))
+
+    def to_bytes(self) -> bytes:
+        with io.BytesIO() as stored:
+            np.savez(stored, self.ids, self.vectors, self.cuts, *self.boxes)
+            return stored.getvalue()
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> KDTree:
+        ids, vectors, cuts, *boxes = np.load(io.BytesIO(stored)).values()
+        return cls(ids, vectors, cuts, Boxes(*boxes))
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, leaders: Leaders) -> None:
         """Bring every vector that beats a query's kth into ``leaders``, except the query itself.
@@ -73,20 +138,21 @@ class KDTree:
         The queries descend together, the box with the best bound first. Each leaves a box as soon
         as that box can no longer beat its own kth score.
         """
-        arrival, everyone = count(), np.arange(len(queries))
-        pending = [(0, next(arrival), self._root, everyone, self._root.bounds(queries))]
+        first_leaf = len(self.cuts) - 2
+        pending = [(0, 0, np.arange(len(queries)), self.boxes.bounds(queries, slice(1))[:, 0])]
         while pending:
-            _, _, node, active, bounds = heapq.heappop(pending)
-            active = active[leaders.beaten_by(active, bounds, node.least_id)]
+            _, node, active, bounds = heapq.heappop(pending)
+            active = active[leaders.beaten_by(active, bounds, self.boxes.least_id[node])]
             if not len(active):
                 continue
-            asking = queries[active]
-            for child in node.children:
-                bounds = child.bounds(asking)
-                heapq.heappush(pending, (-bounds.max(), next(arrival), child, active, bounds))
-            if not node.children:
-                ids = self._ids[node.rows]
-                scores = (asking @ self._vectors[node.rows].T).astype(np.int64)
-                wins = leaders.beaten_by(active[:, None], scores, ids)
-                query, row = np.nonzero(wins & (query_ids[active, None] != ids))
-                leaders.admit(active[query], scores[query, row], ids[row])
+            if node < first_leaf:
+                both = self.boxes.bounds(queries[active], slice(2 * node + 1, 2 * node + 3))
+                for child, bounds in enumerate(both.T, start=2 * node + 1):
+                    heapq.heappush(pending, (~bounds.max(), child, active, bounds))
+                continue
+            rows = slice(*self.cuts[node - first_leaf :][:2])
+            ids, scores = self.ids[rows], _products(queries[active], self.vectors[rows])
+            wins = leaders.beaten_by(active[:, None], scores, ids)
+            query, row = np.nonzero(wins & (query_ids[active, None] != ids))
+            leaders.admit(active[query], scores[query, row], ids[row])
+            leaders.scored += scores.size

@@ -1,122 +1,247 @@
-"""Exact top-k search by inner product, with one KD-tree per shard of the vectors."""
+"""Exact top-k search by inner product, with one KD-tree per shard of the vectors.
+
+Median splits first cut the space into regions. Each shard lies in one region and builds its tree
+once. A query searches its most promising shard, and takes the kth score found there to those other
+regions whose box could still beat it.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.llm.documents import read_table
-from playlog.llm.kd_tree import KDTree, Leaders
+from playlog.llm.kd_tree import HIGHEST, LOWEST, Boxes, KDTree, Leaders, beats, halve
+from playlog.llm.vectors import as_lists, as_matrix, is_finite
 from playlog.operators.ranking import top_rows
 from playlog.workspace import stage
 
-SHARD_ROWS = 2**15
-BLOCK_QUERIES = 2**12
+SHARD_ROWS = 2**13
+MOST_REGIONS = 2**10
+SAMPLE_PER_REGION = 64
+
+_QUERIES_AT_ONCE = 2**11
+_MATCHES = "query_id long, vec_id long, score long"
+
 
-_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
-_MATCH = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
+@dataclass(frozen=True)
+class Index:
+    """One stored ``tree`` per ``region`` and ``part``, and the ``boxes`` of the ``regions``."""
+
+    trees: DataFrame
+    parts: int
+    regions: np.ndarray
+    boxes: Boxes
 
 
 def quantise(embeddings: DataFrame, scale: int) -> DataFrame:
-    """One integer ``vector`` per ``vec_id``: each component x of ``embedding`` as floor(scale * x).
+    """One ``vector`` per ``vec_id``: each component x of ``embedding`` as floor(scale * x).
 
-    A row takes no part if its id or vector is null, if a component is null or not finite, or if it
-    is so long that a score could overflow 64 bits. Of rows with one id, the least vector counts.
+    The whole numbers stay doubles, so none is too large. A row takes no part if its id or vector is
+    null, or a scaled component is null or not finite. Of rows with one id, the least vector counts.
     """
+
+    def floor(x: Column) -> Column:
+        return F.when(F.abs(x) < 2.0**53, F.floor(x).cast("double")).otherwise(x)
+
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
     return (
-        embeddings.where(F.col("vec_id").isNotNull() & (squared_length < 2.0**62))
+        embeddings.where(F.col("vec_id").isNotNull() & is_finite(scaled))
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.min(F.transform(scaled, lambda x: F.floor(x))).alias("vector"))
+        .agg(F.min(F.transform(scaled, floor)).alias("vector"))
     )
 
 
-def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """The vectors of each column, padded with zeros to one width, in a type that adds exactly."""
-    lengths = [pc.list_value_length(column).to_numpy() for column in columns]
-    width = max(1, *(each.max() for each in lengths))
-    matrices = [np.zeros((len(column), width), np.int64) for column in columns]
-    for matrix, column, length in zip(matrices, columns, lengths):
-        matrix[np.arange(width) < length[:, None]] = pc.list_flatten(column).to_numpy()
-    largest = max(int(np.abs(matrix).max()) for matrix in matrices)
-    exact = np.float64 if largest**2 * int(width) < 2**53 else object
-    return [matrix.astype(exact) for matrix in matrices]
-
-
-def _dealt(column: str, groups: int, seed: int = 0) -> Column:
-    return F.pmod(F.xxhash64(column, F.lit(seed)), F.lit(groups)).cast("int")
-
+def _region(vectors: DataFrame, count: int, width: int, depth: int) -> Column:
+    """Which of 2 ** ``depth`` regions a row is in, by the medians of a sample chosen by hash.
 
-def _every(groups: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
-
-
-def _search_shards(shards: DataFrame, visits: DataFrame, blocks: int, k: int) -> DataFrame:
-    """For each visit of a query to a shard, the k best there that beat the query's floor."""
+    Ties at a median go by a hash of the id, so that equal vectors spread over regions too.
+    """
+    if not depth:
+        return F.lit(0)
+    tie, size = F.xxhash64("vec_id"), SAMPLE_PER_REGION * 2**depth
+    lot = F.pmod(F.xxhash64(F.lit(depth), "vec_id"), F.lit(count))
+    drawn = vectors.where(lot < 2 * size).orderBy(lot, "vec_id").limit(size)
+    sample = drawn.select(tie.alias("tie"), "vector").toArrow()
+    ties, points = sample["tie"].to_numpy(), as_matrix(sample["vector"], width)
+    nodes, splits = [np.arange(len(ties))], []
+    for node in range(2**depth - 1):
+        dimension, halves = halve(ties, points, nodes[node])
+        splits.append((dimension, points[halves[0][-1], dimension], ties[halves[0][-1]]))
+        nodes += halves
+    dimensions, medians, last_ties = map(np.array, zip(*splits))
+
+    @F.arrow_udf("int")
+    def descend(tie: pa.Array, vector: pa.Array) -> pa.Array:
+        matrix, node = as_matrix(vector, width), np.zeros(len(tie), np.int32)
+        for _ in range(depth):
+            values = matrix[np.arange(len(node)), dimensions[node]]
+            goes_on = (values == medians[node]) & (tie.to_numpy() > last_ties[node])
+            node = 2 * node + 1 + ((values > medians[node]) | goes_on)
+        return pa.array(node - len(medians))
+
+    return descend(tie, "vector")
+
+
+def build_index(
+    vectors: DataFrame, shard_rows: int = SHARD_ROWS, most_regions: int = MOST_REGIONS
+) -> Index:
+    """Index every ``vector`` of whole numbers by its distinct ``vec_id``; short ones end in zeros.
+
+    The regions' borders are fitted on ``SAMPLE_PER_REGION`` vectors each, which affects balance and
+    no result. There are at most ``most_regions``, and each is dealt into as many parts as it takes
+    for shards of about ``shard_rows``. Only the sample and the regions' boxes are collected.
+    """
+    count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    shards, width = max(1, math.ceil(count / shard_rows)), width or 1
+    depth = min(math.ceil(math.log2(shards)), int(math.log2(most_regions)))
+    parts = math.ceil(shards / 2**depth)
+
+    def outline(boxes: Boxes) -> dict:
+        corners = boxes.low.min(axis=0, keepdims=True), boxes.high.max(axis=0, keepdims=True)
+        values = [*map(as_lists, corners), [boxes.length.max()], [boxes.least_id.min()]]
+        return dict(zip(Boxes._fields, values))
+
+    def grow(shard: pa.Table) -> pa.Table:
+        tree = KDTree.build(shard["vec_id"].to_numpy(), as_matrix(shard["vector"], width))
+        names = {name: shard[name][:1] for name in ("region", "part")}
+        return pa.table(names | outline(tree.boxes) | {"tree": [tree.to_bytes()]})
+
+    def merge(region: pa.Table) -> pa.Table:
+        return pa.table({"region": region["region"][:1]} | outline(_boxes_in(region, width)))
+
+    box = "low array<double>, high array<double>, length double, least_id long"
+    dealt = vectors.select(
+        "vec_id",
+        "vector",
+        _region(vectors, count, width, depth).alias("region"),
+        F.pmod(F.hash("vec_id"), F.lit(parts)).alias("part"),
+    )
+    grown = dealt.groupBy("region", "part")
+    trees = stage(grown.applyInArrow(grow, f"region int, part int, {box}, tree binary"), "trees")
+    merged = trees.drop("tree").groupBy("region").applyInArrow(merge, f"region int, {box}")
+    merged = merged.toArrow().sort_by("region")
+    trees = trees.select("region", "part", "tree")
+    return Index(trees, parts, merged["region"].to_numpy(), _boxes_in(merged, width))
+
+
+def _boxes_in(rows: pa.Table, width: int) -> Boxes:
+    corners = (as_matrix(rows[name], width) for name in ("low", "high"))
+    return Boxes(*corners, rows["length"].to_numpy(), rows["least_id"].to_numpy())
+
+
+def _regions_to_visit(index: Index) -> Column:
+    """The regions whose box could beat a query's floor, that with the best centre first."""
+    regions, boxes, width = index.regions, index.boxes, index.boxes.low.shape[1]
+
+    def choose(query: pa.Array, floor_score: pa.Array, floor_id: pa.Array) -> pa.Array:
+        lists = []
+        for start in range(0, len(query), _QUERIES_AT_ONCE):
+            part = slice(start, start + _QUERIES_AT_ONCE)
+            queries = as_matrix(query[part], width)[:, :width]
+            floors = (each[part].to_numpy()[:, None] for each in (floor_score, floor_id))
+            row, region = np.nonzero(beats(boxes.bounds(queries), boxes.least_id, *floors))
+            with np.errstate(over="ignore", invalid="ignore"):
+                promise = (queries @ (boxes.low + boxes.high).T)[row, region]
+            offsets = np.searchsorted(row, np.arange(len(queries) + 1)).astype(np.int32)
+            chosen = regions[region[np.lexsort((-promise, row))]]
+            lists.append(pa.ListArray.from_arrays(offsets, chosen))
+        return pa.concat_arrays(lists)
+
+    # Declared non-deterministic only so that a filter on its result does not run it twice.
+    listed = F.arrow_udf(choose, "array<int>").asNondeterministic()
+    return listed("query", "floor_score", "floor_id")
+
+
+def _visit(index: Index, visits: DataFrame, k: int, scored: Accumulator | None) -> DataFrame:
+    """For each visit of a query to a shard, the k best there that beat the query's floor.
+
+    A shard's tree is sorted before its visits, which stream past it however many they are.
+    """
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not shard.num_rows or not block.num_rows:
-            return _MATCH.empty_table()
-        vectors, queries = _matrices(shard["vector"], block["query"])
-        query_ids = block["query_id"].to_numpy()
-        floor_scores = block["floor_score"].fill_null(_LOWEST).to_numpy()
-        floor_ids = block["floor_id"].fill_null(_HIGHEST).to_numpy()
+    def search(tree: KDTree, visits: pa.RecordBatch) -> pa.RecordBatch:
+        width, query_ids = tree.vectors.shape[1], visits["query_id"].to_numpy()
+        floor_scores, floor_ids = visits["floor_score"].to_numpy(), visits["floor_id"].to_numpy()
         leaders = Leaders(floor_scores, floor_ids, k)
-        KDTree(shard["vec_id"].to_numpy(), vectors).search(query_ids, queries, leaders)
-        found = (leaders.scores != floor_scores[:, None]) | (leaders.ids != floor_ids[:, None])
+        tree.search(query_ids, as_matrix(visits["query"], width)[:, :width], leaders)
+        if scored is not None:
+            scored.add(leaders.scored)
+        found = beats(leaders.scores, leaders.ids, floor_scores[:, None], floor_ids[:, None])
         columns = [query_ids[np.nonzero(found)[0]], leaders.ids[found], leaders.scores[found]]
-        return pa.table(columns, schema=_MATCH)
-
-    visits = visits.withColumn("block", _dealt("query_id", blocks, 1))
-    return (
-        shards.withColumn("block", _every(blocks))
-        .groupBy("shard", "block")
-        .cogroup(visits.groupBy("shard", "block"))
-        .applyInArrow(search, "query_id long, vec_id long, score long")
-    )
+        return pa.record_batch(columns, names=["query_id", "vec_id", "score"])
+
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, tree = None, None
+        for batch in batches:
+            shards = batch["shard"].to_numpy()
+            for start, end in pairwise(np.flatnonzero(np.diff(shards, prepend=-1, append=-1))):
+                if stored := batch["tree"][start].as_py():
+                    held, tree, start = shards[start], KDTree.from_bytes(stored), start + 1
+                if held == shards[end - 1]:
+                    for first in range(start, end, _QUERIES_AT_ONCE):
+                        yield search(tree, batch[first : min(end, first + _QUERIES_AT_ONCE)])
+
+    rows = index.trees.unionByName(visits, allowMissingColumns=True)
+    rows = rows.withColumn("shard", F.col("region").cast("long") * index.parts + F.col("part"))
+    # The work follows the pairs rather than the bytes, so the tasks are not left to be merged.
+    tasks = len(index.regions) * index.parts
+    rows = rows.repartitionById(tasks, F.col("shard").cast("int"))
+    return rows.sortWithinPartitions("shard", "query_id").mapInArrow(stream, _MATCHES)
 
 
 def top_inner_products(
-    vectors: DataFrame,
-    queries: DataFrame,
-    k: int,
-    shard_rows: int = SHARD_ROWS,
-    block_queries: int = BLOCK_QUERIES,
+    index: Index, queries: DataFrame, k: int, scored: Accumulator | None = None
 ) -> DataFrame:
     """Each query's ``k`` highest scores, or all if there are fewer; ties go to the smaller id.
 
-    Both tables have a distinct ``vec_id`` and an integer ``vector``; a shorter vector is padded
-    with zeros. A query never finds its own id. It first searches one shard, and the kth score found
-    there goes with it to all others, which prune by it and return only what beats it. A task holds
-    about ``shard_rows`` vectors and ``block_queries`` queries, however many of them are equal.
+    ``queries`` have a distinct ``vec_id`` and a ``vector`` of whole numbers, and never find their
+    own id. Scores are exact, and it is an error if one that is returned does not fit 64 bits.
+    ``scored`` counts the pairs that no bound could rule out.
     """
-    shard_count = max(1, math.ceil(vectors.count() / shard_rows))
-    blocks = max(1, math.ceil(queries.count() / block_queries))
-    shards = vectors.select("vec_id", "vector", _dealt("vec_id", shard_count).alias("shard"))
-    queries = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
-    home, order = _dealt("query_id", shard_count), [F.desc("score"), "vec_id"]
-
-    no_floor = F.lit(None).cast("long")
-    visits = queries.withColumns({"shard": home, "floor_score": no_floor, "floor_id": no_floor})
-    at_home = stage(_search_shards(shards, visits, math.ceil(blocks / shard_count), k), "matches")
-    floors = (
-        top_rows(at_home, ["query_id"], order, k)
-        .where(F.col("rank") == k)
-        .selectExpr("query_id", "score AS floor_score", "vec_id AS floor_id")
+    order = [F.desc("score"), "vec_id"]
+    matches = queries.sparkSession.createDataFrame([], _MATCHES)
+    if len(index.regions):
+        no_floor = {"floor_score": F.lit(LOWEST), "floor_id": F.lit(HIGHEST)}
+        home_part = F.pmod(F.hash("query_id"), F.lit(index.parts))
+        homes = (
+            queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
+            .withColumns(no_floor)
+            .withColumns({"region": _regions_to_visit(index)[0], "part": home_part})
+        )
+        homes = stage(homes, "queries")
+        at_home = stage(_visit(index, homes, k, scored), "matches")
+        kth = top_rows(at_home, ["query_id"], order, k).where(F.col("rank") == k)
+        visits = (
+            homes.join(kth.hint("merge"), "query_id", "left")
+            .selectExpr(
+                "query_id",
+                "query",
+                "coalesce(score, floor_score) AS floor_score",
+                "coalesce(vec_id, floor_id) AS floor_id",
+                "struct(region, part) AS home",
+            )
+            .withColumn("region", _regions_to_visit(index))
+            .withColumn("region", F.explode("region"))
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(index.parts - 1))))
+            .where("struct(region, part) != home")
+        )
+        matches = at_home.unionByName(_visit(index, visits.drop("home"), k, scored))
+    too_large = F.format_string("the score of %d and %d exceeds 64 bits", "query_id", "vec_id")
+    score = F.when(F.col("score").isin(LOWEST, HIGHEST), F.raise_error(too_large))
+    return top_rows(matches, ["query_id"], order, k).select(
+        "query_id", "rank", "vec_id", score.otherwise(F.col("score")).alias("score")
     )
-    visits = queries.join(floors, "query_id", "left").withColumn("shard", _every(shard_count))
-    elsewhere = _search_shards(shards, visits.where(F.col("shard") != home), blocks, k)
-    best = top_rows(at_home.unionByName(elsewhere), ["query_id"], order, k)
-    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best matches of every twentieth embedding, in steps of 1/64 per component."""
     vectors = stage(quantise(read_table(spark, data_dir, "embeddings"), 64), "vectors")
-    return top_inner_products(vectors, vectors.where("vec_id % 20 = 0"), 20)
+    return top_inner_products(build_index(vectors), vectors.where("vec_id % 20 = 0"), 20)

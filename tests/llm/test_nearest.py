@@ -7,10 +7,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from playlog.llm import nearest
 from playlog.llm.kd_tree import KDTree, Leaders
-from tests.llm.corpus import same_rows
+from playlog.workspace import stage
+from tests.llm.corpus import embeddings, same_rows, write_embeddings
 
 
 def plain_search(vectors, k):
@@ -25,17 +27,23 @@ def plain_search(vectors, k):
                 yield query_id, rank, vec_id, -score
 
 
-def embeddings(spark, rows):
-    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
-    return table.selectExpr("*", "'clash' AS vector", "'clash' AS shard")
+def search(spark, rows, *sizes, scored=None):
+    vectors = stage(nearest.quantise(embeddings(spark, rows), 64), "vectors")
+    index = nearest.build_index(vectors, *sizes)
+    return nearest.top_inner_products(index, vectors.where("vec_id % 20 = 0"), 20, scored).collect()
 
 
-@pytest.mark.parametrize("count, shard_rows", [(900, 300), (7, 2)])
-def test_matches_brute_force_with_ties_and_odd_vectors(spark, count, shard_rows):
+def on_grid(vectors):
+    return {n: [math.floor(64 * float(np.float32(x))) for x in each] for n, each in vectors.items()}
+
+
+@pytest.mark.parametrize("count, sizes", [(900, (300,)), (900, (70, 4)), (7, (2,))])
+def test_matches_brute_force_with_ties_and_odd_vectors(spark, count, sizes):
     chance = random.Random(10)
     good = {n: [chance.randint(-40, 40) / 128 for _ in range(4)] for n in range(-20, count - 20)}
     good |= {n: [0.25, 0.25, -0.25, 0.0] for n in range(1, count - 20, 3)}
     good |= {2_000: [0.0] * 4, 2_020: [], 2_021: [0.5], 2_040: [2.0**22, 3.0, 1.0, 1.0]}
+    good |= {2_041: [4e7, 0.0], 2_042: [0.0, 1.0, 0.0, 0.0, 1e30]}
     bad = [
         (3_000, None),
         (3_020, [1.0, None]),
@@ -43,26 +51,39 @@ def test_matches_brute_force_with_ties_and_odd_vectors(spark, count, shard_rows)
         (3_060, [-math.inf]),
         (None, [1.0]),
     ]
-    rows = [*good.items(), (2_021, [0.5]), (3_080, [1e30]), *bad]
-    vectors = nearest.quantise(embeddings(spark, rows), 64)
-    found = nearest.top_inner_products(
-        vectors, vectors.where("vec_id % 20 = 0"), 20, shard_rows, 16
-    )
-    integers = {n: [math.floor(64 * x) for x in vector] for n, vector in good.items()}
-    same_rows(found.collect(), plain_search(integers, 20))
+    found = search(spark, [*good.items(), (2_021, [0.5]), *bad], *sizes)
+    same_rows(found, plain_search(on_grid(good), 20))
 
 
-def test_boxes_that_cannot_beat_the_kth_are_not_opened():
-    class Counting(Leaders):
-        leaves = 0
+def test_only_a_returned_score_beyond_64_bits_is_an_error(spark, tmp_path):
+    vectors = {n: [1.0, 1.0, n / 64] for n in range(25)}
+    vectors |= {31: [-1e30, 0.0], 32: [3e38, -3e38, 900.0]}
+    folder = write_embeddings(embeddings(spark, list(vectors.items())), tmp_path)
+    same_rows(nearest.nearest_vectors(spark, folder).collect(), plain_search(on_grid(vectors), 20))
+    with pytest.raises(SparkRuntimeException, match="score of 0 and 1 exceeds 64 bits"):
+        search(spark, [(0, [1.0]), (1, [1e30])])
+
 
-        def admit(self, *entries):
-            self.leaves += 1
-            super().admit(*entries)
+def test_clustered_vectors_are_mostly_never_scored(spark):
+    chance = np.random.default_rng(2)
+    points = chance.normal(size=(20, 64))[chance.integers(20, size=12_000)]
+    points += chance.normal(scale=0.1, size=points.shape)
+    points = (8 * points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+    scored = spark.sparkContext.accumulator(0)
+    found = search(spark, list(enumerate(points.tolist())), 750, scored=scored)
 
+    scores = np.floor(64 * points[::20]).astype(float) @ np.floor(64 * points).T
+    scores[np.arange(600), np.arange(0, 12_000, 20)] = -math.inf
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :20]
+    assert [row.vec_id for row in sorted(found)] == best.ravel().tolist()
+    assert scored.value < 0.3 * scores.size
+
+
+def test_boxes_that_cannot_beat_the_kth_are_not_opened():
     points = np.random.default_rng(0).integers(-1_000, 1_000, (8_192, 2)).astype(float)
     for vectors in (points, np.ones_like(points)):
-        leaders = Counting(np.array([-(2**63)]), np.array([0]), 5)
-        KDTree(np.arange(8_192), vectors, leaf_rows=16).search(np.array([-1]), points[:1], leaders)
+        leaders = Leaders(np.array([-(2**63)]), np.array([0]), 5)
+        tree = KDTree.from_bytes(KDTree.build(np.arange(8_192), vectors, leaf_rows=16).to_bytes())
+        tree.search(np.array([-1]), points[:1], leaders)
         assert leaders.scores[0].tolist() == sorted(vectors @ points[0], reverse=True)[:5]
-        assert leaders.leaves <= 5
+        assert leaders.scored <= 5 * 16
