@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import cache
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import ahocorasick
@@ -26,46 +27,79 @@ MOST_EDITS = 3
 
 @dataclass(frozen=True)
 class Notice:
-    """A phrase in lower-case words. Every exact place of a ``base`` phrase is reported."""
+    """A ``wording`` in lower-case words, of which only the part in brackets may be damaged.
+
+    A short name stays outside them, since one edit turns it into another word. Every exact place of
+    a ``base`` notice is reported. A ``fallback`` counts only in a text that has no other notice.
+    """
 
     label: str
-    phrase: str
+    wording: str
     base: bool = False
+    fallback: bool = False
+
+    @property
+    def phrase(self) -> str:
+        return self.wording.replace("[", "").replace("]", "")
 
     @property
     def edits(self) -> int:
-        return min(MOST_EDITS, len(self.phrase) // CHARACTERS_PER_EDIT)
+        return min(MOST_EDITS, len(self.phrase) // CHARACTERS_PER_EDIT) * ("[" in self.wording)
 
     def seeds(self) -> list[tuple[int, str]]:
         """One more part of the phrase than it may have edits, each with its offset."""
         cuts = [len(self.phrase) * part // (self.edits + 1) for part in range(self.edits + 2)]
         return [(start, self.phrase[start:end]) for start, end in pairwise(cuts)]
 
+    def pattern(self) -> regex.Pattern:
+        """The best match as whole words, within the edits."""
+        bounded = self.wording.replace("[", "(?:").replace("]", f"){{e<={self.edits}}}")
+        return regex.compile(f"(?b)(?<= )(?! ){bounded}(?<! )(?= )")
+
+
+# The conditions that a Creative Commons licence can add, and the combinations that exist.
+_CONDITIONS = {
+    "nc": ["noncommercial", "non commercial"],
+    "nd": ["noderivatives", "no derivatives", "noderivs", "no derivative works"],
+    "sa": ["sharealike", "share alike"],
+}
+_COMBINATIONS = [[], ["nc"], ["nd"], ["sa"], ["nc", "nd"], ["nc", "sa"]]
+# The first word of common SPDX identifiers.
+_SPDX_FAMILIES = ["agpl", "apache", "bsd", "epl", "gpl", "isc", "lgpl", "mit", "mpl"]
+
+
+def _creative_commons() -> Iterator[Notice]:
+    for conditions in _COMBINATIONS:
+        label, short = "-".join(["cc-by", *conditions]), " ".join(["cc by", *conditions])
+        for spelled in product(*map(_CONDITIONS.get, conditions)):
+            yield Notice(label, f"[{' '.join(['creative commons attribution', *spelled])}]")
+        yield Notice(label, f"[licensed under] {short}")
+        yield Notice(label, f"[spdx license identifier] {short}")
+        # Without a condition or a version, "cc by" is as likely to be about a mail.
+        for version in [""] if conditions else [" 1 0", " 2 0", " 2 5", " 3 0", " 4 0"]:
+            yield Notice(label, short + version)
+
 
 # The names and stock sentences of common licences.
 NOTICES = (
-    Notice("mit", "mit license", base=True),
-    Notice("apache", "apache license", base=True),
-    Notice("gpl", "general public license", base=True),
-    Notice("mit", "permission is hereby granted free of charge"),
-    Notice("lgpl", "lesser general public license"),
-    Notice("agpl", "affero general public license"),
-    Notice("mpl", "mozilla public license"),
-    Notice("epl", "eclipse public license"),
-    Notice("bsd", "redistribution and use in source and binary forms"),
-    Notice("bsd", "bsd 2 clause"),
-    Notice("bsd", "bsd 3 clause"),
-    Notice("cc-by", "creative commons attribution"),
-    Notice("cc-by", "licensed under cc by"),
-    Notice("cc-by-nc", "creative commons attribution noncommercial"),
-    Notice("cc-by-nc", "licensed under cc by nc"),
-    Notice("cc-by-nc", "cc by nc"),
-    Notice("cc-by-nd", "licensed under cc by nd"),
-    Notice("cc-by-sa", "creative commons attribution sharealike"),
-    Notice("cc-by-sa", "licensed under cc by sa"),
-    Notice("cc-by-sa", "cc by sa"),
-    Notice("public-domain", "released into the public domain"),
-    Notice("proprietary", "all rights reserved"),
+    Notice("mit", "mit [license]", base=True),
+    Notice("apache", "[apache license]", base=True),
+    Notice("gpl", "[general public license]", base=True),
+    Notice("mit", "[permission is hereby granted free of charge]"),
+    Notice("lgpl", "[lesser general public license]"),
+    Notice("agpl", "[affero general public license]"),
+    Notice("mpl", "[mozilla public license]"),
+    Notice("epl", "[eclipse public license]"),
+    Notice("bsd", "[redistribution and use in source and binary forms]"),
+    Notice("bsd", "bsd [license]"),
+    Notice("bsd", "bsd 2 [clause]"),
+    Notice("bsd", "bsd 3 [clause]"),
+    *(Notice(family, f"[spdx license identifier] {family}") for family in _SPDX_FAMILIES),
+    *_creative_commons(),
+    Notice("public-domain", "[released into the public domain]"),
+    Notice("public-domain", "[spdx license identifier] unlicense"),
+    Notice("public-domain", "cc0 1 0"),
+    Notice("proprietary", "[all rights reserved]", fallback=True),
 )
 
 # Words are runs of digits, letters and all that is not ASCII. A to Z are lowered.
@@ -100,12 +134,7 @@ class NoticeFinder:
         for seed, its_uses in uses.items():
             self._seeds.add_word(seed, its_uses)
         self._seeds.make_automaton()
-        self._patterns = {
-            notice: regex.compile(
-                f"(?b)(?<= )(?! )(?:{regex.escape(notice.phrase)}){{e<={notice.edits}}}(?<! )(?= )"
-            )
-            for notice in notices
-        }
+        self._pattern = cache(Notice.pattern)
 
     def _verified(self, line: str) -> Iterator[_Match]:
         """Whole-word matches around the seeds. ``line`` starts and ends with a space."""
@@ -118,7 +147,7 @@ class NoticeFinder:
             end, slack = start + len(notice.phrase), notice.edits + 1
             if start > 0 and line.startswith(f" {notice.phrase} ", start - 1):
                 yield _Match(start, end, 0, notice)
-            elif found := self._patterns[notice].search(line, max(0, start - slack), end + slack):
+            elif found := self._pattern(notice).search(line, max(0, start - slack), end + slack):
                 yield _Match(*found.span(), sum(found.fuzzy_counts), notice)
 
     def _best(self, line: str) -> list[_Match]:
@@ -132,6 +161,7 @@ class NoticeFinder:
             if match.is_base or not any(taken[match.start : match.end]):
                 taken[match.start : match.end] = b"\1" * (match.end - match.start)
                 chosen.append(match)
+        chosen = [match for match in chosen if not match.notice.fallback] or chosen
         return sorted(chosen, key=lambda match: (match.start, match.end, match.notice.label))
 
     def scan(self, text: bytes) -> dict:
@@ -163,7 +193,9 @@ def find_notices(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFr
 
     Each has its ``label``, its ``start`` and exclusive ``end`` in code points, the number of its
     first ``word``, its ``edits``, and as ``score`` the share of the phrase that is intact. Case and
-    punctuation cost no edit. Null and empty texts have no words and an empty list.
+    punctuation cost no edit. Of notices that overlap, the fuller one counts, so a licence keeps its
+    conditions; "all rights reserved" counts only where nothing is granted. Null and empty texts
+    have no words and an empty list.
     """
 
     def prepare():

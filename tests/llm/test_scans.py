@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import defaultdict
 
 import pytest
 
@@ -81,6 +82,45 @@ def test_ownership_tells_examples_from_live_values_and_only_those_are_redacted(s
     )
 
 
+def test_spread_and_verdicts_match_plain_counting(spark):
+    chance = random.Random(22)
+    values = [f"madeUp{number:04}" for number in range(40)]
+    rows, holders = [], defaultdict(set)
+    for doc_id in range(150):
+        source, held = f"owner{chance.randrange(4)}/app{chance.randrange(3)}", chance.choice(values)
+        rows.append((doc_id, f"token={held} again token={held}", None, source))
+        holders[held].add(source)
+    expected = []
+    for value, sources in holders.items():
+        spread = len({source.split("/")[0] for source in sources}), len(sources)
+        verdict = "example" if spread[0] >= 3 and spread[1] >= 5 else "live"
+        expected.append((hashlib.sha256(value.encode()).hexdigest(), *spread, verdict))
+    findings = secret_scan.find_secrets(documents(spark, rows))
+    found = findings.select("value_sha256", "owners", "repositories", "verdict").distinct()
+    same_rows(found.collect(), expected)
+
+
+def test_digests_numbers_and_code_survive_while_credentials_go(spark):
+    harmless = [
+        f"commit {HEX}01234567, md5 {HEX}; token = get_next_token(); pi is 3.{'1415926535' * 4}",
+        f"Rotate the key in commit {HEX}. The monkey ate. Then {HEX} was the key's checksum {HEX}",
+        f"token = self.current_token2\nsecret = settings[0]\napi_key = API_KEY_V2\n{HEX}  file.zip",
+        f"token = nextToken2(); the secret: patience. token = 20000000, key {'1234567890' * 4}",
+        "password: required\nsecret: /run/secrets/db1",
+    ]
+    leaks = [
+        f'token = "<{HEX}>" in commit {HEX}',
+        f"Our signing key is <{HEX}>; X-Auth-Token <{HEX}>",
+        "password=<correcthorse> passwd: <12345678> secret: '<open_sesame>'",
+        "api_key=<sk_live_4MadeUp9xYz27QwErTy> token: <eyJhbGciOiJ9.eyJzdWIiOiIxMjM0.Sf1KxwRJ>",
+    ]
+    rows = [(n, re.sub("[<>]", "", text)) for n, text in enumerate(harmless + leaks)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    redacted = secret_scan.redact_secrets(docs, secret_scan.find_secrets(docs))
+    expected = [re.sub("<.*?>", "[SECRET]", text) for text in harmless + leaks]
+    assert [row.text for row in sorted(redacted.collect())] == expected
+
+
 def plain_places(text):
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
@@ -132,14 +172,77 @@ def test_damaged_notices_are_found_with_their_span(text, label, span, edits):
     ) == (label, span, edits)
 
 
+@pytest.mark.parametrize(
+    "text, labels",
+    [
+        ("Creative Commons Attribution-NoDerivatives 4.0", ["cc-by-nd"]),
+        ("Creative Comons Attribution-NonCommercial-ShareAlike", ["cc-by-nc-sa"]),
+        ("CC BY-ND 4.0, CC BY-NC-ND and CC BY 4.0", ["cc-by-nd", "cc-by-nc-nd", "cc-by"]),
+        ("SPDX-License-Identifier: GPL-3.0", ["gpl"]),
+        ("SPDX-Licence-Identifier: LGPL-2.1", ["lgpl"]),
+        ("All rights reserved. Redistribution and use in source and binary forms", ["bsd"]),
+        ("(c) 2024. All rights reserved.", ["proprietary"]),
+        ("does it license the patent", []),
+        ("a kit license, a bsd 4 clause, and cc by mail", []),
+    ],
+)
+def test_conditions_tags_and_near_misses(text, labels):
+    found = licenses.NoticeFinder(licenses.NOTICES).scan(text.encode())["notices"]
+    assert [notice["label"] for notice in found] == labels
+
+
+def edit_distance(one, other):
+    row = list(range(len(other) + 1))
+    for done, letter in enumerate(one, start=1):
+        before, row = row, [done]
+        for at, other_letter in enumerate(other):
+            row.append(min(row[at] + 1, before[at + 1] + 1, before[at] + (letter != other_letter)))
+    return row[-1]
+
+
+def parts_of(notice):
+    """What must be intact before the part that may be damaged, that part, and what follows it."""
+    return [*re.split(r"[][]", notice.wording), "", ""][:3]
+
+
+def plain_edits(notice, text):
+    """The fewest edits between the notice and any run of the text's words, if it allows as many."""
+    (head, middle, tail), words = parts_of(notice), text.split()
+    runs = (" ".join(words[a:b]) for b in range(len(words) + 1) for a in range(b))
+    distances = [
+        edit_distance(middle, run[len(head) : len(run) - len(tail)])
+        for run in runs
+        if abs(len(run) - len(notice.phrase)) <= notice.edits
+        and run.startswith(head)
+        and run.endswith(tail)
+    ]
+    return min((edits for edits in distances if edits <= notice.edits), default=None)
+
+
+def test_the_seeded_search_matches_a_plain_scan_by_edit_distance():
+    chance, outcomes = random.Random(23), set()
+    for notice in licenses.NOTICES:
+        finder = licenses.NoticeFinder([notice])
+        for _ in range(25):
+            # Deliberately corrupted anywhere, and at times beyond what the notice allows.
+            letters = list(notice.phrase)
+            for at in chance.sample(range(len(letters)), chance.randint(0, notice.edits + 1)):
+                letters[at] = chance.choice(["q", " ", letters[at] + "q", "q" + letters[at], ""])
+            text = f"before a {''.join(letters)} e after"
+            edits = [found["edits"] for found in finder.scan(text.encode())["notices"]]
+            assert min(edits, default=None) == plain_edits(notice, text), text
+            outcomes.add(min(edits, default=None))
+    assert outcomes == {None, 0, 1, 2, 3}
+
+
 def test_the_seeds_miss_no_notice_within_its_edits():
     chance = random.Random(4)
     for notice in licenses.NOTICES:
         finder = licenses.NoticeFinder([notice])
         for _ in range(40):
             # Deliberately corrupted: letters inside the phrase are replaced, doubled or dropped.
-            letters = list(notice.phrase)
-            for at in chance.sample(range(1, len(letters) - 1), notice.edits):
+            letters, (head, middle, _) = list(notice.phrase), parts_of(notice)
+            for at in chance.sample(range(len(head) + 1, len(head + middle) - 1), notice.edits):
                 letters[at] = chance.choice(["q", letters[at] + "q", ""])
             text = f"before {''.join(letters)} after"
             # Dropping a whole word also costs its space, which is one edit too many.
