@@ -8,6 +8,7 @@ import inspect
 import os
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,10 +17,13 @@ from playlog.operators.polls import DEFAULT_LINK_KEY
 from playlog.operators.repeats import EXPIRY_MS
 from playlog.operators.zones import DEFAULT_ZONE
 from playlog.plans.chain import run_chain
+from playlog.plans.erasure import erase
+from playlog.plans.extract import extract
 from playlog.plans.ingest import BACKFILL, ingest, resume_ingest
 from playlog.plans.load import catch_up
 from playlog.plans.maintenance import compact, remove_copies, repair_calendar
 from playlog.plans.recovery import recover
+from playlog.plans.retention import archive
 from playlog.plans.star import PlayStar
 from playlog.schemas import POLL, POLLED_EVENT, SAVED_KEY
 from playlog.settings import LATENESS_MS, SOURCE_FORMATS, IngestSettings, LoadSettings
@@ -30,6 +34,7 @@ from playlog.sources.play_tables import (
     ParquetPlayTable,
     open_play_table,
 )
+from playlog.sources.pruning import PrunableFolder
 from playlog.sources.quarantine import message_quarantine
 from playlog.sources.tables import file_stream
 from playlog.sources.topics import open_topic
@@ -82,11 +87,13 @@ def _ingest_settings(args: argparse.Namespace) -> IngestSettings:
     )
 
 
+def _database_settings(args: argparse.Namespace) -> DatabaseSettings:
+    user, password = os.environ.get(USER_VARIABLE), os.environ.get(PASSWORD_VARIABLE)
+    return DatabaseSettings(args.database_url, args.table, user, password)
+
+
 def _load_settings(args: argparse.Namespace) -> LoadSettings:
-    table = args.table
-    if args.database_url:
-        user, password = os.environ.get(USER_VARIABLE), os.environ.get(PASSWORD_VARIABLE)
-        table = DatabaseSettings(args.database_url, args.table, user, password)
+    table = _database_settings(args) if args.database_url else args.table
     return LoadSettings(args.topic, table, args.state_dir, args.time_zone, dict(args.kafka_option))
 
 
@@ -142,6 +149,23 @@ def _star(spark: SparkSession, args: argparse.Namespace) -> None:
     PlayStar(spark, args.target).merge(_existing_table(spark, args.source).read(), args.load)
 
 
+def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the plays of a database table that a table of files still lacks."""
+    extract(spark, _database_settings(args), args.target)
+
+
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold old raw polls into a history of what each player showed."""
+    archive(spark, args.source, args.target, args.before)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase some listeners from the polls, the events and the landing log, and give a receipt."""
+    tables = [PrunableFolder(spark, path) for path in (args.polls, args.events, args.landings)]
+    _show_or_write(erase(spark.read.parquet(args.listeners), *tables), args.output)
+    print("The replaced files remain until you delete:", *(table.leftovers for table in tables))
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream the topic into the play table."""
     start_load(spark, _load_settings(args), drain=args.drain).awaitTermination()
@@ -202,6 +226,11 @@ def _key_value(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _epoch_ms(text: str) -> int:
+    time = datetime.fromisoformat(text)
+    return round(time.replace(tzinfo=time.tzinfo or UTC).timestamp() * SECOND_MS)
+
+
 def _parser() -> argparse.ArgumentParser:
     kafka, topic, polls, table, named, drained, output = (
         argparse.ArgumentParser(add_help=False) for _ in range(7)
@@ -217,9 +246,8 @@ def _parser() -> argparse.ArgumentParser:
     polls.add_argument("--lateness-seconds", type=int, default=LATENESS_MS // SECOND_MS)
     polls.add_argument("--link-key", default=DEFAULT_LINK_KEY, help="key of the context's URL")
     table.add_argument("--table", required=True, help="a folder, or a name in the database")
-    table.add_argument(
-        "--database-url", help=f"JDBC URL; signs in with ${USER_VARIABLE} and ${PASSWORD_VARIABLE}"
-    )
+    url_help = f"JDBC URL; signs in with ${USER_VARIABLE} and ${PASSWORD_VARIABLE}"
+    table.add_argument("--database-url", help=url_help)
     table.add_argument("--time-zone", default=DEFAULT_ZONE)
     named.add_argument("--load", default=BACKFILL, help="name of this run; reuse it for a retry")
     drained.add_argument("--drain", action="store_true", help="stop when the input is used up")
@@ -248,6 +276,18 @@ def _parser() -> argparse.ArgumentParser:
     star.add_argument("--source", required=True, help="a folder of plays")
     star.add_argument("--target", required=True, help="the folder of the four tables")
     star.add_argument("--load", required=True, help="name of this load; reuse it for a retry")
+    extracting = command("extract", _extract)
+    extracting.add_argument("--database-url", required=True, help=url_help)
+    extracting.add_argument("--table", required=True, help="the play table's name in the database")
+    extracting.add_argument("--target", required=True, help="the folder of the copy")
+    archiving = command("archive", _archive)
+    archiving.add_argument("--source", required=True, help="the Parquet folder of raw polls")
+    archiving.add_argument("--target", required=True, help="the folder of the history")
+    archiving.add_argument("--before", required=True, type=_epoch_ms, help="ISO time, else in UTC")
+    erasing = command("erase", _erase, output)
+    for folder in ("polls", "events", "landings"):
+        erasing.add_argument(f"--{folder}", required=True, help=f"the Parquet folder of {folder}")
+    erasing.add_argument("--listeners", required=True, help="Parquet table of ids to erase")
     command("load", _load, topic, kafka, table, drained)
     command("catch-up", _catch_up, topic, kafka, table)
     command("chain", _chain, polls, topic, kafka, table, named, output)

@@ -88,7 +88,7 @@ class VersionedTable:
         return self._read([layer.folder for layer in self._live])
 
     def read_like(self, rows: DataFrame, reach: int = 0) -> DataFrame:
-        """At least the committed rows whose ``part`` column is within ``reach`` of any of ``rows``."""
+        """At least the committed rows whose ``part`` is within ``reach`` of any in ``rows``."""
         if self._part is None or self.is_new():
             return self.read()
         ranges = touched_ranges(rows, self._part, self._part_size, reach)

@@ -47,8 +47,9 @@ class SharingAlerts:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._checkpoint = f"{path}/checkpoint"
+        by_day = {"part": "minute_ms", "part_size": DAY_MS}
         self._polls = VersionedTable(
-            spark, f"{path}/polls", _POLL, lambda r: r.distinct(), part="minute_ms", part_size=DAY_MS
+            spark, f"{path}/polls", _POLL, lambda rows: rows.distinct(), **by_day
         )
         self._alerts = VersionedTable(spark, path, _ALERT, _latest)
 

@@ -19,6 +19,7 @@ TABLES = (
     "stored_plays",
     "dedup_keys",
     "listeners",
+    "poll_landings",
 )
 
 

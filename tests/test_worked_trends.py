@@ -83,7 +83,7 @@ def test_a_late_message_updates_the_day_of_its_event(spark):
         event(timestamp=START - 1),
         event(timestamp=START, song_name=None),
     ]
-    rows = [message(offset, value, sent_ms=START + offset * DAY) for offset, value in enumerate(sent)]
+    rows = [message(n, value, sent_ms=START + n * DAY) for n, value in enumerate(sent)]
     assert_same_rows(
         DAILY_SUMMARY.backfill(frame(spark, rows, MESSAGE), by_send_time()).collect(),
         [
