@@ -1,16 +1,19 @@
 """Restoring words that are disguised by leetspeak, spacing or repetition.
 
-The writer is taken for a noisy channel. A suspect stretch of text becomes a lattice of all that it
-may stand for, each reading with a cost, and Viterbi's algorithm picks the path that is likeliest
-under those costs and a character language model of the corpus.
+The writer is taken for a noisy channel. A whole text becomes a lattice in which every gap, every
+repeated letter and every stand-in for a letter has several readings, each with a cost. Viterbi's
+algorithm picks the path that is likeliest under those costs and a character model of the corpus.
+
+No word is exempt. Three characters without a choice bring all paths to one state, so the lattice
+falls into short independent stretches, and those of a whole batch are searched side by side.
 """
 
 from __future__ import annotations
 
 import string
+import sys
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import groupby
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.llm.batches import offsets_of, sliced_udf, slices, split_words, utf8_bytes
+from playlog.llm.batches import expand, offsets_of, sliced_udf, slices, strings_at
 from playlog.llm.documents import whole_text
 
 # The letters that digits and signs are written for.
@@ -31,53 +34,56 @@ LOOKALIKES = {
     "а": "a", "с": "c", "е": "e", "і": "i", "о": "o", "р": "p", "ѕ": "s", "х": "x", "у": "y",
     "α": "a", "ι": "i", "ο": "o",
 }
-# What is put between letters: signs, the soft hyphen and characters without width.
-SPACERS = " ._*-\u00ad\u200b\u200c\u200d"
+# What is put between letters: a space, signs, the soft hyphen and characters without width.
+SPACERS = " ._*~/-­​‌‍"
 
 # The channel: how unlikely each disguise is, in nats.
 _SUBSTITUTION_COST = 2.0
-_SPACING_COST = 0.5
+_SIGN_GAP_COST = 0.5
+_SPACE_GAP_COST = 5.5
 _STRETCH_COST = 3.0
-_DOUBLING_COST = 5.0
+_DOUBLING_COST = 6.0
 
 # The model sees a to z, one symbol for digits, one for other letters, and all else as a word end.
 _BITS, _ORDER = 5, 4
 _WORD_END, _DIGIT, _OTHER_LETTER = 0, 27, 28
-_SYMBOLS = np.zeros(256, np.int32)
-_SYMBOLS[list(string.ascii_lowercase.encode())] = range(1, 27)
-_SYMBOLS[list(string.digits.encode())] = _DIGIT
-_SYMBOLS[0xC0:] = _OTHER_LETTER
 _HISTORY = 2 ** (_BITS * (_ORDER - 1)) - 1
+_MARGIN = "\0" * (_ORDER - 1)
+# Numbers of each length are added as this share of all words, so that no corpus finds them suspect.
+_NUMBER_SHARE = 1e-3
+
+_STAND_IN, _GAP = 1, 2
+_STRETCHES_AT_ONCE = 2**13
 
-_SIGN = f"[{''.join(LEET)}]"
-_LOOKALIKE = f"[{''.join(LOOKALIKES)}]"
-_SUSPECT = "|".join(
-    [
-        rf"{_SIGN}\pL",
-        r"\pL[0-9@$+]{1,2}[.,;:!?\"')]*$",
-        rf"\pL[{SPACERS[1:].replace('-', r'\-')}]\pL",
-        f"[a-z]{_LOOKALIKE}|{_LOOKALIKE}[a-z]",
-        *(letter * 3 for letter in string.ascii_lowercase),
-    ]
-)
-_LONE_CHARACTER = r"^[\pL0-9@$!][.,;:!?]?$"
-_LEAST_SPELLED_OUT = 3
-_CACHED_SPANS, _CACHED_LENGTH = 2**16, 64
 
-Readings = list[tuple[str, float]]
+def symbol_table() -> np.ndarray:
+    """The model's symbol for each code point."""
+    characters = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
+    symbols = np.strings.isalpha(characters) * np.uint8(_OTHER_LETTER)
+    symbols[list(string.ascii_lowercase.encode())] = range(1, 27)
+    symbols[list(string.digits.encode())] = _DIGIT
+    return symbols
+
+
+def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts in lower case with single spaces, between margins, and where each starts."""
+    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.utf8_lower(texts)))
+    plain = pc.binary_join(words, pa.scalar(" ", texts.type)).to_pylist()
+    codes = np.frombuffer(_MARGIN.join(["", *plain, ""]).encode("utf-32-le"), "<u4")
+    return codes, len(_MARGIN) + offsets_of([len(text) + len(_MARGIN) for text in plain])
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(2 ** (_BITS * _ORDER), np.int64)
+    counts, table = np.zeros(2 ** (_BITS * _ORDER), np.int64), symbol_table()
     for batch in batches:
         for texts in slices(batch["text"]):
-            data, _ = utf8_bytes(pc.binary_replace_slice(pc.utf8_lower(texts), 0, 0, " "))
-            symbols = np.append(_SYMBOLS[data[data & 0xC0 != 0x80]], np.int32(_WORD_END))
-            grams, in_word = symbols.copy(), np.ones(len(symbols), bool)
+            joined = _MARGIN.join(["", *pc.utf8_lower(texts).to_pylist(), ""])
+            symbols = table.take(np.frombuffer(joined.encode("utf-32-le"), "<u4"))
+            grams, in_word = symbols.astype(np.int32), np.ones(len(symbols), bool)
             for back in range(1, _ORDER):
                 earlier = np.roll(symbols, back)
                 in_word &= earlier != _WORD_END
-                grams |= earlier * in_word << _BITS * back
+                grams |= (earlier * in_word).astype(np.int32) << _BITS * back
             counts += np.bincount(grams, minlength=len(counts))
     counts[_WORD_END] = 0
     yield pa.record_batch({"gram": np.flatnonzero(counts), "count": counts[counts > 0]})
@@ -93,6 +99,11 @@ def fit_character_model(docs: DataFrame) -> np.ndarray:
     totals = partial.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros((2**_BITS,) * _ORDER)
     counts.flat[totals["gram"].to_numpy()] = totals["count"].to_numpy()
+    numbers = _NUMBER_SHARE * counts[(_WORD_END,) * (_ORDER - 1)].sum()
+    for digits in range(1, _ORDER + 1):
+        spelled = [_WORD_END] * (_ORDER - 1) + [_DIGIT] * digits + [_WORD_END]
+        for at in range(digits + 1):
+            counts[tuple(spelled[at : at + _ORDER])] += numbers
     chances = np.full(2**_BITS, 2.0**-_BITS)
     for forgotten in reversed(range(_ORDER)):
         seen = counts.sum(axis=tuple(range(forgotten)))
@@ -103,88 +114,136 @@ def fit_character_model(docs: DataFrame) -> np.ndarray:
     return costs
 
 
-def lattice(span: str) -> Iterator[Readings]:
-    """For each run of one character, what it may stand for and the channel's cost of that."""
-    runs = [(character, len(list(run))) for character, run in groupby(span)]
-    for place, (character, repeats) in enumerate(runs):
-        is_inner = 0 < place < len(runs) - 1
+def readings(run: str) -> list[tuple[str, float]]:
+    """What a gap or a run of one character may stand for, and at what cost; itself first."""
+    character, found = run[0], [(run, 0.0)]
+    if not run.strip(character):
         letters = LEET.get(character) or LOOKALIKES.get(character, "")
-        readings = [(character * repeats, 0.0)]
-        if is_inner or character not in "!*" or (place == 0 and character == "!"):
-            readings += [(letter * repeats, _SUBSTITUTION_COST) for letter in letters]
-        if is_inner and character in SPACERS:
-            readings.append(("", _SPACING_COST))
-        stretch = _STRETCH_COST if repeats > 2 else _DOUBLING_COST
-        yield readings + [
-            (reading[:fewer], cost + stretch)
-            for reading, cost in readings
-            for fewer in range(1, min(repeats, 3))
-            if reading.isalpha()
-        ]
-
-
-def _symbol(character: str) -> int:
-    if character.isascii():
-        return int(_SYMBOLS[ord(character)])
-    return _OTHER_LETTER if character.isalpha() else _WORD_END
+        found += [(letter * len(run), _SUBSTITUTION_COST) for letter in letters]
+    if character in SPACERS:
+        found.append(("", _SPACE_GAP_COST if " " in run else _SIGN_GAP_COST))
+    stretch = _STRETCH_COST if len(run) > 2 else _DOUBLING_COST
+    return found + [
+        (reading[:fewer], cost + stretch)
+        for reading, cost in found
+        for fewer in range(1, min(len(run), 3))
+        if reading.isalpha()
+    ]
+
+
+class _Lattice:
+    """The runs of some texts that have several readings, in order, and those readings.
+
+    To the model every reading is one symbol, repeated ``lengths`` times.
+    """
+
+    def __init__(self, codes: np.ndarray, table: np.ndarray, kinds: np.ndarray):
+        self.symbols, kind = table.take(codes), kinds.take(codes)
+        is_gap = kind == _GAP
+        goes_on = (codes[1:] == codes[:-1]) | (is_gap[1:] & is_gap[:-1])
+        is_letter = (self.symbols != _WORD_END) & (self.symbols != _DIGIT)
+        is_open = (kind[1:-1] > 0) | (is_letter[1:-1] & (goes_on[:-1] | goes_on[1:]))
+        self.starts = np.flatnonzero(is_open & ~goes_on[:-1]) + 1
+        self.ends = np.flatnonzero(is_open & ~goes_on[1:]) + 2
+
+        cuts = np.append(np.column_stack([self.starts, self.ends]), len(codes)) * codes.itemsize
+        pieces = strings_at(codes, cuts).view(pa.large_binary())
+        runs = pieces.take(np.arange(0, len(pieces), 2)).dictionary_encode()
+        choices = [readings(run.decode("utf-32-le")) for run in runs.dictionary.to_pylist()]
+        sizes, places = np.array(list(map(len, choices)), np.int64), runs.indices.to_numpy()
+        self.first_readings, self.choices = offsets_of(sizes)[places], sizes[places]
+        listed = [reading for choice in choices for reading in choice]
+        self.letters = np.array([ord(text[:1] or " ") for text, _ in listed], np.uint32)
+        self.lengths = np.array([len(text) for text, _ in listed], np.int64)
+        self.channel_costs = np.array([cost for _, cost in listed])
+
+        # How many characters without a choice follow each run and still depend on its reading.
+        self.tails = np.minimum(np.append(self.starts[1:], len(codes)) - self.ends, _ORDER - 1)
+        self.closes = (self.tails == _ORDER - 1) | (
+            (self.tails > 0) & (self.symbols[self.ends + self.tails - 1] == _WORD_END)
+        )
+
+    def stretches(self) -> np.ndarray:
+        """The first run of each independent stretch, those of like length together."""
+        bounds = np.append(0, np.flatnonzero(self.closes) + 1)
+        return bounds[np.argsort(np.minimum(np.diff(bounds), 255).astype(np.uint8), kind="stable")]
+
+
+def _cheapest(keys: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """The place of the least cost of each key, the earliest in a tie, in the order of the keys."""
+    order = np.argsort(keys, kind="stable")
+    is_new, costs = np.diff(keys[order], prepend=-1) != 0, costs[order]
+    groups = np.cumsum(is_new) - 1
+    best = np.flatnonzero(costs == np.minimum.reduceat(costs, np.flatnonzero(is_new))[groups])
+    return order[best[np.diff(groups[best], prepend=-1) != 0]]
 
 
 class Restorer:
-    """Decodes suspect spans under the ``costs`` of a character model, each distinct span once."""
+    """Decodes texts under the ``costs`` of a character model."""
 
     def __init__(self, costs: np.ndarray):
-        self._costs = memoryview(costs)
-        self._symbol = lru_cache(_CACHED_SPANS)(_symbol)
-        self._remembered = lru_cache(_CACHED_SPANS)(self.viterbi)
-
-    def viterbi(self, span: str) -> str:
-        """The cheapest path through the span's lattice. A state is the model's history."""
-        costs, paths = self._costs, {_WORD_END: (0.0, None)}
-        for readings in [*lattice(span), [(" ", 0.0)]]:
-            reached: dict[int, tuple] = {}
-            for reading, channel_cost in readings:
-                symbols = list(map(self._symbol, reading))
-                for state, (cost, trail) in paths.items():
-                    cost += channel_cost
-                    for symbol in symbols:
-                        gram = state << _BITS | symbol
-                        cost += costs[gram]
-                        state = gram & _HISTORY if symbol else _WORD_END
-                    if state not in reached or cost < reached[state][0]:
-                        reached[state] = cost, (reading, trail)
-            paths = reached
-        chosen, trail = [], paths[_WORD_END][1][1]
-        while trail:
-            reading, trail = trail
-            chosen.append(reading)
-        return "".join(reversed(chosen))
-
-    def _decode(self, span: str) -> str:
-        return self._remembered(span) if len(span) <= _CACHED_LENGTH else self.viterbi(span)
+        self._costs, self._table = costs, symbol_table()
+        self._kinds = np.zeros_like(self._table)
+        self._kinds[list(map(ord, LEET | LOOKALIKES))] = _STAND_IN
+        self._kinds[list(map(ord, SPACERS))] = _GAP
+
+    def _read(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The model's history after one more symbol, and the cost of that symbol."""
+        grams = states << _BITS | symbols
+        return (grams & _HISTORY) * (symbols != _WORD_END), self._costs.take(grams)
+
+    def _viterbi(self, lattice: _Lattice, runs: np.ndarray, chosen: np.ndarray) -> None:
+        """Note in ``chosen`` the cheapest readings of the stretches that start at ``runs``.
+
+        The arrays hold one entry per path. Each turn takes all paths over one more run.
+        """
+        states, costs, trail = np.zeros(len(runs), np.int64), np.zeros(len(runs)), []
+        for back in range(_ORDER - 1, 0, -1):
+            states, _ = self._read(states, lattice.symbols[lattice.starts[runs] - back])
+        while len(runs):
+            parents, choice = expand(lattice.choices[runs])
+            runs, states = runs[parents], states[parents]
+            taken = lattice.first_readings[runs] + choice
+            costs = costs[parents] + lattice.channel_costs[taken]
+            lengths, symbols = lattice.lengths[taken], self._table[lattice.letters[taken]]
+            for step in range(min(lengths.max(), _ORDER)):
+                on = np.flatnonzero(lengths > step)
+                states[on], paid = self._read(states[on], symbols[on])
+                # From here on the history holds nothing else, and each repeat costs the same.
+                costs[on] += paid * (lengths[on] - step) if step == _ORDER - 1 else paid
+            tails, ends = lattice.tails[runs], lattice.ends[runs]
+            for step in range(tails.max()):
+                on = slice(None) if tails.min() > step else np.flatnonzero(tails > step)
+                states[on], paid = self._read(states[on], lattice.symbols[ends[on] + step])
+                costs[on] += paid
+
+            best = _cheapest(runs * (_HISTORY + 1) + states, costs)
+            is_done = lattice.closes[runs[best]]
+            trail.append((runs[best], taken[best], parents[best], is_done))
+            going = best[~is_done]
+            runs, states, costs = runs[going] + 1, states[going], costs[going]
+
+        continued = runs
+        for runs, taken, parents, is_done in reversed(trail):
+            won = np.concatenate([np.flatnonzero(is_done), np.flatnonzero(~is_done)[continued]])
+            chosen[runs[won]], continued = taken[won], parents[won]
 
     def restore(self, texts: pa.Array) -> pa.Array:
-        """The texts in lower case with single spaces. A word with one reading is not searched."""
-        words, text_numbers = split_words(pc.utf8_lower(texts))
-        distinct, places = words.dictionary, words.indices.to_numpy().copy()
-        is_suspect = pc.match_substring_regex(distinct, _SUSPECT)
-        suspects = distinct.filter(is_suspect).to_pylist()
-        decoded = pa.array(map(self._decode, suspects), distinct.type)
-        readings = pc.replace_with_mask(distinct, is_suspect, decoded)
-
-        # Lone characters in a row may spell a word. Their reading takes the place of the first.
-        is_lone = pc.match_substring_regex(distinct, _LONE_CHARACTER).to_numpy(False)[places]
-        goes_on = is_lone[:-1] & is_lone[1:] & (text_numbers[:-1] == text_numbers[1:])
-        turns = np.flatnonzero(np.diff(goes_on, prepend=False, append=False))
-        edges = turns.reshape(-1, 2) + [0, 1]
-        spelled, stays = [], np.ones(len(places), bool)
-        for start, stop in edges[edges[:, 1] - edges[:, 0] >= _LEAST_SPELLED_OUT]:
-            places[start], stays[start + 1 : stop] = len(readings) + len(spelled), False
-            spelled.append(self._decode(" ".join(words[start:stop].to_pylist())))
-        readings = pa.concat_arrays([readings, pa.array(spelled, distinct.type)])
-
-        offsets = offsets_of(np.bincount(text_numbers[stays], minlength=len(texts)))
-        lists = pa.LargeListArray.from_arrays(offsets, readings.take(places[stays]))
-        return pc.binary_join(lists, pa.scalar(" ", distinct.type))
+        """The likeliest reading of each whole text, in lower case with single spaces."""
+        codes, bounds = _code_points(texts)
+        lattice = _Lattice(codes, self._table, self._kinds)
+        chosen, stretches = lattice.first_readings.copy(), lattice.stretches()
+        for start in range(0, len(stretches), _STRETCHES_AT_ONCE):
+            self._viterbi(lattice, stretches[start : start + _STRETCHES_AT_ONCE], chosen)
+
+        changed = np.flatnonzero(chosen != lattice.first_readings)
+        which, depth = expand(lattice.ends[changed] - lattice.starts[changed])
+        places, taken = lattice.starts[changed][which] + depth, chosen[changed][which]
+        codes, dropped = codes.copy(), places[depth >= lattice.lengths[taken]]
+        codes[places] = lattice.letters[taken]
+        joined = np.delete(codes, dropped).tobytes().decode("utf-32-le")
+        spans = pairwise((bounds - np.searchsorted(dropped, bounds)).tolist())
+        return pa.array([joined[start : end - len(_MARGIN)] for start, end in spans], pa.string())
 
 
 def restore_texts(docs: DataFrame, character_costs: np.ndarray) -> DataFrame:

@@ -1,61 +1,23 @@
-"""Toxicity scores: undo disguises, then weigh the cues that the restored text holds.
-
-A cue is a whole word or the start of one, so that an insult is known in all its inflections. The
-model is a sparse logistic regression in which cues can only raise a score: padding an insult with
-harmless text does not hide it.
-"""
+"""Toxicity scores: undo disguises, then weigh the cues in each window of the restored text."""
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.llm.batches import offsets_of, sliced_udf, split_words, strings_at, utf8_bytes
+from playlog.llm.batches import sliced_udf
+from playlog.llm.cue_regression import WindowedTexts, fit_cues, sigmoid
 from playlog.llm.deobfuscation import Restorer, fit_character_model, restore_texts
 from playlog.llm.documents import in_fold, read_table, whole_text
 from playlog.workspace import stage
 
 THRESHOLD = 0.3
 
-_CUE_LENGTHS = (4, 5, 6, 7, 8, 32)
-_EPOCHS = 80
-_LETTERS = np.array([b if b > 0x7F or chr(b).isalpha() else 0x20 for b in range(256)], np.uint8)
-
-
-def _cues_in(restored: pa.Array, cues: pa.Array | None = None) -> pa.ListArray:
-    """For each text, which of ``cues`` it holds, or of all there are, and each one's ``strength``.
-
-    The strength is 1 for a single occurrence and grows with the logarithm of their number.
-    """
-    data, bounds = utf8_bytes(restored)
-    words, text_numbers = split_words(strings_at(_LETTERS[data], bounds))
-    distinct = words.dictionary.cast(pa.string())
-    marked = pc.replace_substring_regex(distinct, r"^\PL*(.*\pL)\PL*$", r"\1 ")
-    starts = pa.concat_arrays([pc.utf8_slice_codeunits(marked, 0, size) for size in _CUE_LENGTHS])
-    cues = starts.unique() if cues is None else cues
-    numbers = pc.index_in(starts, value_set=cues).fill_null(-1).to_numpy()
-    numbers = numbers.reshape(len(_CUE_LENGTHS), -1).copy()
-    # The longer starts of a short word are all the word itself, which counts once.
-    numbers[1:][numbers[1:] == numbers[:-1]] = -1
-
-    places, width = words.indices.to_numpy(), max(1, len(cues))
-    has_cue = (numbers >= 0).any(axis=0)[places]
-    held = numbers[:, places[has_cue]]
-    pairs = (text_numbers[has_cue].astype(np.int64) * width + held)[held >= 0]
-    pairs, counts = np.unique(pairs, return_counts=True)
-    offsets = offsets_of(np.bincount(pairs // width, minlength=len(restored))).astype(np.int32)
-    found = [cues.take(pairs % width), pa.array(np.log2(1 + counts))]
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(found, ["cue", "strength"]))
-
-
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * logits)
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -66,67 +28,7 @@ class ToxicityModel:
     bias: float
 
     def score(self, restored: pa.Array) -> pa.Array:
-        cues = pa.array(list(self.weights), pa.string())
-        held = _cues_in(restored, cues)
-        places = pc.index_in(held.values.field("cue"), value_set=cues).to_numpy()
-        weights = np.fromiter(self.weights.values(), float)[places]
-        terms = weights * held.values.field("strength").to_numpy()
-        sums = np.bincount(held.value_parent_indices().to_numpy(), terms, len(restored))
-        return pa.array(_sigmoid(self.bias + sums))
-
-
-def _fit_weights(
-    columns: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, penalty: float
-) -> tuple[np.ndarray, float]:
-    """Coordinate descent on the log loss, with an L1 ``penalty`` on weights that stay positive.
-
-    A column has the examples that hold a cue, and its strength in each. Two imagined examples that
-    are a twentieth toxic keep the bias finite whatever the labels.
-    """
-    weights, bias, sums = np.zeros(len(columns)), 0.0, np.zeros(len(labels))
-    for epoch in range(_EPOCHS):
-        longest_step = 1 / (1 + epoch / 10)
-        chances, prior = _sigmoid(bias + sums), _sigmoid(bias)
-        slope = (chances - labels).sum() + 2 * prior - 0.1
-        curvature = (chances * (1 - chances)).sum() + 2 * prior * (1 - prior)
-        bias += np.clip(-slope / curvature, -longest_step, longest_step)
-        for cue, (rows, strengths) in enumerate(columns):
-            chances = _sigmoid(bias + sums[rows])
-            slope = (chances - labels[rows]) @ strengths + penalty
-            if slope < 0 or weights[cue]:
-                curvature = (chances * (1 - chances)) @ strengths**2 + 0.25
-                step = np.clip(-slope / curvature, -min(weights[cue], longest_step), longest_step)
-                weights[cue] += step
-                sums[rows] += step * strengths
-    return weights, float(bias)
-
-
-def _holdings(examples: DataFrame, cues: pa.Array | None = None) -> DataFrame:
-    """One row per example and ``cue`` that it holds."""
-
-    def prepare():
-        return lambda restored: _cues_in(restored, cues)
-
-    listed = sliced_udf(prepare, "array<struct<cue:string,strength:double>>")
-    return examples.select("example", "toxic", F.inline(listed("restored")))
-
-
-def _strongest_cues(examples: DataFrame, toxic_share: float, most_cues: int) -> list[str]:
-    """Cues of two or more toxic examples, by the likelihood ratio that they go with toxicity."""
-    toxic, held = F.sum("toxic"), F.count("*")
-    clean = held - toxic
-    evidence = toxic * F.log(toxic / (held * toxic_share)) + F.zeroifnull(
-        clean * F.log(clean / (held * (1 - toxic_share)))
-    )
-    strongest = (
-        _holdings(examples)
-        .groupBy("cue")
-        .agg(F.when((toxic > 1) & (toxic > held * toxic_share), evidence).alias("evidence"))
-        .where("evidence IS NOT NULL")
-        .orderBy(F.desc("evidence"), F.length("cue"), "cue")
-        .limit(most_cues)
-    )
-    return [row.cue for row in strongest.collect()]
+        return pa.array(sigmoid(self.bias + WindowedTexts(restored).weigh(self.weights)))
 
 
 def _examples(
@@ -135,7 +37,7 @@ def _examples(
     sample = (
         labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL")
         .groupBy("doc_id")
-        .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+        .agg(F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(most_examples)
     )
@@ -149,32 +51,39 @@ def _examples(
     return restored.select(F.xxhash64("text").alias("example"), "toxic", "restored")
 
 
+def _collect_within(examples: DataFrame, most_bytes: int) -> pa.Table:
+    """The examples in the order of their hash, passing over each that no longer fits whole."""
+    passed_over = []
+    for example, size in sorted(examples.select("example", F.octet_length("restored")).collect()):
+        if size > most_bytes:
+            passed_over.append(example)
+        else:
+            most_bytes -= size
+    return examples.where(~F.col("example").isin(passed_over)).toArrow().sort_by("example")
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     most_examples: int = 10_000,
-    most_cues: int = 500,
-    penalty: float = 0.5,
+    most_bytes: int = 2**25,
+    doubt: float = 8.0,
 ) -> ToxicityModel:
     """Learn spelling from all ``docs``, and cues from those whose ``toxic`` is set in ``labels``.
 
-    At most ``most_examples`` labels are used, chosen by a hash of their id. Copies count once, as
-    toxic if any is. Only which examples hold the ``most_cues`` strongest cues is collected.
-    Null labels and ids are ignored. Without labels of both kinds, all texts get the same score.
+    The cues are learned from a sample of whole texts, chosen by hash: at most ``most_examples`` of
+    them and ``most_bytes`` in all. The number of cues has no limit; ``doubt`` is about the
+    evidence, in nats, that one needs to gain weight. Copies count once, as toxic if any is. Null
+    labels and ids are ignored. Without labels of both kinds, all texts get the same score.
     """
     costs = fit_character_model(docs)
     examples = stage(_examples(docs, labels, costs, most_examples), "toxicity-examples")
-    known = examples.select("example", "toxic").toArrow().sort_by("example")
-    numbers, is_toxic = known["example"].to_numpy(), known["toxic"].to_numpy()
-    has_both = 0 < is_toxic.sum() < len(is_toxic)
-    cues = _strongest_cues(examples, float(is_toxic.mean()), most_cues) if has_both else []
-
-    held = _holdings(examples, pa.array(cues, pa.string())).toArrow().sort_by("example")
-    rows = np.searchsorted(numbers, held["example"].to_numpy())
-    holders = (pc.equal(held["cue"], cue).to_numpy() for cue in cues)
-    columns = [(rows[holds], held["strength"].to_numpy()[holds]) for holds in holders]
-    weights, bias = _fit_weights(columns, is_toxic, penalty)
-    return ToxicityModel(costs, {c: float(w) for c, w in zip(cues, weights) if w > 0}, bias)
+    sample = _collect_within(examples, most_bytes)
+    is_toxic = sample["toxic"].to_numpy()
+    toxic, clean = is_toxic.sum(), len(is_toxic) - is_toxic.sum()
+    if not toxic or not clean:
+        return ToxicityModel(costs, {}, math.log((toxic + 0.1) / (clean + 1.9)))
+    return ToxicityModel(costs, *fit_cues(sample["restored"].combine_chunks(), is_toxic, doubt))
 
 
 def score_toxicity(
@@ -182,8 +91,9 @@ def score_toxicity(
 ) -> DataFrame:
     """Add a ``score`` from 0 to 1 and ``predicted``, which is 1 from ``threshold`` up.
 
-    The score depends on the whole text and nothing else. Null and empty texts hold no cue and get
-    the lowest score. Nothing is shuffled.
+    The score depends on the whole text and nothing else, and never exceeds that of its worst
+    window, however long the text. Null and empty texts hold no cue and get the lowest. Nothing is
+    shuffled.
     """
 
     def prepare():
