@@ -1,4 +1,8 @@
-"""Language identification by a byte convolutional network, trained on the corpus's own labels."""
+"""Language identification by a byte convolutional network, trained on the corpus's own labels.
+
+A softmax must pick one of the languages it knows, and picks confidently even for a foreign script.
+So its probability counts only as far as the text is spelled like the examples of that language.
+"""
 
 from __future__ import annotations
 
@@ -18,20 +22,45 @@ from playlog.operators.ranking import top_rows
 UNDETERMINED = "und"
 LEAST_SCORE = 0.5
 
-_WINDOWS_PER_EXAMPLE = 4
 # How many times the wanted examples pass the thinning, since it is by chance.
 _SPARE = 2
+# A text loses nothing while this share of its letter triples was seen in its language.
+_FAMILIAR_SHARE = 0.8
+_TRIPLES = 2**24
+_LETTERS = np.array([b if b > 0x7F or chr(b).isalpha() else 0 for b in bytes(range(256)).lower()])
+
+
+def _triples(data: np.ndarray, bounds: np.ndarray, classes: np.ndarray) -> tuple:
+    """A number for each letter byte, its neighbours and its text's class; and each text's first.
+
+    All that is not ASCII counts as letters, and all other ASCII as one blank.
+    """
+    letters = np.insert(_LETTERS.astype(np.uint8)[data], bounds, 0)
+    triples = np.repeat((classes * 0x9E3779 % _TRIPLES).astype(np.int32), np.diff(bounds) + 1)[:-1]
+    for shift, neighbours in ((16, letters[:-2]), (8, letters[1:-1]), (0, letters[2:])):
+        triples ^= neighbours.astype(np.int32) << shift
+    blanks = np.flatnonzero(letters == 0)
+    starts = bounds + np.arange(len(bounds))
+    return triples[letters[1:-1] > 0], starts - np.searchsorted(blanks, starts)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The network and the language of each of its classes. Without labels it has neither."""
+    """The network, the language of each class, and their letter triples. Without labels, none."""
 
     languages: tuple[str, ...] = ()
     network: ByteNetwork | None = None
+    triples: np.ndarray | None = None
+
+    def _familiarity(self, data: np.ndarray, bounds: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        is_known = np.zeros(_TRIPLES, bool)
+        is_known[self.triples] = True
+        triples, firsts = _triples(data, bounds, classes)
+        unknown = np.diff(np.searchsorted(np.flatnonzero(~is_known.take(triples)), firsts))
+        return np.minimum((1 - unknown / np.maximum(np.diff(firsts), 1)) / _FAMILIAR_SHARE, 1)
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's likeliest language and its probability, averaged over all its bytes."""
+        """Each text's likeliest language over all its bytes, and its chance times familiarity."""
         data, bounds = utf8_bytes(texts)
         counts = np.maximum(1, -(-np.diff(bounds) // WINDOW_BYTES))
         firsts = offsets_of(counts)[:-1]
@@ -40,9 +69,10 @@ class LanguageModel:
         sizes = np.minimum(bounds[text + 1] - starts, WINDOW_BYTES)
         chances = self.network.predict(cut_windows(data, starts, sizes))
         votes = np.add.reduceat(chances * np.maximum(sizes, 1)[:, None], firsts)
-        languages = pa.array(self.languages).take(votes.argmax(axis=1))
-        scores = pa.array(votes.max(axis=1) / votes.sum(axis=1))
-        return pa.StructArray.from_arrays([languages, scores], ["language", "score"])
+        classes = votes.argmax(axis=1)
+        scores = votes.max(axis=1) / votes.sum(axis=1) * self._familiarity(data, bounds, classes)
+        found = [pa.array(self.languages).take(classes), pa.array(scores)]
+        return pa.StructArray.from_arrays(found, ["language", "score"])
 
 
 def _has_letter() -> Column:
@@ -53,6 +83,7 @@ def fit_languages(
     docs: DataFrame,
     examples_per_language: int = 1_000,
     most_examples: int = 50_000,
+    windows_per_example: int = 4,
     widths: Sequence[int] = (2, 3, 5),
     filters: int = 16,
     steps_per_language: int = 200,
@@ -61,7 +92,8 @@ def fit_languages(
 
     The sample is chosen by hash: ``examples_per_language`` documents of each language and
     ``most_examples`` in all. Each language is thinned by its size before any shuffle, so a common
-    one crowds no task. Four windows of each document, from anywhere in it, are collected.
+    one crowds no task. What is collected is ``windows_per_example`` windows of 128 bytes from
+    anywhere in each of those documents.
     """
     docs = docs.where(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string"), F.xxhash64("doc_id", "text").alias("lot"), "text"
@@ -75,7 +107,7 @@ def fit_languages(
     places = F.greatest(F.length("text") - WINDOW_BYTES + 1, F.lit(1))
     windows = [
         F.substring("text", F.pmod(F.hash("lot", F.lit(number)), places) + 1, WINDOW_BYTES)
-        for number in range(_WINDOWS_PER_EXAMPLE)
+        for number in range(windows_per_example)
     ]
     drawn = labelled.select("lang", "lot", F.array(*windows).alias("windows"))
     sample = top_rows(drawn, ["lang"], ["lot"], examples_per_language)
@@ -85,19 +117,18 @@ def fit_languages(
     languages, targets = np.unique([example.lang for example in examples], return_inverse=True)
     data, bounds = utf8_bytes(pa.array([window for row in examples for window in row.windows]))
     network = ByteNetwork(len(languages), widths, filters)
-    network.fit(
-        cut_windows(data, bounds[:-1], np.diff(bounds)),
-        np.repeat(targets, _WINDOWS_PER_EXAMPLE),
-        steps_per_language * len(languages),
-    )
-    return LanguageModel(tuple(languages.tolist()), network)
+    targets, steps = np.repeat(targets, windows_per_example), steps_per_language * len(languages)
+    network.fit(cut_windows(data, bounds[:-1], np.diff(bounds)), targets, steps)
+    triples = np.unique(_triples(data, bounds, targets)[0])
+    return LanguageModel(tuple(languages.tolist()), network, triples)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1, from every window of the text alone.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model saw
-    no labels. A tie goes to the language that sorts first. Nothing is shuffled.
+    no labels. A foreign script or keyboard junk gets the nearest language with a low score. A tie
+    goes to the language that sorts first. Nothing is shuffled.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})

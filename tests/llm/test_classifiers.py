@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
-import zlib
+import re
+import string
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +15,16 @@ from pyspark.sql import functions as F
 
 from playlog.llm import language, toxicity
 from playlog.llm.byte_network import WINDOW_BYTES, ByteNetwork
-from playlog.llm.deobfuscation import Restorer, restore_texts
-from playlog.llm.documents import in_fold
-from tests.llm.corpus import documents, odd_rows, prose, with_clashes, write_documents
+from playlog.llm.deobfuscation import SPACERS, Restorer, readings, restore_texts
+from playlog.llm.documents import in_fold, read_table
+from tests.comparing import sample_data
+from tests.llm.corpus import documents, fold_of, odd_rows, prose, with_clashes, write_documents
 
-INSULTS = ["idiot", "moron", "stupid", "loser"]
+INSULTS = ["idiot", "moron", "stupid", "loser", "trash", "blödel"]
 
 
 def is_held_out(doc_id):
-    return zlib.crc32(str(doc_id).encode()) % 4 == 2
+    return fold_of(doc_id, 4) == 2
 
 
 def test_the_gradients_match_finite_differences():
@@ -56,6 +60,70 @@ def test_languages_of_held_out_texts_are_right_although_their_labels_lie(spark,
     assert by_id[999].lang_pred == "de"
 
 
+def plain_window(network, window):
+    """One window's class probabilities, filter by filter and position by position."""
+    pooled = [
+        max(
+            sum(kernel[tap, byte, unit] for tap, byte in enumerate(window[at : at + len(kernel)]))
+            for at in range(WINDOW_BYTES)
+        )
+        for kernel in network.kernels
+        for unit in range(kernel.shape[2])
+    ]
+    hidden = np.maximum(pooled + network.filter_bias, 0)
+    odds = np.exp(hidden @ network.weights + network.class_bias)
+    return odds / odds.sum()
+
+
+def letter_triples(text):
+    blanked = re.sub(rb"[^a-z\x80-\xff]", b" ", f" {text} ".encode().lower())
+    return [blanked[at - 1 : at + 2] for at in range(len(blanked)) if blanked[at] != ord(" ")]
+
+
+@pytest.fixture(scope="module")
+def two_languages(spark):
+    """A model, and the examples by language. Each fits one window, so all of it is learned."""
+    chance = random.Random(17)
+    examples = {lang: [prose(chance, 9, lang) for _ in range(300)] for lang in ("de", "en")}
+    rows = [(n, text, lang) for lang, texts in examples.items() for n, text in enumerate(texts)]
+    return language.fit_languages(documents(spark, rows), windows_per_example=1), examples
+
+
+def test_predictions_match_a_plain_vote_of_windows(two_languages):
+    (model, examples), chance = two_languages, random.Random(18)
+    mixed = f"{prose(chance, 30).upper()}, 12 {prose(chance, 40, 'de')}"
+    texts = [mixed, "x", prose(chance, 30, "fr")]
+    for text, found in zip(texts, model.predict(pa.array(texts)).to_pylist()):
+        data = text.encode().lower()
+        windows = [data[at : at + WINDOW_BYTES] for at in range(0, len(data), WINDOW_BYTES)]
+        votes = sum(plain_window(model.network, window) * len(window) for window in windows)
+        winner = model.languages[votes.argmax()]
+        known = {triple for example in examples[winner] for triple in letter_triples(example)}
+        familiarity = min(1, np.mean([triple in known for triple in letter_triples(text)]) / 0.8)
+        score = pytest.approx(votes.max() / len(data) * familiarity, abs=1e-5)
+        assert found == {"language": winner, "score": score}
+
+
+def test_a_tie_goes_to_the_first_language():
+    network = ByteNetwork(2, (2,), 4)
+    network.weights[:] = 0
+    model = language.LanguageModel(("de", "en"), network, np.zeros(0, int))
+    assert model.predict(pa.array(["word"]))[0]["language"].as_py() == "de"
+
+
+def test_unknown_scripts_and_keyboard_junk_are_rejected(spark, two_languages):
+    chance = random.Random(19)
+    foreign = [
+        "今日はとても良い天気ですね。散歩に行きましょう。",
+        "Сегодня очень хорошая погода, пойдём гулять в парк.",
+        "asdkjh qwpoeiru zxmcnv lkjasdf poiuqwer mnbzxcv",
+    ]
+    known = [prose(chance, 40), f"{prose(chance, 40, 'de')} 2024 (東京)", prose(chance, 5).upper()]
+    docs = documents(spark, list(enumerate(foreign + known)))
+    kept = language.keep_identified(docs, two_languages[0])
+    assert {row.text for row in kept.collect()} == set(known)
+
+
 def test_without_labels_only_texts_without_letters_are_rejected(spark):
     docs = with_clashes(documents(spark, [(1, "words"), (2, "123"), (3, None)]))
     model = language.fit_languages(docs)
@@ -85,6 +153,9 @@ def rude_corpus(spark):
         ("an i d i o t of m.o.r.o.n", "an idiot of moron"),
         ("l 0 s 3 r, st*pid idiоt mo​ron", "loser, stupid idiot moron"),
         ("the 3 of 2024, and thing$$$", "the 3 of 2024, and thing$$$"),
+        ("trrash, ttrraasshh, tr ash", "trash, trash, trash"),
+        ("t..r..a..s..h, t - r - a - s - h", "trash, trash"),
+        ("blöööödel", "blödel"),
         ("", ""),
     ],
 )
@@ -93,6 +164,70 @@ def test_disguises_are_undone_and_plain_text_is_not(rude_corpus, disguised, rest
     assert restorer.restore(pa.array(["a", disguised, "a"])).to_pylist() == ["a", restored, "a"]
 
 
+def plain_cost(text, costs):
+    total, history = 0.0, [0, 0, 0]
+    for character in f"{text} ":
+        letter = string.ascii_lowercase.find(character) + 1
+        symbol = letter or 27 * (character in string.digits) or 28 * character.isalpha()
+        total += float(costs.reshape(32, 32, 32, 32)[(*history, symbol)])
+        history = [*history[1:], symbol] if symbol else [0, 0, 0]
+    return total
+
+
+def test_viterbi_finds_the_cheapest_of_all_paths(rude_corpus):
+    chance, costs = random.Random(20), rude_corpus[2].character_costs
+    parts = "t/r/a/s/h/tr/ash/id/iot/on/the/0/1/$/*/**/./-/,/2/é/а/rr/hhhhhh/00/ / - ".split("/")
+    texts = [" ".join("".join(chance.choices(parts, k=9)).split()) for _ in range(300)]
+    restored = Restorer(costs).restore(pa.array(texts)).to_pylist()
+    for text, found in zip(texts, restored):
+        runs = [run[0] for run in re.finditer(rf"[{re.escape(SPACERS)}]+|(.)\1*", text)]
+        cheapest = {}
+        for path in product(*map(readings, runs)):
+            reading = "".join(part for part, _ in path)
+            cost = plain_cost(reading, costs) + sum(cost for _, cost in path)
+            cheapest[reading] = min(cost, cheapest.get(reading, math.inf))
+        assert cheapest[found] == pytest.approx(min(cheapest.values()))
+    assert 100 < sum(found != text for text, found in zip(texts, restored))
+
+
+def test_hundreds_of_different_insults_are_all_learned(spark, tmp_path):
+    chance, rows, labels = random.Random(21), [], []
+    insults = ["".join(chance.choices(string.ascii_lowercase, k=7)) for _ in range(400)]
+    for doc_id in range(6_000):
+        words = prose(chance, 40).split() + chance.sample(insults, 2 * (doc_id % 2))
+        rows.append((doc_id, " ".join(chance.sample(words, len(words)))))
+        labels.append((doc_id, (doc_id + is_held_out(doc_id)) % 2))
+    folder = write_documents(documents(spark, rows), tmp_path)
+    spark.createDataFrame(labels, ["doc_id", "toxic"]).write.parquet(f"{folder}/labels.parquet")
+    found = toxicity.toxicity_scores(spark, folder).collect()
+    assert len(found) == 6_000 and all(row.held_out == is_held_out(row.doc_id) for row in found)
+    assert np.mean([row.predicted == row.doc_id % 2 for row in found if row.held_out]) > 0.99
+
+
+def test_words_that_differ_only_at_their_far_end_are_different_cues(spark):
+    stem = "theringtion" * 4
+    rows = [(n, f"{stem}{'st' if n % 2 else 'er'} {n * 'an'}") for n in range(60)]
+    labels = spark.createDataFrame([(n, n % 2) for n in range(60)], "doc_id long, toxic int")
+    docs = documents(spark, rows)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels, most_bytes=5_000))
+    assert all(row.predicted == row.doc_id % 2 for row in scored.collect())
+
+
+def test_joined_clean_texts_stay_clean_and_an_insult_after_them_is_caught(spark):
+    docs, labels = (read_table(spark, sample_data("sf0.1"), n) for n in ("documents", "labels"))
+    model = toxicity.fit_toxicity(docs, labels.where(~in_fold(2, 4)))
+    held_out = toxicity.score_toxicity(docs.join(labels, "doc_id").where(in_fold(2, 4)), model)
+    held_out = sorted(held_out.collect())
+    assert np.mean([row.predicted for row in held_out if row.toxic]) > 0.92
+    assert np.mean([row.predicted for row in held_out if not row.toxic]) < 0.005
+
+    words = " ".join(row.text for row in held_out if not row.toxic and not row.predicted).split()
+    joined = [" ".join(words[at : at + 20_000]) for at in range(0, len(words), 20_000)]
+    rows = [(rude, text + " idiot" * rude) for text in joined for rude in (0, 1)]
+    scored = toxicity.score_toxicity(documents(spark, rows), model).collect()
+    assert len(joined) > 10 and all(row.predicted == row.doc_id for row in scored)
+
+
 def test_held_out_toxicity_is_right(rude_corpus):
     docs, labels, model = rude_corpus
     scored = toxicity.score_toxicity(docs, model)
