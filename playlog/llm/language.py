@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from playlog.llm.batches import offsets_of, sliced_udf, utf8_bytes
 from playlog.llm.byte_network import WINDOW_BYTES, ByteNetwork, cut_windows
 from playlog.llm.documents import in_fold, read_table, whole_text
+from playlog.llm.familiarity import Familiarity
 from playlog.operators.ranking import top_rows
 
 UNDETERMINED = "und"
@@ -24,40 +25,15 @@ LEAST_SCORE = 0.5
 
 # How many times the wanted examples pass the thinning, since it is by chance.
 _SPARE = 2
-# A text loses nothing while this share of its letter triples was seen in its language.
-_FAMILIAR_SHARE = 0.8
-_TRIPLES = 2**24
-_LETTERS = np.array([b if b > 0x7F or chr(b).isalpha() else 0 for b in bytes(range(256)).lower()])
-
-
-def _triples(data: np.ndarray, bounds: np.ndarray, classes: np.ndarray) -> tuple:
-    """A number for each letter byte, its neighbours and its text's class; and each text's first.
-
-    All that is not ASCII counts as letters, and all other ASCII as one blank.
-    """
-    letters = np.insert(_LETTERS.astype(np.uint8)[data], bounds, 0)
-    triples = np.repeat((classes * 0x9E3779 % _TRIPLES).astype(np.int32), np.diff(bounds) + 1)[:-1]
-    for shift, neighbours in ((16, letters[:-2]), (8, letters[1:-1]), (0, letters[2:])):
-        triples ^= neighbours.astype(np.int32) << shift
-    blanks = np.flatnonzero(letters == 0)
-    starts = bounds + np.arange(len(bounds))
-    return triples[letters[1:-1] > 0], starts - np.searchsorted(blanks, starts)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The network, the language of each class, and their letter triples. Without labels, none."""
+    """The network, the language of each class, and their spelling. Without labels it has none."""
 
     languages: tuple[str, ...] = ()
     network: ByteNetwork | None = None
-    triples: np.ndarray | None = None
-
-    def _familiarity(self, data: np.ndarray, bounds: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        is_known = np.zeros(_TRIPLES, bool)
-        is_known[self.triples] = True
-        triples, firsts = _triples(data, bounds, classes)
-        unknown = np.diff(np.searchsorted(np.flatnonzero(~is_known.take(triples)), firsts))
-        return np.minimum((1 - unknown / np.maximum(np.diff(firsts), 1)) / _FAMILIAR_SHARE, 1)
+    familiarity: Familiarity | None = None
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """Each text's likeliest language over all its bytes, and its chance times familiarity."""
@@ -70,7 +46,7 @@ class LanguageModel:
         chances = self.network.predict(cut_windows(data, starts, sizes))
         votes = np.add.reduceat(chances * np.maximum(sizes, 1)[:, None], firsts)
         classes = votes.argmax(axis=1)
-        scores = votes.max(axis=1) / votes.sum(axis=1) * self._familiarity(data, bounds, classes)
+        scores = votes.max(axis=1) / votes.sum(axis=1) * self.familiarity.of(data, bounds, classes)
         found = [pa.array(self.languages).take(classes), pa.array(scores)]
         return pa.StructArray.from_arrays(found, ["language", "score"])
 
@@ -117,10 +93,13 @@ def fit_languages(
     languages, targets = np.unique([example.lang for example in examples], return_inverse=True)
     data, bounds = utf8_bytes(pa.array([window for row in examples for window in row.windows]))
     network = ByteNetwork(len(languages), widths, filters)
-    targets, steps = np.repeat(targets, windows_per_example), steps_per_language * len(languages)
-    network.fit(cut_windows(data, bounds[:-1], np.diff(bounds)), targets, steps)
-    triples = np.unique(_triples(data, bounds, targets)[0])
-    return LanguageModel(tuple(languages.tolist()), network, triples)
+    network.fit(
+        cut_windows(data, bounds[:-1], np.diff(bounds)),
+        np.repeat(targets, windows_per_example),
+        steps_per_language * len(languages),
+    )
+    familiarity = Familiarity.fit(data, bounds[::windows_per_example], targets)
+    return LanguageModel(tuple(languages.tolist()), network, familiarity)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 import random
 import re
 import string
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -17,6 +18,7 @@ from playlog.llm import language, toxicity
 from playlog.llm.byte_network import WINDOW_BYTES, ByteNetwork
 from playlog.llm.deobfuscation import SPACERS, Restorer, readings, restore_texts
 from playlog.llm.documents import in_fold, read_table
+from playlog.llm.familiarity import Familiarity
 from tests.comparing import sample_data
 from tests.llm.corpus import documents, fold_of, odd_rows, prose, with_clashes, write_documents
 
@@ -98,8 +100,11 @@ def test_predictions_match_a_plain_vote_of_windows(two_languages):
         windows = [data[at : at + WINDOW_BYTES] for at in range(0, len(data), WINDOW_BYTES)]
         votes = sum(plain_window(model.network, window) * len(window) for window in windows)
         winner = model.languages[votes.argmax()]
-        known = {triple for example in examples[winner] for triple in letter_triples(example)}
-        familiarity = min(1, np.mean([triple in known for triple in letter_triples(text)]) / 0.8)
+        triples = list(map(letter_triples, examples[winner]))
+        holders = Counter(triple for own in triples for triple in set(own))
+        usual = np.mean([holders[triple] > 1 for own in triples for triple in own])
+        share = np.mean([triple in holders for triple in letter_triples(text)])
+        familiarity = min(1, share / (0.8 * usual))
         score = pytest.approx(votes.max() / len(data) * familiarity, abs=1e-5)
         assert found == {"language": winner, "score": score}
 
@@ -107,7 +112,7 @@ def test_predictions_match_a_plain_vote_of_windows(two_languages):
 def test_a_tie_goes_to_the_first_language():
     network = ByteNetwork(2, (2,), 4)
     network.weights[:] = 0
-    model = language.LanguageModel(("de", "en"), network, np.zeros(0, int))
+    model = language.LanguageModel(("de", "en"), network, Familiarity(np.arange(0), np.ones(2)))
     assert model.predict(pa.array(["word"]))[0]["language"].as_py() == "de"
 
 
