@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from playlog.functions.clock import parse_stored_time
+from playlog.operators.joins import lookup
 from playlog.operators.ranking import number_rows
 from playlog.schemas import LONG, STORED_PLAY
 from playlog.sources.replay import write_waves
@@ -53,7 +54,7 @@ class PlayStar:
             combination = F.struct(*columns)
             keys = self.dimensions[key].read().select(key, combination.alias("combination"))
             facts = facts.withColumn("combination", combination).drop(*columns)
-            facts = facts.join(keys, "combination", "left")
+            facts = lookup(facts, keys, "combination", spread_by="id")
         facts = stage(facts.select(*self.facts.schema.names), "facts")
         matched = facts.dropna(subset=[*DIMENSIONS])
         if not plays.count() == facts.count() == matched.count():
