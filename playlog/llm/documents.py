@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlog.llm.sieve import Sieve
 from playlog.operators.ranking import first_rows
 from playlog.sources.tables import table_path
+from playlog.workspace import stage
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -52,16 +54,18 @@ def wrap_rows(docs: DataFrame) -> DataFrame:
 def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The ``docs`` that are ``kept`` in ``verdicts``, which has one row per row of ``docs``.
 
-    A repeated row stays once. The texts are shuffled once, by their key, and are not sorted.
+    A repeated row stays once. Only rows that may go or may be repeated are shuffled.
     """
     exceptions = (
         verdicts.groupBy("row_key")
         .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("repeats"))
         .where("NOT kept OR repeats > 1")
     )
-    judged = wrap_rows(docs).join(exceptions.hint("shuffle_hash"), "row_key", "left")
-    kept = judged.where(F.col("kept").isNull())
+    exceptions = stage(exceptions, "exceptions")
+    doubtful, kept = Sieve(exceptions, "row_key").split(wrap_rows(docs))
+    judged = doubtful.join(exceptions.hint("shuffle_hash"), "row_key", "left")
+    kept = kept.unionByName(judged.where("kept IS NULL").select(*kept.columns))
     if not exceptions.where("kept").isEmpty():
         repeated = first_rows(judged.where("kept"), ["row_key"], [F.to_json("row")])
-        kept = kept.unionByName(repeated)
+        kept = kept.unionByName(repeated.select(*kept.columns))
     return kept.select("row.*")

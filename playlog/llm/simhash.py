@@ -126,8 +126,7 @@ def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MOST_DIFFERING_BITS
 ) -> DataFrame:
     """The ``docs`` with one row left of each component, unchanged in all columns."""
-    verdicts = find_near_copies(docs, shingle_words, distance).select("row_key", "kept")
-    return keep_rows(docs, stage(verdicts, "near-copy-verdicts"))
+    return keep_rows(docs, find_near_copies(docs, shingle_words, distance))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
