@@ -127,6 +127,11 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def pack_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
+    """Each piece with its ``ids``, their checksum and its place; see :func:`assemble_sequences`."""
+    return pack_pieces(cut_pieces(docs, vocabulary_path).withColumn("ids_crc32", F.crc32("ids")))
+
+
 def plan_sequences(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     """Where each piece goes, with a checksum in place of its ids."""
     pieces = cut_pieces(docs, vocabulary_path)
