@@ -3,10 +3,14 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder. Its
 result is written to the shared folder and read back, so a lost executor repeats one stage at most.
 All stages but the last return the columns they were given.
+
+    python -m corpus_pipeline data/ out/sequences
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playlog.llm import exact_dedup, language, packing, secret_scan, simhash
@@ -15,28 +19,48 @@ from playlog.workspace import stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not mostly in one learned language."""
+    """Drop texts that are not mostly in one learned language: foreign scripts, junk and mixtures.
+
+    Null and empty texts have no letter and go. A repeated row is judged each time, other columns
+    pass whatever their names, and an empty table stays empty.
+    """
     return language.keep_identified(docs, language.fit_languages(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of texts that differ only in white space, and a repeated row once."""
+    """Keep the smallest id of texts that differ only in white space.
+
+    Null and empty texts are copies of each other. A repeated row stays once, other columns pass
+    whatever their names, and an empty table stays empty.
+    """
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of texts whose 3-word SimHashes are linked within 3 bits."""
+    """Keep the smallest id of texts whose 3-word SimHashes are linked within 3 bits.
+
+    Null and empty texts share the fingerprint zero. A repeated row stays once, other columns pass
+    whatever their names, and an empty table stays empty.
+    """
     return simhash.drop_near_copies(docs, shingle_words=3, distance=3)
 
 
 def redact_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Blank out credentials that look live. Widely copied examples and all documents stay."""
+    """Blank out credentials that look live. Copied examples, digests, numbers and code stay.
+
+    So do all documents: null and empty texts and repeated rows as they are. Other columns pass
+    whatever their names, and an empty table stays empty.
+    """
     return secret_scan.redact_secrets(docs, secret_scan.find_secrets(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence of at most 1,024 tokens."""
-    return packing.plan_sequences(docs, tokenizer_file(packing.VOCABULARY_FILE))
+    """One row per piece of a document: its token ids and its place in a sequence of up to 1,024.
+
+    A null or empty text is the end id alone, and a repeated row is packed each time. Other columns
+    are left behind, and an empty table gives no piece.
+    """
+    return packing.pack_documents(docs, tokenizer_file(packing.VOCABULARY_FILE))
 
 
 STAGES = [
@@ -54,3 +78,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def write_sequences(spark: SparkSession, data_dir: str, target: str) -> None:
+    """Run the pipeline and write one row per training sequence, as Parquet, to a new folder."""
+    packing.assemble_sequences(run(spark, data_dir)).write.parquet(target)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=write_sequences.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("target", help="the folder for the sequences")
+    arguments = parser.parse_args()
+    write_sequences(SparkSession.builder.getOrCreate(), arguments.data_dir, arguments.target)
