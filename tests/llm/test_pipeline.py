@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from playlog.llm import (
     exact_dedup,
+    filter_audit,
     katz,
     language,
     licenses,
@@ -18,7 +21,9 @@ from playlog.llm import (
     sentence_pieces,
     simhash,
     toxicity,
+    whitening,
 )
+from playlog.llm.documents import tokenizer_file
 from playlog.workspace import stage
 from tests.llm.corpus import documents, prose, with_clashes, write_documents
 
@@ -33,6 +38,8 @@ QUERIES = [
     nearest.nearest_vectors,
     katz.katz_scores,
     simhash.near_duplicates,
+    whitening.whitened_embeddings,
+    filter_audit.filter_interactions,
     corpus_pipeline.run,
 ]
 
@@ -68,10 +75,50 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert max(row.offset + row.length for row in pieces) == 1024
 
 
+def test_the_written_sequences_decode_to_the_kept_texts(spark, tmp_path):
+    chance = random.Random(24)
+    languages = enumerate(["en", "de"] * 15)
+    clean = [(n, prose(chance, 30 * n + 20, lang), lang) for n, lang in languages]
+    digest, leak = "0123456789abcdef" * 2, prose(chance, 60)
+    clean.append((50, f"{prose(chance, 90)} commit {digest}; token = get_next_token();", "en"))
+    planted = [
+        (100, clean[3][1], "de"),
+        (101, "Сегодня очень хорошая погода, пойдём гулять в парк.", None),
+        (102, f'{leak} token = "{digest[::-1]}"', "en"),
+    ]
+    folder = write_documents(documents(spark, clean + planted), tmp_path)
+    corpus_pipeline.write_sequences(spark, folder, f"{folder}/sequences")
+
+    library, decoded = Tokenizer.from_file(tokenizer_file(packing.VOCABULARY_FILE)), []
+    for row in spark.read.parquet(f"{folder}/sequences").collect():
+        ids = np.frombuffer(row.ids, "<u4")
+        assert len(ids) <= 1024
+        decoded += zip(row.doc_ids, (piece.tolist() for piece in np.split(ids, row.offsets[1:])))
+    kept = {doc_id: text for doc_id, text, _ in clean} | {102: f'{leak} token = "[SECRET]"'}
+    expected = []
+    for doc_id, text in kept.items():
+        ids = library.encode(text, add_special_tokens=False).ids + [2]
+        assert library.decode(ids[:-1]) == text
+        expected += [(doc_id, ids[max(0, end - 1024) : end]) for end in range(len(ids), 0, -1024)]
+    assert sorted(decoded) == sorted(expected)
+
+
+def test_the_scans_report_every_document_of_a_folder(spark, tmp_path):
+    rows = [(1, "a b c token=m4deUpValue9"), (2, "a  b c token=m4deUpValue9"), (3, None)]
+    folder = write_documents(documents(spark, rows), tmp_path)
+    copies = sorted(exact_dedup.exact_duplicates(spark, folder).collect())
+    assert [row[:4] for row in copies] == [(1, 1, 2, True), (2, 1, 2, False), (3, 3, 1, True)]
+    near = sorted(simhash.near_duplicates(spark, folder).collect())
+    assert [row.component_id for row in near] == [1, 1, 3] and near[2].fingerprint == "0" * 16
+    secrets = sorted(secret_scan.secret_findings(spark, folder).collect())
+    assert [row.spans for row in secrets] == ["assign:12:24", "assign:13:25", ""]
+
+
 @pytest.fixture(scope="module")
 def empty_tables(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
-    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{folder}/labels.parquet")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     vectors.write.parquet(f"{folder}/embeddings.parquet")
     return write_documents(documents(spark, []), folder)
