@@ -35,7 +35,7 @@ LOOKALIKES = {
     "α": "a", "ι": "i", "ο": "o",
 }
 # What is put between letters: a space, signs, the soft hyphen and characters without width.
-SPACERS = " ._*~/-­​‌‍"
+SPACERS = " ._*~/-\u00ad\u200b\u200c\u200d"
 
 # The channel: how unlikely each disguise is, in nats.
 _SUBSTITUTION_COST = 2.0

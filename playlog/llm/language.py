@@ -69,8 +69,10 @@ def fit_languages(
     The sample is chosen by hash: ``examples_per_language`` documents of each language and
     ``most_examples`` in all. Each language is thinned by its size before any shuffle, so a common
     one crowds no task. What is collected is ``windows_per_example`` windows of 128 bytes from
-    anywhere in each of those documents.
+    anywhere in each of those documents. A table without the column has no labels.
     """
+    if "lang" not in docs.columns:
+        return LanguageModel()
     docs = docs.where(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string"), F.xxhash64("doc_id", "text").alias("lot"), "text"
     )

@@ -132,6 +132,7 @@ def test_unknown_scripts_and_keyboard_junk_are_rejected(spark, two_languages):
 def test_without_labels_only_texts_without_letters_are_rejected(spark):
     docs = with_clashes(documents(spark, [(1, "words"), (2, "123"), (3, None)]))
     model = language.fit_languages(docs)
+    assert model == language.fit_languages(docs.drop("lang"))
     assert {row.lang_pred for row in language.identify_languages(docs, model).collect()} == {"und"}
     assert [row.doc_id for row in language.keep_identified(docs, model).collect()] == [1]
 
