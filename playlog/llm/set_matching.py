@@ -1,8 +1,9 @@
 """Groups of sets that are linked by Jaccard similarity, found through partitions by length.
 
 Similar sets have similar lengths, so a set meets only those of its own partition and the one below.
-With members ordered from rare to common, two similar sets also share one of the first few of each.
-Only those are indexed, and a pair is dropped as soon as too few members are left after the match.
+With members ordered from rare to common, two similar sets also share one of the first few of each,
+and only those are indexed. A pair is dropped where it meets if too few members are left after the
+match, or if two short bitmaps prove too many differences (Sandes, Teodoro and Melo 2020).
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from playlog.operators.joins import splittable
 from playlog.workspace import stage_and_free
 
 _LIST = ["member", "partition"]
+_BITMAP_WORDS = 4
 # Bounds are taken a little under the threshold, so that rounding cannot lose a pair.
-_SLACK = 1 - 1e-9
+_JUST_UNDER = 1 - 1e-9
 
 
 def jaccard(one: Column | str, other: Column | str) -> Column:
@@ -29,22 +31,29 @@ def jaccard(one: Column | str, other: Column | str) -> Column:
 
 
 def _entries(sets: DataFrame, least: float) -> DataFrame:
-    """The rarest members of each set, with its ``size`` and how many are ``left`` from there on.
+    """The rarest members of each set, with how many are ``left`` from there on.
 
-    Members of a single set come first and can match nothing, so they are counted but not listed.
+    Members of a single set can match nothing, and count only towards its ``size``. Each of the
+    others flips one of its ``bits``. Two similar sets differ in no more of those members than the
+    sum of their ``slack``. A set's ``centrality`` is in proportion to its cosine with the mean set.
     """
     members = sets.select("set_id", F.size("members").alias("size"), F.explode("members"))
     holders = members.groupBy("col").agg(F.count("*").alias("holders")).where("holders > 1")
     holders = stage_and_free(holders, "shared-members")
-    common_first = Window.partitionBy("set_id").orderBy(F.desc("holders"), F.desc("col"))
-    entries = (
-        members.join(holders.hint("shuffle_hash"), "col")
-        .withColumn("left", F.row_number().over(common_first))
-        .where(F.col("left") >= least * F.col("size"))
-        .withColumn("partition", F.floor(F.log("size") / -math.log(least)))
+    own, size = Window.partitionBy("set_id"), F.col("size")
+    word, bit = F.pmod(F.xxhash64("col"), F.lit(_BITMAP_WORDS)), F.expr("shiftleft(1L, hash(col))")
+    flips = (F.bit_xor(F.when(word == n, bit).otherwise(0)) for n in range(_BITMAP_WORDS))
+    entries = members.join(holders.hint("shuffle_hash"), "col").select(
+        F.col("col").alias("member"),
+        F.floor(F.log(size) / -math.log(least)).alias("partition"),
+        "set_id",
+        "size",
+        F.row_number().over(own.orderBy(F.desc("holders"), F.desc("col"))).alias("left"),
+        (F.count("*").over(own) - 2 * least / (1 + least) * size).alias("slack"),
+        (F.sum("holders").over(own) / F.sqrt(size)).alias("centrality"),
+        *(each.over(own).alias(f"bits_{n}") for n, each in enumerate(flips)),
     )
-    columns = [F.col("col").alias("member"), "partition", "set_id", "size", "left"]
-    return stage_and_free(entries.select(*columns), "set-index")
+    return stage_and_free(entries.where(F.col("left") >= least * size), "set-index")
 
 
 def _sides(entries: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
@@ -52,21 +61,63 @@ def _sides(entries: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
     partition = F.col("partition")
     probes = entries.withColumn("partition", F.explode(F.array(partition, partition - 1)))
     listed = entries.where(F.col("left") >= 2 * least / (1 + least) * F.col("size"))
-    renamed = {name: f"other_{name}" for name in entries.columns if name not in _LIST}
+    listed = listed.withColumns({f"unsure_{n}": F.lit(0) for n in range(_BITMAP_WORDS)})
+    renamed = {name: f"other_{name}" for name in listed.columns if name not in _LIST}
     return probes, listed.withColumnsRenamed(renamed)
 
 
+def _best_figures() -> dict[str, Column]:
+    """One entry that is in reach if any of several is. Bits on which they differ are ``unsure``."""
+    best = {"size": F.min("other_size"), "left": F.max("other_left"), "slack": F.max("other_slack")}
+    for n in range(_BITMAP_WORDS):
+        in_any, in_all = F.bit_or(f"other_bits_{n}"), F.bit_and(f"other_bits_{n}")
+        best |= {f"bits_{n}": in_all, f"unsure_{n}": in_any.bitwiseXOR(in_all)}
+    return {f"other_{name}": figure for name, figure in best.items()}
+
+
+def _bitmaps_agree() -> Column:
+    differences = sum(
+        F.expr(f"bit_count((bits_{n} ^ other_bits_{n}) & ~other_unsure_{n})")
+        for n in range(_BITMAP_WORDS)
+    )
+    return differences <= F.col("slack") + F.col("other_slack")
+
+
 def _in_reach(least: float) -> Column:
     """Whether two sets can be similar, if the member at which they meet is the first they share."""
     size, other_size = F.col("size"), F.col("other_size")
     needed = least / (1 + least) * (size + other_size)
-    return (other_size <= size) & (F.least("left", "other_left") >= needed)
+    return (other_size <= size) & (F.least("left", "other_left") >= needed) & _bitmaps_agree()
+
+
+def _meet_heads(entries: DataFrame, least: float) -> DataFrame:
+    """Each probe's meetings with the sets of its list that have most slack and most centrality."""
+    probes, listed = _sides(entries, least)
+    described, tie = F.struct(*listed.drop(*_LIST).columns), F.xxhash64("member", "other_set_id")
+    heads = (F.max_by(described, F.struct(f"other_{n}", tie)) for n in ("slack", "centrality"))
+    lists = listed.groupBy(*_LIST).agg(F.array_distinct(F.array(*heads)).alias("heads"))
+    meetings = probes.join(splittable(lists).hint("merge"), _LIST)
+    return meetings.select(*probes.columns, F.inline("heads")).where(_bitmaps_agree())
+
+
+def _meet_other_groups(entries: DataFrame, least: float) -> DataFrame:
+    """Each probe's meetings with the sets of the other groups whose best figures are in reach."""
+    probes, listed = _sides(entries, least)
+    group, best = [*_LIST, "other_group"], _best_figures()
+    groups = listed.groupBy(*group).agg(*(figure.alias(name) for name, figure in best.items()))
+    return (
+        probes.join(splittable(groups).hint("merge"), _LIST)
+        .where(_in_reach(least) & (F.col("group") != F.col("other_group")))
+        .drop(*best)
+        .join(listed.hint("merge"), group)
+        .where(_in_reach(least))
+    )
 
 
 def _verified(meetings: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Links ``a`` to ``b`` for the meetings that are in reach and prove similar."""
+    """Links ``a`` to ``b`` for the meetings whose sets prove similar."""
     pairs = (
-        meetings.where(_in_reach(threshold * _SLACK) & (F.col("set_id") != F.col("other_set_id")))
+        meetings.where("set_id != other_set_id")
         .selectExpr("least(set_id, other_set_id) AS a", "greatest(set_id, other_set_id) AS b")
         .distinct()
     )
@@ -77,9 +128,8 @@ def _verified(meetings: DataFrame, sets: DataFrame, threshold: float) -> DataFra
     return stage_and_free(links, "set-links")
 
 
-def _with_groups(rows: DataFrame, links: DataFrame) -> DataFrame:
-    roots = connected_components(links).withColumnRenamed("node", "set_id")
-    rows = rows.join(roots.hint("merge"), "set_id", "left")
+def _with_groups(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    rows = rows.join(roots.withColumnRenamed("node", "set_id").hint("merge"), "set_id", "left")
     return rows.withColumn("group", F.coalesce("root", "set_id")).drop("root")
 
 
@@ -87,30 +137,20 @@ def group_similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """Each ``set_id`` with the least one that it reaches by links, as its ``group``.
 
     ``sets`` is a stored table with a distinct ``set_id`` and an array of distinct ``members``. Each
-    set is first measured against the shortest of every list it looks up, which joins a crowd of
-    near copies with one comparison each. After that only sets of different groups are paired, and
-    only where the best figures of the whole group are in reach. No link between groups is lost.
+    set is first measured against the heads of the lists it looks up, which joins a crowd of near
+    copies with a few comparisons each. Sets of one group need no more comparing, so after that only
+    those of different groups meet. No link between groups is lost.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    least = threshold * _SLACK
+    least = threshold * _JUST_UNDER
     entries = _entries(sets, least)
     indexed = sets.select("set_id", "members").join(entries.hint("merge"), "set_id", "left_semi")
     indexed = stage_and_free(indexed, "indexed-sets")
 
-    probes, listed = _sides(entries, least)
-    shortest = F.min(F.struct("other_size", "other_set_id", "other_left")).alias("shortest")
-    heads = listed.groupBy(*_LIST).agg(shortest).select(*_LIST, "shortest.*")
-    stars = _verified(probes.join(splittable(heads).hint("merge"), _LIST), indexed, threshold)
-
-    probes, listed = _sides(stage_and_free(_with_groups(entries, stars), "set-index"), least)
-    best = F.min("other_size").alias("other_size"), F.max("other_left").alias("other_left")
-    groups = listed.groupBy(*_LIST, "other_group").agg(*best)
-    meetings = (
-        probes.join(splittable(groups).hint("merge"), _LIST)
-        .where(_in_reach(least) & (F.col("group") != F.col("other_group")))
-        .drop("other_size", "other_left")
-        .join(listed.hint("merge"), [*_LIST, "other_group"])
-    )
-    links = stars.union(_verified(meetings, indexed, threshold))
-    return _with_groups(sets.select("set_id"), links)
+    roots = connected_components(_verified(_meet_heads(entries, least), indexed, threshold))
+    entries = stage_and_free(_with_groups(entries, roots), "set-index")
+    further = _verified(_meet_other_groups(entries, least), indexed, threshold)
+    if not further.isEmpty():
+        roots = connected_components(further.union(roots))
+    return _with_groups(sets.select("set_id"), roots)

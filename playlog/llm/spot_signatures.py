@@ -64,8 +64,8 @@ class Spotter:
 
         def with_content(content: Column) -> Column:
             def signature(at: Column, anchors_before: Column) -> Column:
-                first = at - anchors_before - 1
-                links = [F.get(content, first + n * self.distance) for n in range(1, self.chain + 1)]
+                first = at - anchors_before + (self.distance - 1)
+                links = [F.get(content, first + n * self.distance) for n in range(self.chain)]
                 return F.when(links[0].isNotNull(), F.xxhash64(words[at], *links))
 
             return F.array_compact(F.transform(F.array_compact(places), signature))
