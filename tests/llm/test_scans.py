@@ -106,12 +106,14 @@ def test_digests_numbers_and_code_survive_while_credentials_go(spark):
         f"Rotate the key in commit {HEX}. The monkey ate. Then {HEX} was the key's checksum {HEX}",
         f"token = self.current_token2\nsecret = settings[0]\napi_key = API_KEY_V2\n{HEX}  file.zip",
         f"token = nextToken2(); the secret: patience. token = 20000000, key {'1234567890' * 4}",
+        'pad_token = "padding_token"; token = currentToken',
         "password: required\nsecret: /run/secrets/db1",
     ]
     leaks = [
         f'token = "<{HEX}>" in commit {HEX}',
         f"Our signing key is <{HEX}>; X-Auth-Token <{HEX}>",
         "password=<correcthorse> passwd: <12345678> secret: '<open_sesame>'",
+        'token = "<mAdeUpqZxKvRtwLpNb>"',
         "api_key=<sk_live_4MadeUp9xYz27QwErTy> token: <eyJhbGciOiJ9.eyJzdWIiOiIxMjM0.Sf1KxwRJ>",
     ]
     rows = [(n, re.sub("[<>]", "", text)) for n, text in enumerate(harmless + leaks)]
