@@ -79,7 +79,7 @@ def cut_blocks(texts: DataFrame, split: Splitter, block_bytes: int = BLOCK_BYTES
     blocks = texts.mapInArrow(
         cut,
         f"rows array<{texts.drop('text').schema.simpleString()}>, n_words long, n_tokens long, "
-        "lengths binary, places array<binary>, words array<binary>",
+        "lengths binary, places binary, words binary",
     )
     # The hash of one 64-bit number is a permutation, so the names are distinct and evenly spread.
     return blocks.withColumn("block", F.xxhash64(F.monotonically_increasing_id()))

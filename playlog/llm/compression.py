@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import struct
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 
-from playlog.llm.batches import offsets_of, strings_at, utf8_bytes
+from playlog.llm.batches import expand, offsets_of, strings_at, utf8_bytes
 
 # Byte planes gain little from a search for repeats. Spellings and runs of tokens do.
 _PLANE_LEVEL, _TEXT_LEVEL = 1, 7
@@ -37,18 +38,27 @@ def unpack(packed: bytes) -> np.ndarray:
     return excess.view("<i8").ravel() + least
 
 
-def pack_ranks(ranks: np.ndarray) -> list[bytes]:
+def _bundled(*parts: bytes) -> bytes:
+    return struct.pack(f"<{len(parts)}I", *map(len, parts)) + b"".join(parts)
+
+
+def _parts(bundle: bytes, count: int) -> list[bytes]:
+    ends = accumulate(struct.unpack_from(f"<{count}I", bundle), initial=4 * count)
+    return [bundle[start:end] for start, end in pairwise(ends)]
+
+
+def pack_ranks(ranks: np.ndarray) -> bytes:
     """Compress numbers from zero up, of which the small ones are far more frequent.
 
     Each has a lead byte. That is the number itself if it is small, else its high part if that is.
     """
     is_large, high = ranks >= _SMALL, ranks >> 8
     lead = np.where(is_large, np.minimum(high + _SMALL, 255), ranks)
-    return [pack(lead), pack(ranks[is_large] & 255), pack(high[lead == 255])]
+    return _bundled(pack(lead), pack(ranks[is_large] & 255), pack(high[lead == 255]))
 
 
-def unpack_ranks(packed: list[bytes]) -> np.ndarray:
-    ranks, low, beyond = (unpack(part).astype(np.int32) for part in packed)
+def unpack_ranks(packed: bytes) -> np.ndarray:
+    ranks, low, beyond = (unpack(part).astype(np.int32) for part in _parts(packed, 3))
     large = np.flatnonzero(ranks >= _SMALL)
     high = ranks[large] - _SMALL
     high[high == 255 - _SMALL] = beyond
@@ -56,47 +66,67 @@ def unpack_ranks(packed: list[bytes]) -> np.ndarray:
     return ranks
 
 
-def pack_column(values: pa.Array) -> list[bytes]:
-    """Compress numbers, texts or lists of token ids, none null, into two parts.
+def _pack_by_frequency(numbers: np.ndarray) -> bytes:
+    distinct, places, counts = np.unique(numbers, return_inverse=True, return_counts=True)
+    order = np.argsort(-counts, kind="stable")
+    return _bundled(pack(distinct[order]), pack_ranks(np.argsort(order)[places]))
+
+
+def _unpack_by_frequency(packed: bytes) -> np.ndarray:
+    distinct, ranks = _parts(packed, 2)
+    return unpack(distinct)[unpack_ranks(ranks)]
+
+
+def _pack_lists(lists: pa.ListArray) -> bytes:
+    """The tokens that begin a word are others than those inside, and are ranked by themselves."""
+    sizes, ids = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+    is_first = expand(sizes)[1] == 0
+    return _bundled(pack(sizes), *map(_pack_by_frequency, (ids[is_first], ids[~is_first])))
+
+
+def _unpack_lists(packed: bytes) -> pa.ListArray:
+    sizes, *halves = _parts(packed, 3)
+    sizes = unpack(sizes)
+    is_first, ids = expand(sizes)[1] == 0, np.empty(sizes.sum(), np.int32)
+    ids[is_first], ids[~is_first] = map(_unpack_by_frequency, halves)
+    return pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), ids)
+
+
+def pack_column(values: pa.Array) -> bytes:
+    """Compress numbers, texts or lists of token ids, none null.
 
     Unsigned 64-bit numbers are taken to ascend for the most part, and are stored as differences.
     """
     if pa.types.is_uint64(values.type):
-        return [pack(values[:1].to_numpy()), pack(np.diff(values.to_numpy()))]
+        return _bundled(pack(values[:1].to_numpy()), pack(np.diff(values.to_numpy())))
     if pa.types.is_integer(values.type):
-        return [b"", pack(values.to_numpy())]
+        return pack(values.to_numpy())
     if pa.types.is_float64(values.type):
-        return [b"", zstandard.compress(values.to_numpy().tobytes())]
+        return zstandard.compress(values.to_numpy().tobytes())
     if pa.types.is_list(values.type):
-        sizes, ids = values.value_lengths().to_numpy(), values.flatten().to_numpy()
-        data = ids.astype(np.min_scalar_type(ids.max(initial=0))).tobytes()
-    else:
-        data, offsets = utf8_bytes(values)
-        sizes = np.diff(offsets)
-    return [pack(sizes), zstandard.compress(data, _TEXT_LEVEL)]
+        return _pack_lists(values)
+    data, offsets = utf8_bytes(values)
+    return _bundled(pack(np.diff(offsets)), zstandard.compress(data, _TEXT_LEVEL))
 
 
-def unpack_column(packed: list[bytes], kind: pa.DataType) -> pa.Array:
-    head, body = packed
+def unpack_column(packed: bytes, kind: pa.DataType) -> pa.Array:
     if pa.types.is_uint64(kind):
-        return pa.array(np.append(unpack(head), unpack(body)).cumsum().view(np.uint64))
+        return pa.array(np.append(*map(unpack, _parts(packed, 2))).cumsum().view(np.uint64))
     if pa.types.is_integer(kind):
-        return pa.array(unpack(body), kind)
-    data = zstandard.decompress(body)
+        return pa.array(unpack(packed), kind)
     if pa.types.is_float64(kind):
-        return pa.array(np.frombuffer(data))
-    offsets = offsets_of(unpack(head))
+        return pa.array(np.frombuffer(zstandard.decompress(packed)))
     if pa.types.is_list(kind):
-        ids = np.frombuffer(data, f"u{len(data) // offsets[-1] if data else 1}")
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))
-    return strings_at(data, offsets)
+        return _unpack_lists(packed)
+    sizes, data = _parts(packed, 2)
+    return strings_at(zstandard.decompress(data), offsets_of(unpack(sizes)))
 
 
-def pack_batch(batch: pa.RecordBatch) -> list[bytes]:
+def pack_batch(batch: pa.RecordBatch) -> bytes:
     """Compress each column of a batch by itself."""
-    return [part for column in batch.columns for part in pack_column(column)]
+    return _bundled(*map(pack_column, batch.columns))
 
 
-def unpack_batch(packed: list[bytes], schema: pa.Schema) -> pa.RecordBatch:
-    columns = [unpack_column(packed[2 * n : 2 * n + 2], kind) for n, kind in enumerate(schema.types)]
-    return pa.record_batch(columns, schema=schema)
+def unpack_batch(packed: bytes, schema: pa.Schema) -> pa.RecordBatch:
+    columns = map(unpack_column, _parts(packed, len(schema)), schema.types)
+    return pa.record_batch(list(columns), schema=schema)

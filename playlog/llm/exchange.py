@@ -21,9 +21,9 @@ from playlog.llm.compression import pack_batch, unpack_batch
 
 FAN_OUT = 512
 
-PARCELS = "stop long, sender long, parcel array<binary>"
+PARCELS = "stop long, sender long, parcel binary"
 
-_PARCELS = pa.schema({"stop": pa.int64(), "sender": pa.int64(), "parcel": pa.list_(pa.binary())})
+_PARCELS = pa.schema({"stop": pa.int64(), "sender": pa.int64(), "parcel": pa.binary()})
 _TO = pa.field("to", pa.uint64())
 
 
