@@ -2,7 +2,8 @@
 
 An n-gram is known by a 64-bit hash, and a table is cut into shards by ranges of that hash. A block
 names each of its n-grams once, however often it occurs, so no frequent word crowds a shard. A shard
-adds up what the blocks send and tells each the totals, so one exchange both fills and reads a table.
+adds up what the blocks send and tells each the totals, so one exchange both fills and reads a
+table.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from playlog.llm.batches import each_row, expand, offsets_of, split_words
 from playlog.llm.blocks import places_of, word_keys, words_of
-from playlog.llm.compression import unpack
+from playlog.llm.compression import unpack, unpack_batch
 from playlog.llm.exchange import PARCELS, Route, parcel_rows, shards_of
 from playlog.workspace import stage_and_free
 
@@ -53,26 +54,47 @@ def _extended(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return keys ^ keys >> np.uint64(31)
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in order, and the place of each of ``keys`` among them.
+
+    Plain sorting is quicker and leaner than finding an order, so positions ride in the lowest bits.
+    """
+    low_bits = np.uint64(2 ** len(keys).bit_length() - 1)
+    order = keys & ~low_bits | np.arange(len(keys), dtype=np.uint64)
+    order.sort()
+    order = (order & low_bits).astype(np.int32)
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = keys[order]
+    is_new, places = np.append(True, ordered[1:] != ordered[:-1]), np.empty_like(order)
+    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ordered[is_new], places
+
+
 class Block:
     """A block's n-grams from 0 words up to ``order``.
 
-    ``keys`` lists the distinct ones in order, with their ``orders``, and ``places[n]`` says which of
-    them ends at each token. Where too few tokens come before, that is a key which is never counted.
+    ``keys`` lists the distinct ones in order, with their ``orders``, and ``places[n]`` says which
+    of them ends at each token. Where too few tokens come before, that is a key which is never
+    counted.
     """
 
     def __init__(self, row: dict, order: int):
         self.name, self.words, self.tokens = row["block"], words_of(row), places_of(row)
         self.lengths = unpack(row["lengths"])
-        self.starts, self.depth = offsets_of(self.lengths)[:-1], expand(self.lengths)[1]
+        self.starts = offsets_of(self.lengths)[:-1]
+        self.depth = np.minimum(expand(self.lengths)[1], order).astype(np.int8)
         self._is_training = np.repeat([not each["held_out"] for each in row["rows"]], self.lengths)
 
         listed = [np.array([_NO_WORDS], np.uint64), word_keys(self.words)]
-        grams = words = listed[1][self.tokens]
         for n in range(2, order + 1):
-            grams = np.where(self.depth < n - 1, _NOTHING, _extended(np.roll(grams, 1), words))
-            listed.append(grams)
-        self.keys, places = np.unique(np.concatenate(listed), return_inverse=True)
-        self.places = np.split(places.astype(np.int32), np.cumsum(list(map(len, listed)))[:-1])
+            shorter = listed[-1] if n > 2 else listed[1][self.tokens]
+            listed.append(_extended(np.roll(shorter, 1), listed[1][self.tokens]))
+            listed[n][self.depth < n - 1] = _NOTHING
+        ends, listed = np.cumsum(list(map(len, listed))), np.concatenate(listed)
+        self.keys, places = _distinct(listed)
+        self.places = np.split(places, ends[:-1])
         self.orders = np.zeros(len(self.keys), np.int8)
         for n, places in enumerate(self.places):
             self.orders[places] = n
@@ -154,7 +176,7 @@ def add_up(
 
     def add(key: tuple, parcels: pa.Table) -> pa.Table:
         shard, asked = key[0].as_py(), layout.there.open(parcels.sort_by("sender"))
-        keys, places = np.unique(asked["key"].to_numpy(), return_inverse=True)
+        keys, places = _distinct(asked["key"].to_numpy())
         sums = {name: np.bincount(places, asked[name].to_numpy()) for name in layout.sent.names}
         is_stored, fields = finish(sums | {"blocks": np.bincount(places)})
         values = pa.record_batch({"key": keys} | fields, schema=layout.stored.schema)
@@ -199,11 +221,13 @@ def with_values(
     routes = [each.route for each in answers]
 
     def join(row: pa.Table, parcels: pa.Table) -> pa.Table:
+        # What follows allocates through numpy, which cannot reuse what Arrow's pool still holds.
+        pa.default_memory_pool().release_unused()
         block = Block(row.to_pylist()[0], order)
         found: Fields = defaultdict(lambda: np.zeros(len(block.keys)))
-        for number, route in enumerate(routes):
-            items = route.open(parcels.filter(pc.field("table") == number))
-            for name in route.schema.names[1:]:
+        for number, parcel in zip(parcels["table"], parcels["parcel"]):
+            items = unpack_batch(parcel.as_py(), routes[number.as_py()].schema)
+            for name in items.schema.names[1:]:
                 found[name][items["slot"].to_numpy()] = items[name].to_numpy()
         return apply(block, pa.Table.from_struct_array(row["rows"][0].values), found)
 

@@ -16,7 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlog.llm.batches import each_row
 from playlog.llm.blocks import BLOCK_BYTES, cut_blocks
+from playlog.llm.compression import unpack_batch
 from playlog.llm.documents import in_fold, read_table, whole_text
 from playlog.llm.exchange import FAN_OUT, PARCELS
 from playlog.llm.gram_tables import (
@@ -127,7 +129,8 @@ def _smoothing(counts: GramTable, order: int, spelling: Spelling) -> Smoothing:
     stored, classes = counts.layout.stored, RELIABLE_COUNT + 2
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (stored.open(batch[n : n + 1]) for batch in batches for n in range(len(batch))):
+        for row in each_row(batches):
+            shard = unpack_batch(row["parcel"], stored.schema)
             values, orders = shard["count"].to_numpy(), shard["order"].to_numpy().astype(np.int64)
             cells = orders * classes + np.minimum(values, classes - 1)
             grams, tokens = np.bincount(cells), np.bincount(cells, values).astype(np.int64)
@@ -204,8 +207,8 @@ def fit_katz(
 ) -> KatzModel:
     """Count every n-gram up to ``order`` in the documents that are not held out, and normalise.
 
-    Nothing is pruned. A table has a shard for every ``shard_grams`` n-grams that the blocks may send
-    it. All that is collected is the spelling model and how many n-grams have each small count.
+    Nothing is pruned. A table has a shard for every ``shard_grams`` n-grams that the blocks may
+    send it. All that is collected is the spelling model and how many n-grams have each small count.
     Without training text, every byte is as likely as any other.
     """
     words, tokens = (size or 0 for size in blocks.agg(F.sum("n_words"), F.sum("n_tokens")).first())
@@ -251,8 +254,8 @@ def score_blocks(blocks: DataFrame, model: KatzModel) -> DataFrame:
     if blocks is not model.corpus:
         answers = [look_up(table, blocks, order) for table in model.tables]
     id_type = blocks.schema["rows"].dataType.elementType["doc_id"].dataType.simpleString()
-    figures = "n_tokens long, n_known long, base_score double, score double"
-    return with_values(blocks, answers, order, score, f"doc_id {id_type}, held_out boolean, {figures}")
+    figures = "held_out boolean, n_tokens long, n_known long, base_score double, score double"
+    return with_values(blocks, answers, order, score, f"doc_id {id_type}, {figures}")
 
 
 def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """A model of how words are spelled, which gives a word that was never seen its own probability.
 
-Each byte of a word, and then its end, is drawn given the byte before and five bits of the one before
-that. Shorter histories are mixed in by Witten-Bell. The probabilities of all spellings, the empty
-one among them, add up to one.
+Each byte of a word, and then its end, is drawn given the byte before and five bits of the one
+before that. Shorter histories are mixed in by Witten-Bell. The probabilities of all spellings, the
+empty one among them, add up to one.
 """
 
 from __future__ import annotations

@@ -49,7 +49,8 @@ class PlainSpelling:
         for histories, byte in spelling_steps(word):
             chance = 1 / len(ALPHABET)
             for seen in map(self.after.__getitem__, histories):
-                chance = (seen[byte] + (len(seen) or 1) * chance) / (seen.total() + (len(seen) or 1))
+                variety = len(seen) or 1
+                chance = (seen[byte] + variety * chance) / (seen.total() + variety)
             total += math.log10(0.9999 * chance + 0.0001 / len(ALPHABET))
         return total
 
@@ -89,9 +90,9 @@ class PlainKatz:
 
     def total(self, context):
         """The chances of the seen words, and of all other spellings by way of one of them."""
-        unseen_spellings = 1 - sum(10 ** self.spelling.log10(word) for word in self.words)
+        others = 1 - sum(10 ** self.spelling.log10(word) for word in self.words)
         weight = 10 ** (self.log10(context, "unseen") - self.spelling.log10("unseen"))
-        return sum(10 ** self.log10(context, word) for word in self.words) + weight * unseen_spellings
+        return sum(10 ** self.log10(context, word) for word in self.words) + weight * others
 
     def scores(self, text):
         tokens = tokens_of(text)
