@@ -75,14 +75,16 @@ def pack_pieces(
 ) -> DataFrame:
     """Add a ``sequence_id`` and a gapless ``offset`` to rows of ``length`` 1 to ``capacity``.
 
-    A full piece is a sequence of its own. The others are dealt at random into groups of about
-    ``group_pieces``, each with the length mix of the whole corpus, and packed group by group. Only
-    numbers and lengths reach those tasks. Every row is placed once, repeated rows too.
+    A full piece is a sequence of its own and is not shuffled. The others are dealt at random into
+    groups of about ``group_pieces``, each with the length mix of the whole corpus, and packed group
+    by group. Only numbers and lengths reach those tasks. Every row is placed once, repeated rows
+    too.
     """
     numbered = F.monotonically_increasing_id().alias("number")
     pieces = pieces.drop("sequence_id", "offset")
     pieces = stage(pieces.select(numbered, "length", F.struct("*").alias("row")), "pieces")
-    short = pieces.where(F.col("length") < capacity).select("number", "length")
+    is_short = F.col("length") < capacity
+    short = pieces.where(is_short).select("number", "length")
     groups = max(1, math.ceil(short.count() / group_pieces))
 
     def pack(group: pa.Table) -> pa.Table:
@@ -105,11 +107,9 @@ def pack_pieces(
         .groupBy("group")
         .applyInArrow(pack, "number long, sequence_id long, offset long")
     )
-    return pieces.join(places, "number", "left").select(
-        "row.*",
-        F.coalesce("sequence_id", "number").alias("sequence_id"),
-        F.coalesce("offset", F.lit(0)).alias("offset"),
-    )
+    placed = pieces.where(is_short).join(places.hint("shuffle_hash"), "number")
+    full = pieces.where(~is_short).select("row.*", "number", F.lit(0))
+    return placed.select("row.*", "sequence_id", "offset").union(full)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
