@@ -13,11 +13,22 @@ from tokenizers import Tokenizer
 from playlog.llm.batches import offsets_of, strings_at, utf8_bytes
 from playlog.llm.chunks import ChunkTable, word_ends
 
-_CHUNKS_PER_CALL = 256
+_CHUNKS_PER_CALL = 64
+_CUT_BEFORE = " \n.,"
+
+
+def _token_ends(data: np.ndarray) -> np.ndarray:
+    """The ends of words, and where ASCII meets a line break, or a letter a full stop or comma."""
+    is_end, after = word_ends(data), data[1:]
+    at = np.flatnonzero((after == ord("\n")) | (after == ord(".")) | (after == ord(",")))
+    is_visible = (data[at] > 0x20) & (data[at] < 0x7F)
+    is_letter = np.strings.isalpha(data[at].view("S1"))
+    is_end[at + 1] = is_visible & (is_letter | (after[at] == ord("\n")))
+    return is_end
 
 
 def _splits_at_words(definition: dict) -> bool:
-    """Whether this is plain byte-level BPE, whose tokens never run on into a following space."""
+    """Whether this is plain byte-level BPE, whose tokens never run past the end of a word."""
     splitter = definition["pre_tokenizer"] or {}
     return (
         definition["normalizer"] is None
@@ -25,7 +36,8 @@ def _splits_at_words(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
+            set(token["content"]) & set(_CUT_BEFORE)
+            or any(token[option] for option in ("lstrip", "rstrip", "single_word"))
             for token in definition["added_tokens"]
         )
     )
@@ -56,11 +68,11 @@ def load_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     def segment(chunks: pa.Array) -> pa.ListArray:
         # A call costs more than a word, so chunks go in together and are parted by their bytes.
         data, bounds = utf8_bytes(chunks)
-        is_break = ~word_ends(data)[bounds]
+        is_break = ~_token_ends(data)[bounds]
         is_break[::_CHUNKS_PER_CALL] = True
         lines = strings_at(data, bounds[is_break]).to_pylist()
         ids = np.fromiter(chain.from_iterable(ids_of(lines)), np.int32)
         offsets = np.searchsorted(offsets_of(token_bytes[ids]), bounds)
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
-    return ChunkTable(segment).encode
+    return ChunkTable(segment, _token_ends).encode

@@ -18,6 +18,8 @@ TABLE_BYTES = 2**25
 MARKER = "▁"
 
 Segmenter = Callable[[pa.Array], pa.ListArray]
+# For each offset into UTF-8 data, whether a chunk may end there.
+Ends = Callable[[np.ndarray], np.ndarray]
 
 # White space beyond ASCII, and the marker that stands for a space, by their last two bytes.
 _WIDE_BLANKS = [
@@ -37,13 +39,13 @@ def word_ends(data: np.ndarray) -> np.ndarray:
     return is_end
 
 
-def cut_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def cut_chunks(texts: pa.Array, ends: Ends = word_ends) -> tuple[pa.Array, np.ndarray]:
     """The chunks of all ``texts`` in order, and the number of the chunk at which each text starts.
 
-    A cut goes at the end of each word, unless all that follows is a single space.
+    A cut goes at each of the ``ends``, unless all that follows is a single byte.
     """
     data, bounds = utf8_bytes(texts)
-    is_cut = word_ends(data)
+    is_cut = ends(data)
     is_cut[bounds[1:] - 1] = False
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
@@ -62,8 +64,9 @@ class ChunkTable:
     A table that outgrows ``table_bytes`` starts afresh. That costs time and changes no result.
     """
 
-    def __init__(self, segment: Segmenter, table_bytes: float = TABLE_BYTES):
+    def __init__(self, segment: Segmenter, ends: Ends = word_ends, table_bytes: int = TABLE_BYTES):
         self._segment = segment
+        self._ends = ends
         self._table_bytes = table_bytes
         self._clear()
 
@@ -93,5 +96,5 @@ class ChunkTable:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        chunks, firsts = cut_chunks(texts)
+        chunks, firsts = cut_chunks(texts, self._ends)
         return join_by_position(self.look_up(chunks), firsts)

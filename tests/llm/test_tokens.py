@@ -33,7 +33,7 @@ VOCABULARY = tokenizer_file(packing.VOCABULARY_FILE)
 def jumbles(count):
     chance = random.Random(5)
     parts = [" ", " ", " ", "\n", "\t", "\x1f", "▁", " ", " ", "\u0085", "'s", "a", "the", "1"]
-    parts += [".", "é", "日", "🙂", "<|endoftext|>"]
+    parts += [".", ".", ",", "\n", "é", "日", "🙂", "<|endoftext|>"]
     return ["".join(chance.choices(parts, k=chance.randint(0, 12))) for _ in range(count)]
 
 
