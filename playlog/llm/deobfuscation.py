@@ -163,10 +163,12 @@ class _Lattice:
             (self.tails > 0) & (self.symbols[self.ends + self.tails - 1] == _WORD_END)
         )
 
-    def stretches(self) -> np.ndarray:
-        """The first run of each independent stretch, those of like length together."""
+    def stretches(self) -> tuple[np.ndarray, np.ndarray]:
+        """The first run of each independent stretch and its number of runs, short ones first."""
         bounds = np.append(0, np.flatnonzero(self.closes) + 1)
-        return bounds[np.argsort(np.minimum(np.diff(bounds), 255).astype(np.uint8), kind="stable")]
+        lengths = np.diff(bounds)
+        order = np.argsort(np.minimum(lengths, 255).astype(np.uint8), kind="stable")
+        return bounds[order], lengths[order]
 
 
 def _cheapest(keys: np.ndarray, costs: np.ndarray) -> np.ndarray:
@@ -179,10 +181,14 @@ def _cheapest(keys: np.ndarray, costs: np.ndarray) -> np.ndarray:
 
 
 class Restorer:
-    """Decodes texts under the ``costs`` of a character model."""
+    """Decodes texts under the ``costs`` of a character model.
 
-    def __init__(self, costs: np.ndarray):
-        self._costs, self._table = costs, symbol_table()
+    A stretch of over ``long_stretch`` runs, such as a table of numbers, would keep the arrays going
+    for a few paths alone. It is searched in a plain loop, with the same result.
+    """
+
+    def __init__(self, costs: np.ndarray, long_stretch: int = 200):
+        self._costs, self._table, self._long_stretch = costs, symbol_table(), long_stretch
         self._kinds = np.zeros_like(self._table)
         self._kinds[list(map(ord, LEET | LOOKALIKES))] = _STAND_IN
         self._kinds[list(map(ord, SPACERS))] = _GAP
@@ -228,13 +234,40 @@ class Restorer:
             won = np.concatenate([np.flatnonzero(is_done), np.flatnonzero(~is_done)[continued]])
             chosen[runs[won]], continued = taken[won], parents[won]
 
+    def _viterbi_alone(self, lattice: _Lattice, runs: range, chosen: np.ndarray) -> None:
+        """Note in ``chosen`` the cheapest readings of one stretch."""
+        table, text, state = memoryview(self._costs), lattice.symbols, 0
+        for symbol in text[: lattice.starts[runs.start]][1 - _ORDER :].tolist():
+            state = symbol and (state << _BITS | symbol) & _HISTORY
+        paths = {state: (0.0, None)}
+        for run in runs:
+            reached, first, end = {}, lattice.first_readings[run], lattice.ends[run]
+            tail = text[end : end + lattice.tails[run]].tolist()
+            for taken in range(first, first + lattice.choices[run]):
+                own = [self._table.item(lattice.letters[taken])] * lattice.lengths[taken]
+                channel_cost = lattice.channel_costs.item(taken)
+                for state, (cost, trail) in paths.items():
+                    cost += channel_cost
+                    for symbol in own + tail:
+                        gram = state << _BITS | symbol
+                        state, cost = symbol and gram & _HISTORY, cost + table[gram]
+                    if state not in reached or cost < reached[state][0]:
+                        reached[state] = cost, (taken, trail)
+            paths = reached
+        ((_, trail),) = paths.values()
+        for run in reversed(runs):
+            chosen[run], trail = trail
+
     def restore(self, texts: pa.Array) -> pa.Array:
         """The likeliest reading of each whole text, in lower case with single spaces."""
         codes, bounds = _code_points(texts)
         lattice = _Lattice(codes, self._table, self._kinds)
-        chosen, stretches = lattice.first_readings.copy(), lattice.stretches()
-        for start in range(0, len(stretches), _STRETCHES_AT_ONCE):
-            self._viterbi(lattice, stretches[start : start + _STRETCHES_AT_ONCE], chosen)
+        chosen, (firsts, lengths) = lattice.first_readings.copy(), lattice.stretches()
+        is_long = lengths > self._long_stretch
+        for first, length in zip(firsts[is_long], lengths[is_long]):
+            self._viterbi_alone(lattice, range(first, first + length), chosen)
+        for some in np.array_split(firsts[~is_long], len(firsts) // _STRETCHES_AT_ONCE + 1):
+            self._viterbi(lattice, some, chosen)
 
         changed = np.flatnonzero(chosen != lattice.first_readings)
         which, depth = expand(lattice.ends[changed] - lattice.starts[changed])

@@ -180,11 +180,12 @@ def plain_cost(text, costs):
     return total
 
 
-def test_viterbi_finds_the_cheapest_of_all_paths(rude_corpus):
+@pytest.mark.parametrize("long_stretch", [1, 200])
+def test_viterbi_finds_the_cheapest_of_all_paths(rude_corpus, long_stretch):
     chance, costs = random.Random(20), rude_corpus[2].character_costs
     parts = "t/r/a/s/h/tr/ash/id/iot/on/the/0/1/$/*/**/./-/,/2/é/а/rr/hhhhhh/00/ / - ".split("/")
     texts = [" ".join("".join(chance.choices(parts, k=9)).split()) for _ in range(300)]
-    restored = Restorer(costs).restore(pa.array(texts)).to_pylist()
+    restored = Restorer(costs, long_stretch).restore(pa.array(texts)).to_pylist()
     for text, found in zip(texts, restored):
         runs = [run[0] for run in re.finditer(rf"[{re.escape(SPACERS)}]+|(.)\1*", text)]
         cheapest = {}
@@ -196,6 +197,12 @@ def test_viterbi_finds_the_cheapest_of_all_paths(rude_corpus):
     assert 100 < sum(found != text for text, found in zip(texts, restored))
 
 
+def test_a_very_long_text_without_a_plain_word_is_decoded_to_its_end(rude_corpus):
+    restorer = Restorer(rude_corpus[2].character_costs)
+    (restored,) = restorer.restore(pa.array(["t r 4 s h " * 10_000])).to_pylist()
+    assert restored.split() == ["trash"] * 10_000
+
+
 def test_hundreds_of_different_insults_are_all_learned(spark, tmp_path):
     chance, rows, labels = random.Random(21), [], []
     insults = ["".join(chance.choices(string.ascii_lowercase, k=7)) for _ in range(400)]
