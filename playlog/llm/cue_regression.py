@@ -35,8 +35,8 @@ _DESCENT_STEPS = 80
 _WORDS_AT_ONCE = 2**18
 # How much it counts that each step alone should tell the label of its text.
 _STEP_LOSS = 0.3
-# One example in so many judges whether less doubt is better, which must show by so many nats.
-_JUDGED_EVERY, _CLEAR_GAIN = 5, 5.0
+# One example in so many judges whether less doubt is better, which must save so many mistakes.
+_JUDGED_EVERY, _CLEAR_GAIN = 5, 2.0
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -168,10 +168,9 @@ class _Regression:
             best = np.argsort(penalties[wanting])[: max(_FIRST_CUES, self._free.sum())]
             self._free[wanting[best]] = True
 
-    def uncounted_loss(self) -> float:
-        """The log loss of the examples that were left out."""
-        losses = np.logaddexp(0, self.logits) - self._examples.labels * self.logits
-        return losses[~self._counted].sum()
+    def mistakes(self) -> float:
+        """The sum of squared errors on the examples that were left out."""
+        return np.square(sigmoid(self.logits) - self._examples.labels)[~self._counted].sum()
 
     def _descend(self, penalties: np.ndarray) -> np.ndarray:
         """Find the best biases and free weights, and return the gradient by step there.
@@ -211,9 +210,9 @@ def _warranted_doubt(examples: _Examples, doubt: float) -> float:
     trial = _Regression(examples, np.arange(len(examples.labels)) % _JUDGED_EVERY > 0)
     trial.fit(doubt)
     while True:
-        before = trial.uncounted_loss()
+        before = trial.mistakes()
         trial.fit(doubt / 2)
-        if trial.uncounted_loss() > before - _CLEAR_GAIN:
+        if trial.mistakes() > before - _CLEAR_GAIN:
             return doubt
         doubt /= 2
 
@@ -221,10 +220,11 @@ def _warranted_doubt(examples: _Examples, doubt: float) -> float:
 def fit_cues(texts: pa.Array, labels: np.ndarray, doubt: float) -> tuple[dict[str, float], float]:
     """The weights that are not zero, and the bias, from texts with labels of both kinds.
 
-    Every cue takes part. ``doubt`` is the most evidence, in nats, that one needs to gain weight.
+    Every cue takes part. The more positive texts there are, the more cues look telling by luck, so
+    the evidence that one needs starts from ``doubt`` times the logarithm of their number.
     """
     examples = _Examples(texts, labels)
-    doubt = _warranted_doubt(examples, doubt)
+    doubt = _warranted_doubt(examples, doubt * np.log(labels.sum() + 2))
     model = _Regression(examples, np.ones(len(labels), bool))
     model.fit(doubt)
     used = np.flatnonzero(model.weights)

@@ -67,14 +67,14 @@ def fit_toxicity(
     labels: DataFrame,
     most_examples: int = 10_000,
     most_bytes: int = 2**25,
-    doubt: float = 8.0,
+    doubt: float = 1.2,
 ) -> ToxicityModel:
     """Learn spelling from all ``docs``, and cues from those whose ``toxic`` is set in ``labels``.
 
     The cues are learned from a sample of whole texts, chosen by hash: at most ``most_examples`` of
-    them and ``most_bytes`` in all. The number of cues has no limit; ``doubt`` is about the
-    evidence, in nats, that one needs to gain weight. Copies count once, as toxic if any is. Null
-    labels and ids are ignored. Without labels of both kinds, all texts get the same score.
+    them and ``most_bytes`` in all. The number of cues has no limit; more ``doubt`` asks for more
+    evidence of each. Copies count once, as toxic if any is. Null labels and ids are ignored.
+    Without labels of both kinds, all texts get the same score.
     """
     costs = fit_character_model(docs)
     examples = stage(_examples(docs, labels, costs, most_examples), "toxicity-examples")
