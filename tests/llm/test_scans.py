@@ -36,7 +36,7 @@ def plain_spans(text):
         ("hex", re.compile("[0-9a-f]+"), 0, 32),
     ]
     found = sorted(
-        (match.start(group), number, kind, match.end(group))
+        (match.start(), number, kind, match.end())
         for number, (kind, pattern, group, least) in enumerate(rules)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -55,6 +55,27 @@ def test_base_spans_match_plain_regular_expressions(spark):
     assert "EvalPython" not in plan_of(summary)
 
 
+def test_an_assignment_is_listed_with_its_name_and_redacted_without(spark):
+    docs = documents(spark, [(1, f"🙂 token = '{HEX}'")])
+    findings = secret_scan.find_secrets(docs)
+    row = secret_scan.summarise_secrets(docs, findings).first()
+    assert (row.spans, row.live_spans) == ("assign:2:43,hex:11:43", "assign:11:43,hex:11:43")
+    assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
+    assert secret_scan.redact_secrets(docs, findings).first().text == "🙂 token = '[SECRET]'"
+
+
+def test_base_spans_of_jumbled_texts_match_plain_regular_expressions(spark):
+    # Made up for the test: scraps of credentials among awkward characters.
+    scraps = ["Token", "passwd=", "API_key: ", "secret", "AKIA", "abcd", HEX, HEX[:16], ACCESS]
+    scraps += [*"=: '\"\n\r\t\0é🙂\u0301\u0085\u2028\ufeff\ufffd\uffff\U0010ffff", VENDOR]
+    chance = random.Random(4)
+    rows = [(doc_id, "".join(chance.choices(scraps, k=40))) for doc_id in range(500)]
+    docs = documents(spark, rows)
+    summary = secret_scan.summarise_secrets(docs, secret_scan.find_secrets(docs))
+    found = summary.select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256")
+    same_rows(found.collect(), [(doc_id, *plain_spans(text)[:4]) for doc_id, text in rows])
+
+
 def test_ownership_tells_examples_from_live_values_and_only_those_are_redacted(spark):
     manual = [(n, f"token=fromTheManual {VENDOR}0", None, f"owner{n}/app") for n in range(5)]
     forks = [(n, f"é token={HEX}, {VENDOR}1.", None, f"team/app{n}") for n in range(10, 16)]
