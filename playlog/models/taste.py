@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlog.functions.clock import midnight_ms
@@ -35,6 +36,7 @@ _WHOLE_VOTE = 10**9
 _FIRST_DEPTH = 128
 _DEEPENING = 16
 _SLACK_SHARE = 4
+_BALLOTS_PER_TASK = 2_000_000
 
 
 def _plays_before(events: DataFrame, cutoff: date) -> DataFrame:
@@ -89,8 +91,65 @@ def _votes(plays: DataFrame) -> DataFrame:
     return stage(votes.where("vote > 0"), "votes")
 
 
+def _ballots(known: DataFrame, strong: DataFrame, voters: DataFrame) -> DataFrame:
+    """A ``vote`` on a song's ``code`` for each listener it reaches, in the ``task`` that counts it.
+
+    A known song makes many ballots, so tasks are sized by the ``ballots`` of the ``voters``, and a
+    listener with very many is sharded by code. A song's votes travel to a task once, as arrays, and
+    are only there laid out for each listener. A vote of zero marks the known song itself.
+    """
+    total = voters.agg(F.sum("ballots")).first()[0] or 0
+    cores = known.sparkSession.sparkContext.defaultParallelism
+    tasks, bundle = max(cores, math.ceil(total / _BALLOTS_PER_TASK)), ["song_id", "shards", "shard"]
+    shards = F.expr(f"ballots div {_BALLOTS_PER_TASK} + 1")
+    held = known.join(voters, "listener_id").withColumn("shards", shards)
+    bundles = (
+        held.select("song_id", "shards")
+        .distinct()
+        .join(strong, "song_id")
+        .withColumn("shard", F.expr("pmod(hash(code), shards)"))
+        .groupBy(*bundle)
+        .agg(F.expr("collect_list(struct(code, int(vote) AS vote)) AS given"))
+        .selectExpr(*bundle, "given.code AS code", "given.vote AS vote")
+    )
+    holders = (
+        held.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
+        .groupBy(*bundle, F.expr(f"int(pmod(hash(listener_id) + shard, {tasks})) AS task"))
+        .agg(F.collect_list(F.struct("listener_id", "slack")).alias("holders"))
+    )
+    return (
+        holders.join(splittable(bundles), bundle)
+        .repartitionById(tasks, "task")
+        .selectExpr("task", "code", "vote", "inline(holders)")
+        .selectExpr("task", "listener_id", "slack", "inline(arrays_zip(code, vote))")
+    )
+
+
+def _tallies(
+    known: DataFrame, strong: DataFrame, voters: DataFrame, codes: DataFrame, size: int
+) -> DataFrame:
+    """The ``tally`` of ``strong`` votes for each unknown song that could be in a listener's reach.
+
+    A task's bar is no higher than the listener's, so what is out of reach there is dropped at once.
+    """
+    blanks = codes.selectExpr("neighbour AS song_id", "code", "0L AS vote")
+    coded = strong.join(codes, "neighbour").select(*blanks.columns).union(blanks)
+    best_first = Window.partitionBy("listener_id", "task").orderBy(F.desc("tally"))
+    bar = F.nth_value("tally", size).over(best_first.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        _ballots(known, coded, voters)
+        .groupBy("task", "listener_id", "slack", "code")
+        .agg(F.sum("vote").alias("tally"), F.min("vote").alias("least"))
+        .where(f"least > 0 AND tally + slack >= slack * {_SLACK_SHARE}")
+        .withColumn("bar", bar)
+        .where("bar IS NULL OR tally + slack >= bar")
+        .join(codes, "code")
+        .select(*_LISTENER_NEIGHBOUR, "tally")
+    )
+
+
 def _elect(
-    known: DataFrame, votes: DataFrame, least_vote: int, size: int
+    known: DataFrame, votes: DataFrame, codes: DataFrame, least_vote: int, size: int
 ) -> tuple[DataFrame, DataFrame]:
     """The leading songs of listeners whom the votes from ``least_vote`` up decide, and the rest.
 
@@ -99,21 +158,21 @@ def _elect(
     tally, few songs are still in reach, and their weak votes are looked up one by one.
     """
     strong, weak = (votes.where(f"vote {side} {least_vote}") for side in (">=", "<"))
-    tallies = (
-        known.join(splittable(strong), "song_id")
-        .groupBy("listener_id", "neighbour")
-        .agg(F.sum("vote").alias("tally"))
-        .join(known.withColumnRenamed("song_id", "neighbour"), _LISTENER_NEIGHBOUR, "left_anti")
+    offers = votes.groupBy("song_id").agg(
+        F.expr(f"count_if(vote >= {least_vote}) AS ballots"),
+        F.expr(f"max(if(vote < {least_vote}, vote, 0)) AS most"),
     )
-    tallies = stage(tallies, "tallies")
+    offered = stage(known.join(splittable(offers), "song_id", "left"), "offered-votes")
+    voters = offered.groupBy("listener_id").agg(
+        F.expr("count(*) + coalesce(sum(ballots), 0) AS ballots"),
+        F.expr("coalesce(sum(most), 0) AS slack"),
+    )
+    voters, withheld = stage(voters, "voters"), offered.where("most > 0")
+    tallies = stage(_tallies(known, strong, voters, codes, size), "tallies")
     bars = top_rows(tallies, ["listener_id"], [F.desc("tally")], size).where(F.col("rank") == size)
-    strongest_weak = weak.groupBy("song_id").agg(F.max("vote").alias("most"))
-    withheld = known.join(splittable(strongest_weak), "song_id")
-    slacks = withheld.groupBy("listener_id").agg(F.sum("most").alias("slack"))
     standing = (
-        known.select("listener_id")
-        .distinct()
-        .join(slacks, "listener_id", "left")
+        voters.select("listener_id", "slack")
+        .dropna()
         .join(bars.selectExpr("listener_id", "tally AS bar"), "listener_id", "left")
         .fillna(0)
         .withColumn("decided", F.expr(f"slack * {_SLACK_SHARE} <= bar"))
@@ -140,11 +199,13 @@ def recommend(events: DataFrame, cutoff: date = CUTOFF, size: int = 10) -> DataF
     plays = _plays_before(events, cutoff)
     known = stage(plays.select(*_LISTENER_SONG).distinct(), "known-songs")
     votes, least_vote = _votes(plays), _WHOLE_VOTE // _FIRST_DEPTH
-    voted, undecided = _elect(known, votes, least_vote, size)
+    songs = known.selectExpr("song_id AS neighbour").distinct()
+    codes = stage(songs.withColumn("code", F.monotonically_increasing_id()), "song-codes")
+    voted, undecided = _elect(known, votes, codes, least_vote, size)
     while not undecided.isEmpty():
         least_vote //= _DEEPENING
         theirs = known.join(undecided, "listener_id", "left_semi")
-        leading, undecided = _elect(theirs, votes, least_vote, size)
+        leading, undecided = _elect(theirs, votes, codes, least_vote, size)
         voted = voted.unionByName(leading)
     best_first = [F.desc("score"), "song_id"]
     taken = stage(top_rows(voted, ["listener_id"], best_first, size), "voted-songs")

@@ -92,6 +92,40 @@ def test_recommendations_count_every_vote(spark):
     assert sorted(recommend(frame(spark, rows, POLLED_EVENT), CUTOFF).collect()) == expected
 
 
+def test_votes_are_counted_in_small_tasks_that_keep_only_the_leaders(spark, monkeypatch):
+    draw = random.Random(20)
+    libraries = [draw.sample(range(90), 60 if listener == 0 else 8) for listener in range(60)]
+    rows = [
+        heard(listener, f"s{song}", START - DAY + at * MINUTE)
+        for listener, library in enumerate(libraries)
+        for at, song in enumerate(library)
+    ]
+    events = frame(spark, rows, POLLED_EVENT)
+    kept, loads, stage = [], [], taste.stage
+
+    def watched_stage(table, purpose):
+        staged = stage(table, purpose)
+        if purpose == "tallies":
+            kept.append(staged.count())
+        return staged
+
+    monkeypatch.setattr(taste, "stage", watched_stage)
+    expected = sorted(recommend(events, CUTOFF, size=3).collect())
+    assert len(expected) == 180 and sum(kept) < 2 * len(expected)
+    ballots = taste._ballots
+
+    def watched_ballots(*tables):
+        dealt = ballots(*tables)
+        by_task = dealt.selectExpr("spark_partition_id() AS part").groupBy("part").count()
+        loads.extend(count for _, count in by_task.collect())
+        return dealt
+
+    monkeypatch.setattr(taste, "_ballots", watched_ballots)
+    monkeypatch.setattr(taste, "_BALLOTS_PER_TASK", 500)
+    assert sorted(recommend(events, CUTOFF, size=3).collect()) == expected
+    assert max(loads) < 2_000 < sum(loads) / 4
+
+
 def test_the_forecast_can_use_all_of_a_long_history(spark):
     # One hour of the week: 5 plays for 22 weeks, then 12 weeks that alternate between 1 and 9.
     counts = [5] * 22 + [1, 9] * 6
