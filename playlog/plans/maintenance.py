@@ -29,9 +29,12 @@ def _is_month(month: Month) -> Column:
 
 
 def _in_months(plays: DataFrame, months: Iterable[Month] | None) -> DataFrame:
+    """One lookup a row. A term per month would compute derived columns again for each month."""
     if months is None:
         return plays
-    return plays.where(F.array_contains(F.array(F.lit(False), *map(_is_month, months)), True))
+    name = F.concat_ws("/", *(F.coalesce(F.col(part).cast("string"), F.lit("")) for part in MONTH))
+    names = ["/".join("" if part is None else str(part) for part in month) for month in months]
+    return plays.where(name.isin(names))
 
 
 def _rewrite(table: ParquetPlayTable, plays: DataFrame, months: set[Month]) -> None:

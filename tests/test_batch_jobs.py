@@ -18,7 +18,7 @@ from playlog.settings import IngestSettings
 from playlog.sources.play_tables import ParquetPlayTable
 from playlog.sources.quarantine import message_quarantine, poll_quarantine
 from playlog.sources.topics import FolderTopic
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 from tests.rows import DAY, MINUTE, START, answer, event, frame, land, message, play, poll, values
 
 
@@ -128,6 +128,23 @@ def test_a_rerun_replaces_the_daily_summary(spark, tmp_path):
     assert summary.select("song_id", "times_played").collect() == [("song-1", 2)]
 
 
+def test_repair_parses_a_time_no_more_often_for_more_months(spark, tmp_path, monkeypatch):
+    parses, replace_months = [], ParquetPlayTable.replace_months
+
+    def watched(table, plays, months):
+        parses.append(plan_of(plays).count("RLIKE"))
+        replace_months(table, plays, months)
+
+    monkeypatch.setattr(ParquetPlayTable, "replace_months", watched)
+    for wrong in ([4], [None, -1, *range(4, 20)]):
+        table = ParquetPlayTable(spark, f"{tmp_path}/{len(wrong)}")
+        rows = [play(at, month=month) for at, month in enumerate(wrong)]
+        table.insert(frame(spark, rows, STORED_PLAY))
+        repair_calendar(table)
+        assert values(table.read(), "month") == [3] * len(wrong)
+    assert 0 < parses[0] == parses[1]
+
+
 def test_repair_changes_only_what_is_wrong(spark, tmp_path):
     untimed = play(3, timestamp="yesterday", month=40)
     table = ParquetPlayTable(spark, str(tmp_path))
