@@ -17,6 +17,8 @@ COUNTS_PER_TASK = 4_000_000
 MEMBERS_PER_SHARD = 50_000
 SETS_PER_LANE = 10_000
 MEMBERS_PER_SORT = 1_000_000
+# Sets up to this size are compared where their signatures meet. It changes no result.
+MEMBERS_PER_SIGNATURE = 1_000
 
 # Members with the most sets are counted by a bit each, if they are in more than this many.
 HEAVY_MEMBERS = 10
@@ -168,9 +170,13 @@ def most_similar_sets(
     )
 
 
-def _rare_first(memberships: DataFrame, least: float, members_per_sort: int) -> DataFrame:
+def _rare_first(
+    memberships: DataFrame, least: float, members_per_sort: int, carried: int
+) -> DataFrame:
     """Add each member's number of ``sets``, and how many more common ones come ``after`` it.
 
+    In a set of at most ``carried`` members, ``rest`` holds the hashes of those more common ones.
+
     A set that no other is near in size can have no pair and is left out. A large one is sorted in
     ranges over many tasks. The distinct sizes are collected: n rows have fewer than the root of 2n.
     """
@@ -185,43 +191,60 @@ def _rare_first(memberships: DataFrame, least: float, members_per_sort: int) ->
     spread = memberships.groupBy("member").agg(F.count("*").alias("sets"))
     counted = memberships.join(splittable(spread), "member")
     is_large = F.col("size") > members_per_sort
-    place = F.row_number().over(Window.partitionBy("set_id").orderBy("sets", "member"))
-    ordered = counted.where(~is_large).withColumn("after", F.col("size") - place)
+    line = Window.partitionBy("set_id").orderBy("sets", "member")
+    whole = line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place, carries = F.row_number().over(line), F.col("size") <= carried
+    hashes = F.collect_list(F.when(carries, F.hash("member"))).over(whole)
+    rest = F.when(carries, F.slice(hashes, place + 1, carried))
+    ordered = counted.where(~is_large).withColumns({"after": F.col("size") - place, "rest": rest})
     if max(counts.keys() - lonely, default=0) <= members_per_sort:
         return ordered
     numbered = number_rows(counted.where(is_large), ["set_id", "sets", "member"])
     ends = numbered.groupBy("set_id").agg(F.max("number").alias("last"))
     large = numbered.join(splittable(ends), "set_id").withColumn("after", F.expr("last - number"))
-    return ordered.unionByName(large.select(*ordered.columns))
+    return ordered.unionByName(large.withColumn("rest", F.lit(None)).select(*ordered.columns))
 
 
 def signature_candidates(
-    memberships: DataFrame, threshold: float, members_per_sort: int = MEMBERS_PER_SORT
+    memberships: DataFrame,
+    threshold: float,
+    members_per_sort: int = MEMBERS_PER_SORT,
+    carried: int = 0,
 ) -> DataFrame:
     """Pairs of sets, each of a given ``size``, that may reach the Jaccard ``threshold``. Lossless.
 
     With members ordered from rare to common, two similar sets share one among the first of each
     (Xiao et al. 2008), so the members that everyone has are never joined on. Sizes, and how many
     members are left after the last that matched, rule out most of the remaining pairs.
+
+    Chance meetings grow with the square of the number of sets. The signatures of a set of at most
+    ``carried`` members therefore bring the rest of it along, and two such sets leave the join only
+    if enough of that agrees. A collision of hashes can let a pair through, but never drops one.
     """
     # A little under the threshold, so that rounding cannot shorten a signature.
     lowered = threshold * (1 - 1e-9)
-    least, ordered = f"{lowered}D", _rare_first(memberships, lowered, members_per_sort)
+    least, ordered = f"{lowered}D", _rare_first(memberships, lowered, members_per_sort, carried)
     signatures = ordered.where(f"sets > 1 AND after + 1 >= {least} * size")
     signatures = stage(signatures.drop("sets"), "signatures")
     smaller = signatures.where(f"after + 1 >= 2 * {least} / (1 + {least}) * size")
     one, other = (
         rows.selectExpr(
-            "member", f"set_id AS {end}", f"size AS size_{end}", f"after AS after_{end}"
+            "member",
+            f"set_id AS {end}",
+            *(f"{name} AS {name}_{end}" for name in ("size", "after", "rest")),
         )
         for rows, end in ((smaller, "a"), (signatures, "b"))
     )
+    needed = f"{least} / (1 + {least}) * (size_a + size_b)"
+    agrees = f"""1 + least(after_a, after_b) >= {needed}
+        AND 1 + after_a - size(array_except(rest_a, rest_b)) >= {needed}"""
     return (
-        one.join(other, "member")
+        one.join(other.hint("merge"), "member")
         .where(f"(size_a < size_b OR size_a = size_b AND a < b) AND size_a >= {least} * size_b")
+        .where(f"rest_a IS NULL OR rest_b IS NULL OR {agrees}")
         .groupBy("a", "b", "size_a", "size_b")
         .agg(F.expr("count(*) + min(least(after_a, after_b)) AS most_shared"))
-        .where(f"most_shared >= {least} / (1 + {least}) * (size_a + size_b)")
+        .where(f"most_shared >= {needed}")
         .drop("most_shared")
     )
 
@@ -243,9 +266,10 @@ def similar_set_pairs(memberships: DataFrame, threshold: float, min_size: int) -
     originals = sets.groupBy("size", "content").agg(F.min("set_id").alias("original"))
     sets = stage(sets.join(splittable(originals), ["size", "content"]).drop("content"), "sets")
     distinct_sets = sets.where("set_id = original").select("set_id", "size")
+    sized = memberships.join(distinct_sets, "set_id")
 
     measured = (
-        signature_candidates(memberships.join(distinct_sets, "set_id"), threshold)
+        signature_candidates(sized, threshold, carried=MEMBERS_PER_SIGNATURE)
         .join(memberships.selectExpr("set_id AS a", "member"), "a")
         .join(memberships.selectExpr("set_id AS b", "member"), ["b", "member"])
         .groupBy("a", "b", "size_a", "size_b")

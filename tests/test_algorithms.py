@@ -195,3 +195,22 @@ def test_large_sets_give_the_same_candidates_when_sorted_in_ranges(spark):
     sets = spark.createDataFrame(rows, "set_id long, member long, size long")
     whole, in_ranges = (sorted(signature_candidates(sets, 0.5, n).collect()) for n in (1_000, 8))
     assert whole == in_ranges and 10 < len(whole) < 780
+
+
+def test_sets_that_meet_by_chance_do_not_leave_the_join(spark):
+    draw = random.Random(6)
+    sets = [set(draw.sample(range(70), draw.randint(10, 25))) for _ in range(80)]
+    similar = {
+        (a, b)
+        for (a, one), (b, other) in combinations(enumerate(sets), 2)
+        if 10 * len(one & other) >= 3 * len(one | other)
+    }
+    rows = [(at, member, len(members)) for at, members in enumerate(sets) for member in members]
+    memberships = spark.createDataFrame(rows, "set_id long, member long, size long")
+
+    def proposed(**limits):
+        pairs = signature_candidates(memberships, 0.3, **limits).select("a", "b").collect()
+        return {tuple(sorted(pair)) for pair in pairs}
+
+    assert similar and proposed(carried=25) == similar
+    assert similar < proposed(carried=18, members_per_sort=22)
