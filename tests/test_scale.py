@@ -12,6 +12,7 @@ from playlog.plans.daily import daily_play_counts
 from playlog.plans.load import to_plays
 from playlog.reports.charts import daily_top_songs
 from playlog.reports.repeat_rule import stuck_players
+from playlog.sources.replay import write_waves
 from playlog.sources.tables import read_messages
 from tests.comparing import plan_of
 from tests.rows import DAY, MINUTE, START
@@ -72,3 +73,18 @@ def test_scans_read_only_what_is_needed(spark, awkward_data):
     counts = plan_of(daily_play_counts(spark, awkward_data))
     assert "ReadSchema: struct<song_id:string,year:int,month:int,day:int>" in counts
     assert "PushedFilters: [IsNotNull(timestamp)]" in plan_of(stuck_players(spark, awkward_data))
+
+
+def test_a_wave_that_one_task_wrote_is_read_by_several(spark):
+    waves = write_waves(spark.range(360_000, numPartitions=2), F.col("id"))
+    first = spark.read.parquet(waves[0])
+    loads = [count for _, count in first.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(loads) > 1
+    assert spark.read.parquet(*waves).select("id").distinct().count() == 360_000
+
+
+def test_rows_that_come_from_a_shuffle_go_through_it_once_for_their_waves(spark):
+    made = spark.sparkContext.accumulator(0)
+    payload = F.udf(lambda number: made.add(1) or str(number))
+    rows = spark.range(300).withColumn("payload", payload("id")).repartition(4, "id")
+    assert spark.read.parquet(*write_waves(rows, F.col("id"))).count() == made.value == 300
