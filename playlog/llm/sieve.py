@@ -1,38 +1,5 @@
-"""Setting a few rows apart from very many without moving the many, in Spark's own functions."""
+"""The Bloom filter that the corpus operators share with the ingest."""
 
-from __future__ import annotations
+from playlog.operators.sieve import MOST_WORDS, Sieve
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from playlog.workspace import stage
-
-MOST_WORDS = 2**22
-
-_KEYS_PER_WORD = 6
-_BITS_PER_KEY = 5
-
-
-class Sieve:
-    """A Bloom filter of the ``key`` column of a stored table, with each key's bits in one word.
-
-    About one other row in sixty passes it. It is broadcast, and has at most ``most_words`` 64-bit
-    words whatever the number of keys. Beyond six keys a word more rows pass, and no result changes.
-    """
-
-    def __init__(self, keys: DataFrame, key: str, most_words: int = MOST_WORDS):
-        words = min(most_words, keys.count() // _KEYS_PER_WORD + 1)
-        self._word = F.pmod(F.xxhash64(key), F.lit(words))
-        # A shift counts only the lowest six bits of its distance.
-        bits = (F.expr(f"shiftleft(1L, hash({n}, `{key}`))") for n in range(_BITS_PER_KEY))
-        self._bits = reduce(lambda a, b: a.bitwiseOR(b), bits)
-        table = keys.groupBy(self._word.alias("word")).agg(F.bit_or(self._bits).alias("bits"))
-        self._table = stage(table.toDF("sieve_word", "sieve_bits"), "sieve")
-
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The ``rows`` that may have one of the keys, and the rest, which surely have none."""
-        found = rows.join(F.broadcast(self._table), self._word == F.col("sieve_word"), "left")
-        passes = F.col("sieve_bits").bitwiseAND(self._bits).eqNullSafe(self._bits)
-        return tuple(found.where(side).drop(*self._table.columns) for side in (passes, ~passes))
+__all__ = ["MOST_WORDS", "Sieve"]

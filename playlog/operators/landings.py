@@ -5,9 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_BLOCK_BITS = 8
+
 
 def with_landing_time(polls: DataFrame, landings: DataFrame) -> DataFrame:
-    """Add ``landed_at_ms``: a poll's first landing in the log, or else its poll time."""
-    firsts = landings.groupBy("poll_id").agg(F.min("landed_at_ms").alias("landed_at_ms"))
-    landed = F.coalesce("landed_at_ms", "polled_at_ms")
-    return polls.join(firsts, "poll_id", "left").withColumn("landed_at_ms", landed)
+    """Add ``landed_at_ms``: a poll's first landing in the log, or else its poll time.
+
+    The log is packed into a small map per block of ids and joined by hash. The bulky polls are thus
+    never sorted, and neighbours stay together, where they compress far better.
+    """
+    block = F.shiftright("poll_id", _BLOCK_BITS).alias("id_block")
+    firsts = (
+        landings.groupBy("poll_id")
+        .agg(F.min("landed_at_ms").alias("first"))
+        .where("poll_id IS NOT NULL")
+        .groupBy(block)
+        .agg(F.map_from_entries(F.collect_list(F.struct("poll_id", "first"))).alias("firsts"))
+    )
+    landed = F.coalesce(F.try_element_at("firsts", "poll_id"), "polled_at_ms")
+    joined = polls.select("*", block).join(firsts.hint("shuffle_hash"), "id_block", "left")
+    return joined.select(*polls.columns, landed.alias("landed_at_ms"))

@@ -18,6 +18,7 @@ from playlog.functions.clock import floor_to
 from playlog.operators.joins import splittable
 from playlog.operators.ranking import first_rows, number_rows
 from playlog.operators.repeats import EXPIRY_MS, with_key
+from playlog.operators.sieve import Sieve
 from playlog.workspace import stage, stage_parts
 
 SLICE_ROWS = 1_000_000
@@ -94,6 +95,7 @@ def admit_as_landed(
 
     Most keys are polled for less than an expiry, and pass their first landing by a plain
     aggregation. The others are judged in slices of less than twice ``slice_rows`` instants.
+    A Bloom filter of the winners keeps nearly all other events out of the only wide shuffle.
     """
     play = F.to_json("key").alias("play")
     firsts = first_rows(with_key(events), ["key", "polled_at_ms"], _LANDING_ORDER)
@@ -107,4 +109,7 @@ def admit_as_landed(
     lasting = instants.join(splittable(lives.where("NOT is_brief")), "play", "left_semi")
     brief = lives.where("is_brief").select("poll_id")
     winners = reduce(DataFrame.union, _judge_in_turns(lasting, expiry_ms, slice_rows), brief)
-    return first_rows(events.join(winners, "poll_id", "left_semi"), ["poll_id"], ["landed_at_ms"])
+    winners = stage(winners, "winners")
+    likely, _ = Sieve(winners, "poll_id").split(events)
+    won = likely.join(winners.hint("shuffle_hash"), "poll_id", "left_semi")
+    return first_rows(won, ["poll_id"], ["landed_at_ms"])

@@ -9,6 +9,7 @@ import pytest
 
 from playlog.cli import main
 from playlog.operators import late_repeats
+from playlog.operators.landings import with_landing_time
 from playlog.operators.late_repeats import admit_as_landed
 from playlog.plans.ingest import published_events
 from playlog.plans.recovery import recovered_events, recovery_outcomes
@@ -17,6 +18,7 @@ from playlog.schemas import LANDING, POLL
 from playlog.settings import IngestSettings
 from playlog.sources.topics import FolderTopic
 from playlog.streaming.late_ingest import late_landings
+from tests.comparing import plan_of
 from tests.rows import ABSENT, DAY, HOUR, MINUTE, START, answer, frame, land, poll, values
 
 LANDED = "poll_id long, landed_at_ms long, polled_at_ms long, song_id string, timestamp long"
@@ -60,6 +62,32 @@ def test_no_poll_of_a_crowded_key_is_judged_twice_and_none_of_a_brief_key(spark,
     assert len(judged) == len(set(judged)) and max(judged) < 400
 
 
+def test_polls_get_their_first_landing_without_being_sorted(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ids = [-(2**63), -1, 0, 255, 255, 256, 257, 2**63 - 1]
+    polls = frame(spark, [poll(poll_id, 7, answer()) for poll_id in ids], POLL)
+    log = [(-1, 11), (255, 30), (255, 20), (256, 40), (2**63 - 1, 50), (999, 60)]
+    landed = with_landing_time(polls, spark.createDataFrame(log, LANDING))
+    assert "Sort" not in plan_of(landed)
+    assert landed.columns == [*POLL.names, "landed_at_ms"]
+    assert [row.landed_at_ms for row in sorted(landed.collect())] == [7, 11, 7, 20, 20, 40, 7, 50]
+
+
+def test_few_suppressed_events_are_shuffled_whole(spark, monkeypatch):
+    moved, split = [], late_repeats.Sieve.split
+
+    def watched(sieve, rows):
+        likely, rest = split(sieve, rows)
+        moved.append(likely.count())
+        return likely, rest
+
+    monkeypatch.setattr(late_repeats.Sieve, "split", watched)
+    polled = [(at, at, at, "song", at // 10) for at in range(2_000)]
+    events, nothing = (spark.createDataFrame(rows, LANDED) for rows in (polled, []))
+    assert values(admit_as_landed(events, nothing), "poll_id") == list(range(0, 2_000, 10))
+    assert 200 <= sum(moved) < 300
+
+
 def test_a_late_poll_is_judged_against_both_sides_after_restarts(spark, tmp_path):
     for file, (minute, landed) in enumerate([(5, 5), (0, 6), (15, 3 * 24 * 60), (10, 9 * 24 * 60)]):
         land(tmp_path / "polls", [poll(minute, START + minute * MINUTE, answer())], POLL)
