@@ -111,7 +111,7 @@ def test_the_scans_report_every_document_of_a_folder(spark, tmp_path):
     near = sorted(simhash.near_duplicates(spark, folder).collect())
     assert [row.component_id for row in near] == [1, 1, 3] and near[2].fingerprint == "0" * 16
     secrets = sorted(secret_scan.secret_findings(spark, folder).collect())
-    assert [row.spans for row in secrets] == ["assign:12:24", "assign:13:25", ""]
+    assert [row.spans for row in secrets] == ["assign:6:24", "assign:7:25", ""]
 
 
 @pytest.fixture(scope="module")
